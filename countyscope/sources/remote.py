@@ -1,0 +1,232 @@
+"""Downloading estimate pages and census responses from the public services.
+
+Requests are rows, and executors send them over a bounded number of paced connections. Every
+attempt is landed as it came, failures included, in the layout that the ingest jobs read.
+"""
+
+import http.client
+import itertools
+import os
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from urllib.parse import urlencode
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from countyscope.domain import CENSUS_YEAR, CRUDE, ENDPOINT_CODES, STATE_CODES
+from countyscope.schemas import INPUT_TABLES
+from countyscope.sources.pages import parse_pages
+from countyscope.sources.tables import constant_rows, table_path
+from countyscope.storage.workspace import materialize, materialize_measured
+
+# The public data sets: county health estimates, and the five-year census tables and profiles.
+ESTIMATES_URL = "https://data.cdc.gov/resource/swc5-untb.json"
+CENSUS_URLS = {
+    "detail": f"https://api.census.gov/data/{CENSUS_YEAR}/acs/acs5",
+    "profile": f"https://api.census.gov/data/{CENSUS_YEAR}/acs/acs5/profile",
+}
+
+# The census also covers Puerto Rico, which has no health estimates.
+CENSUS_STATE_CODES = (*STATE_CODES, "72")
+
+PAGE_LIMIT = 10_000
+LARGEST_WAVE = 4_096
+
+# An attempt's id is made of its wave, its connection and a counter, from the high bits down.
+_WAVE_SHIFT, _CONNECTION_SHIFT = 44, 32
+
+Answer = tuple[int | None, str | None]
+Transport = Callable[[Mapping, Mapping[str, str], float], Answer]
+
+
+def http_get(request: Mapping, headers: Mapping[str, str], timeout: float) -> Answer:
+    """The status and body for a request's ``url``; both are ``None`` if no answer came."""
+    message = urllib.request.Request(request["url"], headers=dict(headers))
+    try:
+        try:
+            response = urllib.request.urlopen(message, timeout=timeout)
+        except urllib.error.HTTPError as refusal:
+            response = refusal
+        with response:
+            return response.status, response.read().decode("utf-8", errors="replace")
+    except (OSError, http.client.HTTPException):
+        return None, None
+
+
+def _worth_retrying(status: int | None, body: str | None) -> bool:
+    if status == 200:
+        return not (body or "").rstrip().endswith("]")
+    return status is None or status == 429 or status >= 500
+
+
+@dataclass(frozen=True)
+class Client:
+    """How to talk to one service. ``headers`` and ``secrets`` are sent but never landed.
+
+    Each connection rests ``pause_seconds`` after a request, and twice as long after each retry.
+    """
+
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    secrets: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 4
+    pause_seconds: float = 0.3
+    timeout_seconds: float = 30.0
+    attempts: int = 3
+    transport: Transport = http_get
+
+    def tries(self, request: Mapping) -> Iterator[Answer]:
+        """Send one request until it succeeds, is refused for good or runs out of attempts."""
+        url = "&".join(filter(None, [request["url"], urlencode(self.secrets)]))
+        headers = {"Accept": "application/json", **self.headers}
+        for attempt in range(self.attempts):
+            signed = {**request, "url": url, "attempt": attempt}
+            answer = self.transport(signed, headers, self.timeout_seconds)
+            yield answer
+            time.sleep(self.pause_seconds * 2**attempt)
+            if not _worth_retrying(*answer):
+                return
+
+    def send(self, requests: DataFrame, keep: Sequence[str], wave: int = 0) -> DataFrame:
+        """Send every row's ``url``, and return one row per attempt with the ``keep`` columns.
+
+        ``attempt_id`` is unique, and greater for a retry and for a later ``wave``. The answers
+        are stored at once, so that no later step can cause a request to be sent again.
+        """
+        answer_fields = "attempt_id bigint, http_status int, fetched_at timestamp_ntz, body string"
+        kept_fields = [requests.schema[name] for name in keep]
+        schema = StructType([*kept_fields, *StructType.fromDDL(answer_fields)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def connection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number = TaskContext.get().partitionId()
+            ids = itertools.count((wave << _WAVE_SHIFT) + (number << _CONNECTION_SHIFT) + 1)
+            for request in (row for batch in batches for row in batch.to_pylist()):
+                for status, body in self.tries(request):
+                    now = datetime.now(UTC).replace(tzinfo=None)
+                    answer = dict(attempt_id=next(ids), http_status=status, fetched_at=now, body=body)
+                    yield pa.RecordBatch.from_pylist([request | answer], arrow_schema)
+
+        return materialize(requests.repartition(self.connections).mapInArrow(connection, schema))
+
+
+def estimates_client(app_token: str | None = None) -> Client:
+    """The estimates service works without a token, at a lower rate limit."""
+    token = app_token or os.environ.get("SOCRATA_APP_TOKEN")
+    return Client(headers={"X-App-Token": token}) if token else Client(connections=1)
+
+
+def census_client(api_key: str | None = None) -> Client:
+    """The census service needs a key."""
+    key = (api_key or os.environ.get("CENSUS_API_KEY", "")).strip()
+    if not key:
+        raise ValueError("The census service needs a key: pass one or set CENSUS_API_KEY")
+    return Client(secrets={"key": key}, timeout_seconds=60.0)
+
+
+def _url(base: Column | str, parameters: Mapping[str, Column | str]) -> Column:
+    pairs = [
+        F.concat(F.lit(f"{name}="), F.url_encode(F.lit(value).cast("string")))
+        for name, value in parameters.items()
+    ]
+    return F.concat(F.lit(base), F.lit("?"), F.concat_ws("&", *pairs))
+
+
+def download_pages(pulls: DataFrame, client: Client, url: str = ESTIMATES_URL) -> DataFrame:
+    """Download every pull page by page, in the layout of ``places_pages``.
+
+    ``pulls`` has ``pull_id``, ``page_limit`` and the service's ``row_filter``. The end of a pull
+    is only known once a short page has come, so pages are requested in waves that double in size.
+    A pull stays open while every page of its last wave came back full.
+    """
+    parameters = {
+        "$where": F.col("row_filter"),
+        "$order": "locationid,measureid",
+        "$limit": F.col("page_limit"),
+        "$offset": F.col("page_offset"),
+    }
+    landed, first_page, open_pulls = None, 0, pulls
+    for wave in itertools.count():
+        size = min(2 << wave, LARGEST_WAVE)
+        page_numbers = F.sequence(F.lit(first_page).cast("long"), F.lit(first_page + size - 1))
+        requests = (
+            open_pulls.withColumn("page_no", F.explode(page_numbers))
+            .withColumn("page_offset", F.col("page_no") * F.col("page_limit"))
+            .withColumn("url", _url(url, parameters))
+        )
+        answers = client.send(requests, ["pull_id", "page_offset", "page_limit"], wave)
+        pages = answers.withColumnRenamed("attempt_id", "page_id").to(INPUT_TABLES["places_pages"])
+        landed = pages if landed is None else landed.unionByName(pages)
+
+        full = parse_pages(pages).where("page_limit >= 1 AND size(records) >= page_limit")
+        counted = full.groupBy("pull_id").agg(F.count_distinct("page_offset").alias("full_pages"))
+        going_on = open_pulls.join(counted.where(F.col("full_pages") == size), "pull_id", "semi")
+        open_pulls, still_open = materialize_measured(going_on, F.count("*"))
+        if not still_open:
+            return landed
+        first_page += size
+
+
+def download_census(
+    batches: DataFrame, client: Client, urls: Mapping[str, str] = CENSUS_URLS
+) -> DataFrame:
+    """Request each batch of counties, in the layout of ``acs_responses``.
+
+    ``batches`` has the ``endpoint``, and the ``state`` and ``county`` codes to ask for, where
+    ``*`` stands for all.
+    """
+
+    def by_endpoint(values: Mapping[str, str]) -> Column:
+        return F.create_map(*map(F.lit, itertools.chain(*values.items())))[F.col("endpoint")]
+
+    variables = {name: ",".join(["NAME", *ENDPOINT_CODES[name].values()]) for name in urls}
+    parameters = {
+        "get": by_endpoint(variables),
+        "for": F.concat(F.lit("county:"), "county"),
+        "in": F.concat(F.lit("state:"), "state"),
+    }
+    requests = batches.withColumn("url", _url(by_endpoint(urls), parameters))
+    answers = client.send(requests, ["endpoint"]).withColumnRenamed("attempt_id", "response_id")
+    return answers.to(INPUT_TABLES["acs_responses"])
+
+
+def land_delivery(pages: DataFrame, responses: DataFrame, data_dir: str) -> DataFrame:
+    """Write both downloads into a new data folder, and count their answers by status."""
+    counts = []
+    for name, answers in (("places_pages", pages), ("acs_responses", responses)):
+        answers.write.parquet(table_path(data_dir, name))
+        counts.append(
+            answers.groupBy(F.lit(name).alias("table_name"), "http_status").agg(
+                F.count("*").alias("requests"),
+                F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("body_bytes"),
+            )
+        )
+    return counts[0].unionByName(counts[1])
+
+
+def run_fetch_remote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the crude estimates and the census figures of all counties into ``data_dir``.
+
+    Access keys come from the environment variables CENSUS_API_KEY and SOCRATA_APP_TOKEN.
+    """
+    census, estimates = census_client(), estimates_client()
+    pulls = constant_rows(
+        spark,
+        [(1, PAGE_LIMIT, f"datavaluetypeid='{CRUDE}'")],
+        "pull_id bigint, page_limit int, row_filter string",
+    )
+    batches = constant_rows(
+        spark,
+        [(endpoint, state, "*") for endpoint in CENSUS_URLS for state in CENSUS_STATE_CODES],
+        "endpoint string, state string, county string",
+    )
+    pages = download_pages(pulls, estimates)
+    return land_delivery(pages, download_census(batches, census), data_dir)
