@@ -16,10 +16,10 @@ from countyscope.analyses.slices import (
 from countyscope.domain import CORE_MEASURES, SOCIAL_RISK_MEASURES
 from countyscope.functions.exact import rounded_mean
 from countyscope.functions.rowwise import mean_zero_filled
-from countyscope.operators.joins import broadcast_if_small
 from countyscope.operators.levels import with_descending_rank
 from countyscope.operators.ordering import tile, with_position
 from countyscope.plans.marts import derive_fact
+from countyscope.sources.tables import constant_rows
 
 _ATTRIBUTES = (*COUNTY[1:], "total_population", "median_household_income", "income_quartile")
 
@@ -59,17 +59,20 @@ def _leaders(
 ) -> DataFrame:
     """The highest-scoring counties, with attributes and ``details`` drawn from all their rows.
 
-    Scoring reads a few narrow measures. The wide rows are only fetched for the few that win.
+    Scoring reads a few narrow measures. The leaders' keys then become a filter that reaches the
+    scan, so only their own wide rows are shuffled.
     """
-    best = scores.select("county_fips", score).orderBy(*highest_first(score)).limit(limit)
-    best = broadcast_if_small(best)
-    described = (
+    best = scores.select("county_fips", score).orderBy(*highest_first(score)).take(limit)
+    best_scores = constant_rows(fact.sparkSession, best, f"county_fips string, {score} decimal(6,2)")
+    return (
         matched(fact)
-        .join(best, "county_fips", "left_semi")
+        .where(F.col("county_fips").isin([leader.county_fips for leader in best]))
         .groupBy("county_fips")
         .agg(*greatest_of(_ATTRIBUTES), *details)
+        .join(best_scores, "county_fips")
+        .orderBy(*highest_first(score))
+        .limit(limit)
     )
-    return described.join(best, "county_fips").orderBy(*highest_first(score)).limit(limit)
 
 
 def burden_index_top(

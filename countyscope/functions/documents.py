@@ -68,7 +68,7 @@ def csv_fields(record: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, _CSV_QUOTED, "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CSV_FIELD})"))
     plain = F.split(record, ",")
     return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(plain)
 

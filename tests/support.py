@@ -1,14 +1,17 @@
 """Helpers shared by the tests: comparing results, and running SQL over a data folder."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.schemas import INPUT_TABLES
-from countyscope.sources.tables import table_path
+from countyscope.sources.tables import constant_rows, table_path
 from countyscope.specs import spec_sql
 
 
@@ -23,6 +26,50 @@ def run_spec(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
         return connection.sql(spec_sql(name)).to_arrow_table()
 
 
+def spec_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of a SQL statement in pandas, with decimals as floats."""
+    table = run_spec(name, data_dir)
+    decimals = [field.name for field in table.schema if pa.types.is_decimal(field.type)]
+    return table.to_pandas().astype(dict.fromkeys(decimals, float))
+
+
+def fact_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Made-up fact rows. Each is a matched Texan county of its own unless it says otherwise."""
+    usual = dict(measure_id="DIABETES", state_abbr="TX", has_acs_data=True)
+    types = dict.fromkeys(["county_fips", "county_name", "measure_short", *usual], "string")
+    types["has_acs_data"] = "boolean"
+    types |= dict.fromkeys(["total_population", "median_household_income", "income_quartile"], "int")
+    decimals = ["prevalence_pct", "pct_uninsured", "pct_below_poverty", "pct_65_plus"]
+    types |= dict.fromkeys(decimals, "decimal(6,2)")
+
+    def cells(row: dict) -> list:
+        exact = {name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}
+        return [(usual | row | exact).get(name) for name in types]
+
+    numbered = ({"county_fips": f"{number:011d}"} | row for number, row in enumerate(rows))
+    return constant_rows(spark, map(cells, numbered), ", ".join(map(" ".join, types.items())))
+
+
+def half_up(value: Decimal) -> Decimal:
+    return value.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -1,0 +1,96 @@
+"""The downloader, against services that are plain functions. No connection is opened."""
+
+import io
+import json
+import urllib.error
+import urllib.request
+from urllib.parse import parse_qsl, urlparse
+
+import pytest
+
+from countyscope.sources import remote
+from countyscope.sources.census import census_counties, census_rows
+from countyscope.sources.pulls import scan_pulls
+from countyscope.sources.remote import Client, download_census, download_pages, land_delivery
+from countyscope.sources.tables import constant_rows, read_table
+from tests.support import assert_same_rows, tuples
+
+# The token and the key are made up for the test.
+TOKEN, KEY = "made-up-token", "made-up key"
+
+
+def test_downloads_land_in_the_layout_that_ingest_reads(spark, tmp_path):
+    def estimates_service(request, headers, timeout):
+        query = dict(parse_qsl(urlparse(request["url"]).query))
+        offset, total = int(query["$offset"]), int(query["$where"].removeprefix("size = "))
+        if headers["X-App-Token"] != TOKEN or (total, offset) == (9, 2):
+            return 403, "refused"
+        if request["attempt"] == 0 and offset == 4:
+            return None, None
+        keys = range(total)[offset : offset + int(query["$limit"])]
+        return 200, json.dumps([{"locationid": key, "datavaluetypeid": "CrdPrv"} for key in keys])
+
+    def census_service(request, headers, timeout):
+        query = dict(parse_qsl(urlparse(request["url"]).query))
+        names, state = query["get"].split(","), query["in"].removeprefix("state:")
+        table = [[*names, "state", "county"], [*["7"] * len(names), state, "1"]]
+        return (200, json.dumps(table)) if query["key"] == KEY else (400, "no key")
+
+    pulls = [(1, 2, "size = 13"), (2, 2, "size = 4"), (3, 2, "size = 0"), (4, 2, "size = 9")]
+    batches = [(endpoint, state, "*") for endpoint in ("detail", "profile") for state in ("01", "48")]
+    land_delivery(
+        download_pages(
+            constant_rows(spark, pulls, "pull_id long, page_limit int, row_filter string"),
+            Client(headers={"X-App-Token": TOKEN}, pause_seconds=0, transport=estimates_service),
+        ),
+        download_census(
+            constant_rows(spark, batches, "endpoint string, state string, county string"),
+            Client(secrets={"key": KEY}, pause_seconds=0, transport=census_service),
+        ),
+        str(tmp_path),
+    )
+
+    summary = scan_pulls(read_table(spark, tmp_path, "places_pages")).summary()
+    assert_same_rows(
+        summary.select("pull_id", "status", "crude_records"),
+        [(1, "complete", 13), (2, "complete", 4), (3, "empty", 0), (4, "failed", 2)],
+    )
+    counties = census_counties(census_rows(read_table(spark, tmp_path, "acs_responses")))
+    assert sorted(tuples(counties.select("fips", "pct_uninsured", "pop_65_plus"))) == [
+        ("01000000001", 7.0, 84.0),
+        ("48000000001", 7.0, 84.0),
+    ]
+
+
+def test_retries_back_off_and_stop_at_success_or_refusal(monkeypatch):
+    pauses = []
+    monkeypatch.setattr(remote.time, "sleep", pauses.append)
+
+    def attempts(*answers) -> int:
+        client = Client(attempts=4, pause_seconds=1, transport=lambda r, *_: answers[r["attempt"]])
+        return len(list(client.tries({"url": "-"})))
+
+    assert attempts((429, "slow down"), (200, '[{"cut'), (200, "[]\n")) == 3
+    assert pauses == [1, 2, 4]
+    assert attempts((400, "unknown variable")) == 1
+    assert attempts(*[(503, "")] * 9) == 4
+
+
+def test_http_errors_and_timeouts_become_answers(monkeypatch):
+    def failing_with(error):
+        def urlopen(request, timeout):
+            assert (request.get_header("Accept"), timeout) == ("text/plain", 5)
+            raise error
+
+        monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+        return remote.http_get({"url": "https://service.invalid/"}, {"Accept": "text/plain"}, 5)
+
+    assert failing_with(TimeoutError()) == (None, None)
+    assert failing_with(urllib.error.HTTPError("-", 503, "-", {}, io.BytesIO(b"later"))) == (503, "later")
+
+
+def test_the_census_needs_a_key_and_never_shows_it(monkeypatch):
+    monkeypatch.delenv("CENSUS_API_KEY", raising=False)
+    with pytest.raises(ValueError, match="CENSUS_API_KEY"):
+        remote.census_client()
+    assert KEY not in repr(remote.census_client(KEY))
