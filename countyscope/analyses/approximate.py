@@ -17,7 +17,7 @@ from countyscope.operators.joins import attach
 from countyscope.operators.levels import count_levels
 from countyscope.operators.ordering import nulls_as_infinity
 from countyscope.operators.sampling import stratified_sample
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import read_demographics, read_estimates
 from countyscope.sources.pages import estimate_records
 from countyscope.sources.tables import read_documents, read_table
@@ -220,12 +220,12 @@ def run_sample_scatter_points(
     seed: int = 0,
 ) -> DataFrame:
     """Draw a weighted sample of counties from every size tier, small enough to plot."""
-    return sample_scatter_points(derive_fact(spark, data_dir, [measure]), measure, per_tier, seed)
+    return sample_scatter_points(load_fact(spark, data_dir, [measure]), measure, per_tier, seed)
 
 
 def run_bootstrap_income_gap(
     spark: SparkSession, data_dir: str, resamples: int = 1_000, seed: int = 0
 ) -> DataFrame:
     """Put a confidence interval around each core condition's gap between poor and rich counties."""
-    fact = derive_fact(spark, data_dir, CORE_MEASURES, ["income_quartile"])
+    fact = load_fact(spark, data_dir, CORE_MEASURES, ["income_quartile"])
     return bootstrap_income_gap(fact, resamples, seed)

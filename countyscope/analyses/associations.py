@@ -10,7 +10,7 @@ from countyscope.functions.pairs import co_moments, correlation, intercept, slop
 from countyscope.operators.joins import attach
 from countyscope.operators.levels import with_descending_rank
 from countyscope.operators.matrices import pairwise_correlations
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.storage.workspace import materialize
 
 # Fewer counties than this say too little about a relationship to report it.
@@ -102,22 +102,22 @@ def run_trend_lines(
     spark: SparkSession, data_dir: str, against: str = "pct_uninsured"
 ) -> DataFrame:
     """Fit every measure's trend line of prevalence against the uninsured rate."""
-    return trend_lines(derive_fact(spark, data_dir), against)
+    return trend_lines(load_fact(spark, data_dir), against)
 
 
 def run_demographic_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which census figure goes most strongly with each measure."""
-    return demographic_predictors(derive_fact(spark, data_dir))
+    return demographic_predictors(load_fact(spark, data_dir))
 
 
 def run_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of measures across counties."""
     staged = ("county_fips", "measure_id", "prevalence_pct")
-    return measure_correlations(derive_fact(spark, data_dir, None, ["national_pct_rank"], staged))
+    return measure_correlations(load_fact(spark, data_dir, None, ["national_pct_rank"], staged))
 
 
 def run_age_controlled_ranking(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES"
 ) -> DataFrame:
     """Rank the counties again after allowing for their share of older residents."""
-    return age_controlled_ranking(derive_fact(spark, data_dir, [measure]), measure)
+    return age_controlled_ranking(load_fact(spark, data_dir, [measure]), measure)

@@ -18,7 +18,7 @@ from countyscope.functions.exact import rounded_mean
 from countyscope.functions.rowwise import mean_zero_filled
 from countyscope.operators.levels import with_descending_rank
 from countyscope.operators.ordering import tile, with_position
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.sources.tables import constant_rows
 
 _ATTRIBUTES = (*COUNTY[1:], "total_population", "median_household_income", "income_quartile")
@@ -63,7 +63,8 @@ def _leaders(
     scan, so only their own wide rows are shuffled.
     """
     best = scores.select("county_fips", score).orderBy(*highest_first(score)).take(limit)
-    best_scores = constant_rows(fact.sparkSession, best, f"county_fips string, {score} decimal(6,2)")
+    schema = f"county_fips string, {score} decimal(6,2)"
+    best_scores = constant_rows(fact.sparkSession, best, schema)
     return (
         matched(fact)
         .where(F.col("county_fips").isin([leader.county_fips for leader in best]))
@@ -132,15 +133,15 @@ def run_burden_index_top(
     spark: SparkSession, data_dir: str, limit: int = 50, min_present: int = 1
 ) -> DataFrame:
     """List the counties with the highest mean prevalence of the core chronic conditions."""
-    fact = derive_fact(spark, data_dir, grades=["income_quartile"])
+    fact = load_fact(spark, data_dir, grades=["income_quartile"])
     return burden_index_top(fact, limit, min_present=min_present)
 
 
 def run_burden_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every county by the burden index and place it in a decile."""
-    return burden_ranking_full(derive_fact(spark, data_dir, CORE_MEASURES))
+    return burden_ranking_full(load_fact(spark, data_dir, CORE_MEASURES))
 
 
 def run_social_risk_top(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """List the counties where food, housing and transport insecurity are highest together."""
-    return social_risk_top(derive_fact(spark, data_dir, grades=["income_quartile"]), limit)
+    return social_risk_top(load_fact(spark, data_dir, grades=["income_quartile"]), limit)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.analyses.slices import COUNTY, highest_first, matched
-from countyscope.plans.marts import RANK_SCOPES, derive_fact
+from countyscope.plans.marts import RANK_SCOPES, load_fact
 
 INCOME_AND_COVERAGE = ("income_quartile", "uninsured_quartile")
 _RANK_AND_INCOME = ("national_pct_rank", "income_quartile")
@@ -127,14 +127,14 @@ def run_top_counties(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", limit: int = 25
 ) -> DataFrame:
     """List the counties with the highest prevalence of one measure."""
-    return top_counties(derive_fact(spark, data_dir, [measure], _RANK_AND_INCOME), measure, limit)
+    return top_counties(load_fact(spark, data_dir, [measure], _RANK_AND_INCOME), measure, limit)
 
 
 def run_counties_in_state(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", state: str = "MS"
 ) -> DataFrame:
     """List one state's counties for one measure, with their state and national ranks."""
-    fact = derive_fact(spark, data_dir, [measure], [*RANK_SCOPES, "income_quartile"])
+    fact = load_fact(spark, data_dir, [measure], [*RANK_SCOPES, "income_quartile"])
     return counties_in_state(fact, measure, state)
 
 
@@ -142,7 +142,7 @@ def run_high_burden_low_income(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", min_rank: float = 75
 ) -> DataFrame:
     """List the low-income counties in the worst national quarter for a measure."""
-    fact = derive_fact(spark, data_dir, [measure], ["national_pct_rank", *INCOME_AND_COVERAGE])
+    fact = load_fact(spark, data_dir, [measure], ["national_pct_rank", *INCOME_AND_COVERAGE])
     return high_burden_low_income(fact, measure, min_rank)
 
 
@@ -150,7 +150,7 @@ def run_wealthy_high_burden(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", min_rank: float = 75
 ) -> DataFrame:
     """List the high-income counties in the worst national quarter for a measure."""
-    fact = derive_fact(spark, data_dir, [measure], _RANK_AND_INCOME)
+    fact = load_fact(spark, data_dir, [measure], _RANK_AND_INCOME)
     return wealthy_high_burden(fact, measure, min_rank)
 
 
@@ -158,12 +158,12 @@ def run_uninsured_scatter(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES"
 ) -> DataFrame:
     """Give every county's uninsured rate and prevalence, with fields to size and colour by."""
-    return uninsured_scatter(derive_fact(spark, data_dir, [measure], INCOME_AND_COVERAGE), measure)
+    return uninsured_scatter(load_fact(spark, data_dir, [measure], INCOME_AND_COVERAGE), measure)
 
 
 def run_double_burden_counties(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES"
 ) -> DataFrame:
     """List the counties in both the lowest income and the highest uninsured quartile."""
-    fact = derive_fact(spark, data_dir, [measure], ["national_pct_rank", *INCOME_AND_COVERAGE])
+    fact = load_fact(spark, data_dir, [measure], ["national_pct_rank", *INCOME_AND_COVERAGE])
     return double_burden_counties(fact, measure)

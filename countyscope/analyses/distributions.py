@@ -21,7 +21,7 @@ from countyscope.functions.exact import (
 from countyscope.operators.joins import attach
 from countyscope.operators.levels import summarize, summarize_tiles
 from countyscope.operators.ordering import tile, with_position
-from countyscope.plans.marts import derive_fact, rank_estimates
+from countyscope.plans.marts import load_fact, rank_estimates, stored_fact
 from countyscope.plans.staging import read_estimates
 from countyscope.storage.workspace import materialize
 
@@ -152,32 +152,35 @@ def weighted_geography_rollup(estimates: DataFrame) -> DataFrame:
 
 def run_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the national distribution of every measure."""
-    return measure_summary(derive_fact(spark, data_dir))
+    return measure_summary(load_fact(spark, data_dir))
 
 
 def run_decile_distribution(
     spark: SparkSession, data_dir: str, measure: str = "OBESITY", buckets: int = 10
 ) -> DataFrame:
     """Cut the counties into equal-count buckets for one measure and summarise each."""
-    return decile_distribution(derive_fact(spark, data_dir, [measure]), measure, buckets)
+    return decile_distribution(load_fact(spark, data_dir, [measure]), measure, buckets)
 
 
 def run_cumulative_population_top(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", limit: int = 100
 ) -> DataFrame:
     """Show how many people live in the hardest-hit counties."""
-    return cumulative_population_top(derive_fact(spark, data_dir, [measure]), measure, limit)
+    return cumulative_population_top(load_fact(spark, data_dir, [measure]), measure, limit)
 
 
 def run_population_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every measure's whole curve of population covered as counties are added."""
-    return population_coverage_curve(derive_fact(spark, data_dir))
+    return population_coverage_curve(load_fact(spark, data_dir))
 
 
 def run_county_map_layer(spark: SparkSession, data_dir: str, classes: int = 10) -> DataFrame:
     """Prepare the county map of every measure. It needs no census column, so none is joined."""
-    estimates = materialize(read_estimates(spark, data_dir).select(*_MAPPED))
-    return county_map_layer(rank_estimates(estimates, ["national_pct_rank"]), classes)
+    ranked = stored_fact(spark, data_dir)
+    if ranked is None:
+        estimates = materialize(read_estimates(spark, data_dir).select(*_MAPPED))
+        ranked = rank_estimates(estimates, ["national_pct_rank"])
+    return county_map_layer(ranked, classes)
 
 
 def run_weighted_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

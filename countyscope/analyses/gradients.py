@@ -31,7 +31,7 @@ from countyscope.functions.exact import (
 )
 from countyscope.functions.labels import first_match, label_order, tier_label
 from countyscope.functions.parsing import nan_to_null
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import without_nation
 from countyscope.sources.tables import read_table
 
@@ -231,37 +231,37 @@ def run_income_gradient(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = CORE_MEASURES
 ) -> DataFrame:
     """Show how each core chronic condition changes across the income quartiles."""
-    return income_gradient(derive_fact(spark, data_dir, measures, ["income_quartile"]), measures)
+    return income_gradient(load_fact(spark, data_dir, measures, ["income_quartile"]), measures)
 
 
 def run_preventive_care_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the use of preventive services across the quartiles of the uninsured rate."""
-    fact = derive_fact(spark, data_dir, list(PREVENTIVE_CARE.values()), ["uninsured_quartile"])
+    fact = load_fact(spark, data_dir, list(PREVENTIVE_CARE.values()), ["uninsured_quartile"])
     return preventive_care_by_coverage(fact)
 
 
 def run_composition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare groups of counties by racial and ethnic composition."""
-    return composition_groups(derive_fact(spark, data_dir, list(COMPOSITION_OUTCOMES.values())))
+    return composition_groups(load_fact(spark, data_dir, list(COMPOSITION_OUTCOMES.values())))
 
 
 def run_urban_rural_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the size tiers of counties, from rural to metropolitan."""
-    return urban_rural_outcomes(derive_fact(spark, data_dir, list(URBAN_RURAL_OUTCOMES.values())))
+    return urban_rural_outcomes(load_fact(spark, data_dir, list(URBAN_RURAL_OUTCOMES.values())))
 
 
 def run_tier_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every measure's gap between the lowest and highest tier of each tiering."""
     tier_columns = [column for column, _, _ in TIERINGS.values()]
-    return tier_gaps(derive_fact(spark, data_dir, grades=tier_columns))
+    return tier_gaps(load_fact(spark, data_dir, grades=tier_columns))
 
 
 def run_cohort_summary(spark: SparkSession, data_dir: str, measure: str = "DIABETES") -> DataFrame:
     """Size up the low-income, high-uninsured counties against all counties."""
-    return cohort_summary(derive_fact(spark, data_dir, [measure], INCOME_AND_COVERAGE), measure)
+    return cohort_summary(load_fact(spark, data_dir, [measure], INCOME_AND_COVERAGE), measure)
 
 
 def run_dental_access_vs_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair dental-visit rates with diabetes prevalence, and label the level of dental access."""
-    fact = derive_fact(spark, data_dir, ["DIABETES"], ["income_quartile"])
+    fact = load_fact(spark, data_dir, ["DIABETES"], ["income_quartile"])
     return dental_access_vs_diabetes(read_table(spark, data_dir, "places_county"), fact)

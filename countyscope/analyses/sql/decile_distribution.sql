@@ -6,7 +6,10 @@ WITH placed AS (
     WHERE measure_id = 'OBESITY'
 )
 SELECT
-    decile, count(*) AS county_count, min(prevalence_pct) AS min_pct, max(prevalence_pct) AS max_pct,
+    decile,
+    count(*) AS county_count,
+    min(prevalence_pct) AS min_pct,
+    max(prevalence_pct) AS max_pct,
     (round(avg(hundredths)) / 100)::DECIMAL(6, 2) AS avg_pct
 FROM placed
 GROUP BY ALL

@@ -4,7 +4,8 @@
 SELECT
     *,
     (100 * prevalence_pct)::BIGINT AS hundredths,
-    measure_id IN ('DIABETES', 'OBESITY', 'BPHIGH', 'CHD', 'STROKE', 'COPD', 'CASTHMA', 'DEPRESSION')
+    measure_id
+        IN ('DIABETES', 'OBESITY', 'BPHIGH', 'CHD', 'STROKE', 'COPD', 'CASTHMA', 'DEPRESSION')
         AS is_core
 FROM build_health_fact
 WHERE has_acs_data

@@ -28,7 +28,7 @@ from countyscope.operators.joins import attach
 from countyscope.operators.latest import top_per_group
 from countyscope.operators.levels import summarize
 from countyscope.operators.ordering import with_moving_mean, with_position
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.storage.workspace import materialize
 
 
@@ -204,44 +204,44 @@ def county_benchmark(fact: DataFrame, counties: Sequence[str] | None = None) ->
 
 def run_state_rankings(spark: SparkSession, data_dir: str, measure: str = "DIABETES") -> DataFrame:
     """Rank the states by the mean county prevalence of one measure."""
-    return state_rankings(derive_fact(spark, data_dir, [measure]), measure)
+    return state_rankings(load_fact(spark, data_dir, [measure]), measure)
 
 
 def run_state_disparity(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", min_counties: int = 5
 ) -> DataFrame:
     """Measure the gap between the worst and best county of each state."""
-    return state_disparity(derive_fact(spark, data_dir, [measure]), measure, min_counties)
+    return state_disparity(load_fact(spark, data_dir, [measure]), measure, min_counties)
 
 
 def run_state_leaderboards(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """List each state's highest counties for every measure."""
-    return state_leaderboards(derive_fact(spark, data_dir), limit)
+    return state_leaderboards(load_fact(spark, data_dir), limit)
 
 
 def run_state_moving_average(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", state: str = "TX"
 ) -> DataFrame:
     """Order one state's counties by prevalence and smooth the curve."""
-    return state_moving_average(derive_fact(spark, data_dir, [measure]), measure, state)
+    return state_moving_average(load_fact(spark, data_dir, [measure]), measure, state)
 
 
 def run_state_outliers(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", min_z: float = 1.5
 ) -> DataFrame:
     """Flag the counties far above their own state's mean for one measure."""
-    return state_outliers(derive_fact(spark, data_dir, [measure]), measure, min_z)
+    return state_outliers(load_fact(spark, data_dir, [measure]), measure, min_z)
 
 
 def run_multi_measure_outliers(
     spark: SparkSession, data_dir: str, min_z: float = 1.5, min_measures: int = 2
 ) -> DataFrame:
     """Flag the counties far above their own state's mean on several core conditions."""
-    return multi_measure_outliers(derive_fact(spark, data_dir, CORE_MEASURES), min_z, min_measures)
+    return multi_measure_outliers(load_fact(spark, data_dir, CORE_MEASURES), min_z, min_measures)
 
 
 def run_county_benchmark(
     spark: SparkSession, data_dir: str, counties: Sequence[str] | None = None
 ) -> DataFrame:
     """Set each county's measures beside their state and national means."""
-    return county_benchmark(derive_fact(spark, data_dir), counties)
+    return county_benchmark(load_fact(spark, data_dir), counties)

@@ -1,9 +1,8 @@
 """Strict conversion of delivered text to numbers. Whatever does not convert becomes null."""
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
@@ -49,10 +48,17 @@ def outside_percent_range(number: Column | str) -> Column:
     return ~nan_to_null(number).between(0, 100)
 
 
-def parse_record(schema: StructType, text_of: Callable[[str], Column]) -> list[Column]:
-    """One typed column per declared field, given a way to look up a field's text by name."""
-    parsers = {DoubleType(): parse_number, IntegerType(): parse_year}
-    return [
-        parsers.get(field.dataType, lambda text: text)(text_of(field.name)).alias(field.name)
-        for field in schema
-    ]
+def parse_columns(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Convert the text columns that ``schema`` declares as doubles (numbers) or ints (years).
+
+    The numbers go through one array. A copy of the parser for each of thirty columns would make
+    the generated method too long for the JVM to compile.
+    """
+    numbers = [field.name for field in schema if field.dataType == DoubleType()]
+    years = [field.name for field in schema if field.dataType == IntegerType()]
+    parsed = {name: F.col("_numbers")[index] for index, name in enumerate(numbers)}
+    return (
+        texts.withColumn("_numbers", F.transform(F.array(*numbers), parse_number))
+        .withColumns(parsed | {name: parse_year(F.col(name)) for name in years})
+        .drop("_numbers")
+    )

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.domain import DEMOGRAPHIC_FIGURES
@@ -16,7 +16,7 @@ from countyscope.operators.kmeans import Clusters, lloyd
 from countyscope.operators.neighbours import nearest_neighbours
 from countyscope.operators.ordering import with_tiles
 from countyscope.operators.sampling import sample_points
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import read_demographics
 from countyscope.sources.tables import constant_rows
 from countyscope.storage.tables import StoredTable
@@ -38,12 +38,6 @@ _SEGMENT_PASSES = 50
 _SEGMENT_SETTLED_SHARE = 0.015
 
 
-def _by_cluster(values: dict[int, object], number: Column, data_type: str) -> Column:
-    """The constant that belongs to each row's cluster."""
-    cases = [F.when(number == cluster, value) for cluster, value in values.items()]
-    return F.coalesce(*cases, F.lit(None)).cast(data_type)
-
-
 def social_risk_clusters(fact: DataFrame, clusters: int = 4, max_passes: int = 20) -> DataFrame:
     """K-means over four social risks, started from equal groups by their sum, lowest first."""
     measures = tuple(RISK_CENTRES.values())
@@ -52,15 +46,11 @@ def social_risk_clusters(fact: DataFrame, clusters: int = 4, max_passes: int = 2
     points = with_tiles(points, {"first_cluster": "total"}, "county_fips", clusters)
     labels, found = lloyd(points, measures, F.col("first_cluster"), max_passes)
     number = F.col("cluster_no")
-
-    def centre(axis: int) -> Column:
-        return _by_cluster({n: at[axis] / 100 for n, at in found.centres.items()}, number, "double")
-
     return points.withColumn("cluster_no", labels).select(
         "county_fips",
         number,
-        _by_cluster(found.sizes, number, "long").alias("cluster_size"),
-        *(centre(axis).alias(name) for axis, name in enumerate(RISK_CENTRES)),
+        found.size(number).alias("cluster_size"),
+        *((found.centre(number)[axis] / 100).alias(name) for axis, name in enumerate(RISK_CENTRES)),
     )
 
 
@@ -128,8 +118,8 @@ def segment_counties(
         {number: found.centres[label] for label, number in numbers.items()},
         {number: found.sizes[label] for label, number in numbers.items()},
     )
-    segment = _by_cluster(numbers, F.col("label"), "int")
-    assigned = counties.withColumn("label", labels).withColumn("segment", segment)
+    segment = F.array_position(F.lit(poorest_first).cast("array<int>"), labels).cast("int")
+    assigned = counties.withColumn("segment", segment)
     distance = model.distance(F.col("segment")).alias("distance")
     return assigned.select("county_fips", "segment", distance), model
 
@@ -166,7 +156,7 @@ def peer_counties(demographics: DataFrame, peers: int = 5) -> DataFrame:
 
 def run_social_risk_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group counties by how food, housing, transport and loneliness risks occur together."""
-    return social_risk_clusters(derive_fact(spark, data_dir, list(RISK_CENTRES.values())), clusters)
+    return social_risk_clusters(load_fact(spark, data_dir, list(RISK_CENTRES.values())), clusters)
 
 
 def run_segment_counties(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from countyscope.analyses.slices import matched, valued
 from countyscope.functions.exact import exact_sum
 from countyscope.functions.pairs import whole_units
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import output_folder
 
@@ -81,4 +81,4 @@ def run_fit_demographic_models(
 ) -> DataFrame:
     """Fit and store every measure's regression on income, coverage, poverty and age."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir, 'fit')}/demographic_models")
-    return table.replace(fit_demographic_models(derive_fact(spark, data_dir)))
+    return table.replace(fit_demographic_models(load_fact(spark, data_dir)))

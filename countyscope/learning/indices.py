@@ -15,7 +15,7 @@ from countyscope.domain import CORE_MEASURES
 from countyscope.functions.exact import exact_sum, hundredths
 from countyscope.functions.pairs import scatter
 from countyscope.functions.rowwise import add_all, sum_present
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.sources.tables import constant_rows
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
@@ -37,7 +37,8 @@ def _measure_offsets(profiles: DataFrame) -> list[float]:
     totals = F.array(*(F.coalesce(F.sum(measure), F.lit(0)) for measure in CORE_MEASURES))
     size = len(CORE_MEASURES)
     links, excess = np.zeros((size, size)), np.zeros(size)
-    for has, counties, sums in sorted(profiles.groupBy(pattern).agg(F.count("*"), totals).collect()):
+    patterns = profiles.groupBy(pattern).agg(F.count("*"), totals).collect()
+    for has, counties, sums in sorted(patterns):
         present = np.array(has, dtype=float)
         links += counties * (np.diag(present) - np.outer(present, present) / sum(has))
         excess += np.array(sums) - present * (sum(sums) / sum(has))
@@ -105,7 +106,7 @@ def principal_burden_score(complete: DataFrame, weights: DataFrame) -> DataFrame
 
 def run_balanced_burden_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a burden index that is fair to counties lacking some core measures."""
-    return balanced_burden_index(derive_fact(spark, data_dir, CORE_MEASURES))
+    return balanced_burden_index(load_fact(spark, data_dir, CORE_MEASURES))
 
 
 def run_principal_burden_score(
@@ -113,5 +114,5 @@ def run_principal_burden_score(
 ) -> DataFrame:
     """Score counties on the main common pattern of the core conditions, and store its weights."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir, 'score')}/principal_weights")
-    complete = materialize(county_profiles(derive_fact(spark, data_dir, CORE_MEASURES)).dropna())
+    complete = materialize(county_profiles(load_fact(spark, data_dir, CORE_MEASURES)).dropna())
     return principal_burden_score(complete, table.replace(principal_weights(complete)))

@@ -4,13 +4,15 @@ Every job saves its model and a report of its held-out quality. To score new cou
 model with :meth:`LinearModel.load` and apply ``predict()`` to :func:`with_demographic_features`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyscope.analyses.slices import greatest_of, matched, pivoted
 from countyscope.domain import ALL_MEASURES, DEMOGRAPHIC_FIGURES, SOCIAL_RISK_MEASURES
 from countyscope.learning.linear import LinearModel, fit_linear, fold_of
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.session import side_by_side
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
@@ -19,8 +21,8 @@ DEMOGRAPHIC_FEATURES = (*(f"x_{figure}" for figure in DEMOGRAPHIC_FIGURES), "x_l
 
 # Measures asked together with the social risks. A state that lacks those tends to lack these too,
 # so a model that leaned on them would fail exactly where it is needed.
-_SOCIAL_NEEDS_MODULE = (*SOCIAL_RISK_MEASURES, "FOODSTAMP", "SHUTUTILITY", "LONELINESS", "EMOTIONSPT")
-_HEALTH_MEASURES = tuple(name for name in ALL_MEASURES if name not in _SOCIAL_NEEDS_MODULE)
+_SOCIAL_NEEDS = (*SOCIAL_RISK_MEASURES, "FOODSTAMP", "SHUTUTILITY", "LONELINESS", "EMOTIONSPT")
+_HEALTH_MEASURES = tuple(name for name in ALL_MEASURES if name not in _SOCIAL_NEEDS)
 
 _HIGHEST_PLAUSIBLE_INCOME = 1_000_000
 
@@ -136,7 +138,9 @@ def held_out_discrimination(scored: DataFrame) -> DataFrame:
     )
 
 
-def _keep(folder: str, scored: DataFrame, model: LinearModel, judge) -> DataFrame:
+def _keep(
+    folder: str, scored: DataFrame, model: LinearModel, judge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Store the scores, the model, and the report that ``judge`` makes of the scores."""
     spark = scored.sparkSession
     stored, _ = side_by_side(
@@ -157,7 +161,7 @@ def run_predict_county_prevalence(
 ) -> DataFrame:
     """Find the counties doing far worse or better than their demographics would suggest."""
     folder = f"{output_folder(spark, output_dir, 'learning')}/expected_prevalence"
-    fitted = predict_county_prevalence(derive_fact(spark, data_dir, [measure]), measure, seed)
+    fitted = predict_county_prevalence(load_fact(spark, data_dir, [measure]), measure, seed)
     return _keep(folder, *fitted, lambda scores: held_out_error(scores, F.col("excess_points")))
 
 
@@ -170,15 +174,15 @@ def run_classify_high_burden(
 ) -> DataFrame:
     """Estimate from demographics how likely each county is to be in the worst quarter."""
     folder = f"{output_folder(spark, output_dir, 'learning')}/high_burden"
-    fact = derive_fact(spark, data_dir, [measure], ["national_pct_rank"])
+    fact = load_fact(spark, data_dir, [measure], ["national_pct_rank"])
     return _keep(folder, *classify_high_burden(fact, measure, seed=seed), held_out_discrimination)
 
 
 def run_estimate_missing_measures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Estimate the social risk measures for all counties, in a table apart from published values."""
+    """Estimate the social risk measures of all counties, stored apart from published values."""
     folder = f"{output_folder(spark, output_dir, 'learning')}/estimated_social_risks"
-    fitted = estimate_missing_measures(derive_fact(spark, data_dir), seed)
+    fitted = estimate_missing_measures(load_fact(spark, data_dir), seed)
     error = F.col("observed_pct") - F.col("estimated_pct")
     return _keep(folder, *fitted, lambda scores: held_out_error(scores, error, "measure_id"))

@@ -16,7 +16,7 @@ from countyscope.domain import CORE_MEASURES
 from countyscope.functions.exact import hundredths
 from countyscope.functions.pairs import co_moments
 from countyscope.operators.levels import count_levels
-from countyscope.plans.marts import derive_fact
+from countyscope.plans.marts import load_fact
 from countyscope.sources.tables import constant_rows
 from countyscope.storage.workspace import materialize
 
@@ -93,7 +93,7 @@ class _HuberFit:
         return cls(count, pair.x / count, math.sqrt(xx) / count, cutoff, line, settled=cutoff == 0)
 
     def step(self, sums: Row) -> None:
-        """Take a Newton step; if the last one made things worse, reweighted least squares instead."""
+        """Take a Newton step. One that made things worse is redone by reweighted least squares."""
         self.passes += 1
         if sums.loss > self.best_loss * (1 + _SETTLED):
             self.line, self.best_loss = self.safe_line, math.inf
@@ -175,9 +175,9 @@ def run_trimmed_state_baselines(
     spark: SparkSession, data_dir: str, deviations: float = 3
 ) -> DataFrame:
     """Find each state's typical level of every measure, free of extreme counties."""
-    return trimmed_state_baselines(derive_fact(spark, data_dir), deviations)
+    return trimmed_state_baselines(load_fact(spark, data_dir), deviations)
 
 
 def run_robust_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit trend lines against the uninsured rate that extreme counties cannot tilt."""
-    return robust_trend_lines(derive_fact(spark, data_dir, CORE_MEASURES))
+    return robust_trend_lines(load_fact(spark, data_dir, CORE_MEASURES))

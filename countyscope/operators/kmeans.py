@@ -4,12 +4,15 @@ Each pass is one aggregation over the same stored points, with the centres as co
 is no growing lineage. Sums are exact, which makes the outcome independent of partitioning.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyscope.functions.rowwise import add_all
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -20,23 +23,39 @@ class Clusters:
     centres: dict[int, list[float]]
     sizes: dict[int, int]
 
-    def _squared_distance(self, number: int) -> str:
-        terms = zip(self.coordinates, self.centres[number], self.scales)
-        return " + ".join(f"pow(({name} - {at!r}D) * {scale!r}D, 2)" for name, at, scale in terms)
+    def _squared_distance(self, centre: Column) -> Column:
+        axes = enumerate(zip(self.coordinates, self.scales))
+        return add_all(F.pow((F.col(name) - centre[i]) * scale, 2) for i, (name, scale) in axes)
+
+    def _centres_in_order(self) -> Column:
+        # As one constant, the centres stay out of the generated code, which every pass can reuse.
+        centres = json.dumps([self.centres[number] for number in sorted(self.centres)])
+        return F.from_json(F.lit(centres), "array<array<double>>")
+
+    def _numbers(self) -> Column:
+        return F.lit(sorted(self.centres)).cast("array<int>")
 
     def nearest(self) -> Column:
         """The number of the nearest centre; the lowest of equally near ones."""
-        numbers = sorted(self.centres)
-        if not numbers:
-            return F.lit(None).cast("int")
-        distances = F.expr(f"array({', '.join(map(self._squared_distance, numbers))})")
-        place = F.array_position(distances, F.array_min(distances))
-        return F.get(F.lit(numbers), place.cast("int") - 1)
+
+        def pick(squares: Column) -> Column:
+            place = F.array_position(squares, F.array_min(squares))
+            return F.get(self._numbers(), place.cast("int") - 1)
+
+        squares = F.transform(self._centres_in_order(), self._squared_distance)
+        return F.transform(F.array(squares), pick)[0]
+
+    def centre(self, number: Column) -> Column:
+        """The centre with the given number, as an array."""
+        return F.map_from_arrays(self._numbers(), self._centres_in_order())[number]
+
+    def size(self, number: Column) -> Column:
+        sizes = F.lit([self.sizes[number] for number in sorted(self.sizes)]).cast("array<long>")
+        return F.map_from_arrays(self._numbers(), sizes)[number]
 
     def distance(self, number: Column) -> Column:
         """The scaled Euclidean distance to the centre with the given number."""
-        squares = [F.when(number == n, F.expr(self._squared_distance(n))) for n in self.centres]
-        return F.sqrt(F.coalesce(*squares, F.lit(None).cast("double")))
+        return F.sqrt(self._squared_distance(self.centre(number)))
 
 
 def lloyd(

@@ -50,6 +50,10 @@ def with_percent_ranks(
         return rows
     keys = list(dict.fromkeys(key for groups in scopes.values() for key in groups))
     levels = count_levels(rows, keys, value)
+    shared = [key for key in keys if all(key in groups for groups in scopes.values())]
+    if shared and shared != keys:
+        # One partitioning then serves every window, and keeps all cores on the finer levels.
+        levels = levels.repartition(rows.sparkSession.sparkContext.defaultParallelism, *shared)
     for name, groups in scopes.items():
         ahead, total = _standing(groups, F.asc_nulls_last(value))
         levels = levels.withColumns({"ahead": ahead, "others": F.greatest(total - 1, F.lit(1))})

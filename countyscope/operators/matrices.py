@@ -1,4 +1,4 @@
-"""Sums of matrix products that would be too wide as Spark expressions, taken with NumPy in tasks."""
+"""Sums of matrix products that are too wide for Spark expressions, taken with NumPy in tasks."""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
@@ -44,7 +44,8 @@ def sum_over_batches(
 
 def _pair_sums(block: pa.Table, entity: str, series: str, values: Sequence[str]) -> pa.Table:
     """For each pair of series: the sums that a correlation needs, over their shared entities."""
-    entities, names = (block[name].combine_chunks().dictionary_encode() for name in (entity, series))
+    entities = block[entity].combine_chunks().dictionary_encode()
+    names = block[series].combine_chunks().dictionary_encode()
     cells = entities.indices.to_numpy(), names.indices.to_numpy()
 
     def grid(content: np.ndarray | int) -> np.ndarray:

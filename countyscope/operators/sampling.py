@@ -30,7 +30,7 @@ def stratified_sample(
 
 
 def sample_points(points: DataFrame, row_count: int, size: int, seed: int = 0) -> np.ndarray:
-    """Collect at most ``size`` of about ``row_count`` numeric rows, to seed a distributed method."""
+    """Collect at most ``size`` of about ``row_count`` numeric rows, to start a search from."""
     draw = lottery(points.columns, seed)
     # Thinning first keeps every task from sending its own ``size`` rows to the final merge.
     thinned = points.where(draw <= (4 * (size + 16) / max(row_count, 1) - 1) * 2.0**63)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyscope.functions.exact import rounded_mean
+from countyscope.functions.keys import state_code
 from countyscope.operators.latest import first_per_key
 from countyscope.plans.staging import (
     ESTIMATE_KEY,
@@ -53,6 +54,24 @@ def year_over_year_change(yearly: DataFrame) -> DataFrame:
     )
 
 
+def state_trends(changes: DataFrame) -> DataFrame:
+    """Sum :func:`year_over_year_change` up by state, over the counties with both years.
+
+    Comparing the same counties keeps one that joins or leaves from passing for a trend.
+    """
+    change, is_clear = F.col("change_points"), F.col("intervals_apart")
+    return (
+        changes.where(change.isNotNull())
+        .groupBy(state_code(F.col("county_fips")).alias("state_fips"), "measure_id", "data_year")
+        .agg(
+            F.count("*").alias("paired_counties"),
+            rounded_mean(change, 7).alias("avg_change_points"),
+            F.count_if(is_clear & (change > 0)).alias("clearly_up"),
+            F.count_if(is_clear & (change < 0)).alias("clearly_down"),
+        )
+    )
+
+
 def release_diff(archived: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per measure and year, how two sets of yearly estimates overlap and how far they differ."""
 
@@ -85,6 +104,12 @@ def run_year_over_year_change(
     return publish_table("marts.health_time_series", series)
 
 
+def run_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each state's mean change from the year before, for every measure."""
+    raw = read_table(spark, data_dir, "places_county")
+    return state_trends(year_over_year_change(yearly_estimates(raw)))
+
+
 def run_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the archived release in the hand-off files with the loaded one."""
     archived = typed_records(split_files(read_table(spark, data_dir, "csv_files")), "places")

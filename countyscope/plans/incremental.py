@@ -31,7 +31,8 @@ from countyscope.plans.staging import (
 from countyscope.session import side_by_side
 from countyscope.sources.census import census_counties, census_rows
 from countyscope.sources.pages import estimate_records
-from countyscope.sources.tables import read_documents, read_table, zoneless
+from countyscope.sources.tables import delivery_tag, read_documents, read_table, zoneless
+from countyscope.storage.catalog import publish_table
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
 
@@ -90,7 +91,7 @@ def merge_release(current: DataFrame, release: DataFrame) -> DataFrame:
 
 
 def _versioned_estimates(raw: DataFrame) -> DataFrame:
-    return stage_estimates(raw, keep=LOADED_VERSION).select(*ESTIMATE_FACTS, *LOADED_VERSION)
+    return stage_estimates(raw, keep=LOADED_VERSION, columns=ESTIMATE_FACTS)
 
 
 def versioned_fact(raw: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -158,7 +159,10 @@ def run_upsert_new_release(
     target = StoredTable(spark, f"{output_folder(spark, output_dir, 'upsert')}/current_estimates")
     current = target.read_or_create(lambda: read_estimates(spark, data_dir))
     pulled = estimate_records(read_documents(spark, data_dir, "places_pages"))
-    merged = target.replace(merge_release(current, stage_estimates(pulled, PAGE_VERSION)))
+    merged = target.replace_once(
+        lambda: merge_release(current, stage_estimates(pulled, PAGE_VERSION)),
+        delivery_tag(spark, data_dir, "places_pages"),
+    )
     return merged.select(*ESTIMATE_KEY, *_MERGED_VALUES, "merge_action")
 
 
@@ -170,15 +174,18 @@ def run_refresh_fact_incremental(
 ) -> DataFrame:
     """Apply the raw rows published from ``since`` on to the stored fact, and list what changed.
 
-    A fact that does not exist yet is first built from the earlier rows.
+    If there is no stored fact yet that knows its rows' versions, it is first built from the
+    earlier rows.
     """
-    folder = output_folder(spark, output_dir, "fact_refresh")
-    table = StoredTable(spark, f"{folder}/versioned/{FACT.relation}")
+    table = FACT.storage(spark, output_folder(spark, output_dir, "fact_refresh"))
     raw = read_table(spark, data_dir, "places_county")
     is_later = F.col("updated_at") >= zoneless(since)
     dimension = county_dimension(read_demographics(spark, data_dir))
-    before = table.read_or_create(lambda: versioned_fact(raw.where(~is_later), dimension))
+    if not (table.exists() and set(LOADED_VERSION) <= set(table.read().columns)):
+        table.replace(versioned_fact(raw.where(~is_later), dimension))
+    before = table.read()
     after = table.replace(apply_raw_rows(before, raw.where(is_later), dimension))
+    publish_table(FACT.catalog_name, table, after.drop(*LOADED_VERSION).schema)
     return fact_changes(before, after)
 
 
@@ -203,6 +210,8 @@ def run_refresh_dimension_changes(
         pulled_dimension,
     )
     change_log = StoredTable(spark, f"{folder}/reports/dimension_changes")
-    changes = change_log.replace(dimension_changes(old, new))
-    table.replace(new)
+    tag = delivery_tag(spark, data_dir, "acs_responses")
+    changes = change_log.replace_once(lambda: dimension_changes(old, new), tag)
+    table.replace_once(lambda: new, tag)
+    publish_table(DIMENSION.catalog_name, table)
     return changes

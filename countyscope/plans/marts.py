@@ -11,6 +11,7 @@ from countyscope.operators.levels import with_percent_ranks
 from countyscope.operators.ordering import with_tiles
 from countyscope.plans.staging import attach_census, read_demographics, read_estimates
 from countyscope.session import side_by_side
+from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize
 
 RANK_SCOPES = {
@@ -82,19 +83,27 @@ def health_fact(estimates: DataFrame, dimension: DataFrame) -> DataFrame:
     return assemble_fact(rank_estimates(estimates), dimension)
 
 
-def derive_fact(
+def stored_fact(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The fact table that a model build or a refresh has stored below ``folder``, if any."""
+    table = StoredTable(spark, f"{folder}/marts/health_fact")
+    return table.read().select(*FACT_COLUMNS) if table.exists() else None
+
+
+def load_fact(
     spark: SparkSession,
     data_dir: str,
     measures: Sequence[str] | None = None,
     grades: Collection[str] = (),
     staged: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The fact rows of some measures, straight from the raw tables of a data folder.
+    """Fact rows that cover ``measures``: the folder's stored fact, or else from its raw tables.
 
-    This answers one question without a published fact table. Only the :data:`GRADES` that
-    ``grades`` names are worked out; other column names in it are ignored. Ranking reads the
-    estimates twice, so for many measures name in ``staged`` the columns to stage once and keep.
+    From raw tables, only the :data:`GRADES` among the names in ``grades`` are worked out, so one
+    question does not pay for a whole build. Ranking reads the estimates twice; for many measures,
+    name in ``staged`` the estimate columns to stage once and keep.
     """
+    if (stored := stored_fact(spark, data_dir)) is not None:
+        return stored
 
     def ranked_estimates() -> DataFrame:
         estimates = read_estimates(spark, data_dir, measures)
@@ -109,5 +118,5 @@ def derive_fact(
 
 
 def whole_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row and column of the fact table, from the raw tables of a data folder."""
-    return derive_fact(spark, data_dir, grades=GRADES, staged=ESTIMATE_FACTS)
+    """Every row and column of the fact table of a data folder."""
+    return load_fact(spark, data_dir, grades=GRADES, staged=ESTIMATE_FACTS)

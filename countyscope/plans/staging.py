@@ -119,12 +119,18 @@ def convert_estimates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def stage_estimates(
-    raw: DataFrame, version: Sequence[str] = LOADED_VERSION, keep: Sequence[str] = ()
+    raw: DataFrame,
+    version: Sequence[str] = LOADED_VERSION,
+    keep: Sequence[str] = (),
+    columns: Sequence[str] = tuple(ESTIMATE_COLUMNS),
 ) -> DataFrame:
-    """The current estimate of every county and measure, even where its value is withheld."""
+    """The current estimate of every county and measure, even where its value is withheld.
+
+    The result has the staged ``columns`` and then the raw columns in ``keep``.
+    """
     order = newest_first(version, year="year")
     current = first_per_key(_keyed(raw), ["county_fips", "measureid"], order)
-    return current.selectExpr(*_aliased(ESTIMATE_COLUMNS), *keep)
+    return current.selectExpr(*_aliased({name: ESTIMATE_COLUMNS[name] for name in columns}), *keep)
 
 
 def stage_demographics(raw: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def key_coverage(estimates: DataFrame, census: DataFrame) -> DataFrame:
     """Each raw county key with the tables that hold it, and whether padding repairs a miss."""
     key = F.col("county_key")
     in_estimates, in_census = F.col("estimate_rows") > 0, F.col("in_census")
-    sightings = estimates.select(F.col("locationid").alias("county_key"), F.lit(False).alias("census"))
+    sightings = estimates.selectExpr("locationid AS county_key", "false AS census")
     sightings = sightings.union(census.select("fips", F.lit(True))).where(key.isNotNull())
     keys = (
         sightings.groupBy("county_key")
@@ -167,7 +167,7 @@ def source_agreement(estimates: DataFrame, demographics: DataFrame) -> DataFrame
             "county_fips",
             ours,
             theirs,
-            F.concat(theirs, F.lit(" ")).startswith(F.concat(ours, F.lit(" "))).alias("names_agree"),
+            ((theirs == ours) | theirs.startswith(F.concat(ours, F.lit(" ")))).alias("names_agree"),
             F.coalesce(F.col("count") - 1, F.lit(0)).alias("namesakes"),
             "estimates_population",
             "census_population",

@@ -1,10 +1,13 @@
 -- Which raw table holds each county key.
 WITH estimates AS (
-    SELECT locationid, count(*) AS found FROM places_county WHERE locationid IS NOT NULL GROUP BY ALL
+    SELECT locationid, count(*) AS found
+    FROM places_county
+    WHERE locationid IS NOT NULL
+    GROUP BY ALL
 )
 SELECT
     coalesce(locationid, fips) AS county_key,
-    CASE WHEN fips IS NULL THEN 'estimates_only' WHEN found IS NULL THEN 'census_only' ELSE 'both' END
+    if(fips IS NULL, 'estimates_only', if(found IS NULL, 'census_only', 'both'))
         AS found_in,
     coalesce(found, 0) AS estimate_rows,
     regexp_matches(county_key, '^(0[1-9]|[1-4][0-9]|5[0-6])')

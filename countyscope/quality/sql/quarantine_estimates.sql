@@ -14,5 +14,7 @@ SELECT
     ) AS reasons,
     copies
 FROM distinct_rows
-WINDOW latest_first AS (PARTITION BY locationid, measureid, year ORDER BY updated_at DESC, row_id DESC)
+WINDOW latest_first AS (
+    PARTITION BY locationid, measureid, year ORDER BY updated_at DESC, row_id DESC
+)
 QUALIFY reasons <> ''

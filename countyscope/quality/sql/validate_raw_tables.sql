@@ -31,7 +31,8 @@ WITH keys AS (
     SELECT 'places_county', 'state_prefix', count(DISTINCT county_key[1:2]), 'WARN'
     FROM key_coverage WHERE estimate_rows > 0 AND NOT valid_state
     UNION ALL
-    SELECT 'places_county', 'null_rate', null_values, if(20 * null_values < row_count, 'PASS', 'WARN')
+    SELECT
+        'places_county', 'null_rate', null_values, if(20 * null_values < row_count, 'PASS', 'WARN')
     FROM profile_estimates
     UNION ALL
     SELECT 'places_county', 'range:data_value', count(*), 'FAIL'

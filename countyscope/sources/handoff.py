@@ -4,12 +4,14 @@ Spark's CSV reader applies one column order to all files and pads ragged records
 split with expressions instead, and their columns are matched by header name, ignoring case.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.functions.documents import computed_once, csv_fields, csv_records, header_slots
 from countyscope.functions.labels import first_match
-from countyscope.functions.parsing import is_whole_number, parse_number, parse_record
+from countyscope.functions.parsing import is_whole_number, parse_columns, parse_number
 from countyscope.schemas import CENSUS_RECORD, ESTIMATE_RECORD
 from countyscope.sources.tables import read_table
 from countyscope.storage.tables import StoredTable
@@ -22,54 +24,68 @@ RECORD_SCHEMAS = {"places": ESTIMATE_RECORD, "acs": CENSUS_RECORD}
 # Codes that look like numbers, but whose leading zeros count.
 TEXT_COLUMNS = ("locationid", "fips", "state", "county")
 
-_DECLARED_NAMES = (*ESTIMATE_RECORD.names, *CENSUS_RECORD.names)
+
+def by_dataset(column_for: Callable[[str], Column]) -> Column:
+    """For each row, the column that belongs to the row's dataset."""
+    cases = (F.when(F.col("dataset") == dataset, column_for(dataset)) for dataset in RAW_TABLE_OF)
+    return F.coalesce(*cases)
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per record of every distinct estimate or census file, as an array of ``fields``.
 
-    Record 0 is the header, in lower case; it stands for the file itself and is there even if the
-    file is empty. A later record is ``sound`` if it has as many fields as the header, and
-    ``rejected`` if not. ``slots`` locates the declared columns for :func:`field_text`.
+    Record 0 is the ``header``; it stands for the file itself and is there even if the file is
+    empty. A later record is ``sound`` if it has as many fields as the header, and ``rejected`` if
+    not. A sound record's ``texts`` are its fields in the declared order, null if empty or absent.
     """
-    known = files.where(F.col("dataset").isin(*RAW_TABLE_OF))
-    distinct = known.select("file_id", "dataset", "csv_text").dropDuplicates(["file_id", "dataset"])
-    split = distinct.withColumn("records", computed_once(csv_records(F.col("csv_text"))))
-    headed = split.withColumn("header", csv_fields(F.lower(F.get("records", 0)))).withColumn(
-        "slots", header_slots(F.col("header"), _DECLARED_NAMES)
-    )
-    lines = headed.select("*", F.posexplode_outer("records").alias("index", "record")).select(
-        "file_id",
-        "dataset",
-        F.coalesce("index", F.lit(0)).alias("record_no"),
-        "header",
-        "slots",
-        computed_once(csv_fields(F.col("record"))).alias("fields"),
+    header = F.col("header")
+
+    def text_at(slot: Column) -> Column:
+        text = F.get("fields", slot)
+        return F.when(text != "", text)
+
+    slots = by_dataset(lambda dataset: header_slots(header, RECORD_SCHEMAS[dataset].names))
+    is_data, fits = F.col("record_no") > 0, F.size("fields") == F.size(header)
+    return (
+        files.where(F.col("dataset").isin(*RAW_TABLE_OF))
+        .dropDuplicates(["file_id", "dataset"])
+        .withColumn("records", computed_once(csv_records(F.col("csv_text"))))
+        .withColumn("header", csv_fields(F.lower(F.get("records", 0))))
+        .withColumn("slots", slots)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("record_no", F.coalesce("index", F.lit(0)))
+        .withColumn("fields", computed_once(csv_fields(F.col("record"))))
+        .select(
+            "file_id",
+            "dataset",
+            "record_no",
+            (is_data & fits).alias("sound"),
+            (is_data & ~fits).alias("rejected"),
+            header,
+            "fields",
+            F.when(is_data & fits, F.transform("slots", text_at)).alias("texts"),
+        )
     )
-    is_data, fits = F.col("record_no") > 0, F.size("fields") == F.size("header")
-    return lines.withColumns({"sound": is_data & fits, "rejected": is_data & ~fits})
 
 
 def split_once(files: DataFrame) -> DataFrame:
-    """:func:`split_files`, computed once for several uses. Sound records drop their header."""
-    return materialize(split_files(files).withColumn("header", F.expr("if(sound, NULL, header)")))
+    """:func:`split_files`, computed once for several uses. Sound records keep only ``texts``."""
+    unless_sound = {name: F.when(~F.col("sound"), F.col(name)) for name in ("header", "fields")}
+    return materialize(split_files(files).withColumns(unless_sound))
 
 
-def has_column(name: str) -> Column:
-    """Over :func:`split_files`: whether the file's header has a declared column."""
-    return F.coalesce(F.col("slots")[_DECLARED_NAMES.index(name)] >= 0, F.lit(False))
-
-
-def field_text(name: str) -> Column:
-    """Over :func:`split_files`: the text of a declared column; null if it is absent or empty."""
-    text = F.get("fields", F.col("slots")[_DECLARED_NAMES.index(name)])
-    return F.when(text != "", text)
+def field_text(dataset: str, name: str) -> Column:
+    """Over the :func:`split_files` rows of a dataset: the text of one of its declared columns."""
+    return F.get("texts", RECORD_SCHEMAS[dataset].names.index(name))
 
 
 def typed_records(lines: DataFrame, dataset: str) -> DataFrame:
     """The sound records of one dataset in its declared schema. Text stays exactly as written."""
-    sound = lines.where(F.col("sound") & (F.col("dataset") == dataset))
-    return sound.select("file_id", "record_no", *parse_record(RECORD_SCHEMAS[dataset], field_text))
+    schema = RECORD_SCHEMAS[dataset]
+    texts = lines.where(F.col("sound") & (F.col("dataset") == dataset)).select(
+        "file_id", "record_no", *(field_text(dataset, name).alias(name) for name in schema.names)
+    )
+    return parse_columns(texts, schema)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:

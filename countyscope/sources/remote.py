@@ -112,7 +112,8 @@ class Client:
             for request in (row for batch in batches for row in batch.to_pylist()):
                 for status, body in self.tries(request):
                     now = datetime.now(UTC).replace(tzinfo=None)
-                    answer = dict(attempt_id=next(ids), http_status=status, fetched_at=now, body=body)
+                    answer = {"http_status": status, "body": body}
+                    answer |= {"attempt_id": next(ids), "fetched_at": now}
                     yield pa.RecordBatch.from_pylist([request | answer], arrow_schema)
 
         return materialize(requests.repartition(self.connections).mapInArrow(connection, schema))

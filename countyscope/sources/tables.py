@@ -1,5 +1,6 @@
 """The Parquet input tables of a data folder, and small tables of constants."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from countyscope.schemas import INPUT_TABLES
+from countyscope.settings import key_width
 from countyscope.storage.files import Folder
 
 
@@ -28,6 +30,12 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(path) if Folder(spark, path).exists() else None
 
 
+def delivery_tag(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A fingerprint of some input tables, by which a job knows output that it made from them."""
+    signatures = [Folder(spark, table_path(data_dir, name)).signature() for name in names]
+    return hashlib.sha256(repr((signatures, key_width(spark))).encode()).hexdigest()
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core a share of freshly scanned documents before they are parsed.
 

@@ -20,8 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._path).isFile()
+    def file_size(self) -> int | None:
+        """The bytes of the file at this location; ``None`` if it is a real folder."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
 
     def uri(self) -> str:
         """The location with its scheme, and absolute."""
@@ -34,7 +36,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def signature(self) -> str:
-        """Text that changes when files below the location are added or rewritten."""
+        """Text that changes when the location is rewritten, or files below it come or go."""
         summary = self._fs.getContentSummary(self._path)
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return f"{self.uri()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"

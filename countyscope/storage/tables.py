@@ -9,10 +9,10 @@ may expire. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from countyscope.storage.files import Folder
@@ -38,14 +38,15 @@ class StoredTable:
     :attr:`tag` to tell whether the write has already happened.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, write_options: Mapping | None = None):
         self.spark = spark
         self.location = location
+        self._write_options = write_options or {}
         self._commits = Folder(spark, f"{location}/_commits")
         self._seen: Commit | None = None
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _write_files(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -66,7 +67,7 @@ class StoredTable:
     def _commit(self, base: Commit, kept: dict[str, int], rows: DataFrame, tag, writes=1) -> None:
         version = base.version + 1
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        self._write_files(rows, f"{self.location}/{part}")
+        self._write_files(rows.write.options(**self._write_options), f"{self.location}/{part}")
         commit = Commit(version, {**kept, part: writes}, rows.schema.jsonValue(), tag)
         self._commits.publish_text(_commit_name(version), json.dumps(asdict(commit)))
         self._seen = commit

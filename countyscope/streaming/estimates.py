@@ -26,6 +26,11 @@ from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
 from countyscope.streaming.feeds import BATCHES, apply_batches, stream_table
 
+# The raw columns that each stream reads. A batch handed to foreachBatch is no longer pruned.
+_GRADED_RAW = (*LOADED_VERSION, "locationid", "data_value")
+_COUNTED_RAW = (*_GRADED_RAW, "measureid", "year", "stateabbr")
+_CURRENT_RAW = (*_COUNTED_RAW, "low_confidence_limit", "high_confidence_limit")
+
 _CURRENT_VALUES = ("state_abbr", "data_year", "prevalence_pct", "ci_low", "ci_high")
 _LEVEL = (*STATE_MEASURE, "prevalence_pct")
 
@@ -36,8 +41,7 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 def _contenders(raw: DataFrame, values: Sequence[str]) -> DataFrame:
     """A batch's best row per county and measure, with the version that later ones must beat."""
-    staged = stage_estimates(raw, keep=LOADED_VERSION)
-    return staged.select(*ESTIMATE_KEY, *LOADED_VERSION, *values)
+    return stage_estimates(raw, keep=LOADED_VERSION, columns=[*ESTIMATE_KEY, *values])
 
 
 class CurrentEstimates:
@@ -140,7 +144,7 @@ def run_stream_current_estimates(
     """Keep the newest estimate per county and measure as years, corrections and late rows land."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/current_estimates"
     table = CurrentEstimates(spark, folder)
-    raw = stream_table(spark, data_dir, "places_county", folder, batches)
+    raw = stream_table(spark, data_dir, "places_county", folder, batches, _CURRENT_RAW)
     apply_batches(raw, table.upsert, folder)
     return table.read()
 
@@ -151,7 +155,7 @@ def run_stream_state_means(
     """Keep the state comparison table live, withdrawing each value that a newer one replaces."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/state_means"
     table = StateMeans(spark, folder, read_demographics(spark, data_dir))
-    raw = stream_table(spark, data_dir, "places_county", folder, batches)
+    raw = stream_table(spark, data_dir, "places_county", folder, batches, _COUNTED_RAW)
     apply_batches(raw, table.apply, folder)
     return table.read()
 
@@ -162,6 +166,6 @@ def run_stream_daily_quality(
     """Keep a stored grade for each publication day by null rate, value range and key format."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/daily_quality"
     report = StoredTable(spark, f"{folder}/report")
-    raw = stream_table(spark, data_dir, "places_county", folder, batches)
+    raw = stream_table(spark, data_dir, "places_county", folder, batches, _GRADED_RAW)
     apply_batches(daily_quality(raw), report.replace, folder, mode="complete")
     return report.read()

@@ -6,12 +6,11 @@ job sets a watermark, because a late row must count like any other.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from countyscope.schemas import INPUT_TABLES
 from countyscope.sources.tables import read_table, table_path
 from countyscope.storage.files import Folder
 from countyscope.storage.tables import StoredTable
@@ -19,6 +18,8 @@ from countyscope.storage.tables import StoredTable
 # The number of batches in which a backlog is worked off.
 BATCHES = 3
 
+_SPLIT_BYTES = 256 * 1024
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -26,23 +27,36 @@ _STATE_ON_DISK = {
 }
 
 
+def _split_file(table: DataFrame, size: int, batches: int, location: str) -> str:
+    """Copy a one-file table into enough files for every batch, once, and return their folder."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files = batches * min(math.ceil(size / batches / _SPLIT_BYTES), cores)
+    options = {"maxRecordsPerFile": math.ceil(table.count() / files)}
+    split = StoredTable(table.sparkSession, location, options)
+    split.read_or_create(lambda: table)
+    return split.folders()[0]
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    batches: int = BATCHES,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """An input table as a stream of its files, read by the declared schema.
+    """Some ``columns`` of an input table as a stream of its files, read by the declared schema.
 
     A folder is streamed in place, and files that land in it later are picked up. A file stream
-    cannot divide one file, so a table that is a single file is split once below ``folder``.
+    cannot divide one file, so a table that is a single file is first split below ``folder``.
     """
-    source, table = table_path(data_dir, name), read_table(spark, data_dir, name)
-    if Folder(spark, source).is_file():
-        split = StoredTable(spark, f"{folder}/feed/{name}")
-        cores = spark.sparkContext.defaultParallelism
-        table = split.read_or_create(lambda: table.repartition(batches * math.ceil(cores / 2)))
-        (source,) = split.folders()
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    source, table = table_path(data_dir, name), read_table(spark, data_dir, name).select(*columns)
+    size = Folder(spark, source).file_size()
+    if size is not None:
+        source = _split_file(table, size, batches, f"{folder}/feed/{name}")
+    backlog = len(spark.read.schema(table.schema).parquet(source).inputFiles())
+    reader = spark.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", max(math.ceil(backlog / batches), 1)).parquet(source)
 
 
 def catch_up(writer: DataStreamWriter, spark: SparkSession, folder: str) -> None:

@@ -34,7 +34,8 @@ _RECORD_FIGURES = (
 
 def alert_threshold(ranked: DataFrame, measure: str, min_rank: float) -> Decimal | None:
     """The smallest value of the measure that reaches the given national rank, if any does."""
-    worst = ranked.where((F.col("measure_id") == measure) & (F.col("national_pct_rank") >= min_rank))
+    is_worst = F.col("national_pct_rank") >= min_rank
+    worst = ranked.where((F.col("measure_id") == measure) & is_worst)
     return worst.agg(F.min("prevalence_pct")).first()[0]
 
 

@@ -52,7 +52,8 @@ def json_items(row: dict, kind: type) -> list | None:
 
 
 def usable_pages(data_dir: str) -> list[dict]:
-    pages = [row | {"records": json_items(row, dict)} for row in distinct_rows(data_dir, "places_pages")]
+    landed = distinct_rows(data_dir, "places_pages")
+    pages = [row | {"records": json_items(row, dict)} for row in landed]
     return [page for page in pages if page["records"] is not None]
 
 
@@ -81,7 +82,9 @@ def as_loaded(records: list[dict], delivery_id: str) -> pa.Table:
     return arrow_table(
         "places_county",
         [
-            row | {"updated_at": start + timedelta(seconds=row[delivery_id]), "row_id": row["record_no"]}
+            row
+            | {"updated_at": start + timedelta(seconds=row[delivery_id])}
+            | {"row_id": row["record_no"]}
             for row in records
         ],
     )
@@ -117,8 +120,10 @@ def ingested_census(data_dir: str) -> list[dict]:
         county = row | {name: census_figure(row, code) for name, code in DETAIL_CODES.items()}
         county["name"] = row.get("NAME")
         county["pct_uninsured"] = census_figure(profiles.get(fips, {}), "DP03_0099PE")
-        county["pop_65_plus"] = reduce(operator.add, (county[band] or 0.0 for band in AGE_BAND_CODES))
-        county["pct_below_poverty"] = percent(county["pop_below_poverty"], county["poverty_universe"])
+        bands = [county[band] or 0.0 for band in AGE_BAND_CODES]
+        county["pop_65_plus"] = reduce(operator.add, bands)
+        poor, assessed = county["pop_below_poverty"], county["poverty_universe"]
+        county["pct_below_poverty"] = percent(poor, assessed)
         for group in ("65_plus", "white_alone", "black_alone", "asian_alone", "hispanic_latino"):
             share = "pct_" + group.removesuffix("_alone").removesuffix("_latino")
             county[share] = percent(county[f"pop_{group}"], county["total_population"])
@@ -127,10 +132,10 @@ def ingested_census(data_dir: str) -> list[dict]:
 
 
 def csv_files(data_dir: str) -> list[dict]:
-    """Each file with its ``header``, its sound ``records`` by number, and its ``rejected`` count."""
+    """Each file with its ``header``, its sound ``records`` by number, and a ``rejected`` count."""
     files = []
     for file in distinct_rows(data_dir, "csv_files"):
-        lines = [line for line in csv.reader(io.StringIO(file["csv_text"] or "", newline="")) if line]
+        lines = list(filter(None, csv.reader(io.StringIO(file["csv_text"] or "", newline=""))))
         header = [name.lower() for name in lines[0]] if lines else []
         records = {
             record_no: {name: text or None for name, text in zip(header, line)}

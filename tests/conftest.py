@@ -8,7 +8,11 @@ from tests.made_up import odd_tables, write_tables
 
 # Every example is a Spark job over a whole batch of values, which is too slow to shrink.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
 )
 settings.load_profile("spark")
 
@@ -21,7 +25,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # Tests are short, so quick compilation pays more than thorough compilation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Small results keep several partitions, so that their seams are tested.

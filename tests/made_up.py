@@ -20,10 +20,11 @@ from countyscope.sources.tables import table_path
 PUBLISHED = datetime(2025, 11, 1)
 FETCHED = datetime(2026, 9, 13)
 
-ODD_TEXTS = [None, "", " ", " pad ", 'a "b", c', "one\ntwo", "cr\r\nlf", "x\ry", "back\\", "Ñ😀", "#1"]
+ODD_TEXTS = [None, "", " ", " pad ", 'a "b", c', "l\nf", "cr\r\nlf", "x\ry", "back\\", "Ñ😀", "#1"]
 ODD_NUMBERS = [None, None, math.nan, math.inf, -math.inf, -0.0, -1.005, 2.5, 104.675, 9999.995, 3e9]
 ODD_NUMBER_TEXTS = ["", " 7.5 ", "7,5", "7.5d", "NaN", "1e999", "+.5e1", "5.", "0x1p3", "٣", "4\n"]
-ODD_KEYS = [None, "", "59", "00000000059", "1000000001", "480000000029", "4800000000X", "48000000002 "]
+ODD_KEYS = [None, "", "59", "00000000059", "1000000001"]
+ODD_KEYS += ["480000000029", "4800000000X", "48000000002 "]
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -90,7 +91,8 @@ class _Mess(random.Random):
         return self.sample(rows, len(rows))
 
     def record(self, key: str, measure: str) -> dict:
-        texts = {name: self.mostly(f"{name} {measure}", ODD_TEXTS) for name in ESTIMATE_RECORD.names}
+        names = ESTIMATE_RECORD.names
+        texts = {name: self.mostly(f"{name} {measure}", ODD_TEXTS) for name in names}
         value = self.randrange(80, 120) / 8 * (5 if measure == "DENTAL" else 1)
         return texts | {
             "year": self.mostly(self.choice([2021, 2022, 2023, 2023]), [None, 2030, -5]),
@@ -127,7 +129,8 @@ class _Mess(random.Random):
 
     def delivery(self, items: list) -> dict:
         body = json.dumps(items, ensure_ascii=self.random() < 0.5)
-        damaged = [None, "", body[:-1], body[: len(body) // 2], body + " x", body * 2, "[1]", "[null]"]
+        damaged = [None, "", body[:-1], body[: len(body) // 2], body + " x", body * 2]
+        damaged += ["[1]", "[null]"]
         damaged += ['{"error": true}', json.dumps(items[0]) if items else "{}", "[['a']]", "[]"]
         return {
             "body": self.mostly(self.mostly(f" {body}\n", damaged), damaged),
@@ -148,7 +151,8 @@ class _Mess(random.Random):
         def wire() -> dict:
             measure = self.choice(["DIABETES", "DIABETES", *self.MEASURES[:3]])
             record = self.as_text(self.record(self.choice(self.KEYS + ["48000000099"]), measure))
-            record |= self.mostly({}, [{"year": 2024, "data_value": 12.25, "locationid": 1000000002}])
+            unquoted = {"year": 2024, "data_value": 12.25, "locationid": 1000000002}
+            record |= self.mostly({}, [unquoted])
             return {name: text for name, text in record.items() if text or self.random() < 0.5}
 
         pages = []
@@ -156,7 +160,8 @@ class _Mess(random.Random):
             offset, limit, length = self.mostly(0, [2, -2]), 2, self.randrange(1, 9)
             for step in range(length + self.randrange(2)):
                 limit = self.choice([limit] * 3 + [1, 3]) if pull % 2 else self.mostly(2, [0, -1])
-                size = max(limit, 0) + self.mostly(0, [1]) if step < length - 1 else self.randrange(2)
+                is_last = step >= length - 1
+                size = self.randrange(2) if is_last else max(limit, 0) + self.mostly(0, [1])
                 slot = dict(pull_id=pull, page_offset=offset, page_limit=limit)
                 for _ in range(self.choice([1, 2, 2])):
                     sent = self.delivery([wire() for _ in range(size)])

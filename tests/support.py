@@ -38,7 +38,7 @@ def fact_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
     usual = dict(measure_id="DIABETES", state_abbr="TX", has_acs_data=True)
     types = dict.fromkeys(["county_fips", "county_name", "measure_short", *usual], "string")
     types["has_acs_data"] = "boolean"
-    types |= dict.fromkeys(["total_population", "median_household_income", "income_quartile"], "int")
+    types |= dict(total_population="int", median_household_income="int", income_quartile="int")
     decimals = ["prevalence_pct", "pct_uninsured", "pct_below_poverty", "pct_65_plus"]
     types |= dict.fromkeys(decimals, "decimal(6,2)")
 

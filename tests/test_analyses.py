@@ -10,13 +10,29 @@ from countyscope.analyses import burden, county_lists, distributions, gradients,
 from countyscope.analyses.associations import trend_lines
 from countyscope.analyses.slices import valued
 from countyscope.domain import SIZE_LABELS
+from countyscope.jobs import find_jobs
+from countyscope.plans.marts import stored_fact
 from countyscope.plans.publish import run_build_health_fact
-from tests.support import assert_same_rows, fact_of, physical_plan, session_settings, tuples
+from tests.support import (
+    assert_same_rows,
+    fact_of,
+    physical_plan,
+    run_spec,
+    session_settings,
+    tuples,
+)
+
+
+@pytest.fixture(scope="module")
+def built_dir(spark, sample_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("built"))
+    run_build_health_fact(spark, sample_dir, folder)
+    return folder
 
 
 @pytest.fixture(scope="module")
-def fact(spark, sample_dir):
-    return run_build_health_fact(spark, sample_dir)
+def fact(spark, built_dir):
+    return stored_fact(spark, built_dir)
 
 
 def values(*prevalences, **others) -> list[dict]:
@@ -51,6 +67,11 @@ def test_results_are_sorted_with_null_above_every_value(fact, analysis, column,
     assert len(found) > 1 and found == sorted(found, reverse=descending)
 
 
+@pytest.mark.parametrize("name", ["income_gradient", "county_map_layer", "export_wide_csv"])
+def test_jobs_also_run_on_a_folder_with_a_stored_fact(spark, sample_dir, built_dir, name):
+    assert_same_rows(find_jobs()[name](spark, built_dir), run_spec(name, sample_dir))
+
+
 def test_size_tiers_are_sorted_by_size(fact):
     assert tuple(row[0] for row in gradients.urban_rural_outcomes(fact).collect()) == SIZE_LABELS
 
@@ -76,7 +97,8 @@ def test_the_burden_index_averages_the_measures_present(spark):
 
 
 def test_a_score_of_exactly_the_threshold_is_an_outlier(spark):
-    rows = values(10.1, 10.1, 10.1, 10.4) + values(5, 5, state_abbr="DE") + values(9, state_abbr="DC")
+    without_spread = values(5, 5, state_abbr="DE") + values(9, state_abbr="DC")
+    rows = values(10.1, 10.1, 10.1, 10.4) + without_spread
     outliers = states.state_outliers(fact_of(spark, rows)).select("prevalence_pct", "z_score")
     assert tuples(outliers) == [(Decimal("10.40"), Decimal("1.50"))]
 

@@ -1,7 +1,5 @@
 """Sketches, samples and resampling stay within their stated errors of the exact answers."""
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -18,9 +16,11 @@ def test_percentiles_are_within_a_percent_of_rank(spark, data_dir):
     for row in run_spec("stage_estimates", data_dir).to_pylist():
         if row["measure_id"] is not None and row["prevalence_pct"] is not None:
             for level, state in (("state", row["state_abbr"]), ("nation", None)):
-                groups.setdefault((level, row["measure_id"], state), []).append(row["prevalence_pct"])
+                group = groups.setdefault((level, row["measure_id"], state), [])
+                group.append(row["prevalence_pct"])
     rows = tuples(approximate.run_approx_measure_percentiles(spark, data_dir))
-    assert_same_rows([row[:4] for row in rows], [(*key, len(found)) for key, found in groups.items()])
+    assert {row[:3]: row[3] for row in rows} == {key: len(found) for key, found in groups.items()}
+    assert len(rows) == len(groups)
     for row in rows:
         values = groups[row[:3]]
         for share, estimate in zip((0.1, 0.5, 0.9), row[4:]):
@@ -32,7 +32,7 @@ def test_county_counts_are_close_at_every_grain(spark, data_dir):
     raw = pd.read_parquet(table_path(data_dir, "places_county"))
     raw = raw.dropna(subset=["locationid", "stateabbr", "measureid"]).assign(everything=0)
     exact = {}
-    for keys in (keys for size in range(3) for keys in combinations(["stateabbr", "measureid"], size)):
+    for keys in ([], ["stateabbr"], ["measureid"], ["stateabbr", "measureid"]):
         for (_, *values), rows in raw.groupby(["everything", *keys]):
             named = dict(zip(keys, values))
             exact[named.get("stateabbr"), named.get("measureid")] = rows["locationid"]

@@ -47,7 +47,8 @@ def test_a_year_is_exactly_four_digits(spark):
 
 
 def test_tier_bounds_are_exclusive_and_null_is_the_top_tier(spark):
-    tiers = evaluate(spark, lambda x: tier_label(x, SIZE_TIERS), [24_999, 25_000, 10**6, None], "int")
+    sizes = [24_999, 25_000, 10**6, None]
+    tiers = evaluate(spark, lambda x: tier_label(x, SIZE_TIERS), sizes, "int")
     assert [SIZE_LABELS.index(label) for label in tiers] == [0, 1, 4, 4]
 
 
@@ -55,7 +56,9 @@ def test_quotients_round_once_and_away_from_zero(spark):
     pairs = [(a, b) for a in range(-9, 10) for b in (-4, -2, 0, 1, 2, 3, 6)]
     pairs += [(10_000, 20_001), (2**62 + 1, 2), (10**18 - 1, 2 * 10**18)]
     rows = constant_rows(spark, pairs, "a long, b long")
-    expected = [(a, b, (Decimal(a) / b).quantize(1, ROUND_HALF_UP) if b else None) for a, b in pairs]
+    expected = [
+        (a, b, (Decimal(a) / b).quantize(1, ROUND_HALF_UP) if b else None) for a, b in pairs
+    ]
     assert_same_rows(rows.select("*", exact.rounded_quotient(F.col("a"), F.col("b"))), expected)
 
 
@@ -86,7 +89,7 @@ def test_means_deviations_and_scores_match_decimal_arithmetic(spark):
         scores = (None, None) if score is None else (half_up(score), score >= Decimal("1.5"))
         return n, half_up(mean), half_up(deviation), *scores
 
-    assert_same_rows(actual, [expected(n, value) for n, group in enumerate(groups) for value in group])
+    assert_same_rows(actual, [expected(n, x) for n, group in enumerate(groups) for x in group])
 
 
 def test_scores_of_a_trillion_rows_fall_back_to_doubles(spark):
@@ -96,7 +99,7 @@ def test_scores_of_a_trillion_rows_fall_back_to_doubles(spark):
         F.lit(count * 1_000).alias("total"),
         F.lit(Decimal(count * (count - 1) * 300**2)).cast("decimal(38,0)").alias("scatter"),
     )
-    score = evaluate(spark, lambda x: exact.rounded_z_score(x, stats), [Decimal(17)], "decimal(6,2)")
+    score = evaluate(spark, lambda x: exact.rounded_z_score(x, stats), [17], "decimal(6,2)")
     assert score == [Decimal("2.33")]
     with pytest.raises(ValueError):
         exact.z_score_reaches(F.lit(1), stats, -math.pi)

@@ -34,7 +34,8 @@ def test_long_fields_stray_quotes_and_a_byte_order_mark(spark):
     note = 'a "quoted", broken\r\nline ' * 40_000
     quoted = note.replace('"', '""')
     text = f'\N{BYTE ORDER MARK}LocationID,measure\n01,"{quoted}"\n02,5" tall\n03,"open, to the end'
-    records = typed_records(split_files(frame(spark, "csv_files", [csv_file(1, "places", text)])), "places")
+    files = frame(spark, "csv_files", [csv_file(1, "places", text)])
+    records = typed_records(split_files(files), "places")
     assert sorted(tuples(records.select("locationid", "measure"))) == [
         ("01", note),
         ("02", '5" tall'),
@@ -64,11 +65,13 @@ def test_inferred_types_agree_with_a_look_at_every_value(spark, data_dir):
 def test_loading_reconciles_and_replaces(spark, data_dir, small_dir, tmp_path):
     def expected(dataset: str) -> tuple:
         files = [file for file in brute_force.csv_files(data_dir) if file["dataset"] == dataset]
-        rows, rejected = brute_force.csv_records(data_dir, dataset), sum(f["rejected"] for f in files)
+        rows = brute_force.csv_records(data_dir, dataset)
+        rejected = sum(file["rejected"] for file in files)
         keys = list(filter(None, (row[KEY_COLUMN[RAW_TABLE_OF[dataset]]] for row in rows)))
         total = sum(row[VALUE_COLUMN[RAW_TABLE_OF[dataset]]] or 0.0 for row in rows)
         read = len(files), len(rows) + rejected, rejected
-        return dataset, *read, len(rows), len(set(keys)), sum(k[0] == "0" for k in keys), total, "OK"
+        zero_led = sum(key.startswith("0") for key in keys)
+        return dataset, *read, len(rows), len(set(keys)), zero_led, total, "OK"
 
     run_load_raw_tables(spark, small_dir, tmp_path)
     assert_same_rows(run_load_raw_tables(spark, data_dir, tmp_path), map(expected, RAW_TABLE_OF))
@@ -108,7 +111,8 @@ def test_the_gate_loads_sound_files_and_quarantines_the_rest(spark, data_dir, tm
 
     accepted = {file["file_id"] for file in files if judge(file)[-1]}
     for dataset, table in RAW_TABLE_OF.items():
-        sound = [row for row in brute_force.csv_records(data_dir, dataset) if row["file_id"] in accepted]
+        records = brute_force.csv_records(data_dir, dataset)
+        sound = [row for row in records if row["file_id"] in accepted]
         assert_same_rows(StoredTable(spark, f"{tmp_path}/raw/{table}").read(), sound)
     assert_same_rows(
         StoredTable(spark, f"{tmp_path}/quarantined_files").read().select("file_id", "csv_text"),

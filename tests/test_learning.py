@@ -105,7 +105,8 @@ def test_demographic_models_agree_with_least_squares(spark, data_dir):
         y = rows["prevalence_pct"]
         coefficients, residuals = least_squares(rows[FIGURES[:4]] / [10_000, 1, 1, 1], y)
         if len(rows) >= 30:
-            expected.append((measure, len(rows), *coefficients, 1 - residuals.var() / y.var(ddof=0)))
+            r_squared = 1 - residuals.var() / y.var(ddof=0)
+            expected.append((measure, len(rows), *coefficients, r_squared))
     assert_same_rows(explanatory.run_fit_demographic_models(spark, data_dir), expected)
 
 
@@ -189,7 +190,8 @@ def test_expected_prevalence_is_nearly_as_good_held_out_as_in_sample(spark, samp
     assert report.mean_absolute_error == pytest.approx(rows["excess_points"].abs().mean())
     model = LinearModel.load(spark, f"{tmp_path}/expected_prevalence/model")
     counties = prediction.with_demographic_features(read_demographics(spark, sample_dir))
-    rescored = rows.merge(counties.select("county_fips", model.predict()["target"].alias("again")).toPandas())
+    again = counties.select("county_fips", model.predict()["target"].alias("again"))
+    rescored = rows.merge(again.toPandas())
     assert rescored["again"].corr(rescored["expected_pct"]) > 0.99
 
 
@@ -241,12 +243,15 @@ def test_a_countys_own_answer_never_reaches_its_prediction(spark, odd_dir, fit,
         }
     )
     before, after = (
-        set(tuples(fit(rows)[0].select("county_fips", column))) for rows in (fact, changed.repartition(3))
+        set(tuples(fit(rows)[0].select("county_fips", column)))
+        for rows in (fact, changed.repartition(3))
     )
     moved = {county for county, _ in before - after}
     assert moved and fact.where(is_changed).first().county_fips not in moved
 
 
-@pytest.mark.parametrize("name", [n for n, job in find_jobs().items() if ".learning." in job.__module__])
+@pytest.mark.parametrize(
+    "name", [name for name, job in find_jobs().items() if ".learning." in job.__module__]
+)
 def test_no_counties_give_no_rows(spark, empty_dir, name):
     assert find_jobs()[name](spark, empty_dir).count() == 0

@@ -87,7 +87,7 @@ def test_missing_tables_and_columns_are_reported_and_their_checks_skipped(spark)
     assert found.pop("acs_county exists") == "WARN"
     assert found.pop("places_county column:data_value") == "FAIL"
     for name, status in found.items():
-        needs_them = name.startswith("acs") or name.endswith(("null_rate", "data_value", "coverage"))
+        needs_them = name.startswith("acs") or name.endswith(("_rate", "data_value", "coverage"))
         assert status == ("SKIP" if needs_them else "PASS")
 
 

@@ -26,7 +26,7 @@ def rows(spark):
     dice = random.Random(5)
 
     def row(key: int) -> tuple:
-        value = dice.choice([None, Decimal(dice.randrange(-300, 300)) / 100, Decimal(1), Decimal(1)])
+        value = dice.choice([None, Decimal(dice.randrange(-300, 300)) / 100, 1, 1])
         group = dice.choice(["hot", "hot", "cold", None]) if key else "alone"
         return key, group, value, dice.choice([None, dice.randrange(100)])
 
@@ -114,7 +114,7 @@ def test_a_lookup_over_the_budget_is_not_broadcast(spark, rows):
 @pytest.mark.parametrize("seconds", [0, 2.5, 3_600])
 def test_a_time_band_join_keeps_its_edges(spark, seconds):
     # Around the epoch, and in the hour that the session's time zone skips in spring.
-    starts = datetime(1969, 12, 31, 23, 59, 55), datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 3, 30)
+    starts = [datetime(1969, 12, 31, 23, 59, 55), *(datetime(2026, 3, 8, h, 30) for h in (2, 3))]
     times = [start + timedelta(seconds=step / 2) for start in starts for step in range(20)]
     left, right = (
         constant_rows(spark, [(1, time) for time in times], f"key int, {name} timestamp_ntz")
@@ -138,7 +138,8 @@ def test_correlations_add_up_over_many_blocks(spark, monkeypatch):
         for b in wide
         if a < b
     ]
-    assert_same_rows(matrices.pairwise_correlations(rows, "entity", "name", ["value"], 10), expected)
+    pairs = matrices.pairwise_correlations(rows, "entity", "name", ["value"], 10)
+    assert_same_rows(pairs, expected)
 
 
 @pytest.mark.parametrize("count", [1, 4, 900])
@@ -147,7 +148,8 @@ def test_neighbours_are_exact_across_cells_copies_and_outliers(spark, monkeypatc
     points = np.random.default_rng(2).standard_cauchy((count, 3)).round(1)
     points[::3] = 0.5
     points[1::3, 0] = 0.5
-    rows = constant_rows(spark, zip(range(count), *points.T), "id long, x double, y double, z double")
+    schema = "id long, x double, y double, z double"
+    rows = constant_rows(spark, zip(range(count), *points.T), schema)
     found = tuples(neighbours.nearest_neighbours(rows, "id", "xyz", 5))
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     expected = [
@@ -155,7 +157,7 @@ def test_neighbours_are_exact_across_cells_copies_and_outliers(spark, monkeypatc
         for own in range(count)
         for place, distance in enumerate(np.sort(distances[own])[1:6], start=1)
     ]
-    assert_same_rows([(own, place, distances[own, peer]) for own, place, peer, _ in found], expected)
+    assert_same_rows([(own, at, distances[own, peer]) for own, at, peer, _ in found], expected)
     assert len({(own, peer) for own, _, peer, _ in found if own != peer}) == len(expected)
 
 

@@ -7,7 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from countyscope.plans.ingest import EmptyDelivery, run_ingest_estimate_pages, run_resume_page_ingest
+from countyscope.plans.ingest import (
+    EmptyDelivery,
+    run_ingest_estimate_pages,
+    run_resume_page_ingest,
+)
 from countyscope.plans.page_target import PageTarget
 from countyscope.sources.csv_folder import CsvFolder
 from countyscope.sources.pages import parse_pages
@@ -49,7 +53,7 @@ def test_ingest_agrees_with_the_json_module(spark, data_dir, tmp_path):
 def test_only_a_whole_array_of_objects_is_usable(spark):
     # The damaged bodies are made up for the test.
     usable = ["[]", " [{}]\n", '[{"year": {"nested": [1]}}]']
-    unusable = ["{}", "[{}", "[{}] x", "[{}],[{}]", "[{}]]", "[{},]", "[{}, 1]", "[{}, null]", "null"]
+    unusable = ["{}", "null", "[{}", "[{}] x", "[{}],[{}]", "[{}]]", "[{},]", "[{},1]", "[{},null]"]
     unusable += ["[[{}]]", '[""]', "[{'year': '1'}]", r'[{"year": "\u22","measure":"x"}]', "", None]
     pages = [page(number, body) for number, body in enumerate(usable + unusable)]
     parsed = parse_pages(frame(spark, "places_pages", pages)).where("problem IS NULL")
@@ -71,8 +75,9 @@ def test_the_file_carries_other_fields_but_no_metadata(spark, tmp_path):
 
 def test_a_delivery_without_crude_records_fails_and_writes_no_file(spark, tmp_path):
     pages = [page(1, [wire_record(datavaluetypeid="AgeAdjPrv")])]
+    data_dir = write_tables(tmp_path / "in", places_pages=pages)
     with pytest.raises(EmptyDelivery):
-        run_ingest_estimate_pages(spark, write_tables(tmp_path / "in", places_pages=pages), tmp_path)
+        run_ingest_estimate_pages(spark, data_dir, tmp_path)
     assert not CsvFolder(spark, f"{tmp_path}/handoff/places").exists()
 
 
@@ -99,7 +104,10 @@ def test_only_complete_pulls_offer_records_and_strict_fails(spark, odd_dir):
 def test_a_long_pull_whose_page_size_keeps_changing(spark):
     # Sizes alternate between 1 and 2, so offsets 2, 5, 8, ... are never reached.
     limits = {offset: 2 if offset % 3 else 1 for offset in range(60)}
-    pages = [page(at, [wire_record()] * n, page_offset=at, page_limit=n) for at, n in limits.items()]
+    pages = [
+        page(offset, [wire_record()] * limit, page_offset=offset, page_limit=limit)
+        for offset, limit in limits.items()
+    ]
     summary = scan_pulls(frame(spark, "places_pages", pages)).summary()
     assert tuples(summary) == [(1, "failed", 40, 60, 20, 60)]
 

@@ -37,7 +37,7 @@ def test_downloads_land_in_the_layout_that_ingest_reads(spark, tmp_path):
         return (200, json.dumps(table)) if query["key"] == KEY else (400, "no key")
 
     pulls = [(1, 2, "size = 13"), (2, 2, "size = 4"), (3, 2, "size = 0"), (4, 2, "size = 9")]
-    batches = [(endpoint, state, "*") for endpoint in ("detail", "profile") for state in ("01", "48")]
+    batches = [(name, state, "*") for name in ("detail", "profile") for state in ("01", "48")]
     land_delivery(
         download_pages(
             constant_rows(spark, pulls, "pull_id long, page_limit int, row_filter string"),
@@ -86,7 +86,8 @@ def test_http_errors_and_timeouts_become_answers(monkeypatch):
         return remote.http_get({"url": "https://service.invalid/"}, {"Accept": "text/plain"}, 5)
 
     assert failing_with(TimeoutError()) == (None, None)
-    assert failing_with(urllib.error.HTTPError("-", 503, "-", {}, io.BytesIO(b"later"))) == (503, "later")
+    refusal = urllib.error.HTTPError("-", 503, "-", {}, io.BytesIO(b"later"))
+    assert failing_with(refusal) == (503, "later")
 
 
 def test_the_census_needs_a_key_and_never_shows_it(monkeypatch):

@@ -29,7 +29,7 @@ def test_a_reader_keeps_its_version_and_a_failed_write_shows_nothing(spark, tmp_
     first = table.replace(spark.range(3))
     table.replace(first.withColumn("id", F.col("id") + 10))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up failure").isNull()))
+        table.replace(spark.range(9).where("assert_true(id < 8, 'made-up failure') IS NULL"))
     assert ids(first) == [0, 1, 2]
     assert ids(StoredTable(spark, str(tmp_path)).read()) == [10, 11, 12]
     assert [Path(folder).name[:7] for folder in table.retired_folders()] == ["v000001"]
@@ -59,7 +59,8 @@ _TEXT = st.text(' ,"\\\r\n\t#\0\'a0é😀\N{BYTE ORDER MARK}', max_size=5) | st.
 @given(st.lists(st.tuples(_TEXT, _TEXT), min_size=150, max_size=150))
 @example([("a", "b"), ("x" * 100_000, "null"), ("\r", "\r\n"), ('""', '"'), (None, "\\")])
 def test_any_text_survives_csv_in_file_order(spark, tmp_path_factory, texts):
-    rows = constant_rows(spark, [(a, n, b) for n, (a, b) in enumerate(texts)], "a string, n int, b string")
+    numbered = [(a, n, b) for n, (a, b) in enumerate(texts)]
+    rows = constant_rows(spark, numbered, "a string, n int, b string")
     folder = CsvFolder(spark, str(tmp_path_factory.mktemp("csv")))
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 20}):
         folder.replace(rows.orderBy("n"))

@@ -37,7 +37,8 @@ def expected_alerts(data_dir: str) -> list[dict]:
     threshold = min(value for value in worst if value is not None)
     counties = run_spec("build_county_dimension", data_dir).to_pylist()
     poorest = {row["county_fips"]: row for row in counties if row["income_quartile"] == 1}
-    records = [r for page in brute_force.usable_pages(data_dir) for r in brute_force.crude_records(page)]
+    pages = brute_force.usable_pages(data_dir)
+    records = [record for page in pages for record in brute_force.crude_records(page)]
     numbered = [record | {"record_no": number} for number, record in enumerate(records)]
     raw = brute_force.as_loaded(numbered, "page_id")
     return [
@@ -52,7 +53,8 @@ def expected_pairs(data_dir: str) -> list[dict]:
     profiles, pairs = {}, []
     for row in brute_force.census_rows(data_dir, "profile"):
         profiles.setdefault(row["fips"], {})[row["response_id"]] = row
-    details = {(r["fips"], r["response_id"]): r for r in brute_force.census_rows(data_dir, "detail")}
+    sent = brute_force.census_rows(data_dir, "detail")
+    details = {(row["fips"], row["response_id"]): row for row in sent}
     for (fips, response_id), detail in details.items():
         partners = [
             profile
@@ -123,7 +125,7 @@ def test_a_restart_replays_its_last_batch_and_takes_in_new_files(spark, odd_dir,
     "name, last_table",
     [("stream_state_means", "counted_estimates"), ("stream_census_pairing", "county_rows")],
 )
-def test_a_stop_between_the_writes_of_a_batch(spark, odd_dir, tmp_path, monkeypatch, name, last_table):
+def test_a_stop_between_two_writes(spark, odd_dir, tmp_path, monkeypatch, name, last_table):
     append = StoredTable.append
 
     def stop_once(table, rows, tag, *rest):
