@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.analyses.county_lists import prevalence_column
+from countyscope.analyses.county_lists import named_for_measure
 from countyscope.analyses.distributions import by_state_and_nation, geo_level
 from countyscope.analyses.slices import STATE_MEASURE, matched, valued
 from countyscope.domain import CORE_MEASURES, QUARTILE_FIGURES
@@ -137,15 +137,11 @@ def sample_scatter_points(
     fact: DataFrame, measure: str = "DIABETES", per_tier: int = 200, seed: int = 0
 ) -> DataFrame:
     """An equal draw of scatter points from every size tier, weighted back up to all counties."""
-    points = valued(matched(fact, measure)).where("pct_uninsured IS NOT NULL")
-    points = points.select(
-        "county_fips",
-        "population_size_category",
-        F.col("prevalence_pct").alias(prevalence_column(measure)),
-        "pct_uninsured",
-    )
-    tiers = ["population_size_category"]
-    return stratified_sample(materialize(points), tiers, "county_fips", per_tier, seed)
+    tier = "population_size_category"
+    rows = valued(matched(fact, measure)).where("pct_uninsured IS NOT NULL")
+    points = materialize(rows.select("county_fips", tier, "prevalence_pct", "pct_uninsured"))
+    drawn = stratified_sample(points, [tier], "county_fips", per_tier, seed)
+    return named_for_measure(drawn, measure)
 
 
 def bootstrap_income_gap(fact: DataFrame, resamples: int = 1_000, seed: int = 0) -> DataFrame:

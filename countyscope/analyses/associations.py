@@ -112,8 +112,7 @@ def run_demographic_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of measures across counties."""
-    staged = ("county_fips", "measure_id", "prevalence_pct")
-    return measure_correlations(load_fact(spark, data_dir, None, ["national_pct_rank"], staged))
+    return measure_correlations(load_fact(spark, data_dir, needs=["national_pct_rank"]))
 
 
 def run_age_controlled_ranking(

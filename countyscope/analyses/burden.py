@@ -133,7 +133,7 @@ def run_burden_index_top(
     spark: SparkSession, data_dir: str, limit: int = 50, min_present: int = 1
 ) -> DataFrame:
     """List the counties with the highest mean prevalence of the core chronic conditions."""
-    fact = load_fact(spark, data_dir, grades=["income_quartile"])
+    fact = load_fact(spark, data_dir, needs=["income_quartile"])
     return burden_index_top(fact, limit, min_present=min_present)
 
 
@@ -144,4 +144,4 @@ def run_burden_ranking_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_social_risk_top(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """List the counties where food, housing and transport insecurity are highest together."""
-    return social_risk_top(load_fact(spark, data_dir, grades=["income_quartile"]), limit)
+    return social_risk_top(load_fact(spark, data_dir, needs=["income_quartile"]), limit)

@@ -8,45 +8,95 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.analyses.slices import COUNTY, highest_first, matched
-from countyscope.plans.marts import RANK_SCOPES, load_fact
+from countyscope.plans.marts import load_fact
+
+# The fact columns that each list shows.
+_TOP_COLUMNS = (
+    *COUNTY,
+    "prevalence_pct",
+    "national_pct_rank",
+    "ci_low",
+    "ci_high",
+    "total_population",
+    "median_household_income",
+    "income_quartile",
+)
+_IN_STATE_COLUMNS = (
+    "county_fips",
+    "county_name",
+    "prevalence_pct",
+    "state_pct_rank",
+    "national_pct_rank",
+    "median_household_income",
+    "pct_uninsured",
+    "income_quartile",
+)
+_LOW_INCOME_COLUMNS = (
+    *COUNTY,
+    "prevalence_pct",
+    "national_pct_rank",
+    "median_household_income",
+    "pct_uninsured",
+    "pct_below_poverty",
+    "income_quartile",
+    "uninsured_quartile",
+    "total_population",
+    "population_size_category",
+)
+_WEALTHY_COLUMNS = (
+    *COUNTY,
+    "prevalence_pct",
+    "national_pct_rank",
+    "median_household_income",
+    "income_quartile",
+    "pct_uninsured",
+    "pct_65_plus",
+    "population_size_category",
+)
+_SCATTER_COLUMNS = (
+    *COUNTY,
+    "prevalence_pct",
+    "pct_uninsured",
+    "median_household_income",
+    "total_population",
+    "population_size_category",
+    "income_quartile",
+    "uninsured_quartile",
+)
+_DOUBLE_BURDEN_COLUMNS = (
+    *COUNTY,
+    "prevalence_pct",
+    "pct_uninsured",
+    "pct_below_poverty",
+    "median_household_income",
+    "total_population",
+    "population_size_category",
+    "national_pct_rank",
+)
+
+# The poorest quartile and the least insured one.
+DOUBLE_BURDEN = {"income_quartile": 1, "uninsured_quartile": 4}
 
-INCOME_AND_COVERAGE = ("income_quartile", "uninsured_quartile")
-_RANK_AND_INCOME = ("national_pct_rank", "income_quartile")
+
+def is_double_burden() -> Column:
+    poorest, least_insured = (F.col(name) == tier for name, tier in DOUBLE_BURDEN.items())
+    return poorest & least_insured
 
 
-def prevalence_column(measure: str) -> str:
-    """The name that a measure's value has in the scatter and cohort lists."""
-    return f"{measure.lower()}_prevalence_pct"
+def named_for_measure(rows: DataFrame, measure: str) -> DataFrame:
+    """Put the measure into the name of the value column, for plots that show other rates too."""
+    return rows.withColumnRenamed("prevalence_pct", f"{measure.lower()}_prevalence_pct")
 
 
 def top_counties(fact: DataFrame, measure: str = "DIABETES", limit: int = 25) -> DataFrame:
     """The counties with the highest prevalence, with its confidence interval."""
-    listed = matched(fact, measure).select(
-        *COUNTY,
-        "prevalence_pct",
-        "national_pct_rank",
-        "ci_low",
-        "ci_high",
-        "total_population",
-        "median_household_income",
-        "income_quartile",
-    )
-    return listed.orderBy(*highest_first()).limit(limit)
+    return matched(fact, measure).select(*_TOP_COLUMNS).orderBy(*highest_first()).limit(limit)
 
 
 def counties_in_state(fact: DataFrame, measure: str = "DIABETES", state: str = "MS") -> DataFrame:
     """Every county of one state, with or without census figures, highest value first."""
-    listed = fact.where((F.col("measure_id") == measure) & (F.col("state_abbr") == state)).select(
-        "county_fips",
-        "county_name",
-        "prevalence_pct",
-        "state_pct_rank",
-        "national_pct_rank",
-        "median_household_income",
-        "pct_uninsured",
-        "income_quartile",
-    )
-    return listed.orderBy(*highest_first())
+    rows = fact.where((F.col("measure_id") == measure) & (F.col("state_abbr") == state))
+    return rows.select(*_IN_STATE_COLUMNS).orderBy(*highest_first())
 
 
 def _high_burden(fact: DataFrame, measure: str, min_rank: float, income_quartile: int) -> DataFrame:
@@ -58,83 +108,42 @@ def high_burden_low_income(
     fact: DataFrame, measure: str = "DIABETES", min_rank: float = 75
 ) -> DataFrame:
     """The counties of the poorest quartile that rank among the nation's worst."""
-    listed = _high_burden(fact, measure, min_rank, income_quartile=1).select(
-        *COUNTY,
-        "prevalence_pct",
-        "national_pct_rank",
-        "median_household_income",
-        "pct_uninsured",
-        "pct_below_poverty",
-        *INCOME_AND_COVERAGE,
-        "total_population",
-        "population_size_category",
-    )
-    return listed.orderBy(*highest_first())
+    rows = _high_burden(fact, measure, min_rank, income_quartile=1)
+    return rows.select(*_LOW_INCOME_COLUMNS).orderBy(*highest_first())
 
 
 def wealthy_high_burden(
     fact: DataFrame, measure: str = "DIABETES", min_rank: float = 75
 ) -> DataFrame:
     """The counties of the richest quartile that rank among the nation's worst all the same."""
-    listed = _high_burden(fact, measure, min_rank, income_quartile=4).select(
-        *COUNTY,
-        "prevalence_pct",
-        "national_pct_rank",
-        "median_household_income",
-        "income_quartile",
-        "pct_uninsured",
-        "pct_65_plus",
-        "population_size_category",
-    )
-    return listed.orderBy(*highest_first())
+    rows = _high_burden(fact, measure, min_rank, income_quartile=4)
+    return rows.select(*_WEALTHY_COLUMNS).orderBy(*highest_first())
 
 
 def uninsured_scatter(fact: DataFrame, measure: str = "DIABETES") -> DataFrame:
     """One point per county for a plot of prevalence against the uninsured rate."""
-    points = matched(fact, measure).select(
-        *COUNTY,
-        F.col("prevalence_pct").alias(prevalence_column(measure)),
-        "pct_uninsured",
-        "median_household_income",
-        "total_population",
-        "population_size_category",
-        *INCOME_AND_COVERAGE,
-    )
-    return points.orderBy(*highest_first("pct_uninsured"))
-
-
-def is_double_burden() -> Column:
-    """Whether a county is in both the poorest and the least insured quartile."""
-    return (F.col("income_quartile") == 1) & (F.col("uninsured_quartile") == 4)
+    points = matched(fact, measure).select(*_SCATTER_COLUMNS)
+    return named_for_measure(points.orderBy(*highest_first("pct_uninsured")), measure)
 
 
 def double_burden_counties(fact: DataFrame, measure: str = "DIABETES") -> DataFrame:
     """The counties that are both among the poorest and the least insured, highest value first."""
-    listed = matched(fact.where(is_double_burden()), measure).select(
-        *COUNTY,
-        F.col("prevalence_pct").alias(prevalence_column(measure)),
-        "pct_uninsured",
-        "pct_below_poverty",
-        "median_household_income",
-        "total_population",
-        "population_size_category",
-        "national_pct_rank",
-    )
-    return listed.orderBy(*highest_first(prevalence_column(measure)))
+    rows = matched(fact, measure).where(is_double_burden()).select(*_DOUBLE_BURDEN_COLUMNS)
+    return named_for_measure(rows.orderBy(*highest_first()), measure)
 
 
 def run_top_counties(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", limit: int = 25
 ) -> DataFrame:
     """List the counties with the highest prevalence of one measure."""
-    return top_counties(load_fact(spark, data_dir, [measure], _RANK_AND_INCOME), measure, limit)
+    return top_counties(load_fact(spark, data_dir, [measure], _TOP_COLUMNS), measure, limit)
 
 
 def run_counties_in_state(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", state: str = "MS"
 ) -> DataFrame:
     """List one state's counties for one measure, with their state and national ranks."""
-    fact = load_fact(spark, data_dir, [measure], [*RANK_SCOPES, "income_quartile"])
+    fact = load_fact(spark, data_dir, [measure], [*_IN_STATE_COLUMNS, "state_abbr"])
     return counties_in_state(fact, measure, state)
 
 
@@ -142,7 +151,7 @@ def run_high_burden_low_income(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", min_rank: float = 75
 ) -> DataFrame:
     """List the low-income counties in the worst national quarter for a measure."""
-    fact = load_fact(spark, data_dir, [measure], ["national_pct_rank", *INCOME_AND_COVERAGE])
+    fact = load_fact(spark, data_dir, [measure], _LOW_INCOME_COLUMNS)
     return high_burden_low_income(fact, measure, min_rank)
 
 
@@ -150,7 +159,7 @@ def run_wealthy_high_burden(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", min_rank: float = 75
 ) -> DataFrame:
     """List the high-income counties in the worst national quarter for a measure."""
-    fact = load_fact(spark, data_dir, [measure], _RANK_AND_INCOME)
+    fact = load_fact(spark, data_dir, [measure], _WEALTHY_COLUMNS)
     return wealthy_high_burden(fact, measure, min_rank)
 
 
@@ -158,12 +167,12 @@ def run_uninsured_scatter(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES"
 ) -> DataFrame:
     """Give every county's uninsured rate and prevalence, with fields to size and colour by."""
-    return uninsured_scatter(load_fact(spark, data_dir, [measure], INCOME_AND_COVERAGE), measure)
+    return uninsured_scatter(load_fact(spark, data_dir, [measure], _SCATTER_COLUMNS), measure)
 
 
 def run_double_burden_counties(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES"
 ) -> DataFrame:
     """List the counties in both the lowest income and the highest uninsured quartile."""
-    fact = load_fact(spark, data_dir, [measure], ["national_pct_rank", *INCOME_AND_COVERAGE])
+    fact = load_fact(spark, data_dir, [measure], [*_DOUBLE_BURDEN_COLUMNS, *DOUBLE_BURDEN])
     return double_burden_counties(fact, measure)

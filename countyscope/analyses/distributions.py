@@ -21,11 +21,11 @@ from countyscope.functions.exact import (
 from countyscope.operators.joins import attach
 from countyscope.operators.levels import summarize, summarize_tiles
 from countyscope.operators.ordering import tile, with_position
-from countyscope.plans.marts import load_fact, rank_estimates, stored_fact
+from countyscope.plans.marts import load_fact, load_ranked_estimates
 from countyscope.plans.staging import read_estimates
 from countyscope.storage.workspace import materialize
 
-_MAPPED = ("county_fips", "measure_id", "county_name", "state_abbr", "prevalence_pct")
+_MAPPED = ("county_fips", "measure_id", *COUNTY[1:], "prevalence_pct", "national_pct_rank")
 
 
 def geo_level() -> Column:
@@ -74,7 +74,7 @@ def cumulative_population_top(
     fact: DataFrame, measure: str = "DIABETES", limit: int = 100
 ) -> DataFrame:
     """The running population of the hardest-hit counties, also as a share of all counties'."""
-    rows = matched(fact, measure).select(*COUNTY, "prevalence_pct", "total_population")
+    rows = materialize(matched(fact, measure).select(*COUNTY, "prevalence_pct", "total_population"))
     everyone = rows.agg(F.sum("total_population")).scalar()
     # A running total looks only at earlier rows, so the limit can come before the window.
     so_far = Window.orderBy(*highest_first()).rowsBetween(Window.unboundedPreceding, 0)
@@ -105,7 +105,7 @@ def population_coverage_curve(fact: DataFrame) -> DataFrame:
 def county_map_layer(fact: DataFrame, classes: int = 10) -> DataFrame:
     """Per county and measure: a national colour class, and the gap to its state's highest value."""
     value = F.col("prevalence_pct")
-    rows = fact.where("measure_id IS NOT NULL").select(*_MAPPED, "national_pct_rank")
+    rows = fact.where("measure_id IS NOT NULL").select(*_MAPPED)
     states = (
         rows.groupBy(*STATE_MEASURE)
         .agg(F.max(value).alias("state_max_pct"), F.count(value).alias("valued"))
@@ -175,12 +175,8 @@ def run_population_coverage_curve(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_county_map_layer(spark: SparkSession, data_dir: str, classes: int = 10) -> DataFrame:
-    """Prepare the county map of every measure. It needs no census column, so none is joined."""
-    ranked = stored_fact(spark, data_dir)
-    if ranked is None:
-        estimates = materialize(read_estimates(spark, data_dir).select(*_MAPPED))
-        ranked = rank_estimates(estimates, ["national_pct_rank"])
-    return county_map_layer(ranked, classes)
+    """Prepare the county map of every measure."""
+    return county_map_layer(load_ranked_estimates(spark, data_dir, None, _MAPPED), classes)
 
 
 def run_weighted_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def run_income_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_excess_cases_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cases in each income quartile beyond those at the richest quartile's rate."""
-    return excess_cases_by_income(load_fact(spark, data_dir, grades=["income_quartile"]))
+    return excess_cases_by_income(load_fact(spark, data_dir, needs=["income_quartile"]))
 
 
 def run_variance_between_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.analyses.county_lists import INCOME_AND_COVERAGE, is_double_burden
+from countyscope.analyses.county_lists import DOUBLE_BURDEN, is_double_burden
 from countyscope.analyses.slices import COUNTY, matched, value_of, valued
 from countyscope.domain import (
     COMPOSITION_GROUPS,
@@ -31,6 +31,7 @@ from countyscope.functions.exact import (
 )
 from countyscope.functions.labels import first_match, label_order, tier_label
 from countyscope.functions.parsing import nan_to_null
+from countyscope.operators.ordering import sorted_copies
 from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import without_nation
 from countyscope.sources.tables import read_table
@@ -208,23 +209,23 @@ def dental_access_vs_diabetes(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """
     rate = nan_to_null("data_value")
     is_dental = (F.col("measureid") == "DENTAL") & (F.col("datavaluetypeid") == CRUDE)
-    visits = without_nation(raw.where(is_dental & rate.isNotNull())).select(
-        F.col("locationid").alias("county_fips"), rate.alias("dental_visit_pct")
+    visits = (
+        without_nation(raw.where(is_dental & rate.isNotNull()))
+        .groupBy(F.col("locationid").alias("county_fips"), rate.alias("dental_visit_pct"))
+        .count()
     )
-    return (
-        visits.join(matched(fact, "DIABETES"), "county_fips")
-        .select(
-            *COUNTY,
-            "dental_visit_pct",
-            F.col("prevalence_pct").alias("diabetes_pct"),
-            "median_household_income",
-            "pct_uninsured",
-            "income_quartile",
-            "total_population",
-            tier_label(F.col("dental_visit_pct"), DENTAL_TIERS).alias("dental_access_tier"),
-        )
-        .orderBy("dental_visit_pct", "county_fips")
+    points = visits.join(matched(fact, "DIABETES"), "county_fips").select(
+        *COUNTY,
+        "dental_visit_pct",
+        F.col("prevalence_pct").alias("diabetes_pct"),
+        "median_household_income",
+        "pct_uninsured",
+        "income_quartile",
+        "total_population",
+        tier_label(F.col("dental_visit_pct"), DENTAL_TIERS).alias("dental_access_tier"),
+        "count",
     )
+    return sorted_copies(points, "count", ["dental_visit_pct", "county_fips"])
 
 
 def run_income_gradient(
@@ -253,12 +254,12 @@ def run_urban_rural_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_tier_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every measure's gap between the lowest and highest tier of each tiering."""
     tier_columns = [column for column, _, _ in TIERINGS.values()]
-    return tier_gaps(load_fact(spark, data_dir, grades=tier_columns))
+    return tier_gaps(load_fact(spark, data_dir, needs=tier_columns))
 
 
 def run_cohort_summary(spark: SparkSession, data_dir: str, measure: str = "DIABETES") -> DataFrame:
     """Size up the low-income, high-uninsured counties against all counties."""
-    return cohort_summary(load_fact(spark, data_dir, [measure], INCOME_AND_COVERAGE), measure)
+    return cohort_summary(load_fact(spark, data_dir, [measure], DOUBLE_BURDEN), measure)
 
 
 def run_dental_access_vs_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,8 @@ def _option_value(text: str, default: object) -> object:
 def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> int:
     defaults = _defaults(job)
     options = {name: _option_value(text, defaults[name]) for name, text in arguments.options}
+    if "strict" in defaults and job.__module__.startswith("countyscope.quality"):
+        options.setdefault("strict", True)
     try:
         result = job(spark, arguments.data_dir, **options)
     except ChecksFailed as failure:
@@ -78,7 +80,7 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if a job run with ``strict=true`` met a failed check."""
+    """Returns the exit status: 1 if a checking job, or a strict refresh, met a failed check."""
     jobs = find_jobs()
     parser = _parser(list(jobs))
     arguments = parser.parse_args(argv)

@@ -7,7 +7,7 @@ visits only the other cells that lie within that bound.
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -93,7 +93,7 @@ def _search(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.nd
 
 def _search_by_cell(points: DataFrame, row_count: int, axes: list[str], count: int) -> DataFrame:
     """Rows of ``key, peer, distance`` that include each point's ``count`` nearest others."""
-    cells = min(math.ceil(row_count / CELL_POINTS), MAX_CELLS)
+    cells = min(row_count // CELL_POINTS + 1, MAX_CELLS)
     sample = sample_points(points.select(*axes), row_count, cells * SAMPLE_PER_CELL)
     tree = _grow(sample, SAMPLE_PER_CELL, itertools.count())
 
@@ -129,10 +129,14 @@ def _search_by_cell(points: DataFrame, row_count: int, axes: list[str], count: i
     housed = points.withColumn("cell", home_cell(F.struct(*axes)))
     key_type = points.schema["key"].dataType.simpleString()
     schema = f"{housed.schema.toNullable().toDDL()}, peer array<{key_type}>, distance array<double>"
+    tasks = min(cells, 4 * points.sparkSession.sparkContext.defaultParallelism)
+
+    def per_cell(rows: DataFrame, search: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+        # Cells are few bytes but much work, so Spark must not merge their tasks by size.
+        return rows.repartition(tasks, "cell").groupBy("cell").applyInPandas(search, schema)
+
     return (
-        materialize(housed.groupBy("cell").applyInPandas(search_at_home, schema))
-        .groupBy("cell")
-        .applyInPandas(answer_visitors, schema)
+        per_cell(materialize(per_cell(housed, search_at_home)), answer_visitors)
         .select("key", F.inline(F.arrays_zip("peer", "distance")))
         .where((F.col("peer") != F.col("key")) & (F.col("distance") < math.inf))
     )

@@ -66,6 +66,22 @@ def with_position(
     return attach(ordered, offsets, block_keys).select(*rows.columns, *added)
 
 
+def sorted_copies(counted: DataFrame, count: str, order: Sequence[Column | str]) -> DataFrame:
+    """Sort distinct rows and repeat each as often as its ``count`` column says.
+
+    A range sort cannot part equal rows, so the copies of a row are first dealt into blocks.
+    """
+    block_rows, block = 1 << BLOCK_BITS, F.col("_block")
+    blocks = F.sequence(F.lit(0), quotient(F.col(count) - 1, block_rows))
+    copies = F.least(F.col(count) - block * block_rows, F.lit(block_rows)).cast("int")
+    return (
+        counted.withColumn("_block", F.explode(blocks))
+        .orderBy(*order, block)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        .drop(count, "_block", "_copy")
+    )
+
+
 def tile(position: Column, row_count: Column, tiles: int) -> Column:
     """SQL's ``ntile`` from a position: the first ``row_count % tiles`` tiles get one row more."""
     size, larger_tiles = quotient(row_count, tiles), row_count % tiles

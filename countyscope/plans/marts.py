@@ -89,34 +89,38 @@ def stored_fact(spark: SparkSession, folder: str) -> DataFrame | None:
     return table.read().select(*FACT_COLUMNS) if table.exists() else None
 
 
+def load_ranked_estimates(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] | None, needs: Collection[str]
+) -> DataFrame:
+    """The estimates' part of :func:`load_fact`, for questions that involve no census column."""
+    if (stored := stored_fact(spark, data_dir)) is not None:
+        return stored
+    estimates = read_estimates(spark, data_dir, measures)
+    ranked_by = {key for name, keys in RANK_SCOPES.items() if name in needs for key in keys}
+    if not ranked_by:
+        return estimates
+    kept = {"county_fips", "prevalence_pct", *ranked_by, *needs}
+    staged = materialize(estimates.select([name for name in ESTIMATE_FACTS if name in kept]))
+    return rank_estimates(staged, needs)
+
+
 def load_fact(
     spark: SparkSession,
     data_dir: str,
     measures: Sequence[str] | None = None,
-    grades: Collection[str] = (),
-    staged: Sequence[str] | None = None,
+    needs: Collection[str] = (),
 ) -> DataFrame:
     """Fact rows that cover ``measures``: the folder's stored fact, or else from its raw tables.
 
-    From raw tables, only the :data:`GRADES` among the names in ``grades`` are worked out, so one
-    question does not pay for a whole build. Ranking reads the estimates twice; for many measures,
-    name in ``staged`` the estimate columns to stage once and keep.
+    From raw tables, a rank or quartile column is worked out only if ``needs`` names it, so that
+    one question does not pay for a whole build. Ranking reads the estimates twice and therefore
+    stores them; with a rank, ``needs`` must also name the estimate columns to keep.
     """
     if (stored := stored_fact(spark, data_dir)) is not None:
         return stored
-
-    def ranked_estimates() -> DataFrame:
-        estimates = read_estimates(spark, data_dir, measures)
-        if staged:
-            estimates = materialize(estimates.select(*staged))
-        return rank_estimates(estimates, grades)
-
-    def dimension() -> DataFrame:
-        return county_dimension(read_demographics(spark, data_dir), grades)
-
-    return assemble_fact(*side_by_side(spark, ranked_estimates, dimension))
-
-
-def whole_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row and column of the fact table of a data folder."""
-    return load_fact(spark, data_dir, grades=GRADES, staged=ESTIMATE_FACTS)
+    ranked, dimension = side_by_side(
+        spark,
+        lambda: load_ranked_estimates(spark, data_dir, measures, needs),
+        lambda: county_dimension(read_demographics(spark, data_dir), needs),
+    )
+    return assemble_fact(ranked, dimension)

@@ -11,7 +11,7 @@ from countyscope.functions.exact import rounded_percent
 from countyscope.functions.keys import fit_key, has_valid_state, is_wellformed_key, state_code
 from countyscope.functions.labels import all_matches, first_match
 from countyscope.functions.parsing import nan_to_null, outside_percent_range
-from countyscope.operators.joins import join_nulls_equal
+from countyscope.operators.joins import attach
 from countyscope.plans.staging import LOADED_VERSION, read_demographics, read_estimates
 from countyscope.quality.model_tests import accepted_measures
 from countyscope.session import side_by_side
@@ -104,7 +104,7 @@ def judge_estimates(estimates: DataFrame, measures: Sequence[str]) -> DataFrame:
         "superseded": F.col("latest").isNull() | (version == F.col("latest")),
     }
     reasons = all_matches([(~holds.eqNullSafe(True), name) for name, holds in rules.items()])
-    judged = join_nulls_equal(distinct, revised, RAW_ESTIMATE_KEY)
+    judged = attach(distinct, revised, RAW_ESTIMATE_KEY)
     return judged.select(*estimates.columns, reasons.alias("reasons"), "copies")
 
 
@@ -188,8 +188,8 @@ def run_key_coverage(
     folder = output_folder(spark, output_dir, "key_coverage")
     tables = (read_table(spark, data_dir, name) for name in ("places_county", "acs_county"))
     coverage = materialize(key_coverage(*tables))
-    StoredTable(spark, f"{folder}/coverage_summary").replace(coverage_summary(coverage))
-    log.info("Stored the key coverage summary under %s", folder)
+    summary = StoredTable(spark, f"{folder}/coverage_summary").replace(coverage_summary(coverage))
+    log.info("Key coverage: %s", summary.first().asDict())
     return coverage
 
 

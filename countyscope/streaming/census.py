@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from countyscope.operators.joins import join_within
 from countyscope.operators.latest import first_per_key
 from countyscope.sources.census import census_rows
+from countyscope.sources.tables import zoneless
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
 from countyscope.streaming.feeds import BATCHES, apply_batches, stream_table
@@ -17,6 +18,7 @@ _FIGURES = {
     "profile": ("pct_uninsured",),
 }
 _ALL_FIGURES = (*_FIGURES["detail"], *_FIGURES["profile"])
+_ROW_COLUMNS = ("response_id", "fips", "endpoint", "fetched_at", *_ALL_FIGURES)
 _PAIR_COLUMNS = ("fips", "detail_response_id", "profile_response_id", *_ALL_FIGURES)
 
 
@@ -47,21 +49,24 @@ class CensusPairing:
         pairs = join_within(*sides, ["fips"], ("detail_at", "profile_at"), self._tolerance)
         return pairs.select(*_PAIR_COLUMNS)
 
+    def _seen_near(self, rows: DataFrame) -> DataFrame:
+        """The earlier rows that could repeat or pair with ``rows``; the scan skips all others."""
+        first, last = rows.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        if first is None or not self._seen.exists():
+            return rows.limit(0)
+        reach = zoneless(first - self._tolerance), zoneless(last + self._tolerance)
+        return self._seen.read().where(F.col("fetched_at").between(*reach))
+
     def apply(self, responses: DataFrame, tag: str) -> None:
         """Add the pairs that a batch completes. Its rows are recorded last, marking it as done."""
         if self._seen.tag == tag:
             return
         usable = census_rows(responses, _ALL_FIGURES).where("problem IS NULL")
-        fresh = first_per_key(usable, ["response_id", "fips"], [F.desc("row_no")])
-        fresh = fresh.select("response_id", "fips", "endpoint", "fetched_at", *_ALL_FIGURES)
-        if self._seen.exists():
-            seen = self._seen.read()
-            handled = seen.select("response_id").distinct()
-            fresh = materialize(fresh.join(handled, "response_id", "left_anti"))
-            pairs = self._pair(fresh, seen.unionByName(fresh)).union(self._pair(seen, fresh))
-        else:
-            fresh = materialize(fresh)
-            pairs = self._pair(fresh, fresh)
+        rows = first_per_key(usable, ["response_id", "fips"], [F.desc("row_no")])
+        rows = materialize(rows.select(*_ROW_COLUMNS))
+        seen = self._seen_near(rows)
+        fresh = rows.join(seen.select("response_id").distinct(), "response_id", "left_anti")
+        pairs = self._pair(fresh, seen.unionByName(fresh)).union(self._pair(seen, fresh))
         self._pairs.append(pairs, tag)
         self._seen.append(fresh, tag)
 

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.operators.joins import broadcast_if_small
-from countyscope.plans.marts import county_dimension, rank_estimates
+from countyscope.plans.marts import county_dimension, load_ranked_estimates
 from countyscope.plans.page_target import PageTarget
-from countyscope.plans.staging import (
-    PAGE_VERSION,
-    convert_estimates,
-    read_demographics,
-    read_estimates,
-)
+from countyscope.plans.staging import PAGE_VERSION, convert_estimates, read_demographics
 from countyscope.session import side_by_side
 from countyscope.sources.pages import crude_records, parse_pages
 from countyscope.storage.workspace import output_folder
@@ -87,12 +82,16 @@ def run_stream_priority_alerts(
 ) -> DataFrame:
     """Alert when a new estimate puts a low-income county in the loaded release's worst quarter."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/priority_alerts"
-    loaded = read_estimates(spark, data_dir, [measure])
+
+    def loaded_threshold() -> Decimal | None:
+        ranked = load_ranked_estimates(spark, data_dir, [measure], ["national_pct_rank"])
+        return alert_threshold(ranked, measure, min_rank)
+
     pages, dimension, threshold = side_by_side(
         spark,
         lambda: stream_table(spark, data_dir, "places_pages", folder, batches),
         lambda: county_dimension(read_demographics(spark, data_dir), ["income_quartile"]),
-        lambda: alert_threshold(rank_estimates(loaded, ["national_pct_rank"]), measure, min_rank),
+        loaded_threshold,
     )
     alerts, location = priority_alerts(pages, dimension, measure, threshold), f"{folder}/alerts"
     catch_up(alerts.writeStream.format("parquet").option("path", location), spark, folder)

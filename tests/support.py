@@ -94,6 +94,10 @@ def _agree(a: object, b: object, tolerance: float) -> bool:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows in any order. Only floats may differ, and only by ``tolerance``."""
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        order = [(name, "ascending") for name in actual.column_names]
+        if actual.sort_by(order).columns == expected.sort_by(order).columns:
+            return
     actual, expected = _in_order(tuples(actual)), _in_order(tuples(expected))
     for got, wanted in zip(actual, expected):
         same = got == wanted or all(_agree(*p, tolerance) for p in zip(got, wanted, strict=True))

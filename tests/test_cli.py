@@ -29,7 +29,7 @@ def test_options_reach_the_job_and_the_result_can_be_located(spark, small_dir, t
 
 
 def test_a_failed_check_sets_the_exit_status(odd_dir, capsys):
-    assert cli.main(["run", "validate_raw_tables", odd_dir, "strict=true"]) == 1
+    assert cli.main(["run", "validate_raw_tables", odd_dir]) == 1
     assert "key_digits" in capsys.readouterr().out
 
 

@@ -67,6 +67,14 @@ def test_tiles_from_cut_points(rows, count):
     assert_same_rows(ordering.with_tiles(few, figures, "key", 4), expected)
 
 
+def test_many_copies_of_one_row_are_sorted_into_several_partitions(spark, order):
+    counted = constant_rows(spark, [(3, 1), (2, 16 * 20 + 5), (1, 16)], "key int, copies long")
+    result = ordering.sorted_copies(counted, "copies", ["key"])
+    placed = tuples(result.select("key", F.spark_partition_id()))
+    assert [key for key, _ in placed] == [1] * 16 + [2] * 325 + [3]
+    assert len({partition for key, partition in placed if key == 2}) == 3
+
+
 def test_ranks_from_counts_per_value(rows):
     ranked = with_percent_ranks(rows, "value", {"overall": [], "in_team": ["team"]})
     scopes = Window.partitionBy(), Window.partitionBy("team")
