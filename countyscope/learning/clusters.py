@@ -15,12 +15,12 @@ from countyscope.learning.indices import county_profiles
 from countyscope.operators.kmeans import Clusters, lloyd
 from countyscope.operators.neighbours import nearest_neighbours
 from countyscope.operators.ordering import with_tiles
-from countyscope.operators.sampling import sample_points
+from countyscope.operators.sampling import weighted_points
 from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import read_demographics
 from countyscope.sources.tables import constant_rows
 from countyscope.storage.tables import StoredTable
-from countyscope.storage.workspace import materialize, materialize_measured, output_folder
+from countyscope.storage.workspace import materialize, output_folder
 
 # The measure behind each coordinate of a social risk cluster's centre.
 RISK_CENTRES = {
@@ -60,16 +60,18 @@ def in_whole_units(demographics: DataFrame, figures: Sequence[str]) -> DataFrame
     return demographics.select("county_fips", *units)
 
 
-def standardising_scales(points: DataFrame, figures: Sequence[str]) -> list[float]:
-    """One over each figure's sample deviation; 0 for a figure that does not vary."""
+def as_one_cluster(points: DataFrame, figures: Sequence[str]) -> Clusters:
+    """All points as cluster 1, scaled by one over each sample deviation, or by 0 without any."""
     count = F.count("*")
     scatters = [scatter(count, F.sum(x), F.sum(x), exact_sum(x * x)) for x in map(F.col, figures)]
-    rows, found = points.agg(count, F.array(*scatters)).first()
-    return [math.sqrt(rows * (rows - 1) / int(spread)) if spread else 0.0 for spread in found]
+    rows, sums, found = points.agg(count, F.array(*map(F.sum, figures)), F.array(*scatters)).first()
+    scales = [math.sqrt(rows * (rows - 1) / int(spread)) if spread else 0.0 for spread in found]
+    centre = [total / rows if rows else 0.0 for total in sums]
+    return Clusters(figures, scales, {1: centre}, {1: rows})
 
 
-def _starting_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on a small sample of distinct points."""
+def _starting_centres(sample: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ runs on a small weighted sample of distinct points."""
     if len(sample) <= count:
         return sample
     random = np.random.default_rng(seed)
@@ -78,17 +80,18 @@ def _starting_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
         return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
     def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
+        centres = random.choice(sample, 1, p=weights / weights.sum())
         while len(centres) < count:
-            gaps = squares(centres).min(axis=1)
+            gaps = weights * squares(centres).min(axis=1)
             centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
         for _ in range(_SEED_PASSES):
             labels = squares(centres).argmin(axis=1)
             for label in np.unique(labels):
-                centres[label] = sample[labels == label].mean(axis=0)
+                centres[label] = np.average(sample, axis=0, weights=weights * (labels == label))
         return centres
 
-    return min((attempt() for _ in range(_SEED_TRIES)), key=lambda c: squares(c).min(axis=1).sum())
+    attempts = [attempt() for _ in range(_SEED_TRIES)]
+    return min(attempts, key=lambda centres: weights @ squares(centres).min(axis=1))
 
 
 def segment_counties(
@@ -101,11 +104,12 @@ def segment_counties(
     figures = DEMOGRAPHIC_FIGURES
     counties = materialize(in_whole_units(demographics, figures))
     points = counties.dropna()
-    scales = standardising_scales(points, figures)
-    stretch = np.array([scale or 1.0 for scale in scales])
-    distinct, spots = materialize_measured(points.select(*figures).distinct(), F.count("*"))
-    sample = sample_points(distinct, spots, _SEED_POINTS, seed)
-    starts = _starting_centres(sample * stretch, segments, seed) / stretch
+    everyone = as_one_cluster(points, figures)
+    scales, stretch = everyone.scales, np.array([scale or 1.0 for scale in everyone.scales])
+    # Far-out counties weigh heavily in k-means, so the starting sample must not miss them.
+    importance = 1 + everyone.distance(F.lit(1)) ** 2 / len(figures)
+    sample, weights = weighted_points(points.select(*figures), importance, _SEED_POINTS, seed)
+    starts = _starting_centres(sample * stretch, weights, segments, seed) / stretch
     first = Clusters(figures, scales, dict(enumerate(starts.tolist())), {}).nearest()
     labels, found = lloyd(points, figures, first, _SEGMENT_PASSES, scales, _SEGMENT_SETTLED_SHARE)
 
@@ -143,7 +147,7 @@ def load_segments(spark: SparkSession, location: str) -> Clusters:
 def peer_counties(demographics: DataFrame, peers: int = 5) -> DataFrame:
     """Each county's nearest others by standardised income, coverage, poverty and age."""
     points = materialize(in_whole_units(demographics, PEER_FIGURES).dropna())
-    scales = zip(PEER_FIGURES, standardising_scales(points, PEER_FIGURES))
+    scales = zip(PEER_FIGURES, as_one_cluster(points, PEER_FIGURES).scales)
     standardised = points.withColumns({name: F.col(name) * scale for name, scale in scales})
     found = nearest_neighbours(standardised, "county_fips", PEER_FIGURES, peers)
     return found.select(

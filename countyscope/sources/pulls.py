@@ -77,33 +77,42 @@ def scan_pulls(pages: DataFrame) -> PullScan:
     return PullScan(pages, _mark_reached(materialize(chosen_pages(outline).drop("problem"))))
 
 
-def _mark_reached(outline: DataFrame) -> DataFrame:
-    """Mark the pages that lie on the way from offset 0.
+def _first_runs(outline: DataFrame) -> DataFrame:
+    """Per pull, the pages that follow one another from offset 0 at the first page's size.
 
-    While the page size stays the same, those are just its multiples up to the first break, which
-    one aggregation finds. Only pulls that go on with another size need their links followed.
+    They are the multiples of ``stride`` up to ``run_end``. If a page of another size comes next,
+    ``resumes_at`` is its offset.
     """
-    offset, limit, stride = F.col("page_offset"), F.col("page_limit"), F.col("stride")
-    successors = outline.select("pull_id", offset.alias("next_offset"), limit.alias("next_limit"))
-    is_break = ~limit.eqNullSafe(F.col("next_limit"))
-    resumes_at = F.when(F.col("next_limit").isNotNull(), F.col("next_offset"))
-    first_runs = (
-        outline.where((offset == 0) | ((offset > 0) & (F.try_mod(offset, limit) == 0)))
-        .withColumn("wanted", F.coalesce("next_offset", offset))
-        .join(successors.withColumnRenamed("next_offset", "wanted"), ["pull_id", "wanted"], "left")
-        .withColumn("next_limit", F.when(F.col("next_offset").isNotNull(), F.col("next_limit")))
+    offset, limit, leads_to = F.col("page_offset"), F.col("page_limit"), F.col("next_offset")
+    on_stride = outline.where((offset == 0) | ((offset > 0) & (F.try_mod(offset, limit) == 0)))
+    followers = outline.select("pull_id", offset.alias("sought"), limit.alias("found_limit"))
+    has_follower = leads_to.isNotNull() & F.col("found_limit").isNotNull()
+    break_at = F.when(~has_follower | (F.col("found_limit") != limit), offset)
+    return (
+        # A last page seeks itself, because null keys would all meet in one task.
+        on_stride.withColumn("sought", F.coalesce(leads_to, offset))
+        .join(followers, ["pull_id", "sought"], "left")
         .groupBy("pull_id", limit.alias("stride"))
         .agg(
             F.min(offset).alias("run_start"),
-            F.min(F.when(is_break, offset)).alias("run_end"),
-            F.min_by(resumes_at, F.when(is_break, offset)).alias("resumes_at"),
+            F.min(break_at).alias("run_end"),
+            F.min_by(F.when(has_follower, leads_to), break_at).alias("resumes_at"),
         )
         .where("run_start = 0")
     )
-    on_stride = (offset == 0) | (F.try_mod(offset, stride) == 0)
+
+
+def _mark_reached(outline: DataFrame) -> DataFrame:
+    """Mark the pages that lie on the way from offset 0.
+
+    One aggregation settles every pull that keeps its page size, however long it is. Only pulls
+    that go on with another size need their links followed.
+    """
+    offset = F.col("page_offset")
+    on_stride = (offset == 0) | (F.try_mod(offset, "stride") == 0)
     in_first_run = F.coalesce(offset.between(0, F.col("run_end")) & on_stride, F.lit(False))
     marked, resumed = materialize_measured(
-        outline.join(first_runs, "pull_id", "left").withColumn("reached", in_first_run),
+        outline.join(_first_runs(outline), "pull_id", "left").withColumn("reached", in_first_run),
         F.count("resumes_at"),
     )
     if resumed:

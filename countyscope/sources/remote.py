@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from countyscope.domain import CENSUS_YEAR, CRUDE, ENDPOINT_CODES, STATE_CODES
 from countyscope.schemas import INPUT_TABLES
 from countyscope.sources.pages import parse_pages
+from countyscope.sources.pulls import scan_pulls
 from countyscope.sources.tables import constant_rows, table_path
 from countyscope.storage.workspace import materialize, materialize_measured
 
@@ -216,7 +217,8 @@ def land_delivery(pages: DataFrame, responses: DataFrame, data_dir: str) -> Data
 def run_fetch_remote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the crude estimates and the census figures of all counties into ``data_dir``.
 
-    Access keys come from the environment variables CENSUS_API_KEY and SOCRATA_APP_TOKEN.
+    Access keys come from the environment variables CENSUS_API_KEY and SOCRATA_APP_TOKEN. If a
+    page never came, or no estimate did, the job fails after landing what it has.
     """
     census, estimates = census_client(), estimates_client()
     pulls = constant_rows(
@@ -230,4 +232,6 @@ def run_fetch_remote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "endpoint string, state string, county string",
     )
     pages = download_pages(pulls, estimates)
-    return land_delivery(pages, download_census(batches, census), data_dir)
+    counts = land_delivery(pages, download_census(batches, census), data_dir)
+    scan_pulls(pages).require_complete()
+    return counts

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from countyscope.storage.files import Folder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, ready to take checkpoints.
@@ -18,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="countyscope-")
-    if not in_use:
+    if not (in_use or "").startswith(Folder(spark, root).uri()):
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -162,6 +162,16 @@ def test_segments_are_tight_stable_ordered_and_reloadable(spark, sample_dir, tmp
     assert_same_rows(placed, zip(complete["county_fips"], distances.argmin(axis=1) + 1))
 
 
+def test_a_few_far_out_counties_get_segments_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_SEED_POINTS", 50)
+    figures = [
+        f"cast(if(id = {axis} AND id < 3, 2000000000, pmod(hash(id, {axis}), 100)) AS int) {name}"
+        for axis, name in enumerate(FIGURES)
+    ]
+    _, model = clusters.segment_counties(spark.range(3_000).selectExpr("id county_fips", *figures))
+    assert sorted(model.sizes.values())[:3] == [1, 1, 1]
+
+
 def test_peers_are_the_true_nearest_counties(spark, data_dir):
     counties = spec_frame("stage_demographics", data_dir).set_index("county_fips")
     points = counties[list(clusters.PEER_FIGURES)].dropna()

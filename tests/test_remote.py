@@ -10,7 +10,7 @@ import pytest
 
 from countyscope.sources import remote
 from countyscope.sources.census import census_counties, census_rows
-from countyscope.sources.pulls import scan_pulls
+from countyscope.sources.pulls import IncompletePulls, scan_pulls
 from countyscope.sources.remote import Client, download_census, download_pages, land_delivery
 from countyscope.sources.tables import constant_rows, read_table
 from tests.support import assert_same_rows, tuples
@@ -62,6 +62,15 @@ def test_downloads_land_in_the_layout_that_ingest_reads(spark, tmp_path):
     ]
 
 
+def test_a_download_without_estimates_is_landed_but_fails(spark, tmp_path, monkeypatch):
+    silent = Client(pause_seconds=0, transport=lambda *_: (200, "[]"))
+    for name in ("estimates_client", "census_client"):
+        monkeypatch.setattr(remote, name, lambda: silent)
+    with pytest.raises(IncompletePulls, match="empty"):
+        remote.run_fetch_remote_sources(spark, str(tmp_path))
+    assert read_table(spark, tmp_path, "acs_responses").count() == 2 * 52
+
+
 def test_retries_back_off_and_stop_at_success_or_refusal(monkeypatch):
     pauses = []
     monkeypatch.setattr(remote.time, "sleep", pauses.append)
