@@ -23,9 +23,10 @@ def widened(whole_number: Column | str) -> Column:
 
 
 def quotient(numerator: Column, denominator: Column | int) -> Column:
-    """Integer division that cuts towards zero; null when the denominator is zero."""
-    divisor = F.lit(denominator)
-    return F.call_function("div", numerator, F.when(divisor != 0, divisor))
+    """Integer division that cuts towards zero; null where a denominator column is zero."""
+    if isinstance(denominator, Column):
+        return F.call_function("div", numerator, F.when(denominator != 0, denominator))
+    return F.call_function("div", numerator, F.lit(denominator))
 
 
 def hundredths(value: Column | str) -> Column:
@@ -42,7 +43,7 @@ def exact_sum(term: Column) -> Column:
     """Aggregate: the sum of bigint terms as ``decimal(38,0)``.
 
     The high and low bits are summed apart as bigints. That has room for the squares of
-    trillions of rows and is several times faster than summing wide decimals.
+    trillions of rows, and spares every row the cost of wide decimal arithmetic.
     """
     high = F.sum(F.shiftright(term, _LOW_BITS))
     low = F.sum(term.bitwiseAND((1 << _LOW_BITS) - 1))
@@ -50,13 +51,16 @@ def exact_sum(term: Column) -> Column:
 
 
 def rounded_quotient(numerator: Column, denominator: Column | int) -> Column:
-    """The bigint nearest to the ratio of two whole numbers; null when the denominator is zero."""
-    twice = quotient(widened(numerator) * 2, denominator)
-    return _halve_outwards(twice)
+    """The bigint nearest to the ratio of two whole numbers; null when the denominator is zero.
+
+    A numerator that can reach ``2 ** 62`` must be :func:`widened` first.
+    """
+    return _halve_outwards(quotient(numerator * F.lit(2).cast("long"), denominator))
 
 
 def _halve_outwards(twice: Column) -> Column:
-    return twice - quotient(twice, 2)
+    """The integer nearest to a number, given twice that number cut towards zero."""
+    return F.round(twice * F.expr("0.5")).cast("long")
 
 
 def nearest_whole(units: Column, trusted_places: int) -> Column:
@@ -68,8 +72,13 @@ def nearest_whole(units: Column, trusted_places: int) -> Column:
 
 
 def rounded_percent(part: Column, whole: Column, precision: int) -> Column:
-    """``100 * part / whole`` for whole numbers, as ``decimal(precision, 2)``."""
-    return from_hundredths(rounded_quotient(widened(part) * 10_000, whole), precision)
+    """``100 * part / whole`` for whole numbers, as ``decimal(precision, 2)``.
+
+    Wide decimals, whose division is slow, are used only for rows that could overflow a bigint.
+    """
+    narrow = rounded_quotient(part * F.lit(10_000).cast("long"), whole)
+    wide = rounded_quotient(widened(part) * 10_000, whole)
+    return from_hundredths(F.when(F.abs(part) < 10**14, narrow).otherwise(wide), precision)
 
 
 def mean_from_total(total: Column, count: Column | int, precision: int = 6) -> Column:

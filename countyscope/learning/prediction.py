@@ -104,7 +104,7 @@ def estimate_missing_measures(fact: DataFrame, seed: int = 0) -> tuple[DataFrame
 
 
 def held_out_error(scored: DataFrame, error: Column, *groups: str) -> DataFrame:
-    """The number of judged counties, and their mean absolute and root mean squared error."""
+    """The number of counties with an answer, and their mean absolute and root mean squared error."""
     return scored.groupBy(*groups).agg(
         F.count(error).alias("counties"),
         F.avg(F.abs(error)).alias("mean_absolute_error"),
@@ -139,16 +139,16 @@ def held_out_discrimination(scored: DataFrame) -> DataFrame:
 
 
 def _keep(
-    folder: str, scored: DataFrame, model: LinearModel, judge: Callable[[DataFrame], DataFrame]
+    folder: str, scored: DataFrame, model: LinearModel, assess: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Store the scores, the model, and the report that ``judge`` makes of the scores."""
+    """Store the scores, the model, and the report that ``assess`` makes of the scores."""
     spark = scored.sparkSession
     stored, _ = side_by_side(
         spark,
         lambda: StoredTable(spark, f"{folder}/scores").replace(scored),
         lambda: model.save(spark, f"{folder}/model"),
     )
-    StoredTable(spark, f"{folder}/held_out_quality").replace(judge(stored))
+    StoredTable(spark, f"{folder}/held_out_quality").replace(assess(stored))
     return stored
 
 

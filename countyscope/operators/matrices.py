@@ -80,7 +80,8 @@ def pairwise_correlations(
     """
     rows, row_count = materialize_measured(rows.select(entity, series, *values), F.count("*"))
     common = rows.groupBy(series).count().where(F.col("count") >= min_count).select(series)
-    blocks = max(math.ceil(row_count / BLOCK_ROWS), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(row_count / BLOCK_ROWS), 2 * cores)
     sum_fields = ", ".join(f"{name} long" for value in values for name in _sum_names(value))
     block_sums = (
         rows.join(broadcast_if_small(common), series, "left_semi")

@@ -87,7 +87,11 @@ def judge_estimates(estimates: DataFrame, measures: Sequence[str]) -> DataFrame:
     A sound row has empty ``reasons``.
     """
     version = F.struct(*LOADED_VERSION)
-    distinct = estimates.groupBy(*estimates.columns).agg(F.count("*").alias("copies"))
+    distinct = (
+        estimates.groupBy("row_id")
+        .agg(F.any_value(F.struct(*estimates.columns)).alias("row"), F.count("*").alias("copies"))
+        .select("row.*", "copies")
+    )
     revised = (
         estimates.groupBy(*RAW_ESTIMATE_KEY)
         .agg(F.max(version).alias("latest"), (F.min("row_id") < F.max("row_id")).alias("revised"))

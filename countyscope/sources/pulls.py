@@ -128,8 +128,13 @@ def _mark_reached(outline: DataFrame) -> DataFrame:
 
 
 def run_scan_paged_pulls(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Tell complete, empty and failed downloads apart. ``strict`` fails on any but complete."""
+    """Tell complete, empty and failed downloads apart.
+
+    The records of the complete ones become the temporary view ``complete_pull_records``. With
+    ``strict``, any other download fails the job.
+    """
     scan = scan_pulls(read_documents(spark, data_dir, "places_pages"))
     if strict:
         scan.require_complete()
+    scan.records().createOrReplaceTempView("complete_pull_records")
     return scan.summary()

@@ -25,6 +25,10 @@ class Folder:
         status = self._fs.getFileStatus(self._path)
         return status.getLen() if status.isFile() else None
 
+    def file_count(self) -> int:
+        """The number of files below the location, not counting Spark's success marker."""
+        return self._fs.getContentSummary(self._path).getFileCount() - self.has("_SUCCESS")
+
     def uri(self) -> str:
         """The location with its scheme, and absolute."""
         return self._fs.makeQualified(self._path).toString()

@@ -43,7 +43,7 @@ class StoredTable:
         self.location = location
         self._write_options = write_options or {}
         self._commits = Folder(spark, f"{location}/_commits")
-        self._seen: Commit | None = None
+        self._seen = Commit()
 
     def _write_files(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
@@ -52,19 +52,21 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _latest(self) -> Commit:
-        if self._seen is None:
-            self._seen = Commit()
-            names = [name for name in self._commits.names() if name.endswith(".json")]
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        else:
-            version = self._seen.version
-            while self._commits.has(_commit_name(version + 1)):
-                version += 1
+        """The newest commit. Versions have no gaps, so a few probes find it without a listing."""
+        version, stride = self._seen.version, 1
+        while stride:
+            if self._commits.has(_commit_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         if version != self._seen.version:
             self._seen = Commit(**json.loads(self._commits.read_text(_commit_name(version))))
         return self._seen
 
-    def _commit(self, base: Commit, kept: dict[str, int], rows: DataFrame, tag, writes=1) -> None:
+    def _commit(
+        self, base: Commit, kept: dict[str, int], rows: DataFrame, tag: str | None, writes: int = 1
+    ) -> None:
+        """Write ``rows`` to a new subfolder, and follow ``base`` with it and the ``kept`` ones."""
         version = base.version + 1
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         self._write_files(rows.write.options(**self._write_options), f"{self.location}/{part}")
@@ -151,7 +153,7 @@ class StoredTable:
                 return
             kept = {part: writes for part, writes in latest.parts.items() if part not in due}
             rows = tidy(self._read_parts(latest, due))
-            self._commit(latest, kept, rows, latest.tag, smallest * len(due))
+            self._commit(latest, kept, rows, tag=None, writes=smallest * len(due))
 
 
 def _commit_name(version: int) -> str:

@@ -6,7 +6,8 @@ job sets a watermark, because a late row must count like any other.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,16 +16,42 @@ from countyscope.sources.tables import read_table, table_path
 from countyscope.storage.files import Folder
 from countyscope.storage.tables import StoredTable
 
-# The number of batches in which a backlog is worked off.
+# The number of batches in which a whole table is worked off.
 BATCHES = 3
 
 _SPLIT_BYTES = 256 * 1024
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings that a starting stream copies and keeps.
+
+    State goes to disk, where it can outgrow the heap, unless the session names a store. Adaptive
+    execution cannot merge state partitions, so one machine gets no more of them than it has cores.
+    """
+    context = spark.sparkContext
+    own = {name: spark.conf.get(name, None) for name in (*_STATE_ON_DISK, _PARTITIONS)}
+    lent = {name: own[name] or value for name, value in _STATE_ON_DISK.items()}
+    if context.master.startswith("local"):
+        lent[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
+    for name, value in lent.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in lent:
+            if own[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, own[name])
 
 
 def _split_file(table: DataFrame, size: int, batches: int, location: str) -> str:
@@ -54,25 +81,15 @@ def stream_table(
     size = Folder(spark, source).file_size()
     if size is not None:
         source = _split_file(table, size, batches, f"{folder}/feed/{name}")
-    backlog = len(spark.read.schema(table.schema).parquet(source).inputFiles())
+    files_per_batch = max(math.ceil(Folder(spark, source).file_count() / batches), 1)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(math.ceil(backlog / batches), 1)).parquet(source)
-
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
-def catch_up(writer: DataStreamWriter, spark: SparkSession, folder: str) -> None:
-    """Run a stream over everything that has landed, then stop.
 
-    Unless the session names a state store, state is kept on disk, where it can outgrow the heap.
-    """
-    borrowed = {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
-    for setting, value in borrowed.items():
-        spark.conf.set(setting, value)
-    try:
-        writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        for setting in borrowed:
-            spark.conf.unset(setting)
+def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    """Run a stream over everything that has landed, then stop."""
+    with _state_settings(spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:
@@ -80,9 +97,9 @@ def catch_up(writer: DataStreamWriter, spark: SparkSession, folder: str) -> None
 
 
 def apply_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, mode: str = "append"
+    stream: DataFrame, apply: Callable[[DataFrame, str], object], folder: str, mode: str = "append"
 ) -> None:
     """Catch up by calling ``apply(batch, tag)``. A batch that is replayed has the same tag."""
     writer = stream.writeStream.outputMode(mode)
     writer = writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    catch_up(writer, stream.sparkSession, folder)
+    catch_up(stream.sparkSession, writer, folder)

@@ -94,5 +94,5 @@ def run_stream_priority_alerts(
         loaded_threshold,
     )
     alerts, location = priority_alerts(pages, dimension, measure, threshold), f"{folder}/alerts"
-    catch_up(alerts.writeStream.format("parquet").option("path", location), spark, folder)
+    catch_up(spark, alerts.writeStream.format("parquet").option("path", location), folder)
     return spark.read.schema(alerts.schema).parquet(location)

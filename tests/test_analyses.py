@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from countyscope.analyses import burden, county_lists, distributions, gradients, states
 from countyscope.analyses.associations import trend_lines
@@ -120,9 +121,16 @@ def test_trend_lines_through_constant_points(spark):
 
 
 @pytest.mark.parametrize("job", [county_lists.run_top_counties, states.run_state_rankings])
-def test_one_measure_is_pushed_into_a_narrow_scan(spark, small_dir, job):
+def test_one_measure_is_pushed_into_a_single_narrow_scan(spark, small_dir, monkeypatch, job):
+    plans, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def recorded_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(ClassicDataFrame, "checkpoint", recorded_checkpoint)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2_000}):
-        plan = physical_plan(job(spark, small_dir))
+        plan = "\n".join([physical_plan(job(spark, small_dir)), *plans])
     (scan,) = re.findall(r"FileScan .*places_county.*", plan)
     assert "EqualTo(measureid,DIABETES)" in scan
     assert "footnote" not in scan and "statedesc" not in scan

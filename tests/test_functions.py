@@ -54,7 +54,7 @@ def test_tier_bounds_are_exclusive_and_null_is_the_top_tier(spark):
 
 def test_quotients_round_once_and_away_from_zero(spark):
     pairs = [(a, b) for a in range(-9, 10) for b in (-4, -2, 0, 1, 2, 3, 6)]
-    pairs += [(10_000, 20_001), (2**62 + 1, 2), (10**18 - 1, 2 * 10**18)]
+    pairs += [(10_000, 20_001), (2**61 + 1, 2), (10**18 - 1, 2 * 10**18)]
     rows = constant_rows(spark, pairs, "a long, b long")
     expected = [
         (a, b, (Decimal(a) / b).quantize(1, ROUND_HALF_UP) if b else None) for a, b in pairs
@@ -62,6 +62,15 @@ def test_quotients_round_once_and_away_from_zero(spark):
     assert_same_rows(rows.select("*", exact.rounded_quotient(F.col("a"), F.col("b"))), expected)
 
 
+def test_wide_numerators_are_exact_too(spark):
+    halves = evaluate(
+        spark, lambda x: exact.rounded_quotient(exact.widened(x), 2), [2**62 + 1], "long"
+    )
+    assert halves == [2**61 + 1]
+    shares = evaluate(spark, lambda x: exact.rounded_percent(x, x * 800, 5), [1, 10**15], "long")
+    assert shares == [Decimal("0.13")] * 2
+
+
 def test_sums_are_exact_beyond_a_bigint(spark):
     terms = [2**63 - 1] * 5 + [-3, -(2**40) - 1]
     assert evaluate(spark, exact.exact_sum, terms, "long") == [sum(terms)]

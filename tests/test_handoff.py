@@ -88,7 +88,7 @@ def test_estimate_files_are_required_and_census_files_are_not(spark, tmp_path, c
     assert "no census files" in caplog.text
 
 
-def judge(file: dict) -> tuple:
+def verdict(file: dict) -> tuple:
     table, records = RAW_TABLE_OF[file["dataset"]], list(file["records"].values())
     keys = [record.get(KEY_COLUMN[table]) for record in records]
     values = [brute_force.number(record.get(VALUE_COLUMN[table])) for record in records]
@@ -107,9 +107,9 @@ def judge(file: dict) -> tuple:
 
 def test_the_gate_loads_sound_files_and_quarantines_the_rest(spark, data_dir, tmp_path):
     files = brute_force.csv_files(data_dir)
-    assert_same_rows(run_gate_landed_files(spark, data_dir, tmp_path), map(judge, files))
+    assert_same_rows(run_gate_landed_files(spark, data_dir, tmp_path), map(verdict, files))
 
-    accepted = {file["file_id"] for file in files if judge(file)[-1]}
+    accepted = {file["file_id"] for file in files if verdict(file)[-1]}
     for dataset, table in RAW_TABLE_OF.items():
         records = brute_force.csv_records(data_dir, dataset)
         sound = [row for row in records if row["file_id"] in accepted]

@@ -37,14 +37,17 @@ def walk_pulls(data_dir: str) -> dict[int, tuple[list[dict], int | None]]:
     return walks
 
 
+def unusable_ids(data_dir: str) -> list[int]:
+    landed = {row["page_id"] for row in brute_force.distinct_rows(data_dir, "places_pages")}
+    return sorted(landed - {row["page_id"] for row in brute_force.usable_pages(data_dir)})
+
+
 def test_ingest_agrees_with_the_json_module(spark, data_dir, tmp_path):
     expected = brute_force.ingested_estimates(data_dir)
     assert_same_rows(run_ingest_estimate_pages(spark, data_dir, tmp_path), expected)
 
-    landed = {row["page_id"] for row in brute_force.distinct_rows(data_dir, "places_pages")}
-    unusable = landed - {row["page_id"] for row in brute_force.usable_pages(data_dir)}
     reported = StoredTable(spark, f"{tmp_path}/reports/unusable_pages").read()
-    assert sorted(row.page_id for row in reported.collect()) == sorted(unusable)
+    assert sorted(row.page_id for row in reported.collect()) == unusable_ids(data_dir)
     profile = StoredTable(spark, f"{tmp_path}/reports/estimate_profile").read().first()
     assert profile.row_count == len(expected)
     assert CsvFolder(spark, f"{tmp_path}/handoff/places").read().count() == len(expected)
@@ -94,11 +97,11 @@ def test_pull_summaries_agree_with_walking_each_pull(spark, data_dir):
 def test_only_complete_pulls_offer_records_and_strict_fails(spark, odd_dir):
     complete = [reached for reached, missing in walk_pulls(odd_dir).values() if missing is None]
     expected = [row for pull in complete for one in pull for row in brute_force.crude_records(one)]
-    scan = scan_pulls(read_table(spark, odd_dir, "places_pages"))
+    run_scan_paged_pulls(spark, odd_dir)
     assert expected
-    assert_same_rows(scan.records(), expected)
+    assert_same_rows(spark.table("complete_pull_records"), expected)
     with pytest.raises(IncompletePulls):
-        scan.require_complete()
+        run_scan_paged_pulls(spark, odd_dir, strict=True)
 
 
 def test_a_long_pull_whose_page_size_keeps_changing(spark):
@@ -125,6 +128,8 @@ def test_resuming_ends_where_one_ingest_would(spark, data_dir, tmp_path):
     target.ingest(read_table(spark, data_dir, "places_pages"))
     assert_same_rows(target.progress(), expected)
     assert_same_rows(target.records(), brute_force.ingested_estimates(data_dir))
+    set_aside = sorted(row.page_id for row in target.unusable_pages().collect())
+    assert set_aside == unusable_ids(data_dir)
 
 
 def test_an_unfinished_run_stays_invisible_and_is_redone(spark, tmp_path, monkeypatch):

@@ -105,8 +105,10 @@ class Landing:
 
 @pytest.mark.parametrize("name", list(STREAMED)[3:])
 def test_a_single_file_is_streamed_in_several_batches(spark, sample_dir, tmp_path, name):
+    settings = spark.conf.getAll
     assert_final_result(name, JOBS[name](spark, sample_dir, tmp_path), sample_dir)
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) > 1
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize("name", STREAMED)
