@@ -34,7 +34,7 @@ from countyscope.functions.parsing import nan_to_null
 from countyscope.operators.ordering import sorted_copies
 from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import without_nation
-from countyscope.sources.tables import read_table
+from countyscope.sources.tables import read_raw
 
 # The measures that each comparison averages, by output column.
 PREVENTIVE_CARE = {
@@ -265,4 +265,4 @@ def run_cohort_summary(spark: SparkSession, data_dir: str, measure: str = "DIABE
 def run_dental_access_vs_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair dental-visit rates with diabetes prevalence, and label the level of dental access."""
     fact = load_fact(spark, data_dir, ["DIABETES"], ["income_quartile"])
-    return dental_access_vs_diabetes(read_table(spark, data_dir, "places_county"), fact)
+    return dental_access_vs_diabetes(read_raw(spark, data_dir, "places_county"), fact)

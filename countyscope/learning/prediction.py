@@ -104,7 +104,7 @@ def estimate_missing_measures(fact: DataFrame, seed: int = 0) -> tuple[DataFrame
 
 
 def held_out_error(scored: DataFrame, error: Column, *groups: str) -> DataFrame:
-    """The number of counties with an answer, and their mean absolute and root mean squared error."""
+    """How many counties have an answer, and their mean absolute and root mean squared error."""
     return scored.groupBy(*groups).agg(
         F.count(error).alias("counties"),
         F.avg(F.abs(error)).alias("mean_absolute_error"),

@@ -1,22 +1,14 @@
 """Estimates over time: from one year to the next, and from one release to the next."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyscope.functions.exact import rounded_mean
 from countyscope.functions.keys import state_code
 from countyscope.operators.latest import first_per_key
-from countyscope.plans.staging import (
-    ESTIMATE_KEY,
-    FILE_VERSION,
-    LOADED_VERSION,
-    convert_estimates,
-    latest_first,
-)
-from countyscope.sources.handoff import split_files, typed_records
-from countyscope.sources.tables import read_table
+from countyscope.plans.staging import ESTIMATE_KEY, convert_estimates, latest_first, version_of
+from countyscope.sources.handoff import read_handoff_files, split_files, typed_records
+from countyscope.sources.tables import read_raw
 from countyscope.storage.catalog import publish_table
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import output_folder
@@ -24,8 +16,9 @@ from countyscope.storage.workspace import output_folder
 YEARLY_KEY = (*ESTIMATE_KEY, "data_year")
 
 
-def yearly_estimates(raw: DataFrame, version: Sequence[str] = LOADED_VERSION) -> DataFrame:
+def yearly_estimates(raw: DataFrame) -> DataFrame:
     """The latest version of every county, measure and year of a raw delivery, in staged form."""
+    version = version_of(raw)
     dated = raw.where(F.col("measureid").isNotNull() & F.col("year").isNotNull())
     rows = convert_estimates(dated, keep=version)
     return first_per_key(rows, YEARLY_KEY, latest_first(version)).drop(*version)
@@ -99,19 +92,19 @@ def run_year_over_year_change(
     """Rebuild and publish the time series of all years, with each year's change."""
     folder = output_folder(spark, output_dir, "models")
     series = StoredTable(spark, f"{folder}/marts/health_time_series")
-    raw = read_table(spark, data_dir, "places_county")
+    raw = read_raw(spark, data_dir, "places_county")
     series.replace(year_over_year_change(yearly_estimates(raw)))
     return publish_table("marts.health_time_series", series)
 
 
 def run_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each state's mean change from the year before, for every measure."""
-    raw = read_table(spark, data_dir, "places_county")
+    raw = read_raw(spark, data_dir, "places_county")
     return state_trends(year_over_year_change(yearly_estimates(raw)))
 
 
 def run_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the archived release in the hand-off files with the loaded one."""
-    archived = typed_records(split_files(read_table(spark, data_dir, "csv_files")), "places")
-    loaded = read_table(spark, data_dir, "places_county")
-    return release_diff(yearly_estimates(archived, FILE_VERSION), yearly_estimates(loaded))
+    archived = typed_records(split_files(read_handoff_files(spark, data_dir)), "places")
+    loaded = read_raw(spark, data_dir, "places_county")
+    return release_diff(yearly_estimates(archived), yearly_estimates(loaded))

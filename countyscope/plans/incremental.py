@@ -22,7 +22,6 @@ from countyscope.plans.staging import (
     ESTIMATE_COLUMNS,
     ESTIMATE_KEY,
     LOADED_VERSION,
-    PAGE_VERSION,
     read_demographics,
     read_estimates,
     stage_demographics,
@@ -160,7 +159,7 @@ def run_upsert_new_release(
     current = target.read_or_create(lambda: read_estimates(spark, data_dir))
     pulled = estimate_records(read_documents(spark, data_dir, "places_pages"))
     merged = target.replace_once(
-        lambda: merge_release(current, stage_estimates(pulled, PAGE_VERSION)),
+        lambda: merge_release(current, stage_estimates(pulled)),
         delivery_tag(spark, data_dir, "places_pages"),
     )
     return merged.select(*ESTIMATE_KEY, *_MERGED_VALUES, "merge_action")

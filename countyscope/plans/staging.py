@@ -14,14 +14,14 @@ from countyscope.domain import CENSUS_YEAR, NATION_KEY
 from countyscope.functions.keys import fit_key
 from countyscope.operators.latest import first_per_key
 from countyscope.settings import key_width
-from countyscope.sources.tables import read_table
+from countyscope.sources.tables import read_raw
 
 ESTIMATE_KEY = ("county_fips", "measure_id")
 
-# What orders the versions of one county, measure and year in each kind of delivery.
+# What orders the versions of one county, measure and year: in the loaded release, in pulled pages,
+# and in a delivery of any kind.
 LOADED_VERSION = ("updated_at", "row_id")
 PAGE_VERSION = ("page_id", "record_no")
-FILE_VERSION = ("file_id", "record_no")
 ANY_VERSION = ("updated_at", "row_id", "page_id", "file_id", "record_no")
 
 
@@ -93,6 +93,11 @@ def _aliased(columns: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in columns.items()]
 
 
+def version_of(raw: DataFrame) -> list[str]:
+    """The version columns that a delivery has."""
+    return [column for column in ANY_VERSION if column in raw.columns]
+
+
 def latest_first(version: Sequence[str]) -> list[Column]:
     """The order of versions within one year."""
     return [F.desc(column) for column in version]
@@ -119,16 +124,13 @@ def convert_estimates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def stage_estimates(
-    raw: DataFrame,
-    version: Sequence[str] = LOADED_VERSION,
-    keep: Sequence[str] = (),
-    columns: Sequence[str] = tuple(ESTIMATE_COLUMNS),
+    raw: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = tuple(ESTIMATE_COLUMNS)
 ) -> DataFrame:
     """The current estimate of every county and measure, even where its value is withheld.
 
     The result has the staged ``columns`` and then the raw columns in ``keep``.
     """
-    order = newest_first(version, year="year")
+    order = newest_first(version_of(raw), year="year")
     current = first_per_key(_keyed(raw), ["county_fips", "measureid"], order)
     return current.selectExpr(*_aliased({name: ESTIMATE_COLUMNS[name] for name in columns}), *keep)
 
@@ -160,7 +162,7 @@ def read_estimates(
     spark: SparkSession, data_dir: str, measures: Sequence[str] | None = None
 ) -> DataFrame:
     """The staged estimates of a data folder, for all measures or the given ones."""
-    raw = read_table(spark, data_dir, "places_county")
+    raw = read_raw(spark, data_dir, "places_county")
     if measures is not None:
         raw = raw.where(F.col("measureid").isin(*measures))
     return stage_estimates(raw)
@@ -168,7 +170,7 @@ def read_estimates(
 
 def read_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged census figures of a data folder."""
-    return stage_demographics(read_table(spark, data_dir, "acs_county"))
+    return stage_demographics(read_raw(spark, data_dir, "acs_county"))
 
 
 def _first_per_key_sql(columns: Mapping[str, str], rows: str, keys: str, order: str) -> str:

@@ -16,7 +16,7 @@ from countyscope.plans.staging import LOADED_VERSION, read_demographics, read_es
 from countyscope.quality.model_tests import accepted_measures
 from countyscope.session import side_by_side
 from countyscope.settings import key_width
-from countyscope.sources.tables import read_table
+from countyscope.sources.tables import read_raw, read_table
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
 
@@ -190,7 +190,7 @@ def run_key_coverage(
 ) -> DataFrame:
     """Show which source holds each county key, and store the match rate with the first misses."""
     folder = output_folder(spark, output_dir, "key_coverage")
-    tables = (read_table(spark, data_dir, name) for name in ("places_county", "acs_county"))
+    tables = (read_raw(spark, data_dir, name) for name in ("places_county", "acs_county"))
     coverage = materialize(key_coverage(*tables))
     summary = StoredTable(spark, f"{folder}/coverage_summary").replace(coverage_summary(coverage))
     log.info("Key coverage: %s", summary.first().asDict())

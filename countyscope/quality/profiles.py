@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countyscope.functions.parsing import nan_to_null
 from countyscope.operators.ordering import exact_median
-from countyscope.sources.tables import read_table
+from countyscope.sources.tables import read_raw
 
 
 def _sorted_list(column: str) -> Column:
@@ -50,9 +50,9 @@ def profile_demographics(census: DataFrame) -> DataFrame:
 
 def run_profile_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw estimates as stored."""
-    return profile_estimates(read_table(spark, data_dir, "places_county"))
+    return profile_estimates(read_raw(spark, data_dir, "places_county"))
 
 
 def run_profile_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw census table as stored."""
-    return profile_demographics(read_table(spark, data_dir, "acs_county"))
+    return profile_demographics(read_raw(spark, data_dir, "acs_county"))

@@ -4,7 +4,8 @@ Spark's CSV reader applies one column order to all files and pads ragged records
 split with expressions instead, and their columns are matched by header name, ignoring case.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from countyscope.functions.documents import computed_once, csv_fields, csv_recor
 from countyscope.functions.labels import first_match
 from countyscope.functions.parsing import is_whole_number, parse_columns, parse_number
 from countyscope.schemas import CENSUS_RECORD, ESTIMATE_RECORD
+from countyscope.sources.csv_folder import CsvFolder
 from countyscope.sources.tables import read_table
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
@@ -24,6 +26,34 @@ RECORD_SCHEMAS = {"places": ESTIMATE_RECORD, "acs": CENSUS_RECORD}
 # Codes that look like numbers, but whose leading zeros count.
 TEXT_COLUMNS = ("locationid", "fips", "state", "county")
 
+# A hand-off file is later read as one value, so it is kept to a few megabytes.
+RECORDS_PER_FILE = 20_000
+
+
+def handoff_folder(spark: SparkSession, folder: str, dataset: str) -> CsvFolder:
+    """Where an ingest job writes the files of a dataset below its output folder."""
+    return CsvFolder(spark, f"{folder}/handoff/{dataset}", {"maxRecordsPerFile": RECORDS_PER_FILE})
+
+
+def files_as_rows(spark: SparkSession, paths: Sequence[str], dataset: str) -> DataFrame:
+    """CSV files on disk in the layout of ``csv_files``. A file's id is a hash of its path."""
+    return spark.read.text(list(paths), wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(dataset).alias("dataset"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.col("value").alias("csv_text"),
+    )
+
+
+def read_handoff_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the ingest jobs wrote into a folder, or else its ``csv_files`` table."""
+    written = [
+        files_as_rows(spark, paths, dataset)
+        for dataset in RAW_TABLE_OF
+        if (paths := handoff_folder(spark, data_dir, dataset).folders())
+    ]
+    return reduce(DataFrame.union, written) if written else read_table(spark, data_dir, "csv_files")
+
 
 def by_dataset(column_for: Callable[[str], Column]) -> Column:
     """For each row, the column that belongs to the row's dataset."""
@@ -139,7 +169,7 @@ def run_read_estimate_csv(
 ) -> DataFrame:
     """Read all estimate files into one typed table, and store ragged records aside."""
     folder = output_folder(spark, output_dir, "estimate_files")
-    files = read_table(spark, data_dir, "csv_files").where("dataset = 'places'")
+    files = read_handoff_files(spark, data_dir).where("dataset = 'places'")
     lines = split_once(files)
     StoredTable(spark, f"{folder}/rejected_records").replace(rejected_records(lines))
     return typed_records(lines, "places")
@@ -147,4 +177,4 @@ def run_read_estimate_csv(
 
 def run_infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a type for every column of the hand-off files from all of its values."""
-    return infer_column_types(split_files(read_table(spark, data_dir, "csv_files")))
+    return infer_column_types(split_files(read_handoff_files(spark, data_dir)))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from countyscope.schemas import INPUT_TABLES
 from countyscope.settings import key_width
 from countyscope.storage.files import Folder
+from countyscope.storage.tables import StoredTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,9 +25,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def raw_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """Where a load or a refresh stores a raw table below its output folder."""
+    return StoredTable(spark, f"{folder}/raw/{name}")
+
+
+def raw_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The files of a raw table: those that a load stored in the folder, or else its input table."""
+    stored = raw_table(spark, data_dir, name).folders()
+    return stored[0] if stored else table_path(data_dir, name)
+
+
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table as a load stored it in the folder, or else the folder's input table."""
+    stored = raw_table(spark, data_dir, name)
+    return stored.read() if stored.exists() else read_table(spark, data_dir, name)
+
+
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """Read an input table with whatever columns it really has; ``None`` if it is missing."""
-    path = table_path(data_dir, name)
+    """Read a raw table with whatever columns it really has; ``None`` if it is missing."""
+    path = raw_path(spark, data_dir, name)
     return spark.read.parquet(path) if Folder(spark, path).exists() else None
 
 
