@@ -23,18 +23,21 @@ class PageTarget:
 
     def ingest(self, pages: DataFrame) -> None:
         """Take in the pages that have not been handled yet. The others are not parsed again."""
+        fresh = pages.dropDuplicates(["page_id"])
         if self._ledger.exists():
-            pages = pages.join(self._ledger.read().select("page_id"), "page_id", "left_anti")
+            fresh = fresh.join(self.ledger().select("page_id"), "page_id", "left_anti")
         run_no = self._ledger.writes + 1
-        parsed = parse_pages(pages.dropDuplicates(["page_id"])).withColumn("run_no", F.lit(run_no))
-        parsed, tag = materialize(parsed), f"run-{run_no}"
-        self._records.append(crude_records(parsed, keep=["run_no"]), tag, self._without_displaced)
+        parsed = materialize(parse_pages(fresh).withColumn("run_no", F.lit(run_no)))
+        tag = f"run-{run_no}"
+        self._records.append(crude_records(parsed, keep=["run_no"]), tag, self._current)
         self._ledger.append(parsed.drop("records"), tag)
 
-    def _without_displaced(self, records: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-        usable = (ledger or self.ledger()).where("problem IS NULL")
+    def _current(self, records: DataFrame) -> DataFrame:
+        """Those of the records that finished runs wrote and that no later page has displaced."""
+        finished = F.col("run_no") <= self._ledger.writes
+        usable = self.ledger().where(finished & F.col("problem").isNull())
         displaced = usable.join(chosen_pages(usable), "page_id", "left_anti").select("page_id")
-        return records.join(broadcast_if_small(displaced), "page_id", "left_anti")
+        return records.where(finished).join(broadcast_if_small(displaced), "page_id", "left_anti")
 
     def ledger(self) -> DataFrame:
         """Every handled page with its ``run_no`` and, if it was unusable, its ``problem``."""
@@ -45,9 +48,7 @@ class PageTarget:
 
     def records(self) -> DataFrame:
         """The crude records of the page that now counts for each pull and offset."""
-        finished = F.col("run_no") <= self._ledger.writes
-        visible = self._records.read().where(finished).drop("run_no")
-        return self._without_displaced(visible, self.ledger().where(finished))
+        return self._current(self._records.read()).drop("run_no")
 
     def progress(self) -> DataFrame:
         """Per pull and offset: the page that counts, its run, and its records in the table."""

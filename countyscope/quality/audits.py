@@ -11,7 +11,7 @@ from countyscope.functions.exact import rounded_percent
 from countyscope.functions.keys import fit_key, has_valid_state, is_wellformed_key, state_code
 from countyscope.functions.labels import all_matches, first_match
 from countyscope.functions.parsing import nan_to_null, outside_percent_range
-from countyscope.operators.joins import attach
+from countyscope.operators.joins import attach, broadcast_if_small
 from countyscope.plans.staging import LOADED_VERSION, read_demographics, read_estimates
 from countyscope.quality.model_tests import accepted_measures
 from countyscope.session import side_by_side
@@ -122,13 +122,17 @@ def measure_completeness(estimates: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.count_distinct("county_fips").alias("county_count"))
         .withColumn("measure_id", F.explode(measure_ids))
     )
+    years = by_state.groupBy("state_fips", "measure_id", "data_year").agg(
+        F.count("*").alias("rows"), F.count("prevalence_pct").alias("values")
+    )
+    is_outdated = F.col("data_year") < F.col("survey_year")
     found = (
-        by_state.join(catalog.select("measure_id", "survey_year"), "measure_id")
+        years.join(catalog, "measure_id")
         .groupBy("state_fips", "measure_id")
         .agg(
-            F.count("prevalence_pct").alias("with_value"),
-            F.count_if(F.col("prevalence_pct").isNull()).alias("withheld"),
-            F.count_if(F.col("data_year") < F.col("survey_year")).alias("outdated"),
+            F.sum("values").alias("with_value"),
+            F.sum(F.col("rows") - F.col("values")).alias("withheld"),
+            F.sum(F.when(is_outdated, F.col("rows"))).alias("outdated"),
         )
     )
     absent = F.col("county_count") - F.col("with_value") - F.col("withheld")
@@ -166,7 +170,7 @@ def source_agreement(estimates: DataFrame, demographics: DataFrame) -> DataFrame
     gap = F.col("estimates_population").cast("long") - F.col("census_population")
     return (
         counties.join(census, "county_fips")
-        .join(shared_names, "census_name", "left")
+        .join(broadcast_if_small(shared_names), "census_name", "left")
         .select(
             "county_fips",
             ours,

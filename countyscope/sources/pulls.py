@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from countyscope.functions.labels import first_match
 from countyscope.operators.chains import reachable
+from countyscope.operators.joins import attach
 from countyscope.sources.pages import SLOT, chosen_pages, estimate_records, is_crude, parse_pages
 from countyscope.sources.tables import read_documents
 from countyscope.storage.workspace import materialize, materialize_measured
@@ -112,7 +113,7 @@ def _mark_reached(outline: DataFrame) -> DataFrame:
     on_stride = (offset == 0) | (F.try_mod(offset, "stride") == 0)
     in_first_run = F.coalesce(offset.between(0, F.col("run_end")) & on_stride, F.lit(False))
     marked, resumed = materialize_measured(
-        outline.join(_first_runs(outline), "pull_id", "left").withColumn("reached", in_first_run),
+        attach(outline, _first_runs(outline), ["pull_id"]).withColumn("reached", in_first_run),
         F.count("resumes_at"),
     )
     if resumed:

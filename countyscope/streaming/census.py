@@ -65,7 +65,8 @@ class CensusPairing:
         rows = first_per_key(usable, ["response_id", "fips"], [F.desc("row_no")])
         rows = materialize(rows.select(*_ROW_COLUMNS))
         seen = self._seen_near(rows)
-        fresh = rows.join(seen.select("response_id").distinct(), "response_id", "left_anti")
+        handled = seen.select("response_id").distinct()
+        fresh = materialize(rows.join(handled, "response_id", "left_anti"))
         pairs = self._pair(fresh, seen.unionByName(fresh)).union(self._pair(seen, fresh))
         self._pairs.append(pairs, tag)
         self._seen.append(fresh, tag)

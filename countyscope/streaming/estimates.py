@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from countyscope.analyses.slices import STATE_MEASURE, in_states
 from countyscope.functions.exact import hundredths, mean_from_total
-from countyscope.functions.keys import is_wellformed_key
-from countyscope.functions.labels import first_match
-from countyscope.functions.parsing import nan_to_null, outside_percent_range
 from countyscope.operators.joins import broadcast_if_small
 from countyscope.operators.latest import first_per_key
 from countyscope.plans.staging import (
@@ -19,19 +16,16 @@ from countyscope.plans.staging import (
     read_demographics,
     stage_estimates,
 )
-from countyscope.quality.raw_checks import NULL_RATE_PCT
-from countyscope.quality.report import FAIL, PASS, WARN
-from countyscope.settings import key_width
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
 from countyscope.streaming.feeds import BATCHES, apply_batches, stream_table
 
 # The raw columns that each stream reads. A batch handed to foreachBatch is no longer pruned.
-_GRADED_RAW = (*LOADED_VERSION, "locationid", "data_value")
-_COUNTED_RAW = (*_GRADED_RAW, "measureid", "year", "stateabbr")
+_COUNTED_RAW = (*LOADED_VERSION, "locationid", "measureid", "year", "stateabbr", "data_value")
 _CURRENT_RAW = (*_COUNTED_RAW, "low_confidence_limit", "high_confidence_limit")
 
-_CURRENT_VALUES = ("state_abbr", "data_year", "prevalence_pct", "ci_low", "ci_high")
+_COUNTED_VALUES = ("state_abbr", "data_year", "prevalence_pct")
+_CURRENT_VALUES = (*_COUNTED_VALUES, "ci_low", "ci_high")
 _LEVEL = (*STATE_MEASURE, "prevalence_pct")
 
 
@@ -76,7 +70,7 @@ class StateMeans:
 
     def apply(self, raw: DataFrame, tag: str) -> None:
         """Take in a batch. The versions go last: until then, a replay sees the same old values."""
-        rows = _contenders(raw.where("measureid IS NOT NULL"), _CURRENT_VALUES[:3])
+        rows = _contenders(raw.where("measureid IS NOT NULL"), _COUNTED_VALUES)
         arriving = materialize(rows.join(self._counties, "county_fips", "left_semi"))
         levels = self._levels.replace_once(lambda: self._levels_after(arriving), tag)
         self._means.replace(self._summarize(levels), tag)
@@ -111,33 +105,6 @@ class StateMeans:
         return self._means.read()
 
 
-def daily_quality(raw: DataFrame) -> DataFrame:
-    """Grade each publication day of a stream, or a table, of raw estimates.
-
-    A row is judged at its first delivery; further deliveries only count as ``repeats``.
-    """
-    width = key_width(raw.sparkSession)
-    faults = {
-        "null_values": nan_to_null("data_value").isNull(),
-        "out_of_range": outside_percent_range("data_value"),
-        "bad_keys": ~is_wellformed_key(F.col("locationid"), width),
-    }
-    day = F.col("updated_at").cast("date").alias("published_on")
-    judged = raw.select("row_id", day, *(fault.alias(name) for name, fault in faults.items()))
-    # Rows with an id are first deliveries; rows without one stand for every delivery.
-    tallied = judged.dropDuplicates(["row_id"]).unionByName(raw.select(day), True)
-    days = tallied.groupBy("published_on").agg(
-        F.count("row_id").alias("row_count"),
-        (F.count_if(F.col("row_id").isNull()) - F.count("row_id")).alias("repeats"),
-        *(F.count_if(name).alias(name) for name in faults),
-    )
-    grades = [
-        (F.col("out_of_range") + F.col("bad_keys") > 0, FAIL),
-        (F.col("null_values") * 100 >= F.col("row_count") * NULL_RATE_PCT, WARN),
-    ]
-    return days.withColumn("status", first_match(grades, PASS))
-
-
 def run_stream_current_estimates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -158,14 +125,3 @@ def run_stream_state_means(
     raw = stream_table(spark, data_dir, "places_county", folder, batches, _COUNTED_RAW)
     apply_batches(raw, table.apply, folder)
     return table.read()
-
-
-def run_stream_daily_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
-) -> DataFrame:
-    """Keep a stored grade for each publication day by null rate, value range and key format."""
-    folder = f"{output_folder(spark, output_dir, 'streams')}/daily_quality"
-    report = StoredTable(spark, f"{folder}/report")
-    raw = stream_table(spark, data_dir, "places_county", folder, batches, _GRADED_RAW)
-    apply_batches(daily_quality(raw), report.replace, folder, mode="complete")
-    return report.read()

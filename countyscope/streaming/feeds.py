@@ -96,10 +96,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None
         query.stop()
 
 
-def apply_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], folder: str, mode: str = "append"
-) -> None:
+def apply_batches(stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str) -> None:
     """Catch up by calling ``apply(batch, tag)``. A batch that is replayed has the same tag."""
-    writer = stream.writeStream.outputMode(mode)
-    writer = writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
     catch_up(stream.sparkSession, writer, folder)

@@ -125,7 +125,11 @@ def test_a_restart_replays_its_last_batch_and_takes_in_new_files(spark, odd_dir,
 
 @pytest.mark.parametrize(
     "name, last_table",
-    [("stream_state_means", "counted_estimates"), ("stream_census_pairing", "county_rows")],
+    [
+        ("stream_state_means", "counted_estimates"),
+        ("stream_daily_quality", "seen_rows"),
+        ("stream_census_pairing", "county_rows"),
+    ],
 )
 def test_a_stop_between_two_writes(spark, odd_dir, tmp_path, monkeypatch, name, last_table):
     append = StoredTable.append
