@@ -81,7 +81,7 @@ def coverage_summary(coverage: DataFrame, examples: int = 20) -> DataFrame:
     )
 
 
-def judge_estimates(estimates: DataFrame, measures: Sequence[str]) -> DataFrame:
+def with_broken_rules(estimates: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each distinct raw row once, with its ``copies`` and the rules it breaks as ``reasons``.
 
     A sound row has empty ``reasons``.
@@ -207,7 +207,7 @@ def run_quarantine_estimates(
     """Split the raw estimates into a table of sound rows and a quarantine, and list the latter."""
     folder = output_folder(spark, output_dir, "quarantine")
     estimates = read_table(spark, data_dir, "places_county")
-    judged = materialize(judge_estimates(estimates, accepted_measures(spark, data_dir)))
+    judged = materialize(with_broken_rules(estimates, accepted_measures(spark, data_dir)))
     sound = judged.where("reasons = ''").select(*estimates.columns)
     quarantine, _ = side_by_side(
         spark,
