@@ -1,8 +1,9 @@
 """A small convolutional network over raw bytes, in NumPy.
 
 A text is covered by overlapping chunks. Bytes are embedded, learned filters slide over each chunk,
-and each filter keeps its maximum there. A hidden layer turns those maxima into the chunk's
-features, and their mean over all chunks gives the text's probability.
+and each filter keeps its maximum there. Maxima hide repetition, so how often they are reached is
+kept too. A hidden layer turns these into the chunk's features, and their mean over all chunks gives
+the text's probability.
 """
 
 from dataclasses import dataclass
@@ -66,7 +67,7 @@ class ByteNetwork:
             normal(PADDING + 1, EMBEDDING, scale=0.5),
             normal(FILTER_BYTES * EMBEDDING, FILTERS, scale=(FILTER_BYTES * EMBEDDING) ** -0.5),
             normal(FILTERS, scale=0) - 1,
-            normal(FILTERS, HIDDEN, scale=FILTERS**-0.5),
+            normal(FILTERS + 1, HIDDEN, scale=FILTERS**-0.5),
             normal(HIDDEN, scale=0),
             normal(HIDDEN, scale=0),
             normal(1, scale=0),
@@ -79,8 +80,15 @@ class ByteNetwork:
         flat = windows.swapaxes(0, 1).copy().reshape(-1, len(self.filters))
         return (flat @ self.filters).reshape(-1, len(chunks), FILTERS)
 
+    def _pool(self, responses: np.ndarray) -> np.ndarray:
+        """Per chunk, every filter's maximum and then how often a maximum is typically reached."""
+        maxima = responses.max(axis=0)
+        reached = (responses > maxima - 1e-4).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        recurrence = np.log2(reached, dtype=np.float64).sum(axis=1) / FILTERS**0.5
+        return np.column_stack([maxima + self.filter_bias, recurrence])
+
     def _features(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh((pooled + self.filter_bias) @ self.hidden + self.hidden_bias)
+        return np.tanh(pooled @ self.hidden + self.hidden_bias)
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each text in ``data``, from all of its bytes."""
@@ -89,32 +97,31 @@ class ByteNetwork:
         for first in range(0, len(text), _CHUNKS_AT_ONCE):
             part = slice(first, first + _CHUNKS_AT_ONCE)
             chunks = cut_chunks(data, starts[part], offsets[text[part] + 1])
-            pooled = self._responses(chunks).max(axis=0).astype(np.float64)
-            logits[part] = self._features(pooled) @ self.output
+            logits[part] = self._features(self._pool(self._responses(chunks))) @ self.output
         return _sigmoid(np.bincount(text, logits) / np.bincount(text) + self.output_bias)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean log loss. Each text has the same number of ``chunks``."""
         per_text = len(chunks) // len(labels)
         responses = self._responses(chunks)
-        pooled = responses.max(axis=0)
+        pooled = self._pool(responses)
         features = self._features(pooled)
         logits = (features @ self.output).reshape(-1, per_text).mean(axis=1) + self.output_bias
 
-        at_logit = np.repeat(_sigmoid(logits) - labels, per_text).astype(pooled.dtype) / len(chunks)
+        at_logit = np.repeat(_sigmoid(logits) - labels, per_text) / len(chunks)
         at_hidden = np.outer(at_logit, self.output) * (1 - features**2)
-        at_pooled = at_hidden @ self.hidden.T
+        at_pooled = at_hidden @ self.hidden[:FILTERS].T
         # Only the window at which a filter peaked takes part.
-        peaks = (responses == pooled).argmax(axis=0)[:, :, None] + np.arange(FILTER_BYTES)
-        symbols = chunks[np.arange(len(chunks))[:, None, None], peaks]
-        windows = self.embedding.take(symbols, axis=0).reshape(*pooled.shape, -1)
+        peaks = (responses == responses.max(axis=0)).argmax(axis=0)[:, :, None]
+        symbols = chunks[np.arange(len(chunks))[:, None, None], peaks + np.arange(FILTER_BYTES)]
+        windows = self.embedding.take(symbols, axis=0).reshape(*at_pooled.shape, -1)
         at_windows = (at_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
         at_embedding = [np.bincount(symbols.ravel(), part, PADDING + 1) for part in at_windows.T]
         return {
             "embedding": np.stack(at_embedding, axis=1),
             "filters": np.einsum("cfw,cf->wf", windows, at_pooled),
             "filter_bias": at_pooled.sum(axis=0),
-            "hidden": (pooled + self.filter_bias).T @ at_hidden,
+            "hidden": pooled.T @ at_hidden,
             "hidden_bias": at_hidden.sum(axis=0),
             "output": at_logit @ features,
             "output_bias": at_logit.sum(keepdims=True),
