@@ -6,10 +6,11 @@ lengths so far from a file, front to back, and writes the longer ones to another
 """
 
 import io
-import tempfile
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 from typing import BinaryIO
 
 import numpy as np
@@ -41,7 +42,10 @@ def file_pair(folder: str | None) -> Iterator[tuple[BinaryIO, BinaryIO]]:
     if folder is None:
         yield io.BytesIO(), io.BytesIO()
         return
-    with tempfile.TemporaryFile(dir=folder) as one, tempfile.TemporaryFile(dir=folder) as other:
+    paths = [Path(folder, f"suffixes-{uuid.uuid4().hex}") for _ in range(2)]
+    with paths[0].open("x+b") as one, paths[1].open("x+b") as other:
+        for path in paths:
+            path.unlink()
         yield one, other
 
 

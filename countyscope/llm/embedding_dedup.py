@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.llm.arrays import as_lists, as_matrix, distinct, flat_bytes
+from countyscope.llm.classes import distinct_items, with_leaders
 from countyscope.llm.columns import all_finite, block_pairs, fingerprint, row_key
-from countyscope.llm.components import connected_components, distinct_items, join_sets, with_leaders
 from countyscope.llm.execution import Batches, map_stream, schema_with, settle
+from countyscope.operators.components import connected_components, join_sets
 from countyscope.operators.joins import attach
 
 _STRIP_ROWS = 256

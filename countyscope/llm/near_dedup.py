@@ -27,9 +27,10 @@ from countyscope.llm.arrays import (
     scrambled,
     split_words,
 )
+from countyscope.llm.classes import distinct_items, with_leaders
 from countyscope.llm.columns import block_pairs, fingerprint, packed, row_key, whole_text
-from countyscope.llm.components import connected_components, distinct_items, with_leaders
 from countyscope.llm.execution import map_batches, schema_with, settle, settle_summed
+from countyscope.operators.components import connected_components
 from countyscope.operators.joins import attach
 
 # Besides its shingles, a text weighs this much in a block, which bounds the texts in one too.
