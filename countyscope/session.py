@@ -17,7 +17,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per state and measure: a few thousand small buffers in each task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

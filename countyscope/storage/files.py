@@ -42,8 +42,18 @@ class Folder:
     def signature(self) -> str:
         """Text that changes when the location is rewritten, or files below it come or go."""
         summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
+        return f"{self.uri()}:{summary.getFileCount()}:{summary.getLength()}:{self.modified()}"
+
+    def modified(self) -> int:
+        """When the location last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def new_scratch(self) -> str:
+        """Make a subfolder with a fresh name, which is removed when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.location.rstrip('/')}/{name}"
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

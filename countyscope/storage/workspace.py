@@ -1,6 +1,5 @@
 """The shared folder that holds checkpoints and the output of jobs that are given no location."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,20 +10,28 @@ from countyscope.storage.files import Folder
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, ready to take checkpoints.
 
-    Only a session on one machine may leave it unset, and then gets a temporary folder.
+    Where it is unset, a scratch folder in Spark's warehouse serves until the application ends.
+    Spark removes a checkpoint once nothing refers to it, unless the session says otherwise.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
-        if not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="countyscope-")
+        root = Folder(spark, warehouse).new_scratch()
     if not (in_use or "").startswith(Folder(spark, root).uri()):
         context.setCheckpointDir(root)
+    context._conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     return root.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under the shared one for tables that need not outlive the application."""
+    return Folder(spark, f"{shared_root(spark)}/countyscope").new_scratch()
+
+
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The caller's output folder, or a new one under the shared folder."""
     if chosen:
@@ -43,3 +50,10 @@ def materialize_measured(rows: DataFrame, metric: Column) -> tuple[DataFrame, in
     observation = Observation()
     stored = materialize(rows.observe(observation, metric.alias("metric")))
     return stored, observation.get.get("metric") or 0
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` as Parquet, for wide rows of which some readers need few columns."""
+    location = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
