@@ -6,13 +6,26 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    ByteType,
+    DataType,
+    MapType,
+    ShortType,
+    StringType,
+    StructType,
+)
 
 from countyscope.functions.rowwise import add_all
 from countyscope.settings import broadcast_bytes
 from countyscope.storage.workspace import materialize_measured
 
+# A key with more rows than this is spread over several tasks of a shuffled join.
+HOT_KEY_ROWS = 1_000_000
+
 _FIELD_BYTES = 16
+_PACKED_BYTES = {ByteType(): 1, ShortType(): 2}
 
 
 def _size_of(value: Column, data_type: DataType) -> Column:
@@ -21,6 +34,11 @@ def _size_of(value: Column, data_type: DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
         content = add_all(_size_of(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, MapType):
+        keys = _size_of(F.map_keys(value), ArrayType(data_type.keyType))
+        content = keys + _size_of(F.map_values(value), ArrayType(data_type.valueType))
+    elif isinstance(data_type, ArrayType) and data_type.elementType in _PACKED_BYTES:
+        content = F.array_size(value) * _PACKED_BYTES[data_type.elementType]
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(
             value, F.lit(0), lambda size, item: size + _size_of(item, data_type.elementType)
@@ -30,16 +48,21 @@ def _size_of(value: Column, data_type: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
 
 
+def _weighed(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, computed once, and whether it fits the broadcast budget."""
+    row_bytes = add_all(_size_of(F.col(field.name), field.dataType) for field in lookup.schema)
+    stored, size = materialize_measured(lookup, F.sum(row_bytes))
+    return stored, size <= broadcast_bytes(lookup.sparkSession)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup once, weigh it, and mark it for broadcast only if it fits the budget.
 
     Spark cannot tell from its estimates that an aggregate of a huge table is small, and would
-    shuffle the huge side to find out. A lookup over the budget is joined by a shuffle, in which
-    adaptive execution splits the partitions of hot keys.
+    shuffle the huge side to find out. Where the other side can have hot keys, use :class:`Lookup`.
     """
-    row_bytes = add_all(_size_of(F.col(field.name), field.dataType) for field in lookup.schema)
-    stored, size = materialize_measured(lookup, F.sum(row_bytes))
-    return F.broadcast(stored) if size <= broadcast_bytes(lookup.sparkSession) else stored
+    stored, fits = _weighed(lookup)
+    return F.broadcast(stored) if fits else stored
 
 
 def join_nulls_equal(
@@ -54,12 +77,45 @@ def join_nulls_equal(
     return joined.drop(*twins.values())
 
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled inner or left join in which each hot key of ``rows`` is dealt over many tasks.
+
+    Only the hot keys' partners are copied. The salt comes from a row's partition, so it parts even
+    exact copies, and a retried task deals its rows as before.
+    """
+    salts = F.coalesce("_salts", F.lit(1))
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_salts"))
+    hot = broadcast_if_small(counts.where("_salts > 1"))
+    if hot.isEmpty():
+        return join_nulls_equal(rows, other, keys, how)
+    dealt = join_nulls_equal(rows.withColumn("_salt", F.spark_partition_id()), hot, keys)
+    dealt = dealt.withColumn("_salt", F.col("_salt") % salts)
+    copied = join_nulls_equal(other, hot, keys)
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = join_nulls_equal(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+class Lookup:
+    """A table that is stored and weighed once: broadcast if it fits, else joined with salt."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._stored, self._fits = _weighed(table)
+        self._keys = keys
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add the table's columns to ``rows`` by a left or inner join; null matches null."""
+        if self._fits:
+            return join_nulls_equal(rows, F.broadcast(self._stored), self._keys, how)
+        return salted_join(rows, self._stored, self._keys, how)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a lookup with one row per key, such as group statistics, to ``rows``.
 
     This stands in for a window over the keys, which would send each whole group to one task.
     """
-    return join_nulls_equal(rows, broadcast_if_small(lookup), keys)
+    return Lookup(lookup, keys).join(rows)
 
 
 def join_within(
@@ -71,8 +127,8 @@ def join_within(
 ) -> DataFrame:
     """Inner-join rows of equal keys whose zoneless ``times`` are at most ``tolerance`` apart.
 
-    Time is cut into slots that are part of the join key. A busy key is thereby spread over many
-    tasks, and a row is compared only with those of its own and the two adjoining slots.
+    Time is cut into slots that are part of the join key, so a row is compared only with those of
+    its own and the two adjoining slots. A key that is busy within one slot is salted.
     """
     left_time, right_time = map(F.col, times)
     slot_seconds = math.ceil(tolerance.total_seconds()) + 1
@@ -81,9 +137,9 @@ def join_within(
         return F.floor((time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long") / slot_seconds)
 
     reach = F.explode(F.sequence(slot(right_time) - 1, slot(right_time) + 1))
+    partners = Lookup(right.dropna(subset=keys).withColumn("_slot", reach), [*keys, "_slot"])
     return (
-        left.withColumn("_slot", slot(left_time))
-        .join(right.withColumn("_slot", reach), [*keys, "_slot"])
+        partners.join(left.withColumn("_slot", slot(left_time)), "inner")
         .where(F.abs(left_time - right_time) <= F.lit(tolerance))
         .drop("_slot")
     )

@@ -6,6 +6,7 @@ aggregation, and only those counts pass through a window.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from countyscope.functions.exact import (
     nearest_whole,
     quotient,
 )
-from countyscope.operators.joins import attach
+from countyscope.operators.joins import Lookup, attach
 from countyscope.operators.ordering import tile, tile_end
+from countyscope.session import side_by_side
 
 
 def count_levels(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -44,22 +46,35 @@ def with_percent_ranks(
     """Add one ``decimal(4,1)`` percent rank per entry of ``scopes``, within that entry's groups.
 
     The rank is the percentage of the group's other rows that have a smaller value. Null is
-    greater than every number, and a group of one row gets 0. All scopes share one join.
+    greater than every number, and a group of one row gets 0.
+
+    A scope's lookup packs 128 neighbouring hundredths into a row, at three bytes per level. All
+    percentages of 40 measures in 52 states then still fit the default broadcast budget, so ``rows``
+    are not shuffled.
     """
     if not scopes:
         return rows
-    keys = list(dict.fromkeys(key for groups in scopes.values() for key in groups))
-    levels = count_levels(rows, keys, value)
-    shared = [key for key in keys if all(key in groups for groups in scopes.values())]
-    if shared and shared != keys:
-        # One partitioning then serves every window, and keeps all cores on the finer levels.
-        levels = levels.repartition(rows.sparkSession.sparkContext.defaultParallelism, *shared)
-    for name, groups in scopes.items():
+    units = hundredths(value)
+    page = F.shiftright(units, 7).alias("_page")
+    slot = F.coalesce(units.bitwiseAND(127), F.lit(0)).cast("tinyint")
+
+    def lookup(groups: Sequence[str]) -> Lookup:
         ahead, total = _standing(groups, F.asc_nulls_last(value))
-        levels = levels.withColumns({"ahead": ahead, "others": F.greatest(total - 1, F.lit(1))})
         tenths = quotient(F.col("ahead") * 2000 + F.col("others"), F.col("others") * 2)
-        levels = levels.withColumn(name, (tenths * F.expr("0.1")).cast("decimal(4,1)"))
-    return attach(rows, levels.select(*keys, value, *scopes), [*keys, value])
+        ranks = F.map_from_entries(F.collect_list(F.struct(slot, tenths.cast("smallint"))))
+        pages = (
+            count_levels(rows, groups, value)
+            .withColumns({"ahead": ahead, "others": F.greatest(total - 1, F.lit(1))})
+            .groupBy(*groups, page)
+            .agg(ranks.alias("_ranks"))
+        )
+        return Lookup(pages, [*groups, "_page"])
+
+    lookups = side_by_side(rows.sparkSession, *(partial(lookup, by) for by in scopes.values()))
+    ranked, rank = rows.select("*", page), F.col("_ranks")[slot] * F.expr("0.1")
+    for name, ranks in zip(scopes, lookups):
+        ranked = ranks.join(ranked).withColumn(name, rank.cast("decimal(4,1)")).drop("_ranks")
+    return ranked.drop("_page")
 
 
 def with_descending_rank(
