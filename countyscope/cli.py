@@ -37,11 +37,11 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=job_names, metavar="job")
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("options", type=_assignment, nargs="*", help="job options, name=value")
-    run.add_argument("--csv", help="store the whole result as CSV at this location")
+    run.add_argument("--csv", help="store the whole result as CSV in a folder below this one")
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
 
     locate = commands.add_parser(
-        "locate", parents=[spark_options], help="print the folders of a stored table or extract"
+        "locate", parents=[spark_options], help="print the folders of a stored table"
     )
     locate.add_argument("location")
     locate.add_argument("--retired", action="store_true", help="print those no longer in use")
@@ -72,9 +72,9 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> int:
         failure.report.rows.where("status <> 'PASS'").show(100, truncate=False)
         return 1
     if arguments.csv:
-        stored = CsvFolder(spark, arguments.csv)
+        stored = CsvFolder(spark, arguments.csv.rstrip("/"), arguments.job)
         result = stored.replace(result)
-        print("Stored in", *stored.folders())
+        print("Stored in", stored.location)
     result.show(arguments.show, truncate=40)
     return 0
 

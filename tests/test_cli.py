@@ -5,6 +5,7 @@ import pytest
 from countyscope import cli
 from countyscope.jobs import find_jobs
 from countyscope.sources.csv_folder import CsvFolder
+from countyscope.storage.tables import StoredTable
 
 
 @pytest.fixture(autouse=True)
@@ -22,9 +23,10 @@ def test_every_job_is_listed_with_a_summary(capsys):
 def test_options_reach_the_job_and_the_result_can_be_located(spark, small_dir, tmp_path, capsys):
     options = ["measure=CHD", "buckets=4", "--csv", str(tmp_path)]
     assert cli.main(["run", "decile_distribution", small_dir, *options]) == 0
-    assert cli.main(["locate", str(tmp_path)]) == 0
-    stored = CsvFolder(spark, str(tmp_path))
-    assert stored.read().count() == 4
+    assert CsvFolder(spark, str(tmp_path), "decile_distribution").read().count() == 4
+    stored = StoredTable(spark, str(tmp_path / "table"))
+    stored.replace(spark.range(1))
+    assert cli.main(["locate", stored.location]) == 0
     assert capsys.readouterr().out.splitlines()[-1:] == stored.folders()
 
 

@@ -15,7 +15,7 @@ from countyscope.storage import tables
 from countyscope.storage.files import Folder
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import output_folder, shared_root
-from tests.support import session_settings, tuples
+from tests.support import physical_plan, session_settings, tuples
 
 
 def ids(rows) -> list[int]:
@@ -61,14 +61,17 @@ _TEXT = st.text(' ,"\\\r\n\t#\0\'a0é😀\N{BYTE ORDER MARK}', max_size=5) | st.
 def test_any_text_survives_csv_in_file_order(spark, tmp_path_factory, texts):
     numbered = [(a, n, b) for n, (a, b) in enumerate(texts)]
     rows = constant_rows(spark, numbered, "a string, n int, b string")
-    folder = CsvFolder(spark, str(tmp_path_factory.mktemp("csv")))
-    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 20}):
-        folder.replace(rows.orderBy("n"))
+    folder = CsvFolder(spark, str(tmp_path_factory.mktemp("csv")), "texts", records_per_file=20)
+    folder.replace(rows.orderBy("n"))
     expected = [(n + 1, a or None, n, b or None) for n, (a, b) in enumerate(texts)]
-    assert sorted(tuples(folder.read_numbered())) == expected
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        read_back = folder.read_numbered()
+        assert "FileScan csv" in physical_plan(read_back)
+        assert "Exchange hash" not in physical_plan(read_back)
+        assert sorted(tuples(read_back)) == expected
 
     records = []
-    for path in sorted(Path(*folder.folders()).glob("*.csv")):
+    for path in sorted(Path(folder.location).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             header, *lines = csv.reader(file)
         assert header == ["a", "n", "b"]
@@ -76,6 +79,17 @@ def test_any_text_survives_csv_in_file_order(spark, tmp_path_factory, texts):
     assert records == [[a or "", str(n), b or ""] for n, (a, b) in enumerate(texts)]
 
 
+def test_a_failed_csv_write_shows_nothing_and_a_foreign_folder_is_left_alone(spark, tmp_path):
+    folder = CsvFolder(spark, str(tmp_path), "ids")
+    folder.replace(spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):
+        folder.replace(spark.range(9).where("assert_true(id < 8, 'made-up failure') IS NULL"))
+    assert ids(spark.read.csv(folder.location, "id long", header=True)) == [0, 1, 2]
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError):
+        CsvFolder(spark, str(tmp_path), "theirs").replace(spark.range(3))
+
+
 def test_output_goes_below_the_shared_folder_unless_told_otherwise(spark):
     assert output_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
@@ -84,5 +98,6 @@ def test_output_goes_below_the_shared_folder_unless_told_otherwise(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/one/machine"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(SimpleNamespace(sparkContext=context, conf=settings))
