@@ -20,7 +20,7 @@ from countyscope.operators.sampling import stratified_sample
 from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import read_demographics, read_estimates
 from countyscope.sources.pages import estimate_records
-from countyscope.sources.tables import read_documents, read_table
+from countyscope.sources.tables import read_documents, read_raw
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
 
@@ -186,7 +186,7 @@ def run_approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_approx_county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many counties the raw estimates cover, by state and measure."""
-    return approx_county_counts(read_table(spark, data_dir, "places_county"))
+    return approx_county_counts(read_raw(spark, data_dir, "places_county"))
 
 
 def run_approx_county_quartiles(

@@ -1,7 +1,8 @@
 """The fixed vocabulary of the two sources: measure ids, census codes and tier labels."""
 
-# The value type that is analysed: crude, not age-adjusted, prevalence.
+# The two value types. The models hold crude prevalence.
 CRUDE = "CrdPrv"
+AGE_ADJUSTED = "AgeAdjPrv"
 
 # The estimates carry one location for the whole nation, under this unpadded key and state.
 NATION_KEY = "59"
@@ -26,6 +27,9 @@ ALL_MEASURES = tuple(
     """.split()
 )
 
+# The measures that are surveyed every other year, and so come from the earlier release year.
+BIENNIAL_MEASURES = ("COLON_SCREEN", "DENTAL", "MAMMOUSE", "SLEEP", "TEETHLOST")
+
 # The chronic conditions that make up the burden index.
 CORE_MEASURES = ("DIABETES", "OBESITY", "BPHIGH", "CHD", "STROKE", "COPD", "CASTHMA", "DEPRESSION")
 

@@ -8,13 +8,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyscope.functions.exact import widened
 from countyscope.functions.labels import first_match
 from countyscope.operators.joins import broadcast_if_small, join_nulls_equal
 from countyscope.plans.marts import (
     ESTIMATE_FACTS,
+    FACT_COLUMNS,
     RANK_SCOPES,
+    Marts,
     assemble_fact,
     county_dimension,
+    health_fact,
     rank_estimates,
 )
 from countyscope.plans.publish import DIMENSION, FACT
@@ -30,7 +34,7 @@ from countyscope.plans.staging import (
 from countyscope.session import side_by_side
 from countyscope.sources.census import census_counties, census_rows
 from countyscope.sources.pages import estimate_records
-from countyscope.sources.tables import delivery_tag, read_documents, read_table, zoneless
+from countyscope.sources.tables import delivery_tag, read_documents, read_raw, zoneless
 from countyscope.storage.catalog import publish_table
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
@@ -89,23 +93,16 @@ def merge_release(current: DataFrame, release: DataFrame) -> DataFrame:
     )
 
 
-def _versioned_estimates(raw: DataFrame) -> DataFrame:
-    return stage_estimates(raw, keep=LOADED_VERSION, columns=ESTIMATE_FACTS)
-
-
-def versioned_fact(raw: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The fact table followed by each row's raw version, which later rows are measured against."""
-    ranked = rank_estimates(materialize(_versioned_estimates(raw)))
-    return assemble_fact(ranked, dimension, keep=LOADED_VERSION)
-
-
-def apply_raw_rows(fact: DataFrame, raw: DataFrame, dimension: DataFrame) -> DataFrame:
-    """A :func:`versioned_fact` with further raw rows applied, equal to a rebuild from all rows.
+def apply_raw_rows(
+    fact: DataFrame, raw: DataFrame, dimension: DataFrame, same_dimension: bool = False
+) -> DataFrame:
+    """A stored fact with further raw rows applied, equal to a rebuild from all rows.
 
-    Only rows that beat their stored version are joined to the dimension. If they are few, the
-    stored rows are filtered and re-ranked through broadcasts, without a shuffle of their own.
+    If the fact was made with the ``same_dimension``, only rows that beat their stored version are
+    joined to it. If those are few, the stored rows are then filtered and re-ranked through
+    broadcasts, without a shuffle of their own.
     """
-    arriving = _versioned_estimates(raw)
+    arriving = stage_estimates(raw, keep=LOADED_VERSION, columns=ESTIMATE_FACTS)
     versions = fact.select(*ESTIMATE_KEY, "data_year", *LOADED_VERSION)
     is_newer = _recency("new", *LOADED_VERSION) > _recency("old", *LOADED_VERSION)
     winners = materialize(
@@ -114,9 +111,24 @@ def apply_raw_rows(fact: DataFrame, raw: DataFrame, dimension: DataFrame) -> Dat
         .select(*ESTIMATE_KEY, "new.*")
     )
     replaced = broadcast_if_small(winners.select(*ESTIMATE_KEY))
-    standing = join_nulls_equal(fact.drop(*RANK_SCOPES), replaced, ESTIMATE_KEY, "left_anti")
-    merged = standing.unionByName(assemble_fact(winners, dimension, keep=LOADED_VERSION))
-    return rank_estimates(merged).select(*fact.columns)
+    standing = join_nulls_equal(fact, replaced, ESTIMATE_KEY, "left_anti")
+
+    def ranked_with_standing(rows: DataFrame) -> DataFrame:
+        return rank_estimates(standing.select(*rows.columns).union(rows))
+
+    if not same_dimension:
+        return assemble_fact(ranked_with_standing(winners), dimension, keep=LOADED_VERSION)
+    merged = ranked_with_standing(assemble_fact(winners, dimension, keep=LOADED_VERSION))
+    return merged.select(*FACT_COLUMNS, *LOADED_VERSION)
+
+
+def _content_tag(rows: DataFrame) -> str:
+    """Text that changes when any row does, in whatever order they come."""
+    return str(rows.agg(F.sum(widened(F.xxhash64(F.to_json(F.struct("*")))))).first()[0])
+
+
+def _is_timestamped(rows: DataFrame) -> bool:
+    return "updated_at" in rows.columns and rows.where("updated_at IS NULL").isEmpty()
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -173,18 +185,26 @@ def run_refresh_fact_incremental(
 ) -> DataFrame:
     """Apply the raw rows published from ``since`` on to the stored fact, and list what changed.
 
-    If there is no stored fact yet that knows its rows' versions, it is first built from the
-    earlier rows.
+    Without a stored fact, one is first built from the earlier rows. The dimension is brought up to
+    date too. Where the raw rows or the stored ones carry no time of publication, earlier and later
+    cannot be told apart, and the fact is rebuilt in one commit.
     """
-    table = FACT.storage(spark, output_folder(spark, output_dir, "fact_refresh"))
-    raw = read_table(spark, data_dir, "places_county")
-    is_later = F.col("updated_at") >= zoneless(since)
-    dimension = county_dimension(read_demographics(spark, data_dir))
-    if not (table.exists() and set(LOADED_VERSION) <= set(table.read().columns)):
-        table.replace(versioned_fact(raw.where(~is_later), dimension))
+    marts = Marts(spark, output_folder(spark, output_dir, "fact_refresh"))
+    table, raw = marts.fact_table, read_raw(spark, data_dir, "places_county")
+    dimension = materialize(county_dimension(read_demographics(spark, data_dir)))
+    tag, dated = f"dimension {_content_tag(dimension)}", _is_timestamped(raw)
+    is_later = F.col("updated_at") >= zoneless(since) if dated else F.lit(False)
+    if not table.exists():
+        table.replace(health_fact(raw.where(~is_later), dimension), tag)
     before = table.read()
-    after = table.replace(apply_raw_rows(before, raw.where(is_later), dimension))
-    publish_table(FACT.catalog_name, table, after.drop(*LOADED_VERSION).schema)
+    if dated and _is_timestamped(before):
+        rows = apply_raw_rows(before, raw.where(is_later), dimension, table.tag == tag)
+    else:
+        rows = health_fact(raw, dimension)
+    after = table.replace(rows, tag)
+    marts.dimension_table.replace_once(lambda: dimension, tag)
+    publish_table(DIMENSION.catalog_name, marts.dimension_table)
+    publish_table(FACT.catalog_name, table, after.select(*FACT_COLUMNS).schema)
     return fact_changes(before, after)
 
 

@@ -1,5 +1,6 @@
 """The marts layer: the county dimension and the county-by-measure fact table."""
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,22 @@ from countyscope.domain import DEMOGRAPHIC_FIGURES, QUARTILE_FIGURES, SIZE_TIERS
 from countyscope.functions.labels import tier_label
 from countyscope.operators.levels import with_percent_ranks
 from countyscope.operators.ordering import with_tiles
-from countyscope.plans.staging import attach_census, read_demographics, read_estimates
+from countyscope.plans.staging import (
+    attach_census,
+    read_demographics,
+    read_estimates,
+    stage_estimates,
+    version_of,
+)
+from countyscope.schemas import KEY_COLUMN
 from countyscope.session import side_by_side
+from countyscope.settings import KEY_WIDTH, key_width
+from countyscope.sources.tables import raw_path, read_raw
+from countyscope.storage.files import Folder
 from countyscope.storage.tables import StoredTable
-from countyscope.storage.workspace import materialize
+from countyscope.storage.workspace import materialize, materialize_columns, scratch_folder
+
+log = logging.getLogger(__name__)
 
 RANK_SCOPES = {
     "national_pct_rank": ("measure_id",),
@@ -48,6 +61,14 @@ FACT_COLUMNS = (
 )
 
 
+class KeyMismatch(ValueError):
+    """There are estimates and census counties, but no key occurs in both."""
+
+
+class MissingMart(FileNotFoundError):
+    """A step needs a mart that has not been built."""
+
+
 def county_dimension(demographics: DataFrame, grades: Collection[str] = GRADES) -> DataFrame:
     """Every census county with its nationwide quartiles and its size tier.
 
@@ -78,15 +99,78 @@ def assemble_fact(ranked: DataFrame, dimension: DataFrame, keep: Sequence[str] =
     return fact.select(*(name for name in FACT_COLUMNS if name in present), *keep)
 
 
-def health_fact(estimates: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row per staged estimate, with its ranks and its county's figures and tiers."""
-    return assemble_fact(rank_estimates(estimates), dimension)
+def _require_shared_keys(estimates: DataFrame, dimension: DataFrame) -> None:
+    ours, theirs = (rows.select("county_fips") for rows in (estimates, dimension))
+    if ours.join(theirs, "county_fips", "semi").isEmpty() and ours.first() and theirs.first():
+        raise KeyMismatch(
+            f"No estimate key, such as {ours.first()[0]}, is a census key, such as "
+            f"{theirs.first()[0]}. Is {KEY_WIDTH}={key_width(ours.sparkSession)} right?"
+        )
+
+
+def health_fact(raw: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row per current estimate, with its ranks and its county's figures and tiers.
+
+    The raw row's version follows the fact's columns, so that later rows can be measured against it.
+    """
+    version = version_of(raw)
+    staged = materialize_columns(stage_estimates(raw, keep=version, columns=ESTIMATE_FACTS))
+    ranked, _ = side_by_side(
+        raw.sparkSession,
+        lambda: rank_estimates(staged),
+        lambda: _require_shared_keys(staged, dimension),
+    )
+    # Most questions concern a few measures; sorted files let Parquet statistics skip the rest.
+    return assemble_fact(ranked, dimension, keep=version).sortWithinPartitions("measure_id")
+
+
+class Marts:
+    """The dimension and the fact as a build or a refresh stored them below a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.dimension_table = StoredTable(spark, f"{folder}/marts/county_dimension")
+        self.fact_table = StoredTable(spark, f"{folder}/marts/health_fact")
+
+    @classmethod
+    def stored_or_built(cls, spark: SparkSession, data_dir: str) -> "Marts":
+        """The folder's marts. If it has none, they are built from its raw tables as scratch."""
+        if (stored := cls(spark, data_dir)).fact_table.exists():
+            return stored
+        built = cls(spark, scratch_folder(spark))
+        dimension = built.dimension_table.replace(load_dimension(spark, data_dir))
+        built.fact_table.replace(health_fact(read_raw(spark, data_dir, "places_county"), dimension))
+        return built
+
+    def _read(self, table: StoredTable, raw_tables: Collection[str]) -> DataFrame:
+        if not table.exists():
+            raise MissingMart(f"There is no mart at {table.location}; run build_all_models first")
+        built_at = Folder(self.spark, *table.folders()).modified()
+        for name in raw_tables:
+            raw = Folder(self.spark, raw_path(self.spark, self.folder, name))
+            if raw.exists() and raw.modified() > built_at:
+                log.warning("%s is older than the raw table %s; rebuild it", table.location, name)
+        return table.read()
+
+    def dimension(self) -> DataFrame:
+        return self._read(self.dimension_table, ["acs_county"])
+
+    def fact(self) -> DataFrame:
+        return self._read(self.fact_table, KEY_COLUMN).select(*FACT_COLUMNS)
 
 
 def stored_fact(spark: SparkSession, folder: str) -> DataFrame | None:
     """The fact table that a model build or a refresh has stored below ``folder``, if any."""
-    table = StoredTable(spark, f"{folder}/marts/health_fact")
-    return table.read().select(*FACT_COLUMNS) if table.exists() else None
+    marts = Marts(spark, folder)
+    return marts.fact() if marts.fact_table.exists() else None
+
+
+def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored county dimension, or else one worked out from its raw census table."""
+    marts = Marts(spark, data_dir)
+    if marts.dimension_table.exists():
+        return marts.dimension()
+    return county_dimension(read_demographics(spark, data_dir))
 
 
 def load_ranked_estimates(

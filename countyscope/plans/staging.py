@@ -118,9 +118,15 @@ def _keyed(raw: DataFrame) -> DataFrame:
     return without_nation(raw).withColumn("county_fips", key)
 
 
-def convert_estimates(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _converted(keyed: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return keyed.selectExpr(*_aliased({name: ESTIMATE_COLUMNS[name] for name in columns}), *keep)
+
+
+def convert_estimates(
+    raw: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = tuple(ESTIMATE_COLUMNS)
+) -> DataFrame:
     """Every county row of a raw delivery in its staged form, plus the raw columns in ``keep``."""
-    return _keyed(raw).selectExpr(*_aliased(ESTIMATE_COLUMNS), *keep)
+    return _converted(_keyed(raw), keep, columns)
 
 
 def stage_estimates(
@@ -132,7 +138,7 @@ def stage_estimates(
     """
     order = newest_first(version_of(raw), year="year")
     current = first_per_key(_keyed(raw), ["county_fips", "measureid"], order)
-    return current.selectExpr(*_aliased({name: ESTIMATE_COLUMNS[name] for name in columns}), *keep)
+    return _converted(current, keep, columns)
 
 
 def stage_demographics(raw: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from countyscope.functions.exact import rounded_percent
 from countyscope.functions.keys import fit_key, has_valid_state, is_wellformed_key, state_code
 from countyscope.functions.labels import all_matches, first_match
 from countyscope.functions.parsing import nan_to_null, outside_percent_range
-from countyscope.operators.joins import attach, broadcast_if_small
-from countyscope.plans.staging import LOADED_VERSION, read_demographics, read_estimates
+from countyscope.operators.joins import attach
+from countyscope.plans.staging import read_demographics, read_estimates, version_of
 from countyscope.quality.model_tests import accepted_measures
 from countyscope.session import side_by_side
 from countyscope.settings import key_width
-from countyscope.sources.tables import read_raw, read_table
+from countyscope.sources.tables import read_catalog, read_raw
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
 
@@ -25,6 +25,11 @@ log = logging.getLogger(__name__)
 RAW_ESTIMATE_KEY = ("locationid", "measureid", "year")
 
 
+def _row_identity(raw: DataFrame) -> list[str]:
+    """The columns in which only copies of a raw row agree, in whichever kind of delivery."""
+    return [column for column in version_of(raw) if column != "updated_at"]
+
+
 def duplicate_estimate_keys(estimates: DataFrame) -> DataFrame:
     """Every county, measure and year with more than one raw row.
 
@@ -33,7 +38,7 @@ def duplicate_estimate_keys(estimates: DataFrame) -> DataFrame:
     value = nan_to_null("data_value")
     groups = estimates.groupBy(*RAW_ESTIMATE_KEY).agg(
         (F.count("*") - 1).alias("surplus_rows"),
-        F.count_distinct("row_id").alias("version_count"),
+        F.count_distinct(*_row_identity(estimates)).alias("version_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
         F.bool_or(value.isNull()).alias("any_null"),
@@ -86,15 +91,15 @@ def with_broken_rules(estimates: DataFrame, measures: Sequence[str]) -> DataFram
 
     A sound row has empty ``reasons``.
     """
-    version = F.struct(*LOADED_VERSION)
+    version = F.struct(*version_of(estimates))
     distinct = (
-        estimates.groupBy("row_id")
+        estimates.groupBy(*_row_identity(estimates))
         .agg(F.any_value(F.struct(*estimates.columns)).alias("row"), F.count("*").alias("copies"))
         .select("row.*", "copies")
     )
     revised = (
         estimates.groupBy(*RAW_ESTIMATE_KEY)
-        .agg(F.max(version).alias("latest"), (F.min("row_id") < F.max("row_id")).alias("revised"))
+        .agg(F.max(version).alias("latest"), (F.min(version) < F.max(version)).alias("revised"))
         .where("revised")
     )
     width = key_width(estimates.sparkSession)
@@ -166,27 +171,23 @@ def source_agreement(estimates: DataFrame, demographics: DataFrame) -> DataFrame
         F.col("county_name").alias("census_name"),
         F.col("total_population").alias("census_population"),
     )
-    shared_names = census.groupBy("census_name").count().where("count > 1")
+    shared_names = census.where(theirs.isNotNull()).groupBy(theirs).count().where("count > 1")
     gap = F.col("estimates_population").cast("long") - F.col("census_population")
-    return (
-        counties.join(census, "county_fips")
-        .join(broadcast_if_small(shared_names), "census_name", "left")
-        .select(
-            "county_fips",
-            ours,
-            theirs,
-            ((theirs == ours) | theirs.startswith(F.concat(ours, F.lit(" ")))).alias("names_agree"),
-            F.coalesce(F.col("count") - 1, F.lit(0)).alias("namesakes"),
-            "estimates_population",
-            "census_population",
-            rounded_percent(gap, F.col("census_population"), 18).alias("population_gap_pct"),
-        )
+    return attach(counties.join(census, "county_fips"), shared_names, ["census_name"]).select(
+        "county_fips",
+        ours,
+        theirs,
+        ((theirs == ours) | theirs.startswith(F.concat(ours, F.lit(" ")))).alias("names_agree"),
+        F.coalesce(F.col("count") - 1, F.lit(0)).alias("namesakes"),
+        "estimates_population",
+        "census_population",
+        rounded_percent(gap, F.col("census_population"), 18).alias("population_gap_pct"),
     )
 
 
 def run_duplicate_estimate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List repeated county, measure and year keys, telling repeats from conflicting versions."""
-    return duplicate_estimate_keys(read_table(spark, data_dir, "places_county"))
+    return duplicate_estimate_keys(read_raw(spark, data_dir, "places_county"))
 
 
 def run_key_coverage(
@@ -202,26 +203,32 @@ def run_key_coverage(
 
 
 def run_quarantine_estimates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Split the raw estimates into a table of sound rows and a quarantine, and list the latter."""
     folder = output_folder(spark, output_dir, "quarantine")
-    estimates = read_table(spark, data_dir, "places_county")
-    judged = materialize(with_broken_rules(estimates, accepted_measures(spark, data_dir)))
+    estimates = read_raw(spark, data_dir, "places_county")
+    measures = accepted_measures(spark, data_dir, catalog_dir)
+    judged = materialize(with_broken_rules(estimates, measures))
     sound = judged.where("reasons = ''").select(*estimates.columns)
     quarantine, _ = side_by_side(
         spark,
         lambda: StoredTable(spark, f"{folder}/quarantine").replace(judged.where("reasons <> ''")),
         lambda: StoredTable(spark, f"{folder}/sound_estimates").replace(sound),
     )
-    return quarantine.select("row_id", *RAW_ESTIMATE_KEY, "reasons", "copies")
+    return quarantine.select(*_row_identity(estimates), *RAW_ESTIMATE_KEY, "reasons", "copies")
 
 
-def run_measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_measure_completeness(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+) -> DataFrame:
     """Count, per state and accepted measure, the counties that have and lack a current value."""
     used = ("county_fips", "measure_id", "data_year", "prevalence_pct")
     estimates = materialize(read_estimates(spark, data_dir).select(*used))
-    return measure_completeness(estimates, read_table(spark, data_dir, "measure_catalog"))
+    return measure_completeness(estimates, read_catalog(spark, data_dir, catalog_dir))
 
 
 def run_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

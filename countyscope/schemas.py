@@ -38,11 +38,17 @@ CENSUS_RECORD = StructType(
     + _fields(DoubleType(), "poverty_universe", "pop_below_poverty", "pop_65_plus")
 )
 
+_LOADED_ESTIMATES = StructType(
+    _fields(LongType(), "row_id")
+    + _fields(TimestampNTZType(), "updated_at")
+    + ESTIMATE_RECORD.fields
+)
+
 INPUT_TABLES = {
-    "places_county": StructType(
-        _fields(LongType(), "row_id")
-        + _fields(TimestampNTZType(), "updated_at")
-        + ESTIMATE_RECORD.fields
+    "places_county": _LOADED_ESTIMATES,
+    "places_age_adjusted": _LOADED_ESTIMATES,
+    "county_adjacency": StructType(
+        _fields(LongType(), "pair_id") + _fields(StringType(), "county_fips", "neighbour_fips")
     ),
     "acs_county": CENSUS_RECORD,
     "places_pages": StructType(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from countyscope.domain import ALL_MEASURES, BIENNIAL_MEASURES, ESTIMATE_YEARS
 from countyscope.schemas import INPUT_TABLES
 from countyscope.settings import key_width
 from countyscope.storage.files import Folder
@@ -48,6 +49,19 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(path) if Folder(spark, path).exists() else None
 
 
+def read_catalog(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
+    """The accepted measures and their survey years.
+
+    They come from ``catalog_dir``, or else from the data folder, or else are the published ones.
+    """
+    if catalog_dir or Folder(spark, table_path(data_dir, "measure_catalog")).exists():
+        catalog = read_table(spark, catalog_dir or data_dir, "measure_catalog")
+        return catalog.select("measure_id", "survey_year")
+    earlier, later = ESTIMATE_YEARS
+    published = [(name, earlier if name in BIENNIAL_MEASURES else later) for name in ALL_MEASURES]
+    return constant_rows(spark, published, "measure_id string, survey_year int")
+
+
 def delivery_tag(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A fingerprint of some input tables, by which a job knows output that it made from them."""
     signatures = [Folder(spark, table_path(data_dir, name)).signature() for name in names]

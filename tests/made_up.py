@@ -147,6 +147,17 @@ class _Mess(random.Random):
             for row_id, cell in enumerate(cells)
         ]
 
+    def adjusted_estimates(self) -> list[dict]:
+        swapped = {"CrdPrv": "AgeAdjPrv", "AgeAdjPrv": "CrdPrv"}
+        rows = self.estimates()
+        return [row | {"datavaluetypeid": swapped.get(row["datavaluetypeid"])} for row in rows]
+
+    def borders(self) -> list[dict]:
+        pairs = [*zip(self.KEYS, self.KEYS[1:-2]), *zip(self.KEYS[5:-2], self.KEYS)]
+        pairs += [(key, key) for key in self.KEYS[::9]] + [pair[::-1] for pair in pairs[::2]]
+        keys = [[self.mostly(key, ODD_KEYS) for key in pair] for pair in pairs]
+        return [dict(pair_id=n, county_fips=a, neighbour_fips=b) for n, (a, b) in enumerate(keys)]
+
     def pages(self) -> list[dict]:
         def wire() -> dict:
             measure = self.choice(["DIABETES", "DIABETES", *self.MEASURES[:3]])
@@ -213,7 +224,7 @@ class _Mess(random.Random):
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """All five growing tables, with nulls, repeats, ties, bad keys and damaged documents."""
+    """All growing tables, with nulls, repeats, ties, bad keys and damaged documents."""
     mess = _Mess(seed)
     census_keys = [*mess.KEYS[2:], "1000000001", "480000000039", "72000000001", "9"]
     return {
@@ -222,4 +233,6 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "places_pages": mess.repeated(mess.pages()),
         "acs_responses": mess.repeated(mess.responses()),
         "csv_files": mess.repeated(mess.files()),
+        "places_age_adjusted": mess.repeated(mess.adjusted_estimates()),
+        "county_adjacency": mess.repeated(mess.borders()),
     }
