@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -12,10 +12,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+[,}\]])"
+
 # RFC 4180. A quote opens only at the start of a field. Possessive quantifiers keep matching
 # linear and off the call stack, however long a field is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)"
+_CSV_OPEN_END = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 _CSV_QUOTED = r'\A"((?:[^"]++|"")*+)"?+'
 
 
@@ -24,24 +28,38 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _quote_numbers(text: Column, after: str) -> Column:
+    """Turn the JSON numbers that follow one of the characters ``after`` into strings.
+
+    The parser would otherwise respell them in a text field, ``1.50`` as ``1.5``.
+    """
+    lead = rf"[{after}]\s*+"
+    skipped = rf'(?:[^"{after}]++|{_JSON_STRING}|{lead}(?!{_JSON_NUMBER}))*+'
+    quoted = F.regexp_replace(text, rf"\G({skipped}{lead})({_JSON_NUMBER})", '$1"$2"')
+    return F.when(text.rlike(rf"{lead}-?[0-9]"), quoted).otherwise(text)
+
+
 def json_array(text: Column, element_type: DataType) -> Column:
     """The elements of a whole JSON array, or null if the text is anything else.
 
+    A number in an element's field or cell counts as its text, exactly as it is written.
+
     On its own, ``from_json`` takes a lone object for an array, ignores trailing text and keeps
-    what it can of a damaged document. Parsing the text inside an envelope exposes all three.
+    what it can of a damaged document. Parsing the text inside an envelope exposes all three. The
+    envelope's keys are a hash of the text, so no text can close it early or forge another.
     """
-    envelope = (
-        StructType()
-        .add("documents", ArrayType(ArrayType(element_type)))
-        .add("closed", BooleanType())
-        .add("damage", StringType())
-    )
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
+    sealed = MapType(StringType(), ArrayType(element_type))
+    envelope = StructType().add("sealed", sealed).add("damage", StringType())
+    exact = _quote_numbers(text, r",\[" if isinstance(element_type, ArrayType) else ":")
+    seal = F.xxhash64(text).cast("string")
+    opening = F.format_string('{"sealed":{"%s":', seal)
+    wrapped = F.concat(opening, exact, F.format_string(',"%s.":[]}}', seal))
 
     def unwrap(parsed: Column) -> Column:
-        elements = F.get(parsed["documents"], 0)
-        whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["documents"]) == 1)
-        return F.when(whole & F.forall(elements, F.isnotnull), elements)
+        elements = F.get(F.map_values(parsed["sealed"]), 0)
+        intact = F.map_keys(parsed["sealed"]) == F.array(seal, F.concat(seal, F.lit(".")))
+        whole = intact & parsed["damage"].isNull() & F.forall(elements, F.isnotnull)
+        return F.when(whole, elements)
 
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap)[0]
 
@@ -61,6 +79,11 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_CSV_RECORD))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a CSV record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_CSV_OPEN_END)
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one CSV record, with their quoting undone."""
 

@@ -3,7 +3,6 @@
 import csv
 import json
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -21,7 +20,7 @@ from countyscope.storage import tables
 from countyscope.storage.tables import StoredTable
 from tests import brute_force
 from tests.made_up import frame, page, wire_record, write_tables
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def walk_pulls(data_dir: str) -> dict[int, tuple[list[dict], int | None]]:
@@ -50,7 +49,7 @@ def test_ingest_agrees_with_the_json_module(spark, data_dir, tmp_path):
     assert sorted(row.page_id for row in reported.collect()) == unusable_ids(data_dir)
     profile = StoredTable(spark, f"{tmp_path}/reports/estimate_profile").read().first()
     assert profile.row_count == len(expected)
-    assert CsvFolder(spark, f"{tmp_path}/handoff/places").read().count() == len(expected)
+    assert CsvFolder(spark, f"{tmp_path}/handoff", "places").read().count() == len(expected)
 
 
 def test_only_a_whole_array_of_objects_is_usable(spark):
@@ -58,21 +57,33 @@ def test_only_a_whole_array_of_objects_is_usable(spark):
     usable = ["[]", " [{}]\n", '[{"year": {"nested": [1]}}]']
     unusable = ["{}", "null", "[{}", "[{}] x", "[{}],[{}]", "[{}]]", "[{},]", "[{},1]", "[{},null]"]
     unusable += ["[[{}]]", '[""]', "[{'year': '1'}]", r'[{"year": "\u22","measure":"x"}]', "", None]
+    unusable += ['[{}]],"closed":true} junk', "[{}]}} junk", '[{}],"x":[]']
+    unusable += ['[{}]},"sealed":{"x":[]', '[{"year": 01}]', '[{"year": 1.}]', "[{1: 2}]"]
     pages = [page(number, body) for number, body in enumerate(usable + unusable)]
     parsed = parse_pages(frame(spark, "places_pages", pages)).where("problem IS NULL")
     assert sorted(row.page_id for row in parsed.collect()) == list(range(len(usable)))
 
 
-def test_the_file_carries_other_fields_but_no_metadata(spark, tmp_path):
-    extras = {"geolocation": {"type": "Point"}, ":@zone": "7", "Year": "MMXXIII", "page_id": "x"}
-    data_dir = write_tables(tmp_path / "in", places_pages=[page(1, [wire_record("59", **extras)])])
+@pytest.mark.parametrize("other_fields", [False, True])
+def test_a_number_counts_as_the_text_that_it_is_written_with(spark, other_fields):
+    body = r'[{"measure": "x", "measure" : 1.50, "category":1e2,"year":-0 ,'
+    body += r' "statedesc":"\": 2.50,"}]'
+    parsed = parse_pages(frame(spark, "places_pages", [page(1, body)]), other_fields)
+    (record,) = parsed.first().records
+    found = record.measure, record.category, record.year, record.statedesc
+    assert found == ("1.50", "1e2", "-0", '": 2.50,')
+    assert physical_plan(parsed).count("from_json") == 1
+
+
+def test_the_file_carries_all_other_fields_alike_but_no_metadata(spark, tmp_path):
+    extras = {f"note_{n}": str(n) for n in range(150)} | {"Year": "MMXXIII", "page_id": "x"}
+    record = wire_record("59", geolocation={"at": [1.5, 2]}, **extras, **{":@zone": "7"})
+    data_dir = write_tables(tmp_path / "in", places_pages=[page(1, [record])])
     run_ingest_estimate_pages(spark, data_dir, tmp_path)
-    (folder,) = CsvFolder(spark, f"{tmp_path}/handoff/places").folders()
-    texts = [file.read_text() for file in Path(folder).glob("*.csv")]
+    texts = [file.read_text() for file in tmp_path.glob("handoff/places/*.csv")]
     (row,) = [row for text in texts for row in csv.DictReader(text.splitlines())]
     assert row["locationid"] == "00000000059"
-    assert json.loads(row["geolocation"]) == {"type": "Point"}
-    assert json.loads(row["other_fields"]) == {"Year": "MMXXIII", "page_id": "x"}
+    assert json.loads(row["other_fields"]) == extras | {"geolocation": '{"at":[1.5,2]}'}
     assert not any(":@" in text for text in texts)
 
 
@@ -81,7 +92,7 @@ def test_a_delivery_without_crude_records_fails_and_writes_no_file(spark, tmp_pa
     data_dir = write_tables(tmp_path / "in", places_pages=pages)
     with pytest.raises(EmptyDelivery):
         run_ingest_estimate_pages(spark, data_dir, tmp_path)
-    assert not CsvFolder(spark, f"{tmp_path}/handoff/places").exists()
+    assert not CsvFolder(spark, f"{tmp_path}/handoff", "places").exists()
 
 
 def test_pull_summaries_agree_with_walking_each_pull(spark, data_dir):
