@@ -1,11 +1,11 @@
-"""Hand-off CSV files held one per row, each with a header and a column order of its own.
+"""Hand-off CSV files, held one per row or given by path, each with a header of its own.
 
 Spark's CSV reader applies one column order to all files and pads ragged records, so the files are
 split with expressions instead, and their columns are matched by header name, ignoring case.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from countyscope.functions.documents import computed_once, csv_fields, csv_records, header_slots
 from countyscope.functions.labels import first_match
 from countyscope.functions.parsing import is_whole_number, parse_columns, parse_number
+from countyscope.operators.joins import attach
 from countyscope.schemas import CENSUS_RECORD, ESTIMATE_RECORD
+from countyscope.session import side_by_side
 from countyscope.sources.csv_folder import CsvFolder
+from countyscope.sources.csv_paths import read_csv_records
 from countyscope.sources.tables import read_table
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
@@ -32,12 +35,12 @@ RECORDS_PER_FILE = 20_000
 
 def handoff_folder(spark: SparkSession, folder: str, dataset: str) -> CsvFolder:
     """Where an ingest job writes the files of a dataset below its output folder."""
-    return CsvFolder(spark, f"{folder}/handoff/{dataset}", {"maxRecordsPerFile": RECORDS_PER_FILE})
+    return CsvFolder(spark, f"{folder}/handoff", dataset, RECORDS_PER_FILE)
 
 
-def files_as_rows(spark: SparkSession, paths: Sequence[str], dataset: str) -> DataFrame:
+def files_as_rows(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """CSV files on disk in the layout of ``csv_files``. A file's id is a hash of its path."""
-    return spark.read.text(list(paths), wholetext=True).select(
+    return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
@@ -48,9 +51,9 @@ def files_as_rows(spark: SparkSession, paths: Sequence[str], dataset: str) -> Da
 def read_handoff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the ingest jobs wrote into a folder, or else its ``csv_files`` table."""
     written = [
-        files_as_rows(spark, paths, dataset)
+        files_as_rows(spark, files.location, dataset)
         for dataset in RAW_TABLE_OF
-        if (paths := handoff_folder(spark, data_dir, dataset).folders())
+        if (files := handoff_folder(spark, data_dir, dataset)).exists()
     ]
     return reduce(DataFrame.union, written) if written else read_table(spark, data_dir, "csv_files")
 
@@ -61,43 +64,61 @@ def by_dataset(column_for: Callable[[str], Column]) -> Column:
     return F.coalesce(*cases)
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per record of every distinct estimate or census file, as an array of ``fields``.
+def split_records(records: DataFrame) -> DataFrame:
+    """Cut each ``record`` of a file into ``fields``, and hold them against the file's ``header``.
 
-    Record 0 is the ``header``; it stands for the file itself and is there even if the file is
-    empty. A later record is ``sound`` if it has as many fields as the header, and ``rejected`` if
-    not. A sound record's ``texts`` are its fields in the declared order, null if empty or absent.
+    Record 0 is the header and stands for the file itself. A later record is ``sound`` if it has as
+    many fields as the header, and ``rejected`` if not. A sound record's ``texts`` are its fields in
+    the declared order, null if empty or absent.
     """
-    header = F.col("header")
 
     def text_at(slot: Column) -> Column:
         text = F.get("fields", slot)
         return F.when(text != "", text)
 
-    slots = by_dataset(lambda dataset: header_slots(header, RECORD_SCHEMAS[dataset].names))
-    is_data, fits = F.col("record_no") > 0, F.size("fields") == F.size(header)
-    return (
-        files.where(F.col("dataset").isin(*RAW_TABLE_OF))
-        .dropDuplicates(["file_id", "dataset"])
-        .withColumn("records", computed_once(csv_records(F.col("csv_text"))))
-        .withColumn("header", csv_fields(F.lower(F.get("records", 0))))
-        .withColumn("slots", slots)
+    is_data, fits = F.col("record_no") > 0, F.size("fields") == F.size("header")
+    return records.withColumn("fields", computed_once(csv_fields(F.col("record")))).select(
+        "file_id",
+        "dataset",
+        "record_no",
+        (is_data & fits).alias("sound"),
+        (is_data & ~fits).alias("rejected"),
+        "header",
+        "fields",
+        F.when(is_data & fits, F.transform("slots", text_at)).alias("texts"),
+    )
+
+
+def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
+    """Add each file's ``header``, and the ``slots`` in it of its dataset's declared columns."""
+    slots = by_dataset(lambda dataset: header_slots(F.col("header"), RECORD_SCHEMAS[dataset].names))
+    return files.withColumn("header", csv_fields(F.lower(first_record))).withColumn("slots", slots)
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """:func:`split_records` for every distinct estimate or census file, even an empty one."""
+    known = files.where(F.col("dataset").isin(*RAW_TABLE_OF))
+    distinct = known.dropDuplicates(["file_id", "dataset"])
+    cut = distinct.withColumn("records", computed_once(csv_records(F.col("csv_text"))))
+    return split_records(
+        _with_header(cut, F.get("records", 0))
         .select("*", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("record_no", F.coalesce("index", F.lit(0)))
-        .withColumn("fields", computed_once(csv_fields(F.col("record"))))
-        .select(
-            "file_id",
-            "dataset",
-            "record_no",
-            (is_data & fits).alias("sound"),
-            (is_data & ~fits).alias("rejected"),
-            header,
-            "fields",
-            F.when(is_data & fits, F.transform("slots", text_at)).alias("texts"),
-        )
     )
 
 
+def split_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """:func:`split_records` for the CSV file or folder of each dataset, of any size and origin."""
+
+    def split(dataset: str) -> DataFrame:
+        records = read_csv_records(spark, paths[dataset]).withColumn("dataset", F.lit(dataset))
+        headers = _with_header(records.where("record_no = 0"), F.col("record"))
+        headed = attach(records, headers.select("file_id", "header", "slots"), ["file_id"])
+        return split_records(headed)
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(split, name) for name in paths)))
+
+
 def split_once(files: DataFrame) -> DataFrame:
     """:func:`split_files`, computed once for several uses. Sound records keep only ``texts``."""
     unless_sound = {name: F.when(~F.col("sound"), F.col(name)) for name in ("header", "fields")}
@@ -118,15 +139,26 @@ def typed_records(lines: DataFrame, dataset: str) -> DataFrame:
     return parse_columns(texts, schema)
 
 
+def inferred_records(lines: DataFrame, dataset: str, types: Mapping[str, str]) -> DataFrame:
+    """The sound records of one dataset with the given columns, which all their values must fit."""
+    texts = F.transform(header_slots(F.col("header"), list(types)), lambda at: F.get("fields", at))
+    records = lines.where(F.col("sound") & (F.col("dataset") == dataset))
+    columns = [
+        F.nullif(F.col("texts")[index], F.lit("")).cast(kind).alias(name)
+        for index, (name, kind) in enumerate(types.items())
+    ]
+    return records.select(computed_once(texts).alias("texts")).select(columns)
+
+
 def rejected_records(lines: DataFrame) -> DataFrame:
     """The ragged records, with the header that they do not fit."""
     return lines.where("rejected").select("file_id", "dataset", "record_no", "header", "fields")
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds all of a column's values.
 
-    An empty field rules out ``bigint``, and key columns are always text.
+    An empty field rules out ``bigint``, and ``text_columns`` are always text.
     """
     is_header = F.col("record_no") == 0
     cells = lines.where(is_header | F.col("sound")).select(
@@ -150,7 +182,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     values = F.col("value_count")
     all_whole = (values > 0) & (F.col("empty_count") == 0) & (F.col("whole_numbers") == values)
     types = [
-        (F.col("column_name").isin(*TEXT_COLUMNS), "string"),
+        (F.col("column_name").isin([name.lower() for name in text_columns]), "string"),
         (all_whole, "bigint"),
         (F.col("numbers") == values, "double"),
     ]
