@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +11,9 @@ from countyscope.functions.exact import exact_sum
 from countyscope.functions.pairs import scatter, whole_units
 from countyscope.functions.rowwise import add_all
 from countyscope.learning.indices import county_profiles
-from countyscope.operators.kmeans import Clusters, lloyd
+from countyscope.operators.kmeans import Clusters, NotSettled, lloyd, seed_centres
 from countyscope.operators.neighbours import nearest_neighbours
 from countyscope.operators.ordering import with_tiles
-from countyscope.operators.sampling import weighted_points
 from countyscope.plans.marts import load_fact
 from countyscope.plans.staging import read_demographics
 from countyscope.sources.tables import constant_rows
@@ -31,12 +29,6 @@ RISK_CENTRES = {
 }
 PEER_FIGURES = ("median_household_income", "pct_uninsured", "pct_below_poverty", "pct_65_plus")
 
-_SEED_POINTS = 1_000
-_SEED_TRIES = 10
-_SEED_PASSES = 30
-_SEGMENT_PASSES = 50
-_SEGMENT_SETTLED_SHARE = 0.015
-
 
 def social_risk_clusters(fact: DataFrame, clusters: int = 4, max_passes: int = 20) -> DataFrame:
     """K-means over four social risks, started from equal groups by their sum, lowest first."""
@@ -44,7 +36,7 @@ def social_risk_clusters(fact: DataFrame, clusters: int = 4, max_passes: int = 2
     points = materialize(county_profiles(fact, measures).dropna())
     points = points.withColumn("total", add_all(map(F.col, measures)))
     points = with_tiles(points, {"first_cluster": "total"}, "county_fips", clusters)
-    labels, found = lloyd(points, measures, F.col("first_cluster"), max_passes)
+    labels, found, _ = lloyd(points, measures, F.col("first_cluster"), max_passes)
     number = F.col("cluster_no")
     return points.withColumn("cluster_no", labels).select(
         "county_fips",
@@ -70,48 +62,27 @@ def as_one_cluster(points: DataFrame, figures: Sequence[str]) -> Clusters:
     return Clusters(figures, scales, {1: centre}, {1: rows})
 
 
-def _starting_centres(sample: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on a small weighted sample of distinct points."""
-    if len(sample) <= count:
-        return sample
-    random = np.random.default_rng(seed)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1, p=weights / weights.sum())
-        while len(centres) < count:
-            gaps = weights * squares(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_SEED_PASSES):
-            labels = squares(centres).argmin(axis=1)
-            for label in np.unique(labels):
-                centres[label] = np.average(sample, axis=0, weights=weights * (labels == label))
-        return centres
-
-    attempts = [attempt() for _ in range(_SEED_TRIES)]
-    return min(attempts, key=lambda centres: weights @ squares(centres).min(axis=1))
-
-
 def segment_counties(
-    demographics: DataFrame, segments: int = 6, seed: int = 0
+    demographics: DataFrame,
+    segments: int = 6,
+    seed: int = 0,
+    tolerance: float = 0.005,
+    max_passes: int = 300,
 ) -> tuple[DataFrame, Clusters]:
     """Demographic types of county by k-means on nine standardised figures, poorest type first.
 
-    A county that lacks a figure gets no segment. The returned clusters place new counties.
+    Passes go on until at most the share ``tolerance`` of the counties changes segment, and raise
+    ``NotSettled`` after ``max_passes``. A county that lacks a figure gets no segment. The returned
+    clusters place new counties.
     """
     figures = DEMOGRAPHIC_FIGURES
     counties = materialize(in_whole_units(demographics, figures))
     points = counties.dropna()
     everyone = as_one_cluster(points, figures)
-    scales, stretch = everyone.scales, np.array([scale or 1.0 for scale in everyone.scales])
-    # Far-out counties weigh heavily in k-means, so the starting sample must not miss them.
-    importance = 1 + everyone.distance(F.lit(1)) ** 2 / len(figures)
-    sample, weights = weighted_points(points.select(*figures), importance, _SEED_POINTS, seed)
-    starts = _starting_centres(sample * stretch, weights, segments, seed) / stretch
-    first = Clusters(figures, scales, dict(enumerate(starts.tolist())), {}).nearest()
-    labels, found = lloyd(points, figures, first, _SEGMENT_PASSES, scales, _SEGMENT_SETTLED_SHARE)
+    scales, first = everyone.scales, seed_centres(points, "county_fips", everyone, segments, seed)
+    labels, found, settled = lloyd(points, figures, first.nearest(), max_passes, scales, tolerance)
+    if not settled:
+        raise NotSettled(f"Counties still change segment after {max_passes} passes")
 
     # Income is the first figure, so sorting the centres sorts by mean income.
     poorest_first = sorted(found.centres, key=found.centres.get)
@@ -169,9 +140,12 @@ def run_segment_counties(
     output_dir: str | None = None,
     segments: int = 6,
     seed: int = 0,
+    tolerance: float = 0.005,
+    max_passes: int = 300,
 ) -> DataFrame:
     """Learn demographic types of county, and save their scaling and centres."""
-    assigned, model = segment_counties(read_demographics(spark, data_dir), segments, seed)
+    demographics = read_demographics(spark, data_dir)
+    assigned, model = segment_counties(demographics, segments, seed, tolerance, max_passes)
     save_segments(spark, model, f"{output_folder(spark, output_dir, 'learning')}/county_segments")
     return assigned
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyscope.operators.kmeans import NotSettled
 from countyscope.operators.matrices import sum_over_batches
 from countyscope.operators.sampling import lottery
 from countyscope.sources.tables import constant_rows
@@ -23,14 +24,24 @@ FOLDS = 10
 
 # A ridge penalty worth one county keeps collinear or scarce data solvable.
 _RIDGE, _INTERCEPT_RIDGE = 1.0, 1e-6
-_CLIP_DEVIATIONS = 6.0
-_MAX_NEWTON_PASSES = 25
 _SETTLED_STEP = 0.02
 
 # Fitted numbers are rounded, so that the order in which tasks finish cannot show in a result.
 _PLACES = 7
 
 
+@dataclass(frozen=True)
+class FitLimits:
+    """What a fit takes for an error in the data, and how long it may search."""
+
+    max_income: float = 1_000_000
+    """A higher median income counts as missing."""
+    clip_deviations: float = 6.0
+    """A feature counts as at most this many deviations from its mean."""
+    max_passes: int = 50
+    """A logistic fit that still moves after this many passes raises ``NotSettled``."""
+
+
 def fold_of(key: str, seed: int) -> Column:
     return F.pmod(lottery([key], seed), F.lit(FOLDS)).cast("int")
 
@@ -52,10 +63,11 @@ class LinearModel:
     deviations: list[float]
     weights: list
     logistic: bool
+    clip_deviations: float = FitLimits.clip_deviations
 
     def design(self, features: np.ndarray) -> np.ndarray:
         standard = np.nan_to_num((features - self.means) / self.deviations)
-        clipped = standard.clip(-_CLIP_DEVIATIONS, _CLIP_DEVIATIONS)
+        clipped = standard.clip(-self.clip_deviations, self.clip_deviations)
         return np.column_stack([np.ones(len(features)), clipped])
 
     def predict(self, held_out_fold: Column | None = None) -> Column:
@@ -100,7 +112,11 @@ def _newton_sums(model: LinearModel) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def fit_linear(
-    rows: DataFrame, features: Sequence[str], targets: Sequence[str], logistic: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    targets: Sequence[str],
+    limits: FitLimits = FitLimits(),
+    logistic: bool = False,
 ) -> LinearModel:
     """Fit on stored rows with a ``fold`` column. A row with a null target does not train it."""
     scaling = rows.agg(F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features)))
@@ -108,15 +124,16 @@ def fit_linear(
     weights = np.zeros((len(targets), FOLDS + 1, len(features) + 1))
     deviations = [deviation or 1.0 for deviation in deviations]
     model = LinearModel([*features], [*targets], means, deviations, weights.tolist(), logistic)
+    model = replace(model, clip_deviations=limits.clip_deviations)
 
     training = rows.select([F.col(name).cast("double") for name in ("fold", *targets, *features)])
     penalty = np.array([_INTERCEPT_RIDGE] + [_RIDGE] * len(features))
-    for _ in range(_MAX_NEWTON_PASSES if logistic else 1):
+    for _ in range(limits.max_passes):
         sums = sum_over_batches(training, _newton_sums(model), (*weights.shape, len(penalty) + 1))
         gradient = sums[..., -1] - penalty * weights
         step = np.linalg.solve(sums[..., :-1] + np.diag(penalty), gradient[..., None])[..., 0]
         weights = (weights + step).round(_PLACES)
         model = replace(model, weights=weights.tolist())
-        if np.abs(step).max() < _SETTLED_STEP:
-            break
-    return model
+        if not logistic or np.abs(step).max() < _SETTLED_STEP:
+            return model
+    raise NotSettled(f"The weights still move after {limits.max_passes} passes")

@@ -4,14 +4,14 @@ Every job saves its model and a report of its held-out quality. To score new cou
 model with :meth:`LinearModel.load` and apply ``predict()`` to :func:`with_demographic_features`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyscope.analyses.slices import greatest_of, matched, pivoted
 from countyscope.domain import ALL_MEASURES, DEMOGRAPHIC_FIGURES, SOCIAL_RISK_MEASURES
-from countyscope.learning.linear import LinearModel, fit_linear, fold_of
+from countyscope.learning.linear import FitLimits, LinearModel, fit_linear, fold_of
 from countyscope.plans.marts import load_fact
 from countyscope.session import side_by_side
 from countyscope.storage.tables import StoredTable
@@ -24,8 +24,6 @@ DEMOGRAPHIC_FEATURES = (*(f"x_{figure}" for figure in DEMOGRAPHIC_FIGURES), "x_l
 _SOCIAL_NEEDS = (*SOCIAL_RISK_MEASURES, "FOODSTAMP", "SHUTUTILITY", "LONELINESS", "EMOTIONSPT")
 _HEALTH_MEASURES = tuple(name for name in ALL_MEASURES if name not in _SOCIAL_NEEDS)
 
-_HIGHEST_PLAUSIBLE_INCOME = 1_000_000
-
 
 def _plausible(column: str, low: float = 0, high: float = 100) -> Column:
     return F.when(F.col(column).between(low, high), F.col(column).cast("double"))
@@ -35,28 +33,31 @@ def _as_percent(value: Column) -> Column:
     return F.when(value < 0, 0.0).when(value > 100, 100.0).otherwise(value.cast("double"))
 
 
-def with_demographic_features(counties: DataFrame) -> DataFrame:
+def with_demographic_features(counties: DataFrame, limits: FitLimits = FitLimits()) -> DataFrame:
     """Add the model inputs. An impossible figure, such as a head count for a rate, is missing."""
-    income = _plausible("median_household_income", 1, _HIGHEST_PLAUSIBLE_INCOME)
+    income = _plausible("median_household_income", 1, limits.max_income)
     features = {f"x_{figure}": _plausible(figure) for figure in DEMOGRAPHIC_FIGURES}
     return counties.withColumns(
         {**features, "x_median_household_income": income, "x_log_income": F.log(income)}
     )
 
 
-def _training_rows(counties: DataFrame, seed: int, *columns: Column | str) -> DataFrame:
+def _training_rows(
+    counties: DataFrame, seed: int, limits: FitLimits, *columns: Column | str
+) -> DataFrame:
     fold = fold_of("county_fips", seed).alias("fold")
-    featured = with_demographic_features(counties)
+    featured = with_demographic_features(counties, limits)
     return materialize(featured.select("county_fips", fold, *DEMOGRAPHIC_FEATURES, *columns))
 
 
 def predict_county_prevalence(
-    fact: DataFrame, measure: str = "DIABETES", seed: int = 0
+    fact: DataFrame, measure: str = "DIABETES", seed: int = 0, limits: FitLimits = FitLimits()
 ) -> tuple[DataFrame, LinearModel]:
     """The prevalence that each county's demographics predict, and by how much it is exceeded."""
     value = F.col("prevalence_pct")
-    rows = _training_rows(matched(fact, measure), seed, value, _as_percent(value).alias("target"))
-    model = fit_linear(rows, DEMOGRAPHIC_FEATURES, ["target"])
+    target = _as_percent(value).alias("target")
+    rows = _training_rows(matched(fact, measure), seed, limits, value, target)
+    model = fit_linear(rows, DEMOGRAPHIC_FEATURES, ["target"], limits)
     expected = _as_percent(F.col("predicted.target"))
     scored = rows.withColumn("predicted", model.predict(F.col("fold"))).select(
         "county_fips",
@@ -68,18 +69,24 @@ def predict_county_prevalence(
 
 
 def classify_high_burden(
-    fact: DataFrame, measure: str = "DIABETES", min_rank: float = 75, seed: int = 0
+    fact: DataFrame,
+    measure: str = "DIABETES",
+    min_rank: float = 75,
+    seed: int = 0,
+    limits: FitLimits = FitLimits(),
 ) -> tuple[DataFrame, LinearModel]:
     """Each county's chance, by demographics alone, of ranking among the nation's worst."""
     is_high = F.when(F.col("prevalence_pct").isNotNull(), F.col("national_pct_rank") >= min_rank)
-    rows = _training_rows(matched(fact, measure), seed, is_high.alias("is_high"))
-    model = fit_linear(rows, DEMOGRAPHIC_FEATURES, ["is_high"], logistic=True)
+    rows = _training_rows(matched(fact, measure), seed, limits, is_high.alias("is_high"))
+    model = fit_linear(rows, DEMOGRAPHIC_FEATURES, ["is_high"], limits, logistic=True)
     probability = model.predict(F.col("fold"))["is_high"].alias("probability")
     scored = rows.select("county_fips", "is_high", probability)
     return scored.withColumn("predicted_high", F.col("probability") >= 0.5), model
 
 
-def estimate_missing_measures(fact: DataFrame, seed: int = 0) -> tuple[DataFrame, LinearModel]:
+def estimate_missing_measures(
+    fact: DataFrame, seed: int = 0, limits: FitLimits = FitLimits()
+) -> tuple[DataFrame, LinearModel]:
     """Every county's three social risks as estimated from its demographics and its health."""
     measures = {name: name for name in (*SOCIAL_RISK_MEASURES, *_HEALTH_MEASURES)}
     counties = matched(fact).groupBy("county_fips")
@@ -87,10 +94,12 @@ def estimate_missing_measures(fact: DataFrame, seed: int = 0) -> tuple[DataFrame
     rows = _training_rows(
         counties,
         seed,
+        limits,
         F.struct(*SOCIAL_RISK_MEASURES).alias("observed"),
         *(_plausible(name).alias(name) for name in measures),
     )
-    model = fit_linear(rows, [*DEMOGRAPHIC_FEATURES, *_HEALTH_MEASURES], SOCIAL_RISK_MEASURES)
+    features = [*DEMOGRAPHIC_FEATURES, *_HEALTH_MEASURES]
+    model = fit_linear(rows, features, SOCIAL_RISK_MEASURES, limits)
     estimates = [
         F.struct(
             F.lit(measure).alias("measure_id"),
@@ -112,14 +121,14 @@ def held_out_error(scored: DataFrame, error: Column, *groups: str) -> DataFrame:
     )
 
 
-def held_out_discrimination(scored: DataFrame) -> DataFrame:
+def held_out_discrimination(scored: DataFrame, resolution: int = 10_000) -> DataFrame:
     """The area under the ROC curve, the accuracy and the calibration of labelled counties.
 
-    Probabilities are counted in ten thousand steps, so only those counts are put in order.
+    Probabilities are counted in ``resolution`` steps, so only those counts are put in order.
     """
     steps = (
         scored.where("is_high IS NOT NULL")
-        .groupBy(F.floor(F.col("probability") * 10_000).alias("step"))
+        .groupBy(F.floor(F.col("probability") * resolution).alias("step"))
         .agg(
             F.count_if("is_high").cast("double").alias("high"),
             F.count_if(~F.col("is_high")).cast("double").alias("low"),
@@ -158,10 +167,12 @@ def run_predict_county_prevalence(
     output_dir: str | None = None,
     measure: str = "DIABETES",
     seed: int = 0,
+    limits: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Find the counties doing far worse or better than their demographics would suggest."""
     folder = f"{output_folder(spark, output_dir, 'learning')}/expected_prevalence"
-    fitted = predict_county_prevalence(load_fact(spark, data_dir, [measure]), measure, seed)
+    fact = load_fact(spark, data_dir, [measure])
+    fitted = predict_county_prevalence(fact, measure, seed, FitLimits(**limits or {}))
     return _keep(folder, *fitted, lambda scores: held_out_error(scores, F.col("excess_points")))
 
 
@@ -171,18 +182,24 @@ def run_classify_high_burden(
     output_dir: str | None = None,
     measure: str = "DIABETES",
     seed: int = 0,
+    limits: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Estimate from demographics how likely each county is to be in the worst quarter."""
     folder = f"{output_folder(spark, output_dir, 'learning')}/high_burden"
     fact = load_fact(spark, data_dir, [measure], ["national_pct_rank"])
-    return _keep(folder, *classify_high_burden(fact, measure, seed=seed), held_out_discrimination)
+    fitted = classify_high_burden(fact, measure, seed=seed, limits=FitLimits(**limits or {}))
+    return _keep(folder, *fitted, held_out_discrimination)
 
 
 def run_estimate_missing_measures(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    limits: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Estimate the social risk measures of all counties, stored apart from published values."""
     folder = f"{output_folder(spark, output_dir, 'learning')}/estimated_social_risks"
-    fitted = estimate_missing_measures(load_fact(spark, data_dir), seed)
+    fitted = estimate_missing_measures(load_fact(spark, data_dir), seed, FitLimits(**limits or {}))
     error = F.col("observed_pct") - F.col("estimated_pct")
     return _keep(folder, *fitted, lambda scores: held_out_error(scores, error, "measure_id"))

@@ -15,6 +15,7 @@ from countyscope.analyses.slices import STATE_MEASURE, in_states, matched, value
 from countyscope.domain import CORE_MEASURES
 from countyscope.functions.exact import hundredths
 from countyscope.functions.pairs import co_moments
+from countyscope.operators.kmeans import NotSettled
 from countyscope.operators.levels import count_levels
 from countyscope.plans.marts import load_fact
 from countyscope.sources.tables import constant_rows
@@ -22,7 +23,6 @@ from countyscope.storage.workspace import materialize
 
 # Huber's constant: 95% as efficient as least squares when the residuals are normal.
 HUBER_CUTOFF = 1.345
-_MAX_PASSES = 200
 _SETTLED = 1e-10
 
 
@@ -136,11 +136,14 @@ def _huber_sums(points: DataFrame, fits: dict[str, _HuberFit]) -> list[Row]:
     )
 
 
-def robust_trend_lines(fact: DataFrame, measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
+def robust_trend_lines(
+    fact: DataFrame, measures: Sequence[str] = CORE_MEASURES, max_passes: int = 200
+) -> DataFrame:
     """Per measure, the Huber line of prevalence against the uninsured rate.
 
     Residuals beyond ``cutoff``, which the least-squares fit fixes, count linearly instead of
-    squared. All measures share each pass, and only a few sums per measure are collected.
+    squared. All measures share each pass, and only a few sums per measure are collected. A line
+    that still moves after ``max_passes`` raises ``NotSettled``.
     """
     rows = valued(matched(fact, *measures)).where("pct_uninsured IS NOT NULL")
     x, y = hundredths("pct_uninsured").alias("x"), hundredths("prevalence_pct").alias("y")
@@ -151,10 +154,9 @@ def robust_trend_lines(fact: DataFrame, measures: Sequence[str] = CORE_MEASURES)
         for measure, pair in pairs
         if pair["count"] >= MIN_COUNTIES and pair.xx > 0
     }
-    for _ in range(_MAX_PASSES):
-        moving = {measure: fit for measure, fit in fits.items() if not fit.settled}
-        if not moving:
-            break
+    while moving := {measure: fit for measure, fit in fits.items() if not fit.settled}:
+        if any(fit.passes >= max_passes for fit in moving.values()):
+            raise NotSettled(f"The lines of {sorted(moving)} still move after {max_passes} passes")
         for sums in _huber_sums(points, moving):
             fits[sums.measure_id].step(sums)
 
@@ -178,6 +180,6 @@ def run_trimmed_state_baselines(
     return trimmed_state_baselines(load_fact(spark, data_dir), deviations)
 
 
-def run_robust_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_robust_trend_lines(spark: SparkSession, data_dir: str, max_passes: int = 200) -> DataFrame:
     """Fit trend lines against the uninsured rate that extreme counties cannot tilt."""
-    return robust_trend_lines(load_fact(spark, data_dir, CORE_MEASURES))
+    return robust_trend_lines(load_fact(spark, data_dir, CORE_MEASURES), max_passes=max_passes)

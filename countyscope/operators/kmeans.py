@@ -1,17 +1,28 @@
-"""Lloyd's k-means over whole-number coordinates.
+"""K-means over whole-number coordinates: k-means|| seeding and Lloyd's passes.
 
 Each pass is one aggregation over the same stored points, with the centres as constants, so there
 is no growing lineage. Sums are exact, which makes the outcome independent of partitioning.
 """
 
+import itertools
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.functions.rowwise import add_all
+from countyscope.operators.sampling import lottery
+
+_SEED_PASSES = 5
+_DRAWS_PER_CENTRE = 8
+_RECLUSTER_TRIES = 10
+
+
+class NotSettled(RuntimeError):
+    """An iterative fit was still moving when it ran out of passes."""
 
 
 @dataclass(frozen=True)
@@ -45,6 +56,10 @@ class Clusters:
         squares = F.transform(self._centres_in_order(), self._squared_distance)
         return F.transform(F.array(squares), pick)[0]
 
+    def smallest_square(self) -> Column:
+        """The squared distance to the nearest centre."""
+        return F.array_min(F.transform(self._centres_in_order(), self._squared_distance))
+
     def centre(self, number: Column) -> Column:
         """The centre with the given number, as an array."""
         return F.map_from_arrays(self._numbers(), self._centres_in_order())[number]
@@ -58,6 +73,63 @@ class Clusters:
         return F.sqrt(self._squared_distance(self.centre(number)))
 
 
+def _recluster(candidates: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """The best of several greedy, weighted k-means++ runs on the few distinct candidates."""
+    if len(candidates) <= count:
+        return candidates
+    random = np.random.default_rng(seed)
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((candidates[:, None] - centres) ** 2).sum(axis=2)
+
+    def cost(centres: np.ndarray) -> float:
+        return weights @ squares(centres).min(axis=1)
+
+    def attempt() -> np.ndarray:
+        centres, before = random.choice(candidates, 1, p=weights / weights.sum()), np.inf
+        while len(centres) < count:
+            gaps = weights * squares(centres).min(axis=1)
+            drawn = random.choice(candidates, _DRAWS_PER_CENTRE, p=gaps / gaps.sum())
+            centres = min((np.vstack([centres, centre]) for centre in drawn), key=cost)
+        while cost(centres) < before:
+            before, labels = cost(centres), squares(centres).argmin(axis=1)
+            for label in np.unique(labels):
+                centres[label] = np.average(candidates, axis=0, weights=weights * (labels == label))
+        return centres
+
+    return min((attempt() for _ in range(_RECLUSTER_TRIES)), key=cost)
+
+
+def seed_centres(
+    points: DataFrame, key: str, everyone: Clusters, count: int, seed: int
+) -> Clusters:
+    """Starting centres from all points by k-means|| (Bahmani et al., 2012).
+
+    Each pass draws a few points with chances in proportion to their squared distance from those
+    drawn so far. Every point then lends its weight to the nearest of these candidates. The draw is
+    a hash of ``key`` and ``seed``, and ``everyone`` supplies the scales.
+    """
+    axes, candidates = list(everyone.coordinates), []
+
+    def around(centres: Sequence[Sequence[float]]) -> Clusters:
+        return Clusters(axes, everyone.scales, dict(enumerate(map(list, centres))), {})
+
+    for number in itertools.count():
+        gap = around(candidates).smallest_square() if candidates else F.lit(1.0)
+        chance = (F.shiftrightunsigned(lottery([key, F.lit(number)], seed), 11) + 1) / 2.0**53
+        race = points.select(*axes, F.try_divide(-F.log(chance), gap).alias("wait"))
+        drawn = race.orderBy(F.asc_nulls_last("wait")).take(count * _DRAWS_PER_CENTRE)
+        fresh = sorted({row[:-1] for row in drawn if row.wait is not None})
+        candidates += fresh
+        if not fresh or (number + 1 >= _SEED_PASSES and len(candidates) >= count):
+            break
+    tallies = dict(points.groupBy(around(candidates).nearest().alias("nearest")).count().collect())
+    weights = np.array([tallies[number] for number in range(len(candidates))])
+    stretch = np.array([scale or 1.0 for scale in everyone.scales])
+    scaled = np.array(candidates, float).reshape(-1, len(axes)) * stretch
+    return around((_recluster(scaled, weights, count, seed) / stretch).tolist())
+
+
 def lloyd(
     points: DataFrame,
     coordinates: Sequence[str],
@@ -65,11 +137,11 @@ def lloyd(
     max_passes: int,
     scales: Sequence[float] | None = None,
     settled_share: float = 0.0,
-) -> tuple[Column, Clusters]:
+) -> tuple[Column, Clusters, bool]:
     """Improve the starting ``labels`` until at most ``settled_share`` of the points move.
 
-    Returns the final labels as an expression over ``points``, and the clusters that they form.
-    A cluster that loses all of its points disappears.
+    Returns the final labels as an expression over ``points``, the clusters that they form, and
+    whether they settled within ``max_passes``. A cluster that loses all of its points disappears.
     """
 
     def clusters_under(current: Column, previous: Column) -> tuple[Clusters, int]:
@@ -93,5 +165,5 @@ def lloyd(
         previous, labels = labels, clusters.nearest()
         clusters, moved = clusters_under(labels, previous)
         if moved <= settled_share * sum(clusters.sizes.values()):
-            break
-    return labels, clusters
+            return labels, clusters, True
+    return labels, clusters, False

@@ -1,74 +1,45 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Space is cut into cells of like population by a k-d tree grown on a sample. Each cell first finds
-neighbours among its own points, which bounds how far away the true ones can be. A point then
-visits only the other cells that lie within that bound.
+Overfull cells are cut into slabs, level by level, until none holds more than a task should. Each
+cell first finds neighbours among its own points, which bounds how far away the true ones can be. A
+point then visits only the other cells that lie within that bound.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.operators.joins import broadcast_if_small
+from countyscope.operators.joins import Lookup, attach
 from countyscope.operators.latest import top_per_group
-from countyscope.operators.sampling import sample_points
 from countyscope.storage.workspace import materialize, materialize_measured
 
 CELL_POINTS = 4_000
-MAX_CELLS = 16_384
-SAMPLE_PER_CELL = 32
+_SLABS = 4
 
 # Within a task: points per leaf, and leaves compared in one matrix operation.
 _LEAF_POINTS = 96
 _LEAVES_AT_ONCE = 6
 
-# A leaf's number, or (axis, threshold, tree at or below it, tree above it).
-Tree = int | tuple
 
-
-def _grow(points: np.ndarray, leaf_points: int, numbers: Iterator[int]) -> Tree:
-    """Split at the median of the widest axis until the leaves are small enough."""
-    if len(points) <= leaf_points or not np.ptp(points, axis=0).any():
-        return next(numbers)
-    axis = int(np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), -1).argmax())
-    along = points[:, axis]
-    threshold = min(np.median(along), along[along < along.max()].max())
-    below = along <= threshold
-    sides = (_grow(points[side], leaf_points, numbers) for side in (below, ~below))
-    return axis, float(threshold), *sides
-
-
-def _route(
-    tree: Tree, points: np.ndarray, radii: np.ndarray | float = 0.0
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with the indices of the points that come within their radius of it."""
-    radii = np.broadcast_to(radii, len(points))
-    pending = [(tree, np.arange(len(points)))]
+def _leaves(points: np.ndarray) -> Iterator[np.ndarray]:
+    """The indices of compact groups of points, found by halving along the widest axis."""
+    pending = [np.arange(len(points))]
     while pending:
-        node, members = pending.pop()
-        if not len(members):
-            continue
-        if isinstance(node, int):
-            yield node, members
-            continue
-        axis, threshold, below, above = node
-        offset, reach = points[members, axis] - threshold, radii[members]
-        pending += [(below, members[offset <= reach]), (above, members[offset > -reach])]
-
-
-def _leaves(points: np.ndarray) -> list[np.ndarray]:
-    tree = _grow(points, _LEAF_POINTS, itertools.count())
-    return [members for _, members in _route(tree, points)]
+        members = pending.pop()
+        if len(members) <= _LEAF_POINTS:
+            yield members
+        else:
+            along = points[members, points[members].std(axis=0).argmax()]
+            pending += np.array_split(members[along.argsort(kind="stable")], 2)
 
 
 def _search(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The indices of and distances to each query's nearest targets, padded with infinity."""
-    leaves = _leaves(targets)
+    leaves = list(_leaves(targets))
     lows = np.array([targets[leaf].min(axis=0) for leaf in leaves])
     highs = np.array([targets[leaf].max(axis=0) for leaf in leaves])
     found = np.zeros((len(queries), count), dtype=np.int64)
@@ -91,57 +62,85 @@ def _search(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.nd
     return found, np.sqrt(squares)
 
 
+def _slab_cuts(housed: DataFrame, axes: list[str]) -> DataFrame:
+    """For each overfull cell, its widest ``axis`` and the ``cuts`` that part its points there."""
+    shares = [slab / _SLABS for slab in range(1, _SLABS)]
+
+    def option(number: int, axis: str) -> Column:
+        low, high = F.min(axis), F.max(axis)
+        cuts = F.array_remove(F.array_distinct(F.percentile_approx(axis, shares, 100)), high)
+        middle = F.coalesce(F.nullif(low / 2 + high / 2, high), low)
+        return F.struct(
+            F.when(low < high, F.stddev_pop(axis)).alias("width"),
+            F.lit(number).alias("axis"),
+            F.when(F.size(cuts) > 0, cuts).otherwise(F.array(middle)).alias("cuts"),
+        )
+
+    widest = F.array_max(F.array(*(option(*numbered) for numbered in enumerate(axes))))
+    cells = housed.groupBy("cell").agg(F.count("*").alias("size"), widest.alias("widest"))
+    return cells.where(F.col("size") > CELL_POINTS).select("cell", "widest.axis", "widest.cuts")
+
+
+def _descend(rows: DataFrame, level: Lookup, axes: list[str]) -> DataFrame:
+    """Move each row of a cut cell into every slab that comes within its ``reach``."""
+    along, reach = F.array(*axes)[F.col("axis")], F.col("reach")
+
+    def slab(at: Column) -> Column:
+        return F.array_size(F.filter("cuts", lambda cut: cut < at))
+
+    slabs = F.explode_outer(F.sequence(slab(along - reach), slab(along + reach)))
+    moved = level.join(rows).withColumn("slab", slabs)
+    return moved.withColumn("cell", F.concat_ws("", "cell", "slab")).select(*rows.columns)
+
+
 def _search_by_cell(points: DataFrame, row_count: int, axes: list[str], count: int) -> DataFrame:
     """Rows of ``key, peer, distance`` that include each point's ``count`` nearest others."""
-    cells = min(row_count // CELL_POINTS + 1, MAX_CELLS)
-    sample = sample_points(points.select(*axes), row_count, cells * SAMPLE_PER_CELL)
-    tree = _grow(sample, SAMPLE_PER_CELL, itertools.count())
-
-    @F.pandas_udf("int")
-    def home_cell(batch: pd.DataFrame) -> pd.Series:
-        homes = np.empty(len(batch), dtype=np.int32)
-        for cell, members in _route(tree, batch.to_numpy()):
-            homes[members] = cell
-        return pd.Series(homes)
-
-    def with_peers(asking: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+    housed, levels = points.withColumns({"cell": F.lit(""), "reach": F.lit(0.0)}), []
+    while not (cuts := materialize(_slab_cuts(housed, axes))).isEmpty():
+        levels.append(Lookup(cuts, ["cell"]))
+        housed = materialize(_descend(housed, levels[-1], axes))
+
+    def answer(present: pd.DataFrame) -> pd.DataFrame:
+        present = present.sort_values("key")
+        asking, residents = present[present["asks"]], present[present["resides"]]
         found, distances = _search(asking[axes].to_numpy(), residents[axes].to_numpy(), count + 1)
         peers = residents["key"].to_numpy()[found]
-        return asking.assign(peer=list(peers), distance=list(distances))
-
-    def search_at_home(residents: pd.DataFrame) -> pd.DataFrame:
-        answered = with_peers(residents, residents)
-        bounds = np.stack(answered["distance"]).max(axis=1)
-        visits = [
-            residents.iloc[members].assign(cell=cell, peer=None, distance=None)
-            for cell, members in _route(tree, residents[axes].to_numpy(), bounds)
-            if cell != residents["cell"].iat[0]
-        ]
-        return pd.concat([answered, *visits])
-
-    def answer_visitors(present: pd.DataFrame) -> pd.DataFrame:
-        visiting = present["peer"].isna()
-        residents = present[~visiting]
-        if not visiting.any():
-            return residents
-        return pd.concat([residents, with_peers(present[visiting], residents)])
-
-    housed = points.withColumn("cell", home_cell(F.struct(*axes)))
+        return asking[["key", "cell", *axes]].assign(peer=list(peers), distance=list(distances))
+
     key_type = points.schema["key"].dataType.simpleString()
-    schema = f"{housed.schema.toNullable().toDDL()}, peer array<{key_type}>, distance array<double>"
-    tasks = min(cells, 4 * points.sparkSession.sparkContext.defaultParallelism)
+    columns = housed.select("key", "cell", *axes).schema.toNullable().toDDL()
+    schema = f"{columns}, peer array<{key_type}>, distance array<double>"
 
-    def per_cell(rows: DataFrame, search: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    def answered(rows: DataFrame) -> DataFrame:
         # Cells are few bytes but much work, so Spark must not merge their tasks by size.
-        return rows.repartition(tasks, "cell").groupBy("cell").applyInPandas(search, schema)
+        dealt = rows.repartition(2 * row_count // CELL_POINTS + 1, "cell", "block")
+        return dealt.groupBy("cell", "block").applyInPandas(answer, schema)
 
+    at_home = housed.selectExpr("*", "0 AS block", "true AS asks", "true AS resides")
+    at_home = materialize(answered(at_home))
+    visitors = at_home.selectExpr(
+        "key", *axes, "cell AS home", "'' AS cell", "array_max(distance) AS reach"
+    )
+    for level in levels:
+        visitors = _descend(visitors, level, axes)
+    visits = _with_hosts(materialize(visitors.where("cell <> home").drop("home")), housed)
     return (
-        per_cell(materialize(per_cell(housed, search_at_home)), answer_visitors)
+        at_home.union(answered(visits))
         .select("key", F.inline(F.arrays_zip("peer", "distance")))
         .where((F.col("peer") != F.col("key")) & (F.col("distance") < math.inf))
     )
 
 
+def _with_hosts(visitors: DataFrame, housed: DataFrame) -> DataFrame:
+    """Deal each cell's visitors into blocks of bounded size, each with a copy of its residents."""
+    blocks = visitors.groupBy("cell").agg(F.ceil(F.count("*") / CELL_POINTS).alias("blocks"))
+    block = F.pmod(F.xxhash64("key"), F.col("blocks"))
+    dealt = attach(visitors, blocks, ["cell"]).withColumn("block", block).drop("blocks")
+    hosts = housed.join(dealt.select("cell", "block").distinct(), "cell")
+    asking = dealt.selectExpr("*", "true AS asks", "false AS resides")
+    return asking.unionByName(hosts.selectExpr("*", "false AS asks", "true AS resides"))
+
+
 def nearest_neighbours(
     points: DataFrame, key: str, coordinates: Sequence[str], count: int
 ) -> DataFrame:
@@ -157,7 +156,8 @@ def nearest_neighbours(
     )
     crowds = searched.groupBy(*axes).agg(F.collect_list("key").alias("crowd"))
     crowded = (
-        points.join(broadcast_if_small(crowds.where(F.size("crowd") > count)), axes)
+        Lookup(crowds.where(F.size("crowd") > count), axes)
+        .join(points, "inner")
         .where(~F.array_contains("crowd", F.col("key")))
         .select("key", F.explode("crowd").alias("peer"), F.lit(0.0).alias("distance"))
     )

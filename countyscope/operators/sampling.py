@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.operators.joins import join_nulls_equal
 from countyscope.operators.latest import top_per_group
-from countyscope.operators.matrices import as_matrix
 
 
-def lottery(keys: Sequence[str], seed: int) -> Column:
+def lottery(keys: Sequence[Column | str], seed: int) -> Column:
     """A uniform random bigint that is fixed by the key and the seed."""
     return F.xxhash64(F.lit(seed), *keys)
 
@@ -27,28 +25,3 @@ def stratified_sample(
     weight = F.count("*") / F.least(F.count("*"), F.lit(size))
     weights = rows.groupBy(*strata).agg(weight.alias("sample_weight"))
     return join_nulls_equal(drawn.drop("position"), weights, strata, "inner")
-
-
-def sample_points(points: DataFrame, row_count: int, size: int, seed: int = 0) -> np.ndarray:
-    """Collect at most ``size`` of about ``row_count`` numeric rows, to start a search from."""
-    draw = lottery(points.columns, seed)
-    # Thinning first keeps every task from sending its own ``size`` rows to the final merge.
-    thinned = points.where(draw <= (4 * (size + 16) / max(row_count, 1) - 1) * 2.0**63)
-    return as_matrix(thinned.orderBy(draw, *points.columns).limit(size).toArrow()).astype(float)
-
-
-def weighted_points(
-    points: DataFrame, importance: Column, size: int, seed: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Collect at most ``size`` distinct numeric rows, and how many rows each one stands for.
-
-    This is priority sampling: rows that are frequent, or high in ``importance``, are all but sure
-    to be drawn, and the weights keep sums over the sample close to those over all rows.
-    """
-    pull = F.col("count") * importance
-    chance = (F.shiftrightunsigned(lottery(points.columns, seed), 11) + 1) / 2.0**53
-    spots = points.groupBy(*points.columns).count().select("*", pull, (pull / chance).alias("bid"))
-    drawn = as_matrix(spots.orderBy(F.desc("bid")).limit(size).toArrow())
-    copies, pulls, bids = drawn[:, -3:].T
-    lowest_bid = bids[-1] if len(drawn) == size else 0.0
-    return drawn[:, :-3], copies * np.maximum(1.0, lowest_bid / pulls)

@@ -9,6 +9,7 @@ from countyscope.domain import CORE_MEASURES, DEMOGRAPHIC_FIGURES, SOCIAL_RISK_M
 from countyscope.jobs import find_jobs
 from countyscope.learning import clusters, explanatory, indices, prediction, robust
 from countyscope.learning.linear import LinearModel
+from countyscope.operators.kmeans import NotSettled
 from countyscope.plans.staging import read_demographics
 from countyscope.storage.tables import StoredTable
 from tests.support import assert_same_rows, fact_of, run_spec, spec_frame, tuples
@@ -162,8 +163,7 @@ def test_segments_are_tight_stable_ordered_and_reloadable(spark, sample_dir, tmp
     assert_same_rows(placed, zip(complete["county_fips"], distances.argmin(axis=1) + 1))
 
 
-def test_a_few_far_out_counties_get_segments_of_their_own(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "_SEED_POINTS", 50)
+def test_a_few_far_out_counties_get_segments_of_their_own(spark):
     figures = [
         f"cast(if(id = {axis} AND id < 3, 2000000000, pmod(hash(id, {axis}), 100)) AS int) {name}"
         for axis, name in enumerate(FIGURES)
@@ -265,3 +265,16 @@ def test_a_countys_own_answer_never_reaches_its_prediction(spark, odd_dir, fit,
 )
 def test_no_counties_give_no_rows(spark, empty_dir, name):
     assert find_jobs()[name](spark, empty_dir).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job, options",
+    [
+        (clusters.run_segment_counties, {"tolerance": 0, "max_passes": 1}),
+        (robust.run_robust_trend_lines, {"max_passes": 1}),
+        (prediction.run_classify_high_burden, {"limits": {"max_passes": 1}}),
+    ],
+)
+def test_a_fit_that_runs_out_of_passes_raises(spark, sample_dir, job, options):
+    with pytest.raises(NotSettled):
+        job(spark, sample_dir, **options)

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from countyscope.operators import matrices, neighbours, ordering
+from countyscope.operators import joins, matrices, neighbours, ordering
+from countyscope.operators.components import connected_components
 from countyscope.operators.joins import attach, join_within
 from countyscope.operators.latest import first_per_key, top_per_group
 from countyscope.operators.levels import summarize_tiles, with_descending_rank, with_percent_ranks
-from countyscope.operators.sampling import sample_points
 from countyscope.settings import BROADCAST_BYTES
 from countyscope.sources.tables import constant_rows
 from tests.support import assert_same_rows, physical_plan, session_settings, tuples
@@ -169,7 +169,50 @@ def test_neighbours_are_exact_across_cells_copies_and_outliers(spark, monkeypatc
     assert len({(own, peer) for own, _, peer, _ in found if own != peer}) == len(expected)
 
 
-def test_a_seed_sample_is_bounded_and_ignores_partitioning(spark):
-    samples = [sample_points(spark.range(0, 5_000, 1, parts), 5_000, 50) for parts in (1, 7)]
-    assert samples[0].shape == (50, 1)
-    np.testing.assert_array_equal(*samples)
+def test_overfull_cells_are_cut_until_every_search_is_small(spark, monkeypatch):
+    search = neighbours._search
+
+    def bounded(queries, targets, count):
+        if len(targets) > 30 or len(queries) > 60:
+            raise MemoryError(f"{len(queries)} queries among {len(targets)} points")
+        return search(queries, targets, count)
+
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 30)
+    monkeypatch.setattr(neighbours, "_search", bounded)
+    # A dense line of points, and many far-off ones that all have to visit its end.
+    rows = spark.range(700).selectExpr("id", "if(id < 600, id / 1e6, id) x", "(id > 599)::double y")
+    assert neighbours.nearest_neighbours(rows, "id", "xy", 40).count() == 700 * 40
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_match(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    rows = spark.range(0, 600, 1, 12).selectExpr("if(id % 4 = 0, id, NULL) AS key")
+    partners = constant_rows(spark, [(None, "a"), (None, "b"), (4, "c")], "key long, label string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = joins.salted_join(rows, partners, ["key"], how)
+        placed = tuples(joined.select("key", "label", F.spark_partition_id()))
+    unsalted = joins.join_nulls_equal(rows, partners, ["key"], how)
+    assert_same_rows([row[:2] for row in placed], unsalted)
+    assert len({task for key, _, task in placed if key is None}) == 3
+
+
+@pytest.mark.parametrize("task_links", [0, 1_000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, task_links):
+    nodes = random.Random(3).sample(range(-50, 500), 90)
+    chain, hub, ring = nodes[:40], nodes[40:80], nodes[80:]
+    links = [*zip(chain, chain[1:]), *((hub[0], end) for end in hub), *zip(ring, ring[1:] + ring)]
+    repeated = constant_rows(spark, links * 2, "node long, root long")
+    found = connected_components(repeated, task_links)
+    expected = [(n, min(part)) for part in (chain, hub, ring) for n in part if n != min(part)]
+    assert_same_rows(found, expected)
+
+
+def test_ranks_of_every_two_place_value_need_no_shuffle_of_the_rows(spark):
+    rows = spark.range(40_000).selectExpr("id % 4 state", "(id div 4 / 100)::decimal(6,2) value")
+    # The default budget's share for 4 of the 40 x 52 groups of measure and state.
+    settings = {BROADCAST_BYTES: 96 * 2**20 * 4 // 2080, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, settings):
+        ranked = with_percent_ranks(rows, "value", {"overall": [], "in_state": ["state"]})
+        assert "Exchange hash" not in physical_plan(ranked)
+    assert set(tuples(ranked.where("value = 25").drop("state"))) == {(25, 25, 25)}
