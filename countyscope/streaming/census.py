@@ -11,7 +11,7 @@ from countyscope.sources.census import census_rows
 from countyscope.sources.tables import zoneless
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
-from countyscope.streaming.feeds import BATCHES, apply_batches, stream_table
+from countyscope.streaming.feeds import FILES_PER_BATCH, apply_batches, stream_table
 
 _FIGURES = {
     "detail": ("total_population", "median_household_income"),
@@ -83,12 +83,12 @@ def run_stream_census_pairing(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: int = BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
     hours: float = 24,
 ) -> DataFrame:
     """Pair the census endpoints per county, and show counties whose uninsured rate never came."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/census_pairing"
     pairing = CensusPairing(spark, folder, timedelta(hours=hours))
-    responses = stream_table(spark, data_dir, "acs_responses", folder, batches)
+    responses = stream_table(spark, data_dir, "acs_responses", folder, files_per_batch)
     apply_batches(responses, pairing.apply, folder)
     return pairing.settle()

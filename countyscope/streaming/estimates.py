@@ -1,31 +1,35 @@
 """Tables kept current from the stream of raw estimate rows."""
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from countyscope.analyses.slices import STATE_MEASURE, in_states
-from countyscope.functions.exact import hundredths, mean_from_total
+from countyscope.functions.exact import from_hundredths, hundredths, mean_from_total
 from countyscope.operators.joins import broadcast_if_small
 from countyscope.operators.latest import first_per_key
 from countyscope.plans.staging import (
     ESTIMATE_KEY,
     LOADED_VERSION,
+    convert_estimates,
     newest_first,
     read_demographics,
     stage_estimates,
 )
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
-from countyscope.streaming.feeds import BATCHES, apply_batches, stream_table
+from countyscope.streaming.feeds import FILES_PER_BATCH, apply_batches, stream_table
 
 # The raw columns that each stream reads. A batch handed to foreachBatch is no longer pruned.
 _COUNTED_RAW = (*LOADED_VERSION, "locationid", "measureid", "year", "stateabbr", "data_value")
 _CURRENT_RAW = (*_COUNTED_RAW, "low_confidence_limit", "high_confidence_limit")
 
-_COUNTED_VALUES = ("state_abbr", "data_year", "prevalence_pct")
-_CURRENT_VALUES = (*_COUNTED_VALUES, "ci_low", "ci_high")
+_CURRENT_VALUES = ("state_abbr", "data_year", "prevalence_pct", "ci_low", "ci_high")
+_RECENCY = ["year", *LOADED_VERSION]
 _LEVEL = (*STATE_MEASURE, "prevalence_pct")
 
 
@@ -33,11 +37,6 @@ def _newest(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ESTIMATE_KEY, newest_first(LOADED_VERSION))
 
 
-def _contenders(raw: DataFrame, values: Sequence[str]) -> DataFrame:
-    """A batch's best row per county and measure, with the version that later ones must beat."""
-    return stage_estimates(raw, keep=LOADED_VERSION, columns=[*ESTIMATE_KEY, *values])
-
-
 class CurrentEstimates:
     """A stored table of the newest estimate per county and measure, merged on read.
 
@@ -49,45 +48,81 @@ class CurrentEstimates:
         self._versions = StoredTable(spark, f"{folder}/current_estimates")
 
     def upsert(self, raw: DataFrame, tag: str) -> None:
-        self._versions.append(_contenders(raw, _CURRENT_VALUES), tag, _newest)
+        best = stage_estimates(raw, keep=LOADED_VERSION, columns=[*ESTIMATE_KEY, *_CURRENT_VALUES])
+        self._versions.append(best, tag, _newest)
 
     def read(self) -> DataFrame:
         return _newest(self._versions.read()).select(*ESTIMATE_KEY, "row_id", *_CURRENT_VALUES)
 
 
+def _best_versions(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(_RECENCY).drop_duplicates(list(ESTIMATE_KEY), keep="last")
+
+
+def _withdraw_and_add(_, arriving: Iterator[pd.DataFrame], state: GroupState):
+    """Bring a group's current rows up to date, and emit how the counts of their values change."""
+    before = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
+    current = before
+    for rows in arriving:
+        current = [_best_versions(pd.concat([*current, rows]))]
+    current[0].reset_index(drop=True).to_feather(saved := io.BytesIO())
+    state.update((saved.getvalue(),))
+    signed = [current[0].assign(counties=1), *(rows.assign(counties=-1) for rows in before)]
+    changed = pd.concat(signed).drop_duplicates([*ESTIMATE_KEY, *_RECENCY], keep=False)
+    yield changed[[*STATE_MEASURE, "units", "counties"]]
+
+
+def level_changes(raw: DataFrame, counties: DataFrame) -> DataFrame:
+    """From a stream of raw rows: +1 for each value that becomes current, -1 for each that stops.
+
+    The current rows lie in Spark's state store, up to a hundred counties to a key, so a batch
+    touches only its own. Versions are first reduced where they are read, which thins a hot key out.
+    """
+    year = F.coalesce(F.col("data_year").cast("long"), F.lit(2**32))
+    staged = [*ESTIMATE_KEY, "state_abbr", "data_year", "prevalence_pct"]
+    rows = convert_estimates(raw.where("measureid IS NOT NULL"), LOADED_VERSION, staged).select(
+        F.expr("left(county_fips, length(county_fips) - 2) AS neighbourhood"),
+        *ESTIMATE_KEY,
+        "state_abbr",
+        hundredths("prevalence_pct").cast("double").alias("units"),
+        year.alias("year"),
+        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', updated_at) AS updated_at"),
+        "row_id",
+    )
+    return (
+        rows.mapInPandas(lambda batches: map(_best_versions, batches), rows.schema)
+        .join(broadcast_if_small(counties.select("county_fips")), "county_fips", "left_semi")
+        .groupBy("neighbourhood")
+        .applyInPandasWithState(
+            _withdraw_and_add,
+            "measure_id string, state_abbr string, units double, counties long",
+            "current_rows binary",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
 class StateMeans:
     """The state comparison table, kept up to date by withdrawing and adding single values.
 
-    Behind it lie counts of counties per state, measure and value. A batch changes those counts
-    only for its own counties, and they give an exact mean and maximum after any withdrawal.
+    Behind it lie counts of counties per state, measure and value, which give an exact mean and
+    maximum after any withdrawal.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, counties: DataFrame):
-        self._counties = broadcast_if_small(counties.select("county_fips"))
-        self._versions = StoredTable(spark, f"{folder}/counted_estimates")
+    def __init__(self, spark: SparkSession, folder: str):
         self._levels = StoredTable(spark, f"{folder}/state_levels")
         self._means = StoredTable(spark, f"{folder}/state_means")
 
-    def apply(self, raw: DataFrame, tag: str) -> None:
-        """Take in a batch. The versions go last: until then, a replay sees the same old values."""
-        rows = _contenders(raw.where("measureid IS NOT NULL"), _COUNTED_VALUES)
-        arriving = materialize(rows.join(self._counties, "county_fips", "left_semi"))
-        levels = self._levels.replace_once(lambda: self._levels_after(arriving), tag)
+    def apply(self, changes: DataFrame, tag: str) -> None:
+        """Take in a batch of :func:`level_changes`. Even a replay computes it, for its state."""
+        value = from_hundredths(F.col("units").cast("long")).alias("prevalence_pct")
+        counts = materialize(in_states(changes).select(*STATE_MEASURE, value, "counties"))
+        if self._levels.exists():
+            counts = self._levels.read().union(counts)
+        summed = counts.groupBy(*_LEVEL).agg(F.sum("counties").alias("counties"))
+        levels = self._levels.replace_once(lambda: summed.where("counties > 0"), tag)
         self._means.replace(self._summarize(levels), tag)
-        self._versions.append(arriving, tag, _newest)
-
-    def _levels_after(self, arriving: DataFrame) -> DataFrame:
-        def counted(rows: DataFrame, sign: int) -> DataFrame:
-            return in_states(rows).select(*_LEVEL, F.lit(sign).cast("long").alias("counties"))
-
-        changes = counted(arriving, 1)
-        if self._versions.exists():
-            keys = broadcast_if_small(arriving.select(*ESTIMATE_KEY))
-            old = _newest(self._versions.read().join(keys, list(ESTIMATE_KEY), "left_semi"))
-            new = _newest(old.unionByName(arriving))
-            changes = self._levels.read().union(counted(old, -1)).union(counted(new, 1))
-        levels = changes.groupBy(*_LEVEL).agg(F.sum("counties").alias("counties"))
-        return levels.where("counties > 0")
 
     @staticmethod
     def _summarize(levels: DataFrame) -> DataFrame:
@@ -106,22 +141,28 @@ class StateMeans:
 
 
 def run_stream_current_estimates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the newest estimate per county and measure as years, corrections and late rows land."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/current_estimates"
     table = CurrentEstimates(spark, folder)
-    raw = stream_table(spark, data_dir, "places_county", folder, batches, _CURRENT_RAW)
+    raw = stream_table(spark, data_dir, "places_county", folder, files_per_batch, _CURRENT_RAW)
     apply_batches(raw, table.upsert, folder)
     return table.read()
 
 
 def run_stream_state_means(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the state comparison table live, withdrawing each value that a newer one replaces."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/state_means"
-    table = StateMeans(spark, folder, read_demographics(spark, data_dir))
-    raw = stream_table(spark, data_dir, "places_county", folder, batches, _COUNTED_RAW)
-    apply_batches(raw, table.apply, folder)
+    table = StateMeans(spark, folder)
+    raw = stream_table(spark, data_dir, "places_county", folder, files_per_batch, _COUNTED_RAW)
+    apply_batches(level_changes(raw, read_demographics(spark, data_dir)), table.apply, folder)
     return table.read()

@@ -10,14 +10,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from countyscope.sources.tables import read_table, table_path
 from countyscope.storage.files import Folder
 from countyscope.storage.tables import StoredTable
 
-# The number of batches in which a whole table is worked off.
-BATCHES = 3
+# The most files that one batch takes in.
+FILES_PER_BATCH = 256
 
 _SPLIT_BYTES = 256 * 1024
 
@@ -27,21 +26,16 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the settings that a starting stream copies and keeps.
 
-    State goes to disk, where it can outgrow the heap, unless the session names a store. Adaptive
-    execution cannot merge state partitions, so one machine gets no more of them than it has cores.
+    State goes to disk, where it can outgrow the heap, unless the session names a store.
     """
-    context = spark.sparkContext
-    own = {name: spark.conf.get(name, None) for name in (*_STATE_ON_DISK, _PARTITIONS)}
+    own = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
     lent = {name: own[name] or value for name, value in _STATE_ON_DISK.items()}
-    if context.master.startswith("local"):
-        lent[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
     for name, value in lent.items():
         spark.conf.set(name, value)
     try:
@@ -54,10 +48,10 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(name, own[name])
 
 
-def _split_file(table: DataFrame, size: int, batches: int, location: str) -> str:
-    """Copy a one-file table into enough files for every batch, once, and return their folder."""
+def _split_file(table: DataFrame, size: int, location: str) -> str:
+    """Copy a one-file table into enough files for two batches, once, and return their folder."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    files = batches * min(math.ceil(size / batches / _SPLIT_BYTES), cores)
+    files = 2 * min(math.ceil(size / 2 / _SPLIT_BYTES), cores)
     options = {"maxRecordsPerFile": math.ceil(table.count() / files)}
     split = StoredTable(table.sparkSession, location, options)
     split.read_or_create(lambda: table)
@@ -69,34 +63,30 @@ def stream_table(
     data_dir: str,
     name: str,
     folder: str,
-    batches: int = BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
     columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Some ``columns`` of an input table as a stream of its files, read by the declared schema.
 
-    A folder is streamed in place, and files that land in it later are picked up. A file stream
-    cannot divide one file, so a table that is a single file is first split below ``folder``.
+    A folder is streamed in place, and files that land in it later are picked up. No batch takes the
+    whole table. A file stream cannot divide one file, so only a table that is a single file is
+    first split below ``folder``.
     """
     source, table = table_path(data_dir, name), read_table(spark, data_dir, name).select(*columns)
     size = Folder(spark, source).file_size()
     if size is not None:
-        source = _split_file(table, size, batches, f"{folder}/feed/{name}")
-    files_per_batch = max(math.ceil(Folder(spark, source).file_count() / batches), 1)
+        source = _split_file(table, size, f"{folder}/feed/{name}")
+    half = max(math.ceil(Folder(spark, source).file_count() / 2), 1)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return reader.option("maxFilesPerTrigger", min(files_per_batch, half)).parquet(source)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run a stream over everything that has landed, then stop."""
-    with _state_settings(spark):
+def apply_batches(stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str) -> None:
+    """Call ``apply(batch, tag)`` on all that has landed, then stop. A replay has the same tag."""
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+    with _state_settings(stream.sparkSession):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def apply_batches(stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str) -> None:
-    """Catch up by calling ``apply(batch, tag)``. A batch that is replayed has the same tag."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    catch_up(stream.sparkSession, writer, folder)

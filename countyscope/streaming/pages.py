@@ -5,14 +5,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.operators.joins import broadcast_if_small
+from countyscope.operators.joins import Lookup
 from countyscope.plans.marts import county_dimension, load_ranked_estimates
 from countyscope.plans.page_target import PageTarget
 from countyscope.plans.staging import PAGE_VERSION, convert_estimates, read_demographics
 from countyscope.session import side_by_side
 from countyscope.sources.pages import crude_records, parse_pages
-from countyscope.storage.workspace import output_folder
-from countyscope.streaming.feeds import BATCHES, apply_batches, catch_up, stream_table
+from countyscope.storage.tables import StoredTable
+from countyscope.storage.workspace import materialize, output_folder
+from countyscope.streaming.feeds import FILES_PER_BATCH, apply_batches, stream_table
 
 _RECORD_FIGURES = (
     "locationid",
@@ -34,40 +35,31 @@ def alert_threshold(ranked: DataFrame, measure: str, min_rank: float) -> Decimal
     return worst.agg(F.min("prevalence_pct")).first()[0]
 
 
-def priority_alerts(
-    pages: DataFrame, dimension: DataFrame, measure: str, threshold: Decimal | None
-) -> DataFrame:
-    """One alert per record that puts a county of the poorest quartile at or above the threshold.
+def high_records(pages: DataFrame, measure: str, threshold: Decimal | None) -> DataFrame:
+    """Each record of the measure at or above the threshold, once.
 
-    Repeated pages are dropped after the filter, so the stream's state holds only the alerts.
+    Repeated pages are dropped after the filter, so the stream's state holds only these records.
     """
-    records = convert_estimates(crude_records(parse_pages(pages)), keep=PAGE_VERSION)
-    poorest = dimension.where("income_quartile = 1")
-    poorest = broadcast_if_small(poorest.select("county_fips", "median_household_income"))
     return (
-        records.withColumn("threshold_pct", F.lit(threshold).cast("decimal(6,2)"))
+        convert_estimates(crude_records(parse_pages(pages)), keep=PAGE_VERSION)
+        .withColumn("threshold_pct", F.lit(threshold).cast("decimal(6,2)"))
         .where(F.col("measure_id") == measure)
         .where("prevalence_pct >= threshold_pct")
-        .join(poorest, "county_fips")
-        .select(
-            *PAGE_VERSION,
-            "county_fips",
-            "data_year",
-            "prevalence_pct",
-            "threshold_pct",
-            "median_household_income",
-        )
+        .select(*PAGE_VERSION, "county_fips", "data_year", "prevalence_pct", "threshold_pct")
         .dropDuplicates(list(PAGE_VERSION))
     )
 
 
 def run_stream_page_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Ingest estimate pages as they land, each taking effect exactly once."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/page_ingest"
     target = PageTarget(spark, folder)
-    pages = stream_table(spark, data_dir, "places_pages", folder, batches)
+    pages = stream_table(spark, data_dir, "places_pages", folder, files_per_batch)
     apply_batches(pages, lambda batch, _: target.ingest(batch), folder)
     return target.records().select(*PAGE_VERSION, *_RECORD_FIGURES)
 
@@ -76,7 +68,7 @@ def run_stream_priority_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: int = BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
     measure: str = "DIABETES",
     min_rank: float = 75,
 ) -> DataFrame:
@@ -87,12 +79,21 @@ def run_stream_priority_alerts(
         ranked = load_ranked_estimates(spark, data_dir, [measure], ["national_pct_rank"])
         return alert_threshold(ranked, measure, min_rank)
 
-    pages, dimension, threshold = side_by_side(
+    def poorest_counties() -> Lookup:
+        dimension = county_dimension(read_demographics(spark, data_dir), ["income_quartile"])
+        incomes = dimension.where("income_quartile = 1")["county_fips", "median_household_income"]
+        return Lookup(incomes, ["county_fips"])
+
+    pages, poorest, threshold = side_by_side(
         spark,
-        lambda: stream_table(spark, data_dir, "places_pages", folder, batches),
-        lambda: county_dimension(read_demographics(spark, data_dir), ["income_quartile"]),
+        lambda: stream_table(spark, data_dir, "places_pages", folder, files_per_batch),
+        poorest_counties,
         loaded_threshold,
     )
-    alerts, location = priority_alerts(pages, dimension, measure, threshold), f"{folder}/alerts"
-    catch_up(spark, alerts.writeStream.format("parquet").option("path", location), folder)
-    return spark.read.schema(alerts.schema).parquet(location)
+    alerts = StoredTable(spark, f"{folder}/alerts")
+
+    def alert(records: DataFrame, tag: str) -> None:
+        alerts.append(poorest.join(materialize(records), "inner"), tag)
+
+    apply_batches(high_records(pages, measure, threshold), alert, folder)
+    return alerts.read()

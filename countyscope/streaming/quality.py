@@ -11,7 +11,7 @@ from countyscope.quality.report import FAIL, PASS, WARN
 from countyscope.settings import key_width
 from countyscope.storage.tables import StoredTable
 from countyscope.storage.workspace import materialize, output_folder
-from countyscope.streaming.feeds import BATCHES, apply_batches, stream_table
+from countyscope.streaming.feeds import FILES_PER_BATCH, apply_batches, stream_table
 
 _RAW_COLUMNS = ("row_id", "updated_at", "locationid", "data_value")
 _FAULTS = ("null_values", "out_of_range", "bad_keys")
@@ -86,11 +86,14 @@ class DailyQuality:
 
 
 def run_stream_daily_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a stored grade for each publication day by null rate, value range and key format."""
     folder = f"{output_folder(spark, output_dir, 'streams')}/daily_quality"
     report = DailyQuality(spark, folder)
-    raw = stream_table(spark, data_dir, "places_county", folder, batches, _RAW_COLUMNS)
+    raw = stream_table(spark, data_dir, "places_county", folder, files_per_batch, _RAW_COLUMNS)
     apply_batches(raw, report.apply, folder)
     return report.read()

@@ -12,8 +12,10 @@ from countyscope.jobs import find_jobs
 from countyscope.schemas import INPUT_TABLES
 from countyscope.sources.tables import table_path
 from countyscope.storage.tables import StoredTable
+from countyscope.streaming.estimates import StateMeans
 from tests import brute_force
-from tests.support import assert_same_rows, run_spec
+from tests.made_up import arrow_table, estimate, write_tables
+from tests.support import assert_same_rows, run_spec, tuples
 
 JOBS = find_jobs()
 
@@ -115,31 +117,56 @@ def test_a_single_file_is_streamed_in_several_batches(spark, sample_dir, tmp_pat
 def test_a_restart_replays_its_last_batch_and_takes_in_new_files(spark, odd_dir, tmp_path, name):
     landing, output = Landing(odd_dir, STREAMED[name], tmp_path / "in"), tmp_path / "out"
     landing.land(0, 1, 2)
-    JOBS[name](spark, landing.data_dir, output, batches=2)
+    JOBS[name](spark, landing.data_dir, output, files_per_batch=2)
     # As if the job had stopped after writing its last batch but before recording it as done.
     for marker in output.glob("*/checkpoint/commits/*1*"):
         marker.unlink()
     landing.land(3)
-    assert_final_result(name, JOBS[name](spark, landing.data_dir, output, batches=2), odd_dir)
+    result = JOBS[name](spark, landing.data_dir, output, files_per_batch=2)
+    assert_final_result(name, result, odd_dir)
 
 
 @pytest.mark.parametrize(
     "name, last_table",
     [
-        ("stream_state_means", "counted_estimates"),
+        ("stream_state_means", "state_means/state_means"),
+        ("stream_priority_alerts", "alerts"),
         ("stream_daily_quality", "seen_rows"),
         ("stream_census_pairing", "county_rows"),
     ],
 )
 def test_a_stop_between_two_writes(spark, odd_dir, tmp_path, monkeypatch, name, last_table):
-    append = StoredTable.append
+    commit = StoredTable._commit
 
-    def stop_once(table, rows, tag, *rest):
+    def stop_once(table, base, kept, rows, tag, **rest):
         if table.location.endswith(last_table) and tag == "batch-1":
             raise InterruptedError
-        append(table, rows, tag, *rest)
+        commit(table, base, kept, rows, tag, **rest)
 
     with monkeypatch.context() as stopping, pytest.raises(StreamingQueryException):
-        stopping.setattr(StoredTable, "append", stop_once)
-        JOBS[name](spark, odd_dir, tmp_path, batches=2)
-    assert_final_result(name, JOBS[name](spark, odd_dir, tmp_path, batches=2), odd_dir)
+        stopping.setattr(StoredTable, "_commit", stop_once)
+        JOBS[name](spark, odd_dir, tmp_path)
+    assert_final_result(name, JOBS[name](spark, odd_dir, tmp_path), odd_dir)
+
+
+def test_a_small_batch_withdraws_and_adds_only_its_own_values(spark, tmp_path, monkeypatch):
+    keys = [f"48{county:09d}" for county in range(300)]
+    counties = write_tables(tmp_path / "counties", acs_county=[{"fips": key} for key in keys])
+    data_dir = Landing(counties, "places_county", tmp_path / "in").data_dir
+    seen, apply = [], StateMeans.apply
+
+    def watched(table, changes, tag):
+        seen.append(tuples(changes := changes.checkpoint()))
+        apply(table, changes, tag)
+
+    def land(*rows: dict):
+        file = f"{table_path(data_dir, 'places_county')}/{len(seen)}.parquet"
+        pq.write_table(arrow_table("places_county", list(rows)), file)
+        return JOBS["stream_state_means"](spark, data_dir, tmp_path / "out")
+
+    monkeypatch.setattr(StateMeans, "apply", watched)
+    land(*(estimate(number, key, 10.0) for number, key in enumerate(keys)))
+    outdated = estimate(901, keys[8], 1.0, year=2020)
+    means = land(estimate(900, keys[7], 40.0, stateabbr="MS"), outdated).drop("measure_id")
+    assert sorted(seen[-1]) == [("DIABETES", "MS", 4000, 1), ("DIABETES", "TX", 1000, -1)]
+    assert_same_rows(means, [("MS", 1, 1, 40, 40), ("TX", 299, 299, 10, 10)])
