@@ -201,20 +201,23 @@ def cohort_summary(
     )
 
 
-def dental_access_vs_diabetes(raw: DataFrame, fact: DataFrame) -> DataFrame:
+def dental_access_vs_diabetes(
+    raw: DataFrame, fact: DataFrame, care: str = "DENTAL", outcome: str = "DIABETES"
+) -> DataFrame:
     """Every raw crude dental-visit rate beside its county's current diabetes prevalence.
 
     Dental visits are measured in other years than diabetes, so the raw rows are used as they are:
-    each year, correction and repeat gives a point of its own.
+    each year, correction and repeat gives a point of its own. Any other ``care`` and ``outcome``
+    measures may take their places; the columns and tiers keep their names.
     """
     rate = nan_to_null("data_value")
-    is_dental = (F.col("measureid") == "DENTAL") & (F.col("datavaluetypeid") == CRUDE)
+    is_dental = (F.col("measureid") == care) & (F.col("datavaluetypeid") == CRUDE)
     visits = (
         without_nation(raw.where(is_dental & rate.isNotNull()))
         .groupBy(F.col("locationid").alias("county_fips"), rate.alias("dental_visit_pct"))
         .count()
     )
-    points = visits.join(matched(fact, "DIABETES"), "county_fips").select(
+    points = visits.join(matched(fact, outcome), "county_fips").select(
         *COUNTY,
         "dental_visit_pct",
         F.col("prevalence_pct").alias("diabetes_pct"),
@@ -262,7 +265,10 @@ def run_cohort_summary(spark: SparkSession, data_dir: str, measure: str = "DIABE
     return cohort_summary(load_fact(spark, data_dir, [measure], DOUBLE_BURDEN), measure)
 
 
-def run_dental_access_vs_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_dental_access_vs_diabetes(
+    spark: SparkSession, data_dir: str, care: str = "DENTAL", outcome: str = "DIABETES"
+) -> DataFrame:
     """Pair dental-visit rates with diabetes prevalence, and label the level of dental access."""
-    fact = load_fact(spark, data_dir, ["DIABETES"], ["income_quartile"])
-    return dental_access_vs_diabetes(read_raw(spark, data_dir, "places_county"), fact)
+    fact = load_fact(spark, data_dir, [outcome], ["income_quartile"])
+    raw = read_raw(spark, data_dir, "places_county")
+    return dental_access_vs_diabetes(raw, fact, care, outcome)

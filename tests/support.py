@@ -39,7 +39,10 @@ def fact_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
     types = dict.fromkeys(["county_fips", "county_name", "measure_short", *usual], "string")
     types["has_acs_data"] = "boolean"
     types |= dict(total_population="int", median_household_income="int", income_quartile="int")
+    types |= dict(population_18_plus="int", uninsured_quartile="int", poverty_quartile="int")
+    types |= dict(data_year="int", population_size_category="string")
     decimals = ["prevalence_pct", "pct_uninsured", "pct_below_poverty", "pct_65_plus"]
+    decimals += ["ci_low", "ci_high", "national_pct_rank"]
     types |= dict.fromkeys(decimals, "decimal(6,2)")
 
     def cells(row: dict) -> list:
