@@ -186,7 +186,8 @@ def _identify(texts: pa.Array, parser: CrossParser) -> pa.StructArray:
         bits = parser.phrase_counts(texts.filter(lettered)) * phrase_bits
         names[lettered] = [parser.languages[best].name for best in bits.argmin(axis=1)]
         scores[lettered] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    columns = [pa.array(names, pa.string()), scores]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
 
 def identify_languages(documents: DataFrame, languages: list[Language]) -> DataFrame:

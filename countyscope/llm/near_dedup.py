@@ -227,7 +227,7 @@ class OrderMinHash:
         return dealt.selectExpr("*", "side AS low", "side AS high", "node AS root")
 
     def _tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """The tiles in which all texts of a neighbourhood meet, but not its largest class itself."""
+        """Tiles for all pairs of a neighbourhood except those within its largest class."""
         placed = members.join(components, "node", "left")
         placed = settle(placed.withColumn("root", F.coalesce("root", "node")))
         classes = placed.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
@@ -238,10 +238,11 @@ class OrderMinHash:
         )
         in_main, lot = F.col("root") == F.col("main"), F.xxhash64("node")
         main, rest = F.col("main_blocks"), F.col("rest_blocks")
+        side = F.when(in_main, rest + F.pmod(lot, main)).otherwise(F.pmod(lot, rest))
         return (
             attach(placed, layouts, ["pivot"])
             .where(rest > 0)
-            .withColumn("side", F.when(in_main, rest + F.pmod(lot, main)).otherwise(F.pmod(lot, rest)))
+            .withColumn("side", side)
             .select("*", block_pairs(F.col("side"), F.when(in_main, rest).otherwise(rest + main)))
         )
 

@@ -14,7 +14,9 @@ def text_lot() -> Column:
     return F.xxhash64(whole_text()).alias("lot")
 
 
-def draw_texts(documents: DataFrame, lots: DataFrame, size: int, per: Sequence[str] = ()) -> DataFrame:
+def draw_texts(
+    documents: DataFrame, lots: DataFrame, size: int, per: Sequence[str] = ()
+) -> DataFrame:
     """The ``size`` lowest distinct rows of ``lot`` and ``label``, per group, with their ``text``.
 
     The draw is made on hashes, and only the winners' texts are shuffled.

@@ -36,6 +36,7 @@ _COLLECTION_PIECES = 256
 
 _PIECE = np.dtype([("anchor", "<u8"), ("high", "<u8"), ("low", "<u8"), ("flags", "u1")])
 _REPEATED, _TO_INDEX, _CROWDED = 1, 2, 4
+_TRIAGED = "kind int, start long, end long, anchor long, anchor_at long, text binary"
 
 
 def _anchor_changes(data: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +101,8 @@ class _Pieces:
 
     def conclude(self, replies: np.ndarray) -> pa.Table:
         """Rows of three kinds: repeated ranges, pieces to index, and crowded ranges to split."""
-        parts = [self._ranges(replies[self.entry] & kind > 0, kind) for kind in (_REPEATED, _CROWDED)]
+        fates = replies[self.entry]
+        parts = [self._ranges(fates & kind > 0, kind) for kind in (_REPEATED, _CROWDED)]
         wanted = replies & _TO_INDEX > 0
         piece = self.examples[wanted]
         start, end = self.start[piece], self.end[piece]
@@ -169,7 +171,8 @@ def _index_pieces(pieces: pa.Table, length: int, anchor_bytes: int, folder: str
             piece = index.string[repeats]
             first = collection["start"].to_numpy()[piece] + index.start[repeats]
             piece, start, end = merge_ranges(piece, first, first + length)
-            found.append(pa.table({"key": collection["key"].take(piece), "start": start, "end": end}))
+            keys = collection["key"].take(piece)
+            found.append(pa.table({"key": keys, "start": start, "end": end}))
     return pa.concat_tables(found)
 
 
@@ -190,15 +193,17 @@ def _repeated_ranges(
         lambda shard: _Pieces(shard, length, anchor_bytes, crowd),
         _PIECE,
         lambda entries: _triage(entries, max_pieces),
-        schema_with(keys, "kind int, start long, end long, anchor long, anchor_at long, text binary"),
+        schema_with(keys, _TRIAGED),
     )
     triaged, kind = settle(triaged), F.col("kind")
     sizes = dict(triaged.groupBy(kind).agg(F.sum(F.length("text"))).collect())
 
     ranges = triaged.where(kind == _REPEATED).select("key", "start", "end")
+    # What follows takes far more work per byte than cutting pieces did.
+    shard_bytes = math.ceil(shard_bytes / 8)
     if _TO_INDEX in sizes:
         folder = _mounted_folder(texts.sparkSession)
-        shards = shard_count(sizes[_TO_INDEX], math.ceil(shard_bytes / 8))
+        shards = shard_count(sizes[_TO_INDEX], shard_bytes)
         indexed = (
             triaged.where(kind == _TO_INDEX)
             .withColumn("shard", F.pmod("anchor", shards))
@@ -210,7 +215,7 @@ def _repeated_ranges(
         ranges = ranges.union(indexed)
     if _CROWDED in sizes:
         crowded, size = triaged.where(kind == _CROWDED), sizes[_CROWDED]
-        split = _repeated_ranges(crowded, size, length, length, max_pieces, math.ceil(shard_bytes / 8))
+        split = _repeated_ranges(crowded, size, length, length, max_pieces, shard_bytes)
         ranges = ranges.union(split)
     return ranges
 

@@ -58,7 +58,8 @@ def response_payload(message: bytes) -> bytes:
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record with the fields that have a value."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)
+    header = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
+    return header.encode() + block + 2 * CRLF
 
 
 def format_segments(fields: dict, block: bytes, segment_bytes: int) -> Iterator[bytes]:

@@ -30,7 +30,9 @@ def documents_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame(spark, rows, "doc_id long, text string")
 
 
-def words(chance: random.Random, count: int, syllables: str = "ka lo mi né su ta ri 語") -> list[str]:
+def words(
+    chance: random.Random, count: int, syllables: str = "ka lo mi né su ta ri 語"
+) -> list[str]:
     parts = syllables.split()
     return ["".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(count)]
 

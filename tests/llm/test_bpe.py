@@ -21,7 +21,7 @@ def rank_file() -> Path:
 def plain(rank_file) -> tiktoken.Encoding:
     lines = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,8 @@ def test_cutting_at_every_safe_boundary_changes_no_id(plain):
 
 
 def test_odd_rows_encode_as_tiktoken_does_and_decode_to_their_bytes(spark, codec, plain):
-    rows = repetitive_documents(1) + [(1, "<|endoftext|>"), (2, "a" + " " * 5000 + "b" + "\n" * 5000)]
+    rows = repetitive_documents(1)
+    rows += [(1, "<|endoftext|>"), (2, "a" + " " * 5000 + "b" + "\n" * 5000)]
     encoded = codec.encode(with_clashing_columns(documents_of(spark, rows)), part_chars=64)
     expected = [(n, plain.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows]
     assert_same_rows(codec.decode(encoded), expected)
@@ -48,15 +49,16 @@ def test_odd_rows_encode_as_tiktoken_does_and_decode_to_their_bytes(spark, codec
 
 def test_a_blank_run_too_long_for_tiktoken_makes_the_round_trip(spark, codec):
     text = "start" + "\n" * 1_200_000 + "end"
-    (row,) = codec.decode(codec.encode(documents_of(spark, [(1, text)]))).select("decoded").collect()
+    encoded = codec.encode(documents_of(spark, [(1, text)]))
+    (row,) = codec.decode(encoded).select("decoded").collect()
     assert row.decoded == text.encode()
 
 
 def test_decoding_gives_raw_bytes_and_null_for_what_is_no_token(spark, codec, plain):
     first = plain.encode_ordinary("😀")[:1]
     lists = [(1, first), (2, None), (3, [None]), (4, [999_999]), (5, [-1]), (6, [])]
-    decoded = codec.decode(frame(spark, lists, "n int, token_ids array<int>")).select("n", "decoded")
-    assert dict(decoded.collect()) == {1: b"\xf0\x9f\x98", 2: None, 3: None, 4: None, 5: None, 6: b""}
+    decoded = codec.decode(frame(spark, lists, "n int, token_ids array<int>")).orderBy("n")
+    assert [row.decoded for row in decoded.collect()] == [b"\xf0\x9f\x98", *[None] * 4, b""]
 
 
 def test_nothing_is_shuffled_and_no_rows_give_none(spark, codec):

@@ -65,7 +65,8 @@ def test_unseen_and_odd_texts_are_identified_from_end_to_end(spark, languages):
     cases += [(None, "und"), ("", "und"), ("12 + 34 €", "und")]
     rows = [(n or None, *case) for n, case in enumerate(cases)] * 2
     documents = with_clashing_columns(documents_of(spark, [row[:2] for row in rows]))
-    found = identify_languages(documents, languages).select("doc_id", "lang_pred", "score").collect()
+    identified = identify_languages(documents, languages)
+    found = identified.select("doc_id", "lang_pred", "score").collect()
     assert_same_rows([row[:2] for row in found], [(n, name) for n, _, name in rows])
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in found)
 

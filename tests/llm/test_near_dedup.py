@@ -66,7 +66,7 @@ def test_sketches_notice_order_and_repetition():
 
 
 @pytest.mark.parametrize("block_shingles", [1 << 18, 6_000])
-def test_classes_match_brute_force_in_whole_and_in_tiled_neighbourhoods(spark, rows, block_shingles):
+def test_classes_match_brute_force_with_and_without_tiles(spark, rows, block_shingles):
     documents = with_clashing_columns(documents_of(spark, rows))
     found = OrderMinHash(block_shingles=block_shingles).classes(documents)
     expected = [(n, first, n == first) for (n, _), first in zip(rows, brute_force(rows))]
@@ -76,10 +76,13 @@ def test_classes_match_brute_force_in_whole_and_in_tiled_neighbourhoods(spark, r
 def test_one_row_of_each_class_stays_and_long_texts_are_compared_whole(spark):
     chance = random.Random(10)
     book = words(chance, 40_000)
-    stay = [(1, book), (2, book[:20_000] + words(chance, 20_000)), (3, book[20_000:] + book[:20_000])]
-    stay = [(n, " ".join(text)) for n, text in stay] + [(4, "a b"), (4, "c"), (None, "d"), (5, None)]
+    front, back = book[:20_000], book[20_000:]
+    stay = [(1, book), (2, front + words(chance, 20_000)), (3, back + front)]
+    stay = [(n, " ".join(text)) for n, text in stay]
+    stay += [(4, "a b"), (4, "c"), (None, "d"), (5, None)]
     moved = book[:100] + book[400:9000] + book[100:400] + book[9000:]
-    go = [(6, " ".join(edited(chance, moved, 200))), (4, "a b"), (None, "A\tB"), (None, "d"), (7, "")]
+    go = [(6, " ".join(edited(chance, moved, 200)))]
+    go += [(4, "a b"), (None, "A\tB"), (None, "d"), (7, "")]
     documents = with_clashing_columns(documents_of(spark, stay + go))
     kept = OrderMinHash().drop_duplicates(documents)
     assert kept.columns == documents.columns

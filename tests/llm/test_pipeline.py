@@ -12,8 +12,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
-    rows = [(n, text, None, f"s{n % 2}" if n else None, text and len(text) or 0) for n, text in texts]
-    with_clashing_columns(frame(spark, rows, DOCUMENTS)).write.parquet(table_path(folder, "documents"))
+    rows = [(n, text, None, f"s{n % 2}" if n else None, len(text or "")) for n, text in texts]
+    documents = with_clashing_columns(frame(spark, rows, DOCUMENTS))
+    documents.write.parquet(table_path(folder, "documents"))
     frame(spark, labels, "doc_id long, quality int").write.parquet(table_path(folder, "labels"))
     return str(folder)
 
@@ -56,7 +57,7 @@ def test_only_the_shared_passage_is_cut(stages, texts):
 
 def test_the_mix_is_half_as_large_again_and_is_what_gets_tokenized(stages):
     before, mixed, tokens = stages[2:]
-    before_words, mixed_words = (table.text.str.split().str.len().sum() for table in (before, mixed))
+    before_words, mixed_words = (table.text.str.count(r"\S+").sum() for table in (before, mixed))
     assert mixed_words == pytest.approx(1.5 * before_words, abs=200)
     assert sorted(map(bytes.decode, tokens.decoded)) == sorted(mixed.text)
 

@@ -12,7 +12,9 @@ RESULT = ("doc_id", "n_words", "n_removed", "kept_text")
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    texts = [(math.inf if n is None else n, tuple((text or "").encode().split())) for n, text in rows]
+    texts = [
+        (math.inf if n is None else n, tuple((text or "").encode().split())) for n, text in rows
+    ]
     earliest = {}
     for rank, text in sorted(texts):
         for i in range(len(text) - window + 1):
@@ -26,7 +28,9 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(50, 10**7), (50, 8_000), (7, 30_000), (1, 50_000)])
+@pytest.mark.parametrize(
+    "window, shard_bytes", [(50, 10**7), (50, 8_000), (7, 30_000), (1, 50_000)]
+)
 def test_removal_matches_brute_force_however_the_work_is_cut(spark, window, shard_bytes):
     rows = repetitive_documents(window)
     documents = with_clashing_columns(documents_of(spark, rows))
@@ -39,7 +43,7 @@ def test_a_full_window_is_found_at_every_offset_from_the_blocks_and_a_shorter_ru
     rows = [(0, " ".join(first))]
     rows += [(n, " ".join(["new", *first[51 * n :][: 49 + n % 2], "end"])) for n in range(1, 60)]
     result = remove_earlier_passages(documents_of(spark, rows), shard_bytes=5_000)
-    assert dict(result.select("doc_id", "n_removed").collect()) == {n: n % 2 * 50 for n in range(60)}
+    assert_same_rows(result.select("doc_id", "n_removed"), [(n, n % 2 * 50) for n in range(60)])
 
 
 def test_fingerprints_that_share_their_first_half_stay_apart():

@@ -38,7 +38,7 @@ def test_the_column_wise_index_equals_sorted_suffixes(tmp_path, alphabet, longes
         strings = [[chance.randint(1, alphabet) for _ in range(size)] for size in sizes]
         with file_pair(str(tmp_path) if attempt % 2 else None) as files:
             index = build_index([np.array(string, np.int64) for string in strings], files)
-        suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
+        suffixes = sorted((s[i:], n, i) for n, s in enumerate(strings) for i in range(len(s) + 1))
         assert list(zip(index.string, index.start)) == [(n, at) for _, n, at in suffixes]
         assert list(index.preceding) == [([0] + strings[n])[at] for _, n, at in suffixes]
         shared = [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
@@ -49,7 +49,7 @@ def test_the_column_wise_index_equals_sorted_suffixes(tmp_path, alphabet, longes
 @pytest.mark.parametrize(
     "length, max_pieces, shard_bytes", [(400, 1024, 40_000), (400, 20, 90_000), (30, 200, 60_000)]
 )
-def test_removal_matches_brute_force_however_the_work_is_cut(spark, length, max_pieces, shard_bytes):
+def test_removal_matches_brute_force_however_it_is_cut(spark, length, max_pieces, shard_bytes):
     rows = repetitive_documents(length + max_pieces)
     documents = with_clashing_columns(documents_of(spark, rows))
     result = remove_repeated_bytes(documents, length, max_pieces, shard_bytes)
