@@ -22,8 +22,8 @@ from countyscope.llm.suffix_dedup import remove_repeated_bytes
 from countyscope.sources.tables import spread
 from countyscope.storage.workspace import output_folder
 
-# A repeated passage goes from this length on, which is about fifty short words.
-PASSAGE_BYTES = 256
+# A repeated passage goes from this length on, which is about fifty words of six bytes.
+PASSAGE_BYTES = 300
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
