@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countyscope.operators.joins import join_groups, salted_join
 from countyscope.storage.workspace import materialize, materialize_measured
 
 # The most links that one task resolves in memory; 16 MB of node ids.
@@ -35,18 +36,17 @@ def _resolve_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _star_step(links: DataFrame) -> DataFrame:
     """A large-star and a small-star step (Kiveris et al., 2014) on links that point downwards.
 
-    Neighbours are never listed: minima are partial aggregates, and joins can be split at hubs.
+    Neighbours are never listed: minima are partial aggregates, and joins are salted at hubs.
     """
 
     def lowest_neighbours(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("node").agg(F.min("root").alias("lowest"))
+        return pairs.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("links"))
 
     below_root = lowest_neighbours(links).withColumnRenamed("node", "root")
-    lifted = links.join(below_root, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
+    lifted = salted_join(links, below_root, ["root"], "left")
+    lifted = materialize(lifted.select("node", F.coalesce("lowest", "root").alias("root")))
     moving = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    hooked = lifted.join(lowest_neighbours(lifted), "node")
+    hooked = join_groups(lifted, lowest_neighbours(lifted), ["node"], "links")
     return hooked.select(moving.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

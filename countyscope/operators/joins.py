@@ -77,17 +77,16 @@ def join_nulls_equal(
     return joined.drop(*twins.values())
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffled inner or left join in which each hot key of ``rows`` is dealt over many tasks.
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
+    """Join with the ``hot`` keys, of ``count`` rows each, dealt over as many tasks as they need.
 
     Only the hot keys' partners are copied. The salt comes from a row's partition, so it parts even
     exact copies, and a retried task deals its rows as before.
     """
+    hot = broadcast_if_small(hot.select(*keys, F.ceil(hot["count"] / HOT_KEY_ROWS).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_salts"))
-    hot = broadcast_if_small(counts.where("_salts > 1"))
-    if hot.isEmpty():
-        return join_nulls_equal(rows, other, keys, how)
     dealt = join_nulls_equal(rows.withColumn("_salt", F.spark_partition_id()), hot, keys)
     dealt = dealt.withColumn("_salt", F.col("_salt") % salts)
     copied = join_nulls_equal(other, hot, keys)
@@ -96,6 +95,28 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_salt")
 
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled inner or left join that first counts ``rows`` by key, and salts the hot keys."""
+    counts = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot, any_hot = materialize_measured(counts, F.count("*"))
+    if not any_hot:
+        return join_nulls_equal(rows, other, keys, how)
+    return _salted(rows, other, keys, how, hot)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Inner-join rows to one row per key, whose column ``size`` counts them; hot keys are salted.
+
+    This is for aggregates that grow with the rows, and so are never worth weighing for a broadcast.
+    They are stored first, which also lets adaptive execution split a merely warm key.
+    """
+    groups, largest = materialize_measured(groups, F.max(size))
+    if largest <= HOT_KEY_ROWS:
+        return join_nulls_equal(rows, groups, keys, "inner")
+    hot = groups.where(F.col(size) > HOT_KEY_ROWS).select(*keys, F.col(size).alias("count"))
+    return _salted(rows, groups, keys, "inner", hot)
+
+
 class Lookup:
     """A table that is stored and weighed once: broadcast if it fits, else joined with salt."""
 

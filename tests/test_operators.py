@@ -197,6 +197,16 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_match(spark, monkeypatc
     assert len({task for key, _, task in placed if key is None}) == 3
 
 
+def test_rows_join_their_own_groups_with_the_hot_one_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    rows = spark.range(0, 600, 1, 12).selectExpr("struct(if(id % 4 = 0, id, -1)) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = joins.join_groups(rows, rows.groupBy("key").count(), ["key"], "count")
+        placed = tuples(joined.select("count", F.spark_partition_id()))
+    assert sorted(size for size, _ in placed) == [1] * 150 + [450] * 450
+    assert len({task for size, task in placed if size == 450}) == 3
+
+
 @pytest.mark.parametrize("task_links", [0, 1_000])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, task_links):
     nodes = random.Random(3).sample(range(-50, 500), 90)
