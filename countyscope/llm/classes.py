@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.llm.execution import settle
+from countyscope.operators.joins import join_groups
 
 
 def distinct_items(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -25,5 +26,5 @@ def distinct_items(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
 def with_leaders(items: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``leader`` to distinct items: the smallest row key in each one's component."""
     placed = items.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leaders = placed.groupBy("root").agg(F.min("key").alias("leader"))
-    return placed.join(leaders, "root").drop("root")
+    leaders = placed.groupBy("root").agg(F.min("key").alias("leader"), F.count("*").alias("items"))
+    return join_groups(placed, leaders, ["root"], "items").drop("root", "items")

@@ -23,7 +23,7 @@ from countyscope.llm.classes import distinct_items, with_leaders
 from countyscope.llm.columns import all_finite, block_pairs, fingerprint, row_key
 from countyscope.llm.execution import Batches, map_stream, schema_with, settle
 from countyscope.operators.components import connected_components, join_sets
-from countyscope.operators.joins import attach
+from countyscope.operators.joins import attach, join_groups
 
 _STRIP_ROWS = 256
 _MAX_BAND_BITS = 32
@@ -203,7 +203,7 @@ def embedding_duplicates(
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = items.select("content", "key", "node", "copies").join(counts, "node", "left")
     classes = with_leaders(counted, connected_components(found)).drop("key")
-    linked = rows.where("usable").join(classes, "content")
+    linked = join_groups(rows.where("usable"), classes, ["content"], "copies")
     component = F.when(F.col("usable"), F.col("leader.id")).otherwise(F.col("key.id"))
     return linked.unionByName(rows.where("NOT usable"), allowMissingColumns=True).select(
         F.col("key.id").alias("vec_id"),

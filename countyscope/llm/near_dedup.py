@@ -31,7 +31,7 @@ from countyscope.llm.classes import distinct_items, with_leaders
 from countyscope.llm.columns import block_pairs, fingerprint, packed, row_key, whole_text
 from countyscope.llm.execution import map_batches, schema_with, settle, settle_summed
 from countyscope.operators.components import connected_components
-from countyscope.operators.joins import attach
+from countyscope.operators.joins import Lookup, attach, join_groups
 
 # Besides its shingles, a text weighs this much in a block, which bounds the texts in one too.
 _TEXT_WEIGHT = 512
@@ -160,7 +160,7 @@ class OrderMinHash:
         ``kept`` marks the class's first row, and any exact repeats of that row.
         """
         rows = self._keyed(documents)
-        return rows.join(self._led_texts(rows).drop("key"), "content").select(
+        return join_groups(rows, self._led_texts(rows).drop("key"), ["content"], "copies").select(
             F.col("key.id").alias("doc_id"),
             F.col("leader.id").alias("class_id"),
             (F.col("key") == F.col("leader")).alias("kept"),
@@ -181,7 +181,7 @@ class OrderMinHash:
         )
 
     def _led_texts(self, rows: DataFrame) -> DataFrame:
-        """Each distinct text's ``content``, first row ``key`` and ``leader``."""
+        """Each distinct text's ``content``, ``copies``, first row ``key`` and ``leader``."""
         schema = schema_with(rows.drop("text"), "weight long, sketch array<long>")
         items = distinct_items(map_batches(rows, self._sketch, schema), ["weight", "sketch"])
         members = self._neighbourhoods(items, rows)
@@ -189,11 +189,12 @@ class OrderMinHash:
         large, any_large = settle_summed(
             members.groupBy("pivot").agg(blocks).where("blocks > 1"), F.lit(1)
         )
-        components = connected_components(self._links(self._blocks(members, large)))
+        large = Lookup(large, ["pivot"])
+        components = connected_components(self._links(self._blocks(large.join(members))))
         if any_large:
-            tiles = self._tiles(members.join(large, "pivot", "semi"), components)
+            tiles = self._tiles(large.join(members, "inner"), components)
             components = connected_components(components.union(self._links(tiles)))
-        return with_leaders(items.select("content", "key", "node"), components).drop("node")
+        return with_leaders(items.drop("weight", "sketch"), components).drop("node")
 
     def _sketch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         sequences = shingle_sequences(batch["text"], self.shingle_words)
@@ -208,7 +209,7 @@ class OrderMinHash:
         entries = items.select("node", F.explode("sketch").alias("band"))
         buckets = entries.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
         pivots = (
-            entries.join(buckets.where("n > 1"), "band")
+            join_groups(entries, buckets.where("n > 1"), ["band"], "n")
             .groupBy("node")
             .agg(F.collect_set("pivot").alias("pivots"))
         )
@@ -217,13 +218,13 @@ class OrderMinHash:
         return texts.select(F.explode("pivots").alias("pivot"), "node", "weight", "sketch", "text")
 
     @staticmethod
-    def _blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+    def _blocks(members: DataFrame) -> DataFrame:
         """Each neighbourhood as one tile, or a large one as blocks that all hold its pivot."""
         blocks = F.coalesce("blocks", F.lit(1))
         homes = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), blocks - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("pivot", "node"), blocks))
         )
-        dealt = attach(members, large, ["pivot"]).withColumn("side", F.explode(homes))
+        dealt = members.withColumn("side", F.explode(homes))
         return dealt.selectExpr("*", "side AS low", "side AS high", "node AS root")
 
     def _tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:

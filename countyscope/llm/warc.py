@@ -23,6 +23,7 @@ from countyscope.llm.arrays import changes, flat_bytes
 from countyscope.llm.columns import packed, unpacked, whole_text
 from countyscope.llm.execution import BATCH_BYTES, Batches, map_batches, map_stream, settle
 from countyscope.llm.warc_format import DamagedRecord, record_id, whole_number
+from countyscope.operators.joins import join_groups, salted_join
 from countyscope.storage.files import Folder
 
 _HEADER = "record_id string, record_type string, page_id long, url string, refers_to_record string"
@@ -50,7 +51,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.min("seniority")["page"].alias("first"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    firsts = large.join(shared, "digest").select("seniority.page", "first").distinct()
+    sharing = join_groups(large, shared, ["digest"], "pages")
+    firsts = sharing.select("seniority.page", "first").distinct()
     repeat = F.row_number().over(Window.partitionBy("page").orderBy("page"))
     return (
         rows.join(firsts, "page", "left")
@@ -264,13 +266,13 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     reduce payloads to what is needed of them before the call.
     """
     stored = settle(records)
-    responses = (
+    responses = settle(
         stored.where(F.col("record_type") == "response")
         .select("record_id", F.struct("page_id", *inherited).alias("response"))
         .dropDuplicates(["record_id"])
     )
     referring = stored.select(packed(), F.col("refers_to_record").alias("record_id"))
-    linked = referring.where("record_id IS NOT NULL").join(responses, "record_id", "left")
+    linked = salted_join(referring.where("record_id IS NOT NULL"), responses, ["record_id"], "left")
     rows = linked.unionByName(referring.where("record_id IS NULL"), allowMissingColumns=True)
     filled = {name: F.coalesce(F.col("response")[name], F.col("row")[name]) for name in inherited}
     filled["refers_to"] = F.col("response.page_id")

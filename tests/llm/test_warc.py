@@ -41,7 +41,8 @@ def test_pages_make_the_round_trip_through_segments_chunks_and_revisits(spark, t
         [(n, (html or "").encode(), kind, first, None) for n, _, html, kind, first in pages],
     )
     assert records.where("page_id = -5").first().url == "http://a.test/%C3%A9"
-    stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("crawl/*.warc.gz"))
+    archives = tmp_path.glob("crawl/*.warc.gz")
+    stored = b"".join(gzip.decompress(archive.read_bytes()) for archive in archives)
     assert stored.startswith(b"WARC/1.1\r\n") and stored.count(b"WARC-Type: revisit") == 4
 
 
