@@ -43,7 +43,8 @@ def consult_corpus(
 ) -> DataFrame:
     """Run one exchange over rows of ``key``, ``start`` and ``text``, and return the conclusions.
 
-    The texts are shuffled once; both passes over a shard read that one shuffle.
+    The texts are shuffled once; both passes over a shard read that one shuffle. ``reply`` gets a
+    bucket's entries in a fixed order, so a retried task answers as the lost one did.
     """
     buckets = math.ceil(shards / 2)
 
@@ -61,6 +62,7 @@ def consult_corpus(
         )
 
     def answer(packs: pa.Table) -> pa.Table:
+        packs = packs.sort_by("sender")
         data, offsets = flat_bytes(packs["pack"])
         replies = reply(data.view(entry_type)).astype(np.uint8)
         parts = np.split(replies, offsets[1:-1] // entry_type.itemsize)

@@ -134,7 +134,7 @@ class _Pieces:
 
 
 def _triage(entries: np.ndarray, max_pieces: int) -> np.ndarray:
-    """What is to become of each piece. One shard is asked for the bytes of those to index."""
+    """What is to become of each piece. Only its first holder is asked for a piece to index."""
     examples, piece = distinct(entries["high"], entries["low"], entries["anchor"])
     _, group = distinct(entries["anchor"][examples])
     repeated = np.bincount(piece, 1 + (entries["flags"] & _REPEATED)) > 1
@@ -142,7 +142,9 @@ def _triage(entries: np.ndarray, max_pieces: int) -> np.ndarray:
     crowded = (pieces > max_pieces) | (np.bincount(group[piece], entries["flags"] & _CROWDED) > 0)
     undecided = (pieces > 1) & (np.bincount(group, ~repeated) > 0)
     replies = np.where(repeated[piece], _REPEATED, 0)
-    replies[examples[undecided[group]]] |= _TO_INDEX
+    firsts = np.full(len(examples), len(entries))
+    np.minimum.at(firsts, piece, np.arange(len(entries)))
+    replies[firsts[undecided[group]]] |= _TO_INDEX
     return np.where(crowded[group[piece]], _CROWDED, replies)
 
 
