@@ -17,6 +17,7 @@ from countyscope.llm.arrays import as_matrix, enumerate_runs, offsets_of
 from countyscope.llm.columns import all_finite
 
 _TILE_SCORES = 1 << 20
+_TASKS_PER_CORE = 64
 
 
 def _product_type(vectors: np.ndarray) -> type:
@@ -64,7 +65,7 @@ def top_k_search(
     candidates: DataFrame,
     k: int = 5,
     skip_own: bool = True,
-    block_rows: int = 8192,
+    block_values: int = 1 << 21,
     fan_in: int = 64,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -72,7 +73,7 @@ def top_k_search(
     Both sides have an integer ``vec_id`` and an ``embedding``; other columns are ignored. Integer
     vectors give exact long scores, which saturate at the type's ends; others give doubles. Ties
     go to the smaller id, and ``skip_own`` passes over candidates with the query's id. A task
-    holds about ``block_rows`` vectors of each side, and a merge at most ``fan_in`` lists.
+    holds about ``block_values`` components of each side, and a merge at most ``fan_in`` lists.
 
     Rows with a null id, or a vector that is null or not wholly finite, take no part. A shorter
     vector is filled up with zeros. A repeated query is answered once, while a repeated candidate
@@ -97,12 +98,17 @@ def top_k_search(
             other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
         )
 
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(candidates.count() / block_rows), math.ceil(cores / blocks))
+    def parts_for(rows: DataFrame) -> int:
+        (values,) = rows.agg(F.sum(F.array_size("embedding") + 1)).first()
+        return math.ceil((values or 1) / block_values)
+
+    blocks, cores = parts_for(queries), queries.sparkSession.sparkContext.defaultParallelism
+    shards = max(parts_for(candidates), math.ceil(cores / blocks))
     lists = (
         dealt(usable(queries, True).distinct(), "block", blocks, "shard", shards)
         .unionByName(dealt(usable(candidates, False), "shard", shards, "block", blocks))
+        # A tile is few bytes but much work, so Spark must not merge tiles by their size.
+        .repartition(min(shards * blocks, _TASKS_PER_CORE * cores), "shard", "block")
         .groupBy("shard", "block")
         .applyInArrow(
             lambda table: _search_shard(table, k, skip_own, dtype),

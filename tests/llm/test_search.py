@@ -31,7 +31,7 @@ def test_integer_search_is_exact_through_ties_tiles_and_a_deep_merge(spark, scal
     rows += [(n, [scale] * 3) for n in range(200, 270)] + rows[:10]
     rows += [(None, [9, 9, 9]), (300, None), (305, [1, None, 1]), (310, []), (315, [1, 2, 3, 4])]
     vectors = with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<long>"))
-    found = top_k_search(vectors.where("vec_id % 5 = 0"), vectors, k=4, block_rows=24, fan_in=3)
+    found = top_k_search(vectors.where("vec_id % 5 = 0"), vectors, k=4, block_values=96, fan_in=3)
     queries = [row for row in rows if (row[0] or 0) % 5 == 0]
     assert_same_rows(found, brute_force(queries, rows, 4))
     assert "Join" not in physical_plan(found) and "Broadcast" not in physical_plan(found)
