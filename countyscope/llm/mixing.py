@@ -9,6 +9,7 @@ reaches its middle token.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,3 +163,21 @@ def training_order(
         .orderBy("position", "row.source", "row.doc_id")
         .select("row.*")
     )
+
+
+def with_stored_position(ordered: DataFrame) -> DataFrame:
+    """Add or replace ``position``: each row's place from 0 in an order that it no longer shows.
+
+    Spark reads Parquet files largest first, so for rows read straight from files the order is that
+    of the files' names. For other rows it is that of their partitions, and they are stored first.
+    """
+    try:
+        file = ordered.metadataColumn("_metadata")
+        rows = ordered.select(packed(), file.file_path.alias("part"), file.row_index.alias("at"))
+    except AnalysisException:
+        part, at = F.spark_partition_id(), F.monotonically_increasing_id()
+        rows = materialize(ordered.select(packed(), part.alias("part"), at.alias("at")))
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy("part"))
+    shifts = rows.groupBy("part").agg((rows_so_far - F.max("at") - 1).alias("shift"))
+    placed = attach(rows, shifts, ["part"]).withColumn("position", F.col("at") + F.col("shift"))
+    return unpacked(placed, "position")

@@ -59,7 +59,25 @@ def test_the_mix_is_half_as_large_again_and_is_what_gets_tokenized(stages):
     before, mixed, tokens = stages[2:]
     before_words, mixed_words = (table.text.str.count(r"\S+").sum() for table in (before, mixed))
     assert mixed_words == pytest.approx(1.5 * before_words, abs=200)
-    assert sorted(map(bytes.decode, tokens.decoded)) == sorted(mixed.text)
+    decoded = zip(tokens.position, map(bytes.decode, tokens.decoded))
+    assert sorted(decoded) == list(enumerate(mixed.text))
+
+
+@pytest.mark.parametrize(
+    "stage, rows_left",
+    [
+        (corpus_pipeline.drop_near_duplicates, {1: 1, 3: 1, 4: 1, None: 1}),
+        (corpus_pipeline.cut_repeated_passages, {1: 1, 2: 1, 4: 1, None: 1}),
+        (corpus_pipeline.mix_sources, {3: 4, 4: 1, None: 2}),
+        (corpus_pipeline.tokenize, {1: 1, 2: 1, 3: 2, 4: 1, None: 1}),
+    ],
+)
+def test_a_stage_on_its_own_takes_odd_rows(spark, texts, stage, rows_left):
+    long = " ".join(words(random.Random(17), 100_000))
+    rows = [(1, None, "a"), (2, "", "a"), *[(3, texts[3], "a")] * 2, (4, long, "b")]
+    rows = [(n, text, None, source, None) for n, text, source in [*rows, (None, texts[5], None)]]
+    result = stage(spark, with_clashing_columns(frame(spark, rows, DOCUMENTS)), "unused")
+    assert dict(result.groupBy("doc_id").count().collect()) == rows_left
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
