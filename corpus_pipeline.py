@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to token ids and their training order.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of the documents. No documents give no documents.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.llm.columns import packed
-from countyscope.llm.mixing import cycled_schedules, training_order
+from countyscope.llm.mixing import cycled_schedules, training_order, with_stored_position
 from countyscope.llm.near_dedup import OrderMinHash
 from countyscope.llm.quality import score_quality
 from countyscope.llm.queries import (
@@ -67,8 +67,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` of every row; null is empty."""
-    encoded = default_codec(spark).encode(docs, keep=("doc_id", "source"))
+    """Every row's training ``position``, ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``.
+
+    A null or empty text has no tokens.
+    """
+    keep = ("position", "doc_id", "source")
+    encoded = default_codec(spark).encode(with_stored_position(docs), keep)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
