@@ -59,8 +59,8 @@ def _leaders(
 ) -> DataFrame:
     """The highest-scoring counties, with attributes and ``details`` drawn from all their rows.
 
-    Scoring reads a few narrow measures. The leaders' keys then become a filter that reaches the
-    scan, so only their own wide rows are shuffled.
+    Scoring reads a few narrow measures. The leaders' keys then become a filter ahead of any shuffle,
+    so only their own wide rows travel. On a stored fact the filter reaches the Parquet reader too.
     """
     best = scores.select("county_fips", score).orderBy(*highest_first(score)).take(limit)
     schema = f"county_fips string, {score} decimal(6,2)"
