@@ -59,7 +59,9 @@ def _best_versions(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.sort_values(_RECENCY).drop_duplicates(list(ESTIMATE_KEY), keep="last")
 
 
-def _withdraw_and_add(_, arriving: Iterator[pd.DataFrame], state: GroupState):
+def _withdraw_and_add(
+    _: tuple, arriving: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Bring a group's current rows up to date, and emit how the counts of their values change."""
     before = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
     current = before
@@ -69,7 +71,8 @@ def _withdraw_and_add(_, arriving: Iterator[pd.DataFrame], state: GroupState):
     state.update((saved.getvalue(),))
     signed = [current[0].assign(counties=1), *(rows.assign(counties=-1) for rows in before)]
     changed = pd.concat(signed).drop_duplicates([*ESTIMATE_KEY, *_RECENCY], keep=False)
-    yield changed[[*STATE_MEASURE, "units", "counties"]]
+    if len(changed):
+        yield changed[[*STATE_MEASURE, "units", "counties"]]
 
 
 def level_changes(raw: DataFrame, counties: DataFrame) -> DataFrame:
