@@ -98,31 +98,50 @@ def aligns(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
     return True
 
 
+class _Overlaps:
+    """How many items one of several sets shares with each earlier one."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self._sizes = np.array([len(items) for items in sets])
+        self._offsets, self._items = offsets_of(self._sizes), distinct(np.concatenate(sets))[1]
+        self._present = np.zeros(len(self._items), bool)
+
+    def needed(self, one: int, others: np.ndarray | int, threshold: float) -> np.ndarray:
+        """The shared items at which the Jaccard index reaches ``threshold``."""
+        total = self._sizes[one] + self._sizes[others]
+        return np.ceil(total * threshold / (1 + threshold) - 1e-9).astype(int)
+
+    def reaching(self, one: int, others: np.ndarray, threshold: float) -> np.ndarray:
+        """Those of the earlier sets ``others`` whose Jaccard index reaches ``threshold``."""
+        if not len(others):
+            return others
+        earlier, own, _ = np.split(self._items, self._offsets[one : one + 2])
+        self._present[own] = True
+        shared = np.add.reduceat(self._present[earlier], self._offsets[:one], dtype=np.int32)
+        self._present[own] = False
+        return others[shared[others] >= self.needed(one, others, threshold)]
+
+
 def _link_texts(texts: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
     """Links that span the classes among some texts; those with one ``root`` are linked already."""
     sequences = shingle_sequences(texts["text"], shingle_words)
-    lengths = np.array([len(sequence) for sequence in sequences])
-    offsets, sketches = offsets_of(lengths), as_matrix(texts["sketch"], np.int64)
-    codes = np.split(distinct(np.concatenate(sequences))[1], offsets[1:-1])
-    labelled = distinct(np.concatenate([occurrence_labelled(s) for s in sequences]))[1]
+    ends = np.cumsum([len(sequence) for sequence in sequences])
+    codes = np.split(distinct(np.concatenate(sequences))[1], ends[:-1])
+    labelled = [occurrence_labelled(sequence) for sequence in sequences]
+    occurrences = _Overlaps(labelled)
+    kinds = _Overlaps([each[each == scrambled(plain)] for each, plain in zip(labelled, sequences)])
     nodes, root, side = (texts[name].to_numpy().copy() for name in ("node", "root", "side"))
-    across = side.min() < side.max()
+    sketches, across = as_matrix(texts["sketch"], np.int64), side.min() < side.max()
 
-    present = np.zeros(len(labelled), bool)
     for text in range(1, len(texts)):
         open_pairs = (root[:text] != root[text]) & ((side[:text] != side[text]) == across)
         others = np.flatnonzero(open_pairs)
         others = others[(sketches[others] == sketches[text]).any(axis=1)]
-        if not len(others):
-            continue
         # No alignment can match more shingles than two texts share in any order.
-        own = labelled[offsets[text] : offsets[text + 1]]
-        present[own] = True
-        shared = np.add.reduceat(present[labelled[: offsets[text]]], offsets[:text], dtype=np.int32)
-        present[own] = False
-        needed = np.ceil((lengths[:text] + lengths[text]) * threshold / (1 + threshold) - 1e-9)
-        for other in others[shared[others] >= needed[others]]:
-            if root[other] != root[text] and aligns(codes[text], codes[other], int(needed[other])):
+        for other in occurrences.reaching(text, kinds.reaching(text, others, threshold), threshold):
+            if root[other] == root[text]:
+                continue
+            if aligns(codes[text], codes[other], occurrences.needed(text, other, threshold)):
                 root[root == root[text]] = root[other]
     return pa.table({"node": nodes, "root": root}).filter(root != texts["root"].to_numpy())
 
@@ -132,9 +151,11 @@ class OrderMinHash:
 
     Similarity is the Jaccard index of the shingles that can be matched in order: the matched ones
     over the matched plus the unmatched of both texts. It equals the usual index for local edits,
-    and falls when passages change places. Case and the kind of white space do not count. No link
-    is below ``threshold``. With the defaults, a pair right at it shares no band once in 38,000
-    times. A task holds about two blocks of ``block_shingles``, which does not change the result.
+    and falls when passages change places. The usual index of distinct shingles must reach
+    ``threshold`` too, so a shared loop of filler does not make two texts alike. Case and the kind
+    of white space do not count. With the defaults, a pair right at the threshold shares no band
+    once in 38,000 times. A task holds about two blocks of ``block_shingles``, which does not change
+    the result.
 
     A text shorter than a shingle matches only the same words. Null, empty and blank texts form one
     class. Texts of any length are compared whole. A null id counts as the largest. Columns other

@@ -1,6 +1,5 @@
 import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -29,12 +28,12 @@ def common_subsequence(one: list, other: list) -> int:
 def brute_force(rows: list[tuple]) -> list:
     texts = [(text or "").lower().encode().split() for _, text in rows]
     shingles = [[tuple(text[i : i + 5]) for i in range(max(len(text) - 4, 1))] for text in texts]
-    bags = list(map(Counter, shingles))
+    kinds = list(map(set, shingles))
 
     def similar(i: int, j: int) -> bool:
         needed = (len(shingles[i]) + len(shingles[j])) * 4 / 9
-        possible = min(len(shingles[i]), len(shingles[j])) >= needed <= (bags[i] & bags[j]).total()
-        return possible and common_subsequence(shingles[i], shingles[j]) >= needed
+        alike = len(kinds[i] & kinds[j]) >= (len(kinds[i]) + len(kinds[j])) * 4 / 9
+        return alike and common_subsequence(shingles[i], shingles[j]) >= needed
 
     pairs = [pair for pair in itertools.combinations(range(len(rows)), 2) if similar(*pair)]
     return smallest_reachable([doc_id for doc_id, _ in rows], pairs)
@@ -43,8 +42,9 @@ def brute_force(rows: list[tuple]) -> list:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     chance = random.Random(8)
-    original, long = words(chance, 120), words(chance, 30)
-    family = [edited(chance, original, chance.randint(1, 6)) for _ in range(70)] + [long] * 40
+    original, copied = words(chance, 120), words(chance, 30)
+    family = [edited(chance, original, chance.randint(1, 6)) for _ in range(70)] + [copied] * 40
+    family += [words(chance, 10) + ["buy", "now"] * 100 for _ in range(3)]
     return repetitive_documents(8) + [(2000 + n, " ".join(text)) for n, text in enumerate(family)]
 
 
