@@ -35,6 +35,7 @@ from countyscope.operators.joins import Lookup, attach, join_groups
 
 # Besides its shingles, a text weighs this much in a block, which bounds the texts in one too.
 _TEXT_WEIGHT = 512
+_RANKS_AT_ONCE = 1 << 20
 _FIRST_BAND_WIDTH = 32
 
 
@@ -65,8 +66,11 @@ def order_sketches(sequences: list[np.ndarray], bands: int, band_shingles: int)
     sketches = np.empty((len(sequences), bands), np.uint64)
     for sketch, shingles in zip(sketches, sequences):
         labelled, taken = occurrence_labelled(shingles), min(band_shingles, len(shingles))
-        lowest = np.argpartition(rankings * labelled.astype(np.uint32), taken - 1)[:, :taken]
-        sketch[:] = (labelled[np.sort(lowest)] * by_place[:, :taken]).sum(axis=1)
+        at_once = max(_RANKS_AT_ONCE // len(shingles), 1)
+        for some in (slice(first, first + at_once) for first in range(0, bands, at_once)):
+            lowest = np.argpartition(rankings[some] * labelled.astype(np.uint32), taken - 1)
+            in_order = labelled[np.sort(lowest[:, :taken])]
+            sketch[some] = (in_order * by_place[some, :taken]).sum(axis=1)
     return sketches.view(np.int64)
 
 
