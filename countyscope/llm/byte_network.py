@@ -58,7 +58,7 @@ class ByteNetwork:
 
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "ByteNetwork":
-        """Random filters and an output of one half for every text."""
+        """Random filters and an output of 0.88 for every text: good until shown otherwise."""
 
         def normal(*shape: int, scale: float) -> np.ndarray:
             return random.normal(0, scale, shape).astype(np.float32)
@@ -70,7 +70,7 @@ class ByteNetwork:
             normal(FILTERS + 1, HIDDEN, scale=FILTERS**-0.5),
             normal(HIDDEN, scale=0),
             normal(HIDDEN, scale=0),
-            normal(1, scale=0),
+            normal(1, scale=0) + 2,
         )
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ def fit_quality_network(
     The sample is bounded: at most ``sample_texts`` distinct labelled texts, drawn by hash from all,
     and of each at most ``chunks_per_text`` chunks, spread over its whole length. That is 25 MB by
     default. Null ids and labels other than 0 and 1 are left out, and repeated rows count once.
-    With nothing to learn from, the network gives every text one half.
+    With nothing to learn from, the network gives every text 0.88, so a filter keeps them all.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(
         "doc_id", F.col("quality").cast("int").alias("label")

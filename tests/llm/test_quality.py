@@ -69,7 +69,8 @@ def test_the_fit_does_not_depend_on_partitioning(labelled, network):
     assert np.array_equal(again.filters, network.filters)
 
 
-def test_without_labels_every_text_gets_one_half(spark):
+def test_without_labels_every_text_is_presumed_good(spark):
     network = fit_quality_network(documents_of(spark, []), frame(spark, [], LABELS))
-    assert score_quality(documents_of(spark, [(1, "any")]), network).first().score == 0.5
+    scored = score_quality(documents_of(spark, [(1, "any")]), network)
+    assert scored.first().score == pytest.approx(0.88, abs=0.001)
     assert score_quality(documents_of(spark, []), network).collect() == []
