@@ -208,7 +208,9 @@ def _repeated_ranges(
         shards = shard_count(sizes[_TO_INDEX], shard_bytes)
         indexed = (
             triaged.where(kind == _TO_INDEX)
-            .withColumn("shard", F.pmod("anchor", shards))
+            .withColumn("shard", F.pmod("anchor", shards).cast("int"))
+            # Left to itself, Spark would merge these small but slow tasks by their size.
+            .repartitionById(shards, "shard")
             .groupBy("shard")
             .applyInArrow(
                 lambda pieces: _index_pieces(pieces, length, anchor_bytes, folder), ranges.schema
