@@ -29,7 +29,7 @@ from countyscope.llm.arrays import (
 )
 from countyscope.llm.classes import distinct_items, with_leaders
 from countyscope.llm.columns import block_pairs, fingerprint, packed, row_key, whole_text
-from countyscope.llm.execution import map_batches, schema_with, settle, settle_summed
+from countyscope.llm.execution import map_batches, schema_with, settle
 from countyscope.operators.components import connected_components
 from countyscope.operators.joins import Lookup, attach, join_groups
 
@@ -211,12 +211,10 @@ class OrderMinHash:
         items = distinct_items(map_batches(rows, self._sketch, schema), ["weight", "sketch"])
         members = self._neighbourhoods(items, rows)
         blocks = F.ceil(F.sum("weight") / self.block_shingles).alias("blocks")
-        large, any_large = settle_summed(
-            members.groupBy("pivot").agg(blocks).where("blocks > 1"), F.lit(1)
-        )
-        large = Lookup(large, ["pivot"])
+        oversize = settle(members.groupBy("pivot").agg(blocks).where("blocks > 1"))
+        large = Lookup(oversize, ["pivot"])
         components = connected_components(self._links(self._blocks(large.join(members))))
-        if any_large:
+        if not oversize.isEmpty():
             tiles = self._tiles(large.join(members, "inner"), components)
             components = connected_components(components.union(self._links(tiles)))
         return with_leaders(items.drop("weight", "sketch"), components).drop("node")

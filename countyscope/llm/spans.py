@@ -23,7 +23,9 @@ def with_spans(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def covered(spans: Column) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum, span: sum + span.end - span.start)
+    """The total length of the spans."""
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, nothing, lambda total, span: total + span.end - span.start)
 
 
 def gaps(spans: Column, length: Column) -> Column:
