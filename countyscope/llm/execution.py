@@ -1,5 +1,6 @@
 """Bounds on the memory of Python tasks and on the disk that finished steps hold."""
 
+import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_LOCK = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,12 +56,13 @@ def settle(rows: DataFrame) -> DataFrame:
     would add up on the executors' disks. A DataFrame takes the setting when it is made.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_CLEANUP_SETTING)
-    conf.set(_CLEANUP_SETTING, "true")
-    try:
-        tidy = rows.select("*")
-    finally:
-        conf.set(_CLEANUP_SETTING, before)
+    with _CLEANUP_LOCK:
+        before = conf.get(_CLEANUP_SETTING)
+        conf.set(_CLEANUP_SETTING, "true")
+        try:
+            tidy = rows.select("*")
+        finally:
+            conf.set(_CLEANUP_SETTING, before)
     return materialize(tidy)
 
 
