@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from countyscope.llm.columns import whole_text
 from countyscope.operators.joins import broadcast_if_small
 
+_WINNERS_PER_LANE = 16
+
 
 def text_lot() -> Column:
     """A document's lot in the draw. It depends on the text alone, so copies count once."""
@@ -17,15 +19,14 @@ def text_lot() -> Column:
 def draw_texts(
     documents: DataFrame, lots: DataFrame, size: int, per: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``size`` lowest distinct rows of ``lot`` and ``label``, per group, with their ``text``.
+    """At most ``size`` distinct rows of ``lot`` and ``label``, per group, with their ``text``.
 
-    The draw is made on hashes, and only the winners' texts are shuffled.
+    The draw is made on hashes, and only the winners' texts are shuffled. A group is dealt into
+    lanes whose lowest lots win, so not even its contenders meet in one task.
     """
-    lots = lots.select("lot", "label").distinct()
-    if per:
-        place = F.row_number().over(Window.partitionBy(*per).orderBy("lot"))
-        winners = lots.withColumn("place", place).where(F.col("place") <= size).drop("place")
-    else:
-        winners = lots.orderBy("lot", "label").limit(size)
+    lanes = max(size // _WINNERS_PER_LANE, 1)
+    lane = Window.partitionBy(*per, F.pmod("lot", lanes)).orderBy("lot", "label")
+    placed = lots.select("lot", "label").distinct().withColumn("place", F.row_number().over(lane))
+    winners = placed.where(F.col("place") <= size // lanes).drop("place")
     texts = documents.select(text_lot(), whole_text().alias("text"))
     return texts.join(broadcast_if_small(winners), "lot").dropDuplicates(["lot", "label"])
