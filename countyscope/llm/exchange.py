@@ -4,7 +4,8 @@ Texts are dealt into shards of bounded size. A shard lists its distinct fingerpr
 packed into one array per bucket, to the buckets that own their hash ranges. A bucket sees all
 shards' entries for its range and replies with a byte per entry. Positions never travel: the shard
 derives its list again and reads the replies against it. A fingerprint that fills a third of the
-corpus still costs one entry per shard.
+corpus still costs one entry per shard. Packs shrink as the corpus grows, down to a row per entry;
+larger shards put that off.
 """
 
 import math
@@ -13,13 +14,14 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countyscope.llm.arrays import changes, flat_bytes
 
 SHARD_BYTES = 3 << 20
+_SHARDS_PER_TASK = 4
 
 
 class Inquiry(Protocol):
@@ -33,6 +35,13 @@ class Inquiry(Protocol):
         """The shard's result, given the reply to each entry."""
 
 
+def _packs(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the items between each two bounds, as one binary value."""
+    offsets = pa.py_buffer((bounds * items.itemsize).astype(np.int32))
+    buffers = [None, offsets, pa.py_buffer(items.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def consult_corpus(
     texts: DataFrame,
     shards: int,
@@ -47,17 +56,18 @@ def consult_corpus(
     bucket's entries in a fixed order, so a retried task answers as the lost one did.
     """
     buckets = math.ceil(shards / 2)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(shards / _SHARDS_PER_TASK), min(shards, cores))
 
     def send(shard: pa.Table) -> pa.Table:
         inquiry = inquire(shard)
         bucket = ((inquiry.hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         firsts = np.flatnonzero(changes(bucket))
-        packs = [part.tobytes() for part in np.split(inquiry.entries, firsts)[1:]]
         return pa.table(
             {
                 "sender": pa.repeat(shard["shard"][0], len(firsts)),
-                "bucket": bucket[firsts].astype(np.int64),
-                "pack": pa.array(packs, pa.binary()),
+                "bucket": bucket[firsts].astype(np.int32),
+                "pack": _packs(inquiry.entries, np.append(firsts, len(bucket))),
             }
         )
 
@@ -65,21 +75,22 @@ def consult_corpus(
         packs = packs.sort_by("sender")
         data, offsets = flat_bytes(packs["pack"])
         replies = reply(data.view(entry_type)).astype(np.uint8)
-        parts = np.split(replies, offsets[1:-1] // entry_type.itemsize)
-        return packs.set_column(2, "pack", pa.array(map(bytes, parts), pa.binary()))
+        return packs.set_column(2, "pack", _packs(replies, offsets // entry_type.itemsize))
 
     def conclude(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        in_order = b"".join(replies.sort_by("bucket")["pack"].to_pylist())
-        return inquire(shard).conclude(np.frombuffer(in_order, np.uint8))
+        return inquire(shard).conclude(flat_bytes(replies.sort_by("bucket")["pack"])[0])
+
+    def evenly_by(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(tasks, number).groupBy(number)
 
-    def by_shard():
-        shard = F.pmod(F.xxhash64("key", "start"), shards)
-        return texts.select("key", "start", "text", shard.alias("shard")).groupBy("shard")
+    def by_shard() -> GroupedData:
+        shard = F.pmod(F.xxhash64("key", "start"), shards).cast("int")
+        return evenly_by(texts.select("key", "start", "text", shard.alias("shard")), "shard")
 
-    pack_schema = "sender long, bucket long, pack binary"
+    pack_schema = "sender int, bucket int, pack binary"
     sent = by_shard().applyInArrow(send, pack_schema)
-    answered = sent.groupBy("bucket").applyInArrow(answer, pack_schema)
-    return by_shard().cogroup(answered.groupBy("sender")).applyInArrow(conclude, schema)
+    answered = evenly_by(sent, "bucket").applyInArrow(answer, pack_schema)
+    return by_shard().cogroup(evenly_by(answered, "sender")).applyInArrow(conclude, schema)
 
 
 def shard_count(total_bytes: int | None, shard_bytes: int) -> int:

@@ -3,10 +3,12 @@ import math
 import numpy as np
 import pytest
 
+from countyscope.llm import substring_dedup
 from countyscope.llm.arrays import distinct
+from countyscope.llm.queries import read_corpus
 from countyscope.llm.substring_dedup import remove_earlier_passages
 from tests.llm.corpus import documents_of, repetitive_documents, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 RESULT = ("doc_id", "n_words", "n_removed", "kept_text")
 
@@ -55,3 +57,17 @@ def test_fingerprints_that_share_their_first_half_stay_apart():
 def test_a_corpus_without_a_window_is_left_alone(spark, rows):
     result = remove_earlier_passages(documents_of(spark, rows))
     assert_same_rows(result.select(*RESULT), brute_force(rows, 50))
+
+
+def test_an_exchange_shuffles_the_texts_once(spark, small_dir, monkeypatch):
+    plans, consult = [], substring_dedup.consult_corpus
+
+    def recorded(*arguments):
+        (result := consult(*arguments)).collect()
+        plans.append(physical_plan(result).partition("Initial Plan")[0])
+        return result
+
+    monkeypatch.setattr(substring_dedup, "consult_corpus", recorded)
+    remove_earlier_passages(read_corpus(spark, small_dir), shard_bytes=20_000)
+    # Texts, entries and replies are shuffled, and the texts' shuffle is read a second time.
+    assert {(plan.count("- Exchange"), plan.count("ReusedExchange")) for plan in plans} == {(3, 1)}
