@@ -74,6 +74,17 @@ def order_sketches(sequences: list[np.ndarray], bands: int, band_shingles: int)
     return sketches.view(np.int64)
 
 
+def _sketch(
+    batch: pa.RecordBatch, shingle_words: int, bands: int, band_shingles: int
+) -> pa.RecordBatch:
+    """Replace each text by its ``weight`` in a block and its ``sketch``."""
+    sequences = shingle_sequences(batch["text"], shingle_words)
+    weights = pa.array([len(sequence) + _TEXT_WEIGHT for sequence in sequences], pa.int64())
+    sketches = as_lists(order_sketches(sequences, bands, band_shingles))
+    described = batch.drop_columns("text").append_column("weight", weights)
+    return described.append_column("sketch", sketches)
+
+
 def _aligned_in_band(short: np.ndarray, long: np.ndarray, skips: int) -> int:
     """The longest common subsequence, if it leaves out at most ``skips`` items of ``short``."""
     width = len(long) - len(short) + 2 * skips + 1
@@ -208,7 +219,9 @@ class OrderMinHash:
     def _led_texts(self, rows: DataFrame) -> DataFrame:
         """Each distinct text's ``content``, ``copies``, first row ``key`` and ``leader``."""
         schema = schema_with(rows.drop("text"), "weight long, sketch array<long>")
-        items = distinct_items(map_batches(rows, self._sketch, schema), ["weight", "sketch"])
+        shape = self.shingle_words, self.bands, self.band_shingles
+        sketched = map_batches(rows, lambda batch: _sketch(batch, *shape), schema)
+        items = distinct_items(sketched, ["weight", "sketch"])
         members = self._neighbourhoods(items, rows)
         blocks = F.ceil(F.sum("weight") / self.block_shingles).alias("blocks")
         oversize = settle(members.groupBy("pivot").agg(blocks).where("blocks > 1"))
@@ -219,13 +232,6 @@ class OrderMinHash:
             components = connected_components(components.union(self._links(tiles)))
         return with_leaders(items.drop("weight", "sketch"), components).drop("node")
 
-    def _sketch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        sequences = shingle_sequences(batch["text"], self.shingle_words)
-        weights = pa.array([len(sequence) + _TEXT_WEIGHT for sequence in sequences], pa.int64())
-        sketches = as_lists(order_sketches(sequences, self.bands, self.band_shingles))
-        described = batch.drop_columns("text").append_column("weight", weights)
-        return described.append_column("sketch", sketches)
-
     @staticmethod
     def _neighbourhoods(items: DataFrame, rows: DataFrame) -> DataFrame:
         """Each text that shares a band, once for every first member (``pivot``) of its buckets."""
@@ -271,11 +277,9 @@ class OrderMinHash:
         )
 
     def _links(self, tiles: DataFrame) -> DataFrame:
+        rule = self.shingle_words, self.threshold
         return (
             tiles.select("pivot", "low", "high", "side", "node", "root", "sketch", "text")
             .groupBy("pivot", "low", "high")
-            .applyInArrow(
-                lambda texts: _link_texts(texts, self.shingle_words, self.threshold),
-                "node long, root long",
-            )
+            .applyInArrow(lambda texts: _link_texts(texts, *rule), "node long, root long")
         )
