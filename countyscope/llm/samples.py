@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countyscope.llm.columns import whole_text
 from countyscope.operators.joins import broadcast_if_small
 
-_WINNERS_PER_LANE = 16
+_WINNERS_PER_LANE = 4
 
 
 def text_lot() -> Column:
