@@ -117,18 +117,17 @@ def _search_by_cell(points: DataFrame, row_count: int, axes: list[str], count: i
         return dealt.groupBy("cell", "block").applyInPandas(answer, schema)
 
     at_home = housed.selectExpr("*", "0 AS block", "true AS asks", "true AS resides")
-    at_home = materialize(answered(at_home))
-    visitors = at_home.selectExpr(
-        "key", *axes, "cell AS home", "'' AS cell", "array_max(distance) AS reach"
-    )
-    for level in levels:
-        visitors = _descend(visitors, level, axes)
-    visits = _with_hosts(materialize(visitors.where("cell <> home").drop("home")), housed)
-    return (
-        at_home.union(answered(visits))
-        .select("key", F.inline(F.arrays_zip("peer", "distance")))
-        .where((F.col("peer") != F.col("key")) & (F.col("distance") < math.inf))
-    )
+    found = materialize(answered(at_home))
+    if levels:
+        visitors = found.selectExpr(
+            "key", *axes, "cell AS home", "'' AS cell", "array_max(distance) AS reach"
+        )
+        for level in levels:
+            visitors = _descend(visitors, level, axes)
+        visitors = materialize(visitors.where("cell <> home").drop("home"))
+        found = found.union(answered(_with_hosts(visitors, housed)))
+    pairs = found.select("key", F.inline(F.arrays_zip("peer", "distance")))
+    return pairs.where((F.col("peer") != F.col("key")) & (F.col("distance") < math.inf))
 
 
 def _with_hosts(visitors: DataFrame, housed: DataFrame) -> DataFrame:
