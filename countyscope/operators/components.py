@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.operators.joins import join_groups, salted_join
-from countyscope.storage.workspace import materialize, materialize_measured
+from countyscope.storage.workspace import materialize
 
-# The most links that one task resolves in memory; 16 MB of node ids.
-TASK_LINKS = 1_000_000
+# How many links a task contracts at a time; 16 MB of node ids.
+BLOCK_LINKS = 1_000_000
 
 
 def join_sets(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -23,14 +23,36 @@ def join_sets(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             root[:] = above
 
 
-def _resolve_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
-    if ends:
-        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
-        root = np.arange(len(nodes))
-        join_sets(root, *places.reshape(2, -1))
-        moved = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[moved], "root": nodes[root][moved]})
+def _stars_of(ends: np.ndarray) -> pa.RecordBatch:
+    """One link from every node to the smallest that the links in the columns of ``ends`` reach."""
+    nodes, places = np.unique(ends, return_inverse=True)
+    root = np.arange(len(nodes))
+    join_sets(root, *places.reshape(2, -1))
+    moved = nodes != nodes[root]
+    return pa.record_batch({"node": nodes[moved], "root": nodes[root][moved]})
+
+
+def _contracted(links: DataFrame, block_links: int) -> DataFrame:
+    """Replace each block of a partition's links by stars that connect the same nodes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [batch["node"].to_numpy(), batch["root"].to_numpy()]])
+            while held.shape[1] > block_links:
+                block, held = np.hsplit(held, [block_links])
+                yield _stars_of(block)
+        if held.size:
+            yield _stars_of(held)
+
+    return materialize(links.mapInArrow(contract, "node long, root long"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one root, and no root has a root of its own."""
+    roles = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
+    clashes = F.count_if("points") + F.bool_or(~F.col("points")).cast("int") > 1
+    return roles.groupBy("node").agg(clashes.alias("clashes")).where("clashes").isEmpty()
 
 
 def _star_step(links: DataFrame) -> DataFrame:
@@ -50,19 +72,19 @@ def _star_step(links: DataFrame) -> DataFrame:
     return hooked.select(moving.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Turn links between ``node`` and ``root`` into each node's smallest reachable ``root``.
 
-    The smallest node of a component has no row. More than ``task_links`` links are contracted
-    across the cluster, in a number of steps that grows with the logarithm of the longest path.
+    The smallest node of a component has no row. Every task contracts its own links, ``block_links``
+    at a time, and star steps join what different tasks hold. The number of steps grows with the
+    logarithm of the longest path.
     """
+    if block_links < 1:
+        raise ValueError("block_links must be at least 1")
     downwards = links.where("node <> root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
-    links, count = materialize_measured(downwards, F.count("*"))
-    while count > task_links:
-        links, count = materialize_measured(_star_step(links), F.count("*"))
-        ends = links.select("node").union(links.select("root").distinct())
-        if ends.groupBy("node").count().where("count > 1").isEmpty():
-            return links
-    return materialize(links.coalesce(1).mapInArrow(_resolve_in_task, "node long, root long"))
+    links = _contracted(downwards.distinct(), block_links)
+    while not _are_stars(links):
+        links = _contracted(_star_step(links), block_links)
+    return links

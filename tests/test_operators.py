@@ -207,17 +207,22 @@ def test_rows_join_their_own_groups_with_the_hot_one_spread(spark, monkeypatch):
     assert len({task for size, task in placed if size == 450}) == 3
 
 
-@pytest.mark.parametrize("task_links", [0, 1_000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, task_links):
+@pytest.mark.parametrize("block_links", [1, 7, 1_000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, block_links):
     nodes = random.Random(3).sample(range(-50, 500), 90)
     chain, hub, ring = nodes[:40], nodes[40:80], nodes[80:]
     links = [*zip(chain, chain[1:]), *((hub[0], end) for end in hub), *zip(ring, ring[1:] + ring)]
     repeated = constant_rows(spark, links * 2, "node long, root long")
-    found = connected_components(repeated, task_links)
+    found = connected_components(repeated, block_links)
     expected = [(n, min(part)) for part in (chain, hub, ring) for n in part if n != min(part)]
     assert_same_rows(found, expected)
 
 
+def test_loops_and_open_ends_connect_nothing(spark):
+    links = constant_rows(spark, [(1, 1), (2, None), (None, None)], "node long, root long")
+    assert connected_components(links).collect() == []
+
+
 def test_ranks_of_every_two_place_value_need_no_shuffle_of_the_rows(spark):
     rows = spark.range(40_000).selectExpr("id % 4 state", "(id div 4 / 100)::decimal(6,2) value")
     # The default budget's share for 4 of the 40 x 52 groups of measure and state.
