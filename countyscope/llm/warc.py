@@ -8,6 +8,7 @@ import io
 import itertools
 import zlib
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -33,6 +34,9 @@ _SEGMENT = f"{_HEADER}, is_http boolean, number long, total_length long, block b
 # The characters that a URI may hold besides letters, digits and "_.-~".
 _URI_MARKS = "%:/?#[]@!$&'()*+,;="
 
+# On an object store a rename is a slow copy, so several run at once.
+_RENAMES_AT_ONCE = 32
+
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page a unique ``name`` and, if it revisits another, that one's as ``original``.
@@ -110,9 +114,9 @@ def write_warc(
     lines = map_batches(rows, members, "member binary").select(F.col("member").cast("string"))
     lines.write.text(location, lineSep="\0")
     folder = Folder(pages.sparkSession, location)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    parts = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda part: folder.rename(f"{part}.txt", f"{part}.warc.gz"), parts))
 
 
 def _open_member(record: bytes) -> bytes:
@@ -169,7 +173,7 @@ def _scan(pieces: DataFrame, segmented: bool) -> DataFrame:
         for _, file in itertools.groupby(by_file(batches), key=lambda piece: piece[0]):
             stream = io.BufferedReader(_Pieces(data for _, data in file), 1 << 18)
             for fields, block in warc_format.parse_records(stream):
-                if ("warc-segment-number" in fields) != segmented:
+                if _is_segment(fields) != segmented:
                     continue
                 row = _describe(fields, block)
                 rows.append(row if segmented else _recovered(row, [row]))
@@ -182,10 +186,20 @@ def _scan(pieces: DataFrame, segmented: bool) -> DataFrame:
     return map_stream(pieces, scan, schema)
 
 
+def _origin_id(fields: dict[str, str]) -> str | None:
+    """A record's id. A continuation goes by that of the record that it continues."""
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+
+
+def _is_segment(fields: dict[str, str]) -> bool:
+    """Whether a record can be joined to others. Segments without any id belong to nothing."""
+    return "warc-segment-number" in fields and bool(_origin_id(fields))
+
+
 def _describe(fields: dict[str, str], block: bytes | None) -> dict:
-    """A record's columns. A continuation goes by the id of the record that it continues."""
+    """A record's columns."""
     return {
-        "record_id": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
+        "record_id": _origin_id(fields),
         "record_type": fields.get("warc-type"),
         "page_id": whole_number(fields.get("warc-page-id")),
         "url": fields.get("warc-target-uri"),

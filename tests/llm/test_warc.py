@@ -83,6 +83,15 @@ def test_segments_meet_across_files_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_segments_without_an_id_are_not_joined_with_each_other(spark, tmp_path):
+    # Made-up segments of two records, whose ids were left out on purpose.
+    first = format_record({"WARC-Type": "resource", "WARC-Segment-Number": 1}, b"one")
+    last = {"WARC-Type": "continuation", "WARC-Segment-Number": 2, "WARC-Segment-Total-Length": 8}
+    (tmp_path / "nameless.warc").write_bytes(first + format_record(last, b"other"))
+    found = read_warc(spark, str(tmp_path)).select("payload", "problem")
+    assert_same_rows(found, [(None, "missing segment")] * 2)
+
+
 def test_chunk_extensions_and_trailers_are_not_payload():
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
     assert response_payload(head + b"A;x=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nT: 1\r\n\r\n") == (
