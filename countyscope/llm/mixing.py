@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from countyscope.llm.columns import packed, unpacked, whole_text, word_count
 from countyscope.operators.joins import attach, join_nulls_equal
 from countyscope.operators.ordering import with_position
-from countyscope.storage.workspace import materialize
+from countyscope.storage.workspace import materialize, materialize_measured
 
 # Running totals are taken within this many hash ranges per shuffle partition and source.
 _RANGES_PER_PARTITION = 8
 
+# The rows of an id that occurs more often than this, such as null, are spread over the hash ranges.
+CROWDED_ID_ROWS = 1_000
+
 
 def cycled_schedules(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal ``schedules`` in turn to the sources, taken by code point with null last."""
@@ -78,6 +81,19 @@ def _moment_of(demand: Column) -> Column:
     return (span + F.coalesce(F.try_divide(2 * rest, start + weight_then), F.lit(0.0))) / spans
 
 
+def _crowds_scattered(rows: DataFrame) -> DataFrame:
+    """Have the rows of crowded ids draw their lots by number, as they would else share a few."""
+    counts = rows.groupBy("doc_id").count().where(F.col("count") > CROWDED_ID_ROWS)
+    crowds, any_crowd = materialize_measured(counts, F.count("*"))
+    if not any_crowd:
+        return rows
+    marked, crowded = attach(rows, crowds, ["doc_id"]), F.col("count").isNotNull()
+    stored = materialize(marked.where(crowded).withColumn("tie", F.monotonically_increasing_id()))
+    numbered = with_position(stored, [F.asc(name) for name in ("lot", "source", "tie")])
+    redrawn = numbered.withColumn("lot", F.xxhash64("lot", "position"))
+    return marked.where(~crowded).select(rows.columns).union(redrawn.select(rows.columns))
+
+
 def _scheduled(
     documents: DataFrame,
     schedules: DataFrame,
@@ -93,10 +109,12 @@ def _scheduled(
     size = word_count(whole_text()) if size is None else size.cast("long")
     rows = documents.select(
         packed(),
+        "doc_id",
         "source",
         F.greatest(size, F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", size).alias("lot"),
-    ).withColumn("range", F.shiftright("lot", 64 - range_bits))
+    )
+    rows = _crowds_scattered(rows).withColumn("range", F.shiftright("lot", 64 - range_bits))
 
     ranges = materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("range_size")))
     totals = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))

@@ -83,6 +83,18 @@ def test_training_order_is_by_position_on_any_partitioning(spark, documents, sch
     assert not any(name in physical_plan(ordered) for name in ("Python", "Pandas", "Arrow"))
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_whole_curriculum(spark):
+    rows = [(None, "a", "same words")] * 1_500 + [(n, "a", "own words") for n in range(3_000)]
+    documents = with_clashing_columns(frame(spark, rows, COLUMNS))
+    steady = cycled_schedules(documents, [[1]])
+    shown, again = (
+        [row.doc_id for row in training_order(dealt, steady, budget=1).select("doc_id").collect()]
+        for dealt in (documents, documents.repartition(5))
+    )
+    assert shown == again and Counter(shown) == Counter(row[0] for row in rows)
+    assert all(400 < shown[at : at + 1_500].count(None) < 600 for at in (0, 1_500, 3_000))
+
+
 def test_no_rows_give_none(spark):
     nothing = frame(spark, [], COLUMNS)
     assert training_order(nothing, cycled_schedules(nothing, [[1]])).collect() == []
