@@ -4,8 +4,11 @@ Texts are dealt into shards of bounded size. A shard lists its distinct fingerpr
 packed into one array per bucket, to the buckets that own their hash ranges. A bucket sees all
 shards' entries for its range and replies with a byte per entry. Positions never travel: the shard
 derives its list again and reads the replies against it. A fingerprint that fills a third of the
-corpus still costs one entry per shard. Packs shrink as the corpus grows, down to a row per entry;
-larger shards put that off.
+corpus still costs one entry per shard.
+
+With very many buckets, a pack would hold a single entry. Entries then change at a relay, which
+pools what a group of shards has for a region of buckets. Nobody sends more packs than about the
+square root of the buckets, 4,100 at 100 TB, and a bucket gets the same entries in the same order.
 """
 
 import math
@@ -21,7 +24,13 @@ from pyspark.sql.types import StructType
 from countyscope.llm.arrays import changes, flat_bytes
 
 SHARD_BYTES = 3 << 20
+# The most buckets to which a shard sends without a relay; 48 GiB of text in default shards.
+DIRECT_BUCKETS = 1 << 13
+
 _SHARDS_PER_TASK = 4
+# A task takes its shards one by one, so sparing the shuffle more tasks than this costs no memory.
+_MAX_TASKS = 1 << 17
+_PACKS = "sender int, receiver int, pack binary"
 
 
 class Inquiry(Protocol):
@@ -42,6 +51,65 @@ def _packs(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _addressed(sender: int, receivers: np.ndarray, items: np.ndarray) -> pa.Table:
+    """One pack of ``items`` for each of their ``receivers``, which ascend."""
+    firsts = np.flatnonzero(changes(receivers))
+    return pa.table(
+        {
+            "sender": np.full(len(firsts), sender, np.int32),
+            "receiver": receivers[firsts].astype(np.int32),
+            "pack": _packs(items, np.append(firsts, len(items))),
+        }
+    )
+
+
+class _Inbox:
+    """The items that one receiver was sent, in the order of their senders."""
+
+    def __init__(self, packs: pa.Table, item_type: np.dtype):
+        self._packs = packs.sort_by("sender")
+        data, offsets = flat_bytes(self._packs["pack"])
+        self.items, self._bounds = data.view(item_type), offsets // item_type.itemsize
+
+    def answered(self, replies: np.ndarray) -> pa.Table:
+        """The packs, with a byte of ``replies`` in the place of each item."""
+        return self._packs.set_column(2, "pack", _packs(replies.astype(np.uint8), self._bounds))
+
+
+def _replies(answered: pa.Table) -> np.ndarray:
+    """What one sender was told, in the order in which it asked."""
+    return flat_bytes(answered.sort_by("receiver")["pack"])[0]
+
+
+class _Relays:
+    """One relay for each group of shards and region of buckets; it holds as much as a bucket."""
+
+    def __init__(self, buckets: int, entry_type: np.dtype):
+        self._side = math.ceil(math.sqrt(buckets))
+        self._item_type = np.dtype([("slot", "<u2"), ("entry", entry_type)])
+
+    def send(self, shard: int, buckets: np.ndarray, entries: np.ndarray) -> pa.Table:
+        """A shard's packs for its relays. Every entry names its bucket's slot in the region."""
+        items = np.empty(len(entries), self._item_type)
+        items["slot"], items["entry"] = buckets % self._side, entries
+        group = shard // (2 * self._side)
+        return _addressed(shard, group * self._side + buckets // self._side, items)
+
+    def forward(self, packs: pa.Table) -> pa.Table:
+        """A relay's packs for the buckets of its region."""
+        relay, items = packs["receiver"][0].as_py(), _Inbox(packs, self._item_type).items
+        items = items[np.argsort(items["slot"], kind="stable")]
+        buckets = relay % self._side * self._side + items["slot"].astype(np.int64)
+        return _addressed(relay, buckets, items["entry"])
+
+    def back(self, packs: pa.Table, answered: pa.Table) -> pa.Table:
+        """A relay's answers to its shards, given the buckets' answers to it."""
+        inbox = _Inbox(packs, self._item_type)
+        replies = np.empty(len(inbox.items), np.uint8)
+        replies[np.argsort(inbox.items["slot"], kind="stable")] = _replies(answered)
+        return inbox.answered(replies)
+
+
 def consult_corpus(
     texts: DataFrame,
     shards: int,
@@ -57,28 +125,21 @@ def consult_corpus(
     """
     buckets = math.ceil(shards / 2)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(shards / _SHARDS_PER_TASK), min(shards, cores))
+    tasks = max(min(math.ceil(shards / _SHARDS_PER_TASK), _MAX_TASKS), min(shards, cores))
+    relays = _Relays(buckets, entry_type) if buckets > DIRECT_BUCKETS else None
+    address = relays.send if relays else _addressed
 
     def send(shard: pa.Table) -> pa.Table:
         inquiry = inquire(shard)
         bucket = ((inquiry.hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        firsts = np.flatnonzero(changes(bucket))
-        return pa.table(
-            {
-                "sender": pa.repeat(shard["shard"][0], len(firsts)),
-                "bucket": bucket[firsts].astype(np.int32),
-                "pack": _packs(inquiry.entries, np.append(firsts, len(bucket))),
-            }
-        )
+        return address(shard["shard"][0].as_py(), bucket, inquiry.entries)
 
     def answer(packs: pa.Table) -> pa.Table:
-        packs = packs.sort_by("sender")
-        data, offsets = flat_bytes(packs["pack"])
-        replies = reply(data.view(entry_type)).astype(np.uint8)
-        return packs.set_column(2, "pack", _packs(replies, offsets // entry_type.itemsize))
+        inbox = _Inbox(packs, entry_type)
+        return inbox.answered(reply(inbox.items))
 
-    def conclude(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        return inquire(shard).conclude(flat_bytes(replies.sort_by("bucket")["pack"])[0])
+    def conclude(shard: pa.Table, answered: pa.Table) -> pa.Table:
+        return inquire(shard).conclude(_replies(answered))
 
     def evenly_by(rows: DataFrame, number: str) -> GroupedData:
         return rows.repartitionById(tasks, number).groupBy(number)
@@ -87,9 +148,16 @@ def consult_corpus(
         shard = F.pmod(F.xxhash64("key", "start"), shards).cast("int")
         return evenly_by(texts.select("key", "start", "text", shard.alias("shard")), "shard")
 
-    pack_schema = "sender int, bucket int, pack binary"
-    sent = by_shard().applyInArrow(send, pack_schema)
-    answered = evenly_by(sent, "bucket").applyInArrow(answer, pack_schema)
+    def received() -> GroupedData:
+        return evenly_by(by_shard().applyInArrow(send, _PACKS), "receiver")
+
+    if relays:
+        forwarded = received().applyInArrow(lambda packs: relays.forward(packs), _PACKS)
+        returned = evenly_by(forwarded, "receiver").applyInArrow(answer, _PACKS)
+        at_relays = received().cogroup(evenly_by(returned, "sender"))
+        answered = at_relays.applyInArrow(lambda asked, told: relays.back(asked, told), _PACKS)
+    else:
+        answered = received().applyInArrow(answer, _PACKS)
     return by_shard().cogroup(evenly_by(answered, "sender")).applyInArrow(conclude, schema)
 
 
