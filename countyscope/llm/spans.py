@@ -3,14 +3,47 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyscope.llm.columns import packed, row_key, whole_text
+from countyscope.llm.execution import settle
+from countyscope.operators.joins import attach, join_nulls_equal, salted_join
+
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def with_spans(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add ``spans`` to keyed rows: the maximal runs that their ``ranges`` cover, in order."""
+class KeyedTexts:
+    """Documents as ``rows`` of ``key``, ``start`` and ``text`` to search, of ``size`` bytes in all.
+
+    Rows that repeat both id and text share a key, and would meet in one task. Two of them show all
+    that a search for repeats can learn, so the others sit it out and get the same spans afterwards.
+    """
+
+    def __init__(self, documents: DataFrame):
+        key, copies = row_key("doc_id", whole_text()).alias("key"), F.col("count")
+        texts = documents.select(key, whole_text().alias("text"))
+        counts = texts.groupBy("key", F.octet_length("text").alias("bytes")).count()
+        self.size, crowds = counts.agg(
+            F.sum(F.col("bytes") * F.least(copies, F.lit(2))), F.count_if(copies > 2)
+        ).first()
+        if crowds:
+            marked = attach(texts, counts.where(copies > 2).drop("bytes"), ["key"])
+            examples = marked.where(copies.isNotNull()).dropDuplicates(["key"])
+            twice = examples.select("key", F.explode(F.array_repeat("text", 2)))
+            texts = marked.where(copies.isNull()).select("key", "text").union(twice)
+        self.rows = texts.withColumn("start", F.lit(0).cast("long"))
+        self._documents = documents.select(key, packed())
+        self._join = salted_join if crowds else join_nulls_equal
+
+    def with_spans(self, ranges: DataFrame) -> DataFrame:
+        """Every document as ``row``, with the ``spans`` that the ranges of its key cover."""
+        marked = self._join(self._documents, settle(_merged(ranges)), ["key"], "left")
+        return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Each key's ``spans``: the maximal runs that its ranges cover, in order."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
+    return (
         ranges.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("key", "run")
@@ -18,8 +51,6 @@ def with_spans(rows: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
-    none = F.array().cast(_SPANS)
-    return rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", none))
 
 
 def covered(spans: Column) -> Column:

@@ -23,10 +23,10 @@ from countyscope.llm.arrays import (
     rolling_hashes,
     split_words,
 )
-from countyscope.llm.columns import packed, row_key, unpacked, whole_text, words_of
+from countyscope.llm.columns import unpacked, whole_text, words_of
 from countyscope.llm.exchange import SHARD_BYTES, consult_corpus, shard_count
 from countyscope.llm.execution import schema_with, settle, settle_summed
-from countyscope.llm.spans import covered, gaps, with_spans
+from countyscope.llm.spans import KeyedTexts, covered, gaps
 
 # A probe is 30 bits of its hash, beyond those that chose its bucket, and these two flags.
 # A false hit costs a fruitless extension and nothing else.
@@ -129,18 +129,17 @@ def remove_earlier_passages(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    key = row_key("doc_id", whole_text()).alias("key")
-    texts = documents.select(key, F.lit(0).cast("long").alias("start"), whole_text().alias("text"))
-    size, keys = F.octet_length("text"), texts.select("key")
+    texts = KeyedTexts(documents)
+    keys = texts.rows.select("key")
     anchored = consult_corpus(
-        texts,
-        shard_count(texts.agg(F.sum(size)).first()[0], shard_bytes),
+        texts.rows,
+        shard_count(texts.size, shard_bytes),
         lambda shard: _Probes(shard, window),
         _PROBE,
         _hits,
         schema_with(keys, "start long, text string"),
     )
-    passages, passage_bytes = settle_summed(anchored, size)
+    passages, passage_bytes = settle_summed(anchored, F.octet_length("text"))
     repeats = consult_corpus(
         passages,
         shard_count(passage_bytes, shard_bytes),
@@ -160,6 +159,5 @@ def remove_earlier_passages(
         "spans": spans,
         "kept_text": F.array_join(F.flatten(kept), " "),
     }
-    marked = with_spans(documents.select(key, packed()), settle(repeats))
-    marked = marked.withColumn("words", words_of(whole_text("row.text")))
+    marked = texts.with_spans(repeats).withColumn("words", words_of(whole_text("row.text")))
     return unpacked(marked.withColumns(added), *added)

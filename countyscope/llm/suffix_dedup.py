@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from countyscope.llm.arrays import changes, distinct, flat_bytes, merge_ranges, over_windows
 from countyscope.llm.bwt import build_index, file_pair
-from countyscope.llm.columns import packed, row_key, unpacked, whole_text
+from countyscope.llm.columns import unpacked, whole_text
 from countyscope.llm.exchange import SHARD_BYTES, consult_corpus, shard_count
 from countyscope.llm.execution import schema_with, settle
-from countyscope.llm.spans import covered, gaps, with_spans
+from countyscope.llm.spans import KeyedTexts, covered, gaps
 from countyscope.storage.files import Folder
 from countyscope.storage.workspace import shared_root
 
@@ -260,13 +260,11 @@ def remove_repeated_bytes(
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    key = row_key("doc_id", whole_text()).alias("key")
-    texts = documents.select(
-        key, F.lit(0).cast("long").alias("start"), whole_text().cast("binary").alias("text")
-    ).where(F.length("text") >= length)
-    size = texts.agg(F.sum(F.length("text"))).first()[0]
+    texts = KeyedTexts(documents)
+    rows = texts.rows.withColumn("text", F.col("text").cast("binary"))
+    rows = rows.where(F.length("text") >= length)
     anchor_bytes = min(max(length - _CONTEXT_BYTES, length // 2, 8), length)
-    ranges = settle(_repeated_ranges(texts, size, length, anchor_bytes, max_pieces, shard_bytes))
+    ranges = _repeated_ranges(rows, texts.size, length, anchor_bytes, max_pieces, shard_bytes)
 
     data, spans = F.col("data"), F.col("spans")
     between = gaps(spans, F.length(data))
@@ -277,6 +275,5 @@ def remove_repeated_bytes(
         "kept_bytes": _kept(data, between).cast("binary"),
         "kept_text": _kept(data, F.transform(between, lambda gap: _whole_characters(data, gap))),
     }
-    marked = with_spans(documents.select(key, packed()), ranges)
-    marked = marked.withColumn("data", whole_text("row.text").cast("binary"))
+    marked = texts.with_spans(ranges).withColumn("data", whole_text("row.text").cast("binary"))
     return unpacked(marked.withColumns(added), *added)
