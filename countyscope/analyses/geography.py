@@ -14,6 +14,7 @@ from countyscope.functions.exact import (
     widened,
 )
 from countyscope.functions.keys import fit_key, state_code
+from countyscope.functions.labels import first_match
 from countyscope.operators.components import connected_components
 from countyscope.operators.joins import attach
 from countyscope.plans.marts import load_fact, load_ranked_estimates
@@ -38,6 +39,12 @@ def read_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select(F.inline(F.array(*directions))).distinct()
 
 
+def _stored_units(estimates: DataFrame) -> DataFrame:
+    """The published values in hundredths, stored because both sides of a border read them."""
+    units = hundredths("prevalence_pct").alias("units")
+    return materialize(valued(estimates).select(*ESTIMATE_KEY, units))
+
+
 def _beside_neighbours(rows: DataFrame, borders: DataFrame, column: str) -> DataFrame:
     """One row per row and bordering row of its measure, whose ``column`` is added as ``theirs``."""
     theirs = rows.selectExpr("county_fips AS neighbour_fips", "measure_id", f"{column} AS theirs")
@@ -100,8 +107,7 @@ def geographic_clustering(estimates: DataFrame, borders: DataFrame) -> DataFrame
     Near 1, neighbours are alike; near 0, the map says nothing. A county without a neighbour takes
     no part, and an index is null if nothing varies.
     """
-    rows = valued(estimates).select(*ESTIMATE_KEY, hundredths("prevalence_pct").alias("units"))
-    rows, borders, units = materialize(rows), materialize(borders), F.col("units")
+    rows, borders, units = _stored_units(estimates), materialize(borders), F.col("units")
     taken = materialize(_beside_neighbours(rows, borders, "units").select(*rows.columns).distinct())
     taken = taken.withColumn("state", state_code(F.col("county_fips")))
 
@@ -135,6 +141,67 @@ def geographic_clustering(estimates: DataFrame, borders: DataFrame) -> DataFrame
     )
 
 
+def local_hot_spots(estimates: DataFrame, borders: DataFrame, min_z: float = 1.96) -> DataFrame:
+    """Label every estimate by how it and those around it stand to the mean of all counties.
+
+    ``neighbour_z`` is the distance of the neighbours' mean from that mean, in standard errors.
+    From ``min_z`` on, a county on the same side is a hot or cold spot, and one on the other side an
+    outlier. The score is null without a neighbour or if nothing varies. It is a screen, and is not
+    corrected for the number of counties tested.
+    """
+    rows, units, z = _stored_units(estimates), F.col("units"), F.col("neighbour_z")
+    nation = rows.groupBy("measure_id").agg(
+        (F.sum(units) / F.count("*")).alias("mean"), F.stddev_pop(units).alias("spread")
+    )
+    around = (
+        _beside_neighbours(rows, borders, "units")
+        .groupBy(*ESTIMATE_KEY)
+        .agg(F.count("*").alias("neighbours"), (F.sum("theirs") / F.count("*")).alias("around"))
+    )
+    excess = (F.col("around") - F.col("mean")) * F.sqrt("neighbours")
+    above, below = units > F.col("mean"), units < F.col("mean")
+    patterns = [
+        (above & (z >= min_z), "hot spot"),
+        (below & (z <= -min_z), "cold spot"),
+        (above & (z <= -min_z), "high outlier"),
+        (below & (z >= min_z), "low outlier"),
+    ]
+    return (
+        attach(rows, nation, ["measure_id"])
+        .join(around, list(ESTIMATE_KEY), "left")
+        .withColumn("neighbour_z", F.try_divide(excess, "spread"))
+        .select(
+            *ESTIMATE_KEY,
+            from_hundredths(units).alias("prevalence_pct"),
+            F.coalesce("neighbours", F.lit(0)).alias("neighbour_count"),
+            z,
+            first_match(patterns, "unremarkable").alias("pattern"),
+        )
+    )
+
+
+def state_border_contrasts(estimates: DataFrame, borders: DataFrame) -> DataFrame:
+    """Per measure and pair of states, the counties that face each other across their border.
+
+    Such counties share their geography but not their laws. Every county border counts once, and
+    ``gap_pct`` is how far the state with the smaller code lies above the other on average.
+    """
+    state, other = state_code(F.col("county_fips")), state_code(F.col("neighbour_fips"))
+    ours, theirs, count = F.col("units"), F.col("theirs"), F.count("*")
+    return (
+        _beside_neighbours(_stored_units(estimates), borders.where(state < other), "units")
+        .groupBy("measure_id", state.alias("state_code"), other.alias("other_state_code"))
+        .agg(
+            count.alias("border_count"),
+            F.count_if(ours > theirs).alias("higher_count"),
+            F.count_if(ours < theirs).alias("lower_count"),
+            (F.sum(ours) / count / 100).alias("state_avg_pct"),
+            (F.sum(theirs) / count / 100).alias("other_avg_pct"),
+            (F.sum(ours - theirs) / count / 100).alias("gap_pct"),
+        )
+    )
+
+
 def _next_picks(reach: DataFrame) -> list[tuple[str, int, int]]:
     """As many further greedy picks as the leading sites decide, with new targets and cases.
 
@@ -219,6 +286,18 @@ def run_geographic_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return geographic_clustering(estimates, read_borders(spark, data_dir))
 
 
+def run_local_hot_spots(spark: SparkSession, data_dir: str, min_z: float = 1.96) -> DataFrame:
+    """Label counties as hot spots, cold spots or outliers among their neighbours, per measure."""
+    estimates = load_ranked_estimates(spark, data_dir, None, needs=())
+    return local_hot_spots(estimates, read_borders(spark, data_dir), min_z)
+
+
+def run_state_border_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the counties on the two sides of every state border, for every measure."""
+    estimates = load_ranked_estimates(spark, data_dir, None, needs=())
+    return state_border_contrasts(estimates, read_borders(spark, data_dir))
+
+
 def run_choose_outreach_sites(
     spark: SparkSession, data_dir: str, measure: str = "DIABETES", sites: int = 25
 ) -> DataFrame:

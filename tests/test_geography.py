@@ -46,6 +46,39 @@ def test_blocks_cluster_and_stripes_repel(spark, row_of_four, values, indices):
     assert_same_rows(found, [("DIABETES", 4, 3, *indices)])
 
 
+@pytest.mark.parametrize(
+    "values, deviations, patterns",
+    [
+        ([3, 3, 1, 1, 2], [1, 0, 0, -1], ["hot spot", None, None, "cold spot"]),
+        ([3, 1, 3, 1, 2], [-1, 1, -1, 1], ["high outlier", "low outlier"] * 2),
+    ],
+)
+def test_spots_side_with_their_neighbours_and_outliers_do_not(
+    spark, row_of_four, values, deviations, patterns
+):
+    found = geography.local_hot_spots(counties(spark, prevalence_pct=values), row_of_four, min_z=1)
+    # The five values have a mean of 2 and a variance of 0.8.
+    expected = [
+        (count, pytest.approx(deviation * (count / 0.8) ** 0.5), pattern or "unremarkable")
+        for count, deviation, pattern in zip([1, 2, 2, 1], deviations, patterns)
+    ]
+    in_order = found.orderBy("county_fips").select("neighbour_count", "neighbour_z", "pattern")
+    assert tuples(in_order) == [*expected, (0, None, "unremarkable")]
+
+
+def test_a_flat_map_has_no_spots(spark, row_of_four):
+    found = geography.local_hot_spots(counties(spark, prevalence_pct=[7] * 5), row_of_four, 0)
+    assert set(tuples(found.select("neighbour_z", "pattern"))) == {(None, "unremarkable")}
+
+
+def test_only_borders_between_states_are_contrasted(spark, row_of_four):
+    more = [("01b", "02d"), ("02d", "01b")]
+    borders = row_of_four.union(constant_rows(spark, more, "one string, other string"))
+    fact = counties(spark, prevalence_pct=[90, 20, 10, 25, 90])
+    found = geography.state_border_contrasts(fact, borders)
+    assert_same_rows(found, [("DIABETES", "01", "02", 2, 1, 1, 20.0, 17.5, 2.5)])
+
+
 def test_sites_are_those_that_picking_one_at_a_time_gives(spark, data_dir):
     cases = {
         row["county_fips"]: row["prevalence_pct"] * row["population_18_plus"] / 100
