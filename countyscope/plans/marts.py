@@ -188,6 +188,17 @@ def load_ranked_estimates(
     return rank_estimates(staged, needs)
 
 
+def load_fact_parts(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] | None, needs: Collection[str]
+) -> list[DataFrame]:
+    """The ranked estimates and the dimension that :func:`load_fact` joins if no fact is stored."""
+    return side_by_side(
+        spark,
+        lambda: load_ranked_estimates(spark, data_dir, measures, needs),
+        lambda: county_dimension(read_demographics(spark, data_dir), needs),
+    )
+
+
 def load_fact(
     spark: SparkSession,
     data_dir: str,
@@ -202,9 +213,4 @@ def load_fact(
     """
     if (stored := stored_fact(spark, data_dir)) is not None:
         return stored
-    ranked, dimension = side_by_side(
-        spark,
-        lambda: load_ranked_estimates(spark, data_dir, measures, needs),
-        lambda: county_dimension(read_demographics(spark, data_dir), needs),
-    )
-    return assemble_fact(ranked, dimension)
+    return assemble_fact(*load_fact_parts(spark, data_dir, measures, needs))
