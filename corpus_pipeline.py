@@ -22,7 +22,8 @@ from countyscope.llm.suffix_dedup import remove_repeated_bytes
 from countyscope.sources.tables import spread
 from countyscope.storage.workspace import output_folder
 
-# A repeated passage goes from this length on, which is about fifty words of six bytes.
+# A repeated passage goes once it reaches either size. Bytes also catch scripts without spaces.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 300
 
 
@@ -45,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document without such a passage stays as it is, even a null or empty one.
     """
-    cut = remove_repeated_bytes(docs.select(packed(), "doc_id", "text"), PASSAGE_BYTES)
+    rows = docs.select(packed(), "doc_id", "text")
+    cut = remove_repeated_bytes(rows, PASSAGE_BYTES, words=PASSAGE_WORDS)
     untouched, text = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:

@@ -8,6 +8,8 @@ have equal anchors, so only pieces with the same anchor need to share an index:
 - A piece that is alone under its anchor has no repeat, and one that occurs twice is all repeat.
 - Differing pieces under one anchor are indexed together, and their common prefixes decide.
 - An anchor with too many pieces for one index is split, into anchors as long as the window.
+
+Runs of words that are too short to fill a window can be searched too; each is its own anchor.
 """
 
 import math
@@ -35,6 +37,7 @@ _SCAN_BYTES = 1 << 15
 _COLLECTION_PIECES = 256
 
 _PIECE = np.dtype([("anchor", "<u8"), ("high", "<u8"), ("low", "<u8"), ("flags", "u1")])
+_RUN = np.dtype([("high", "<u8"), ("low", "<u8")])
 _REPEATED, _TO_INDEX, _CROWDED = 1, 2, 4
 _TRIAGED = "kind int, start long, end long, anchor long, anchor_at long, text binary"
 
@@ -224,6 +227,61 @@ def _repeated_ranges(
     return ranges
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in texts laid end to end. ASCII white space parts words."""
+    filled = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = filled[:-1] & filled[1:]
+    joined[offsets] = False
+    return np.flatnonzero(filled & ~joined[:-1]), np.flatnonzero(filled & ~joined[1:]) + 1
+
+
+class _ShortRuns:
+    """Every run of ``words`` whole words in one shard that has fewer than ``length`` bytes."""
+
+    def __init__(self, shard: pa.Table, words: int, length: int):
+        data, offsets = flat_bytes(shard["text"])
+        start, end = _word_bounds(data, offsets)
+        end = end[words - 1 :]
+        start = start[: len(end)]
+        owner = np.searchsorted(offsets[1:-1], start, side="right")
+        short = (end - start < length) & (end <= offsets[owner + 1])
+        self.owner, self.start, self.end = owner[short], start[short], end[short]
+        self.keys, self.shift = shard["key"], shard["start"].to_numpy() - offsets[:-1]
+
+        high, low = _digests(data.tobytes(), self.start, self.end)
+        examples, self.entry = distinct(high, low)
+        self.hashes = high[examples]
+        self.entries = np.rec.fromarrays([self.hashes, low[examples]], _RUN)
+
+    def conclude(self, replies: np.ndarray) -> pa.Table:
+        """The ranges of the runs that occur again, here or in another shard."""
+        again = ((replies > 0) | (np.bincount(self.entry) > 1))[self.entry]
+        owner, start, end = merge_ranges(self.owner[again], self.start[again], self.end[again])
+        shift = self.shift[owner]
+        return pa.table({"key": self.keys.take(owner), "start": start + shift, "end": end + shift})
+
+
+def _sent_twice(runs: np.ndarray) -> np.ndarray:
+    _, run = distinct(runs["high"], runs["low"])
+    return np.bincount(run)[run] > 1
+
+
+def _repeated_runs(
+    texts: DataFrame, size: int, words: int, length: int, shard_bytes: int
+) -> DataFrame:
+    """Ranges that cover the repeated runs of ``words`` words with fewer than ``length`` bytes."""
+    ranges = consult_corpus(
+        texts.where(F.length("text") >= 2 * words - 1),
+        shard_count(size, shard_bytes),
+        lambda shard: _ShortRuns(shard, words, length),
+        _RUN,
+        _sent_twice,
+        schema_with(texts.select("key"), "start long, end long"),
+    )
+    return settle(ranges)
+
+
 def _kept(data: Column, ranges: Column) -> Column:
     """The given byte ranges joined together, as a string that need not be valid UTF-8."""
     parts = F.transform(ranges, lambda r: data.substr(r.start + 1, r.end - r.start).cast("string"))
@@ -244,7 +302,11 @@ def _whole_characters(data: Column, gap: Column) -> Column:
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, length: int = 400, max_pieces: int = 1024, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    length: int = 400,
+    max_pieces: int = 1024,
+    shard_bytes: int = SHARD_BYTES,
+    words: int | None = None,
 ) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that also starts anywhere else.
 
@@ -255,16 +317,23 @@ def remove_repeated_bytes(
     and a task about ``shard_bytes`` of text, or one text if that is longer. Neither changes the
     result.
 
+    With ``words``, a run of that many whole words that recurs byte for byte goes as well, however
+    few bytes it has.
+
     A null text is empty. Ids play no part, so they may be null, and a repeated row is a second
     occurrence. Input columns with one of the five names are replaced, and no rows give no rows.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
+    if words is not None and words < 1:
+        raise ValueError("words must be at least 1")
     texts = KeyedTexts(documents)
     rows = texts.rows.withColumn("text", F.col("text").cast("binary"))
-    rows = rows.where(F.length("text") >= length)
+    long = rows.where(F.length("text") >= length)
     anchor_bytes = min(max(length - _CONTEXT_BYTES, length // 2, 8), length)
-    ranges = _repeated_ranges(rows, texts.size, length, anchor_bytes, max_pieces, shard_bytes)
+    ranges = _repeated_ranges(long, texts.size, length, anchor_bytes, max_pieces, shard_bytes)
+    if words is not None:
+        ranges = ranges.union(_repeated_runs(rows, texts.size, words, length, shard_bytes))
 
     data, spans = F.col("data"), F.col("spans")
     between = gaps(spans, F.length(data))

@@ -1,4 +1,5 @@
 import random
+import string
 
 import pandas as pd
 import pytest
@@ -55,6 +56,18 @@ def test_only_the_shared_passage_is_cut(stages, texts):
     assert len(cut) == 42 and list(cut.n_chars) == list(cut.text.str.len())
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    # Made up: 51 words in 101 bytes and 300 bytes without a space go, and 50 words stay.
+    letters, unspaced = string.ascii_letters, "".join(map(chr, range(0x4E00, 0x4E64)))
+    over, fifty = " ".join(letters[:51]), " ".join(letters[::-1][:50])
+    passages = dict(enumerate([over, over, unspaced, unspaced, fifty, fifty]))
+    rows = [(n, f"{n} {passage} {n}") for n, passage in passages.items()] + [(6, over)]
+    documents = frame(spark, rows, "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents, "unused")
+    expected = {0: "0  0", 1: "1  1", 2: "22", 3: "33", 4: f"4 {fifty} 4", 5: f"5 {fifty} 5"}
+    assert dict(cut.collect()) == expected
+
+
 def test_the_mix_is_half_as_large_again_and_is_what_gets_tokenized(stages):
     before, mixed, tokens = stages[2:]
     before_words, mixed_words = (table.text.str.count(r"\S+").sum() for table in (before, mixed))

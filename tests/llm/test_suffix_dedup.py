@@ -14,15 +14,24 @@ from tests.support import assert_same_rows
 RESULT = ("doc_id", "n_bytes", "n_removed", "size(spans)", "kept_bytes", "kept_text")
 
 
-def brute_force(rows: list[tuple], length: int) -> list[tuple]:
+def word_runs(text: bytes, words: int | None) -> list[slice]:
+    found = list(re.finditer(rb"\S+", text))
+    return [slice(a.start(), b.end()) for a, b in zip(found, found[words - 1 :])] if words else []
+
+
+def brute_force(rows: list[tuple], length: int, words: int | None = None) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
     seen = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
+    said = Counter(text[run] for text in texts for run in word_runs(text, words))
     result = []
     for (doc_id, _), text in zip(rows, texts):
         marks = bytearray(b"k" * len(text))
         for i in range(len(text) - length + 1):
             if seen[text[i : i + length]] > 1:
                 marks[i : i + length] = b"x" * length
+        for run in word_runs(text, words):
+            if said[text[run]] > 1:
+                marks[run] = b"x" * len(text[run])
         runs = [text[run.start() : run.end()] for run in re.finditer(b"k+", marks)]
         readable = "".join(run.decode(errors="ignore") for run in runs)
         spans = len(re.findall(b"x+", marks))
@@ -57,6 +66,19 @@ def test_removal_matches_brute_force_however_it_is_cut(spark, length, max_pieces
     assert set(result.columns) == set(documents.columns)
 
 
+@pytest.mark.parametrize("length, words", [(300, 51), (400, 6)])
+def test_runs_of_words_match_brute_force(spark, length, words):
+    # Made up: a loop of short words, and two passages of 40 words that overlap in a third text.
+    numbers = list(map(str, range(70)))
+    extra = [["a"] * 52, ["b"] * 51, numbers, numbers[:40], numbers[30:]]
+    rows = repetitive_documents(words) + [(2000 + n, " ".join(t)) for n, t in enumerate(extra)]
+    documents = with_clashing_columns(documents_of(spark, rows))
+    result = remove_repeated_bytes(documents, length, shard_bytes=4_000, words=words)
+    expected = brute_force(rows, length, words)
+    assert expected != brute_force(rows, length)
+    assert_same_rows(result.selectExpr(*RESULT), expected)
+
+
 def test_matches_overlap_but_do_not_cross_documents_or_leave_half_characters(spark):
     rows = [(1, "xaaaaay"), (2, "12"), (3, "34"), (4, "1234"), (5, "pqré!"), (6, "pqrè?")]
     result = remove_repeated_bytes(documents_of(spark, rows).coalesce(1), length=4)
