@@ -9,6 +9,8 @@ not once per band. Pairs never leave a task, which reports one link per text. A
 large for a task is linked block by block, and then tile by tile among what is still apart.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 
 from countyscope.llm.arrays import (
     ArrowColumn,
-    as_lists,
     as_matrix,
     changes,
     distinct,
@@ -58,29 +59,50 @@ def occurrence_labelled(shingles: np.ndarray) -> np.ndarray:
     return scrambled(shingles + scrambled(earlier))
 
 
-def order_sketches(sequences: list[np.ndarray], bands: int, band_shingles: int) -> np.ndarray:
-    """One row of ``bands`` hashes per sequence, each of its lowest shingles in text order."""
-    random = np.random.default_rng(0)
-    rankings = random.integers(2**32, size=(bands, 1), dtype=np.uint32) | np.uint32(1)
-    by_place = random.integers(2**64, size=(bands, band_shingles), dtype=np.uint64) | np.uint64(1)
-    sketches = np.empty((len(sequences), bands), np.uint64)
+def bands_needed(shingles: int, threshold: float, bands: int, band_shingles: int) -> int:
+    """The bands at which a text misses a near copy as seldom as an endless one does at ``bands``.
+
+    A band takes no shingle twice, so the fewer there are, the likelier it takes an unshared one.
+    A pair has the bands of its longer text in common, and at least that text's shingles in all.
+    """
+    if threshold == 1 or shingles < band_shingles:
+        return bands
+    total = max(shingles, band_shingles / threshold)
+    agreeing = math.prod((threshold * total - n) / (total - n) for n in range(band_shingles))
+    return math.ceil(bands * math.log1p(-(threshold**band_shingles)) / math.log1p(-agreeing) - 1e-9)
+
+
+def order_sketches(
+    sequences: list[np.ndarray], bands: int | list[int], band_shingles: int
+) -> list[np.ndarray]:
+    """Each sequence's ``bands`` hashes, each of its lowest shingles in text order.
+
+    ``bands`` is one count for all or one per sequence. A larger count only appends hashes.
+    """
+    counts = np.broadcast_to(bands, len(sequences)).tolist()
+    most, random, other = max(counts, default=0), np.random.default_rng(0), np.random.default_rng(1)
+    rankings = random.integers(2**32, size=(most, 1), dtype=np.uint32) | np.uint32(1)
+    by_place = other.integers(2**64, size=(most, band_shingles), dtype=np.uint64) | np.uint64(1)
+    sketches = [np.empty(count, np.uint64) for count in counts]
     for sketch, shingles in zip(sketches, sequences):
         labelled, taken = occurrence_labelled(shingles), min(band_shingles, len(shingles))
         at_once = max(_RANKS_AT_ONCE // len(shingles), 1)
-        for some in (slice(first, first + at_once) for first in range(0, bands, at_once)):
+        for first in range(0, len(sketch), at_once):
+            some = slice(first, min(first + at_once, len(sketch)))
             lowest = np.argpartition(rankings[some] * labelled.astype(np.uint32), taken - 1)
             in_order = labelled[np.sort(lowest[:, :taken])]
             sketch[some] = (in_order * by_place[some, :taken]).sum(axis=1)
-    return sketches.view(np.int64)
+    return [sketch.view(np.int64) for sketch in sketches]
 
 
 def _sketch(
-    batch: pa.RecordBatch, shingle_words: int, bands: int, band_shingles: int
+    batch: pa.RecordBatch, shingle_words: int, threshold: float, bands: int, band_shingles: int
 ) -> pa.RecordBatch:
     """Replace each text by its ``weight`` in a block and its ``sketch``."""
     sequences = shingle_sequences(batch["text"], shingle_words)
     weights = pa.array([len(sequence) + _TEXT_WEIGHT for sequence in sequences], pa.int64())
-    sketches = as_lists(order_sketches(sequences, bands, band_shingles))
+    counts = [bands_needed(len(each), threshold, bands, band_shingles) for each in sequences]
+    sketches = pa.array(order_sketches(sequences, counts, band_shingles), pa.list_(pa.int64()))
     described = batch.drop_columns("text").append_column("weight", weights)
     return described.append_column("sketch", sketches)
 
@@ -147,11 +169,13 @@ def _link_texts(texts: pa.Table, shingle_words: int, threshold: float) -> pa.Tab
     kinds = _Overlaps([each[each == scrambled(plain)] for each, plain in zip(labelled, sequences)])
     nodes, root, side = (texts[name].to_numpy().copy() for name in ("node", "root", "side"))
     sketches, across = as_matrix(texts["sketch"], np.int64), side.min() < side.max()
+    bands = pc.list_value_length(texts["sketch"]).to_numpy()
 
     for text in range(1, len(texts)):
         open_pairs = (root[:text] != root[text]) & ((side[:text] != side[text]) == across)
         others = np.flatnonzero(open_pairs)
-        others = others[(sketches[others] == sketches[text]).any(axis=1)]
+        own = slice(bands[text])
+        others = others[(sketches[others, own] == sketches[text, own]).any(axis=1)]
         # No alignment can match more shingles than two texts share in any order.
         for other in occurrences.reaching(text, kinds.reaching(text, others, threshold), threshold):
             if root[other] == root[text]:
@@ -168,9 +192,12 @@ class OrderMinHash:
     over the matched plus the unmatched of both texts. It equals the usual index for local edits,
     and falls when passages change places. The usual index of distinct shingles must reach
     ``threshold`` too, so a shared loop of filler does not make two texts alike. Case and the kind
-    of white space do not count. With the defaults, a pair right at the threshold shares no band
-    once in 38,000 times. A task holds about two blocks of ``block_shingles``, which does not change
-    the result.
+    of white space do not count. A task holds about two blocks of ``block_shingles``, which does not
+    change the result.
+
+    The shorter a text, the more bands it gets beyond ``bands``. With the defaults that makes up to
+    48, and a pair of any length right at the threshold shares none at most once in 37,700 times.
+    Differing texts must share ``band_shingles`` shingles to be found, which the defaults imply.
 
     A text shorter than a shingle matches only the same words. Null, empty and blank texts form one
     class. Texts of any length are compared whole. A null id counts as the largest. Columns other
@@ -219,7 +246,7 @@ class OrderMinHash:
     def _led_texts(self, rows: DataFrame) -> DataFrame:
         """Each distinct text's ``content``, ``copies``, first row ``key`` and ``leader``."""
         schema = schema_with(rows.drop("text"), "weight long, sketch array<long>")
-        shape = self.shingle_words, self.bands, self.band_shingles
+        shape = self.shingle_words, self.threshold, self.bands, self.band_shingles
         sketched = map_batches(rows, lambda batch: _sketch(batch, *shape), schema)
         items = distinct_items(sketched, ["weight", "sketch"])
         members = self._neighbourhoods(items, rows)

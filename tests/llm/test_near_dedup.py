@@ -1,10 +1,11 @@
 import itertools
+import math
 import random
 
 import numpy as np
 import pytest
 
-from countyscope.llm.near_dedup import OrderMinHash, aligns, order_sketches
+from countyscope.llm.near_dedup import OrderMinHash, aligns, bands_needed, order_sketches
 from tests.llm.corpus import (
     documents_of,
     edited,
@@ -65,6 +66,19 @@ def test_sketches_notice_order_and_repetition():
     assert shares == pytest.approx([0.8**4, 0, 3**-4], abs=0.035)
 
 
+def test_the_miss_rate_of_long_texts_holds_at_every_length():
+    for total in range(5, 2_000):
+        agreeing = math.comb(math.ceil(total * 4 / 5), 4) / math.comb(total, 4)
+        assert (1 - agreeing) ** bands_needed(total, 0.8, 20, 4) <= (1 - 0.8**4) ** 20
+
+
+def test_very_short_pairs_right_at_the_threshold_are_found(spark):
+    # Made up: texts of eight words, each with a copy that has a ninth. They share 4 of 5 shingles.
+    rows = [(n, " ".join(f"w{n // 2}x{at}" for at in range(8 + n % 2))) for n in range(2_000)]
+    found = OrderMinHash().classes(documents_of(spark, rows))
+    assert_same_rows(found, [(n, n - n % 2, n % 2 == 0) for n, _ in rows])
+
+
 @pytest.mark.parametrize("block_shingles", [1 << 18, 6_000])
 def test_classes_match_brute_force_with_and_without_tiles(spark, rows, block_shingles):
     documents = with_clashing_columns(documents_of(spark, rows))
