@@ -24,6 +24,17 @@ LOADED_VERSION = ("updated_at", "row_id")
 PAGE_VERSION = ("page_id", "record_no")
 ANY_VERSION = ("updated_at", "row_id", "page_id", "file_id", "record_no")
 
+# The raw columns that describe the kind of estimate, and so tend to recur in every county.
+RAW_LABELS = (
+    "measure",
+    "short_question_text",
+    "category",
+    "categoryid",
+    "datasource",
+    "datavaluetypeid",
+    "data_value_unit",
+)
+
 
 def _decimal(column: str, precision: int, scale: int = 2) -> str:
     return f"try_cast({column} AS decimal({precision},{scale}))"

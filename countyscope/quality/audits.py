@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyscope.domain import CRUDE
@@ -11,14 +11,21 @@ from countyscope.functions.exact import rounded_percent
 from countyscope.functions.keys import fit_key, has_valid_state, is_wellformed_key, state_code
 from countyscope.functions.labels import all_matches, first_match
 from countyscope.functions.parsing import nan_to_null, outside_percent_range
-from countyscope.operators.joins import attach
-from countyscope.plans.staging import read_demographics, read_estimates, version_of
+from countyscope.operators.joins import attach, split_crowded
+from countyscope.operators.packing import PackedLabels
+from countyscope.plans.staging import (
+    RAW_LABELS,
+    latest_first,
+    read_demographics,
+    read_estimates,
+    version_of,
+)
 from countyscope.quality.model_tests import accepted_measures
 from countyscope.session import side_by_side
 from countyscope.settings import key_width
 from countyscope.sources.tables import read_catalog, read_raw
 from countyscope.storage.tables import StoredTable
-from countyscope.storage.workspace import materialize, output_folder
+from countyscope.storage.workspace import materialize, materialize_columns, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -86,11 +93,23 @@ def coverage_summary(coverage: DataFrame, examples: int = 20) -> DataFrame:
     )
 
 
-def with_broken_rules(estimates: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Each distinct raw row once, with its ``copies`` and the rules it breaks as ``reasons``.
+def _versions_by_county(estimates: DataFrame) -> DataFrame:
+    """Each distinct row with its ``copies`` and whether it ``is_latest``, from one shuffle."""
+    in_key = Window.partitionBy(*RAW_ESTIMATE_KEY).orderBy(*latest_first(version_of(estimates)))
+    tied = in_key.rangeBetween(Window.currentRow, Window.currentRow)
+    numbered = estimates.repartition("locationid").withColumns(
+        {
+            "place": F.row_number().over(in_key),
+            "rank": F.rank().over(in_key),
+            "copies": F.count("*").over(tied),
+        }
+    )
+    distinct = numbered.where("place = rank")
+    return distinct.select(*estimates.columns, "copies", F.expr("rank = 1 AS is_latest"))
 
-    A sound row has empty ``reasons``.
-    """
+
+def _versions_of_crowded_keys(estimates: DataFrame) -> DataFrame:
+    """:func:`_versions_by_county` by partial aggregates, so that no task gets a whole key."""
     version = F.struct(*version_of(estimates))
     distinct = (
         estimates.groupBy(*_row_identity(estimates))
@@ -102,6 +121,19 @@ def with_broken_rules(estimates: DataFrame, measures: Sequence[str]) -> DataFram
         .agg(F.max(version).alias("latest"), (F.min(version) < F.max(version)).alias("revised"))
         .where("revised")
     )
+    is_latest = F.col("latest").isNull() | (version == F.col("latest"))
+    judged = attach(distinct, revised, RAW_ESTIMATE_KEY)
+    return judged.select(*estimates.columns, "copies", is_latest.alias("is_latest"))
+
+
+def with_broken_rules(estimates: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each distinct raw row once, with its ``copies`` and the rules it breaks as ``reasons``.
+
+    A sound row has empty ``reasons``.
+    """
+    labels = PackedLabels(estimates, RAW_LABELS)
+    ordinary, crowded = split_crowded(labels.pack(estimates), "locationid")
+    judged = labels.unpack(_versions_by_county(ordinary).union(_versions_of_crowded_keys(crowded)))
     width = key_width(estimates.sparkSession)
     rules = {
         "key": is_wellformed_key(F.col("locationid"), width),
@@ -110,10 +142,9 @@ def with_broken_rules(estimates: DataFrame, measures: Sequence[str]) -> DataFram
         "year": F.col("year").isNotNull(),
         "value_type": F.col("datavaluetypeid") == CRUDE,
         "range": ~outside_percent_range("data_value").eqNullSafe(True),
-        "superseded": F.col("latest").isNull() | (version == F.col("latest")),
+        "superseded": F.col("is_latest"),
     }
     reasons = all_matches([(~holds.eqNullSafe(True), name) for name, holds in rules.items()])
-    judged = attach(distinct, revised, RAW_ESTIMATE_KEY)
     return judged.select(*estimates.columns, reasons.alias("reasons"), "copies")
 
 
@@ -212,7 +243,7 @@ def run_quarantine_estimates(
     folder = output_folder(spark, output_dir, "quarantine")
     estimates = read_raw(spark, data_dir, "places_county")
     measures = accepted_measures(spark, data_dir, catalog_dir)
-    judged = materialize(with_broken_rules(estimates, measures))
+    judged = materialize_columns(with_broken_rules(estimates, measures))
     sound = judged.where("reasons = ''").select(*estimates.columns)
     quarantine, _ = side_by_side(
         spark,
