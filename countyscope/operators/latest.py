@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyscope.operators.joins import split_crowded
 from countyscope.operators.ordering import with_position
 
 
@@ -18,6 +19,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_per_stored_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """:func:`first_per_key` for a large stored table, dealt out by the first of the keys alone.
+
+    Trimming before the shuffle sorts a whole input split, which unpacks to many times its size on
+    disk. Here only the rows of crowded keys are trimmed. Rows that share the first key compress
+    well together, and later joins and groupings by it need no further shuffle.
+    """
+    ordinary, crowded = split_crowded(rows, keys[0])
+    dealt = ordinary.union(first_per_key(crowded, keys, order)).repartition(keys[0])
+    return first_per_key(dealt, keys, order)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from countyscope.functions.exact import widened
 from countyscope.functions.labels import first_match
-from countyscope.operators.joins import broadcast_if_small, join_nulls_equal
+from countyscope.operators.joins import join_nulls_equal, weighed
 from countyscope.plans.marts import (
     ESTIMATE_FACTS,
     FACT_COLUMNS,
@@ -26,6 +26,9 @@ from countyscope.plans.staging import (
     ESTIMATE_COLUMNS,
     ESTIMATE_KEY,
     LOADED_VERSION,
+    convert_estimates,
+    current_estimates,
+    newest_first,
     read_demographics,
     read_estimates,
     stage_demographics,
@@ -37,7 +40,7 @@ from countyscope.sources.pages import estimate_records
 from countyscope.sources.tables import delivery_tag, read_documents, read_raw, zoneless
 from countyscope.storage.catalog import publish_table
 from countyscope.storage.tables import StoredTable
-from countyscope.storage.workspace import materialize, output_folder
+from countyscope.storage.workspace import materialize, materialize_columns, output_folder
 
 _MERGED_VALUES = ("data_year", "prevalence_pct", "ci_low", "ci_high")
 
@@ -51,12 +54,23 @@ _LOGGED_TIERS = {
 
 
 def _old_and_new(old: DataFrame, new: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
-    """Per key, each side's other columns as a struct, ``old`` or ``new``; null if it is absent."""
+    """Per key, each side's other columns as a struct, ``old`` or ``new``; null if it is absent.
+
+    Each side has one row per key. A ``left`` pairing keeps only the keys of ``new``. Unlike a join,
+    a grouping can be dealt out by the first key alone, whose rows compress well together.
+    """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name))
 
-    return join_nulls_equal(packed(new, "new"), packed(old, "old"), keys, how)
+    pairs = (
+        packed(new, "new")
+        .unionByName(packed(old, "old"), allowMissingColumns=True)
+        .repartition(keys[0])
+        .groupBy(*keys)
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("new", "old")))
+    )
+    return pairs.where("new IS NOT NULL") if how == "left" else pairs
 
 
 def _differs(*columns: str) -> Column:
@@ -64,10 +78,10 @@ def _differs(*columns: str) -> Column:
     return old != new
 
 
-def _recency(side: str, *version: str) -> Column:
-    """A struct that sorts the way staging chooses: by year, null highest, then by version."""
+def _recency(side: str) -> Column:
+    """A struct that sorts years the way staging does, null highest."""
     year = F.col(f"{side}.data_year")
-    return F.struct(year.isNull().alias("undated"), year, *(f"{side}.{name}" for name in version))
+    return F.struct(year.isNull().alias("undated"), year)
 
 
 def merge_release(current: DataFrame, release: DataFrame) -> DataFrame:
@@ -98,28 +112,24 @@ def apply_raw_rows(
 ) -> DataFrame:
     """A stored fact with further raw rows applied, equal to a rebuild from all rows.
 
-    If the fact was made with the ``same_dimension``, only rows that beat their stored version are
-    joined to it. If those are few, the stored rows are then filtered and re-ranked through
-    broadcasts, without a shuffle of their own.
+    If the fact was made with the ``same_dimension`` and the counties with new rows are few enough
+    to broadcast, the other counties' rows are only re-ranked, without a shuffle of their own.
     """
-    arriving = stage_estimates(raw, keep=LOADED_VERSION, columns=ESTIMATE_FACTS)
-    versions = fact.select(*ESTIMATE_KEY, "data_year", *LOADED_VERSION)
-    is_newer = _recency("new", *LOADED_VERSION) > _recency("old", *LOADED_VERSION)
-    winners = materialize(
-        _old_and_new(versions, arriving, ESTIMATE_KEY, "left")
-        .where(F.col("old").isNull() | is_newer)
-        .select(*ESTIMATE_KEY, "new.*")
-    )
-    replaced = broadcast_if_small(winners.select(*ESTIMATE_KEY))
-    standing = join_nulls_equal(fact, replaced, ESTIMATE_KEY, "left_anti")
-
-    def ranked_with_standing(rows: DataFrame) -> DataFrame:
-        return rank_estimates(standing.select(*rows.columns).union(rows))
-
-    if not same_dimension:
-        return assemble_fact(ranked_with_standing(winners), dimension, keep=LOADED_VERSION)
-    merged = ranked_with_standing(assemble_fact(winners, dimension, keep=LOADED_VERSION))
-    return merged.select(*FACT_COLUMNS, *LOADED_VERSION)
+    arriving = convert_estimates(raw, keep=LOADED_VERSION, columns=ESTIMATE_FACTS)
+    contested, standing = fact, fact.limit(0)
+    if same_dimension:
+        touched, are_few = weighed(arriving.select("county_fips").distinct())
+        if are_few:
+            contested, standing = (
+                join_nulls_equal(fact, F.broadcast(touched), ["county_fips"], how)
+                for how in ("left_semi", "left_anti")
+            )
+    stored = contested.select(*arriving.columns, F.lit(False).alias("arrives"))
+    versions = stored.union(arriving.withColumn("arrives", F.lit(True)))
+    winners = current_estimates(versions, [*newest_first(LOADED_VERSION), F.asc("arrives")])
+    merged = materialize_columns(assemble_fact(winners, dimension, keep=LOADED_VERSION))
+    ranked = rank_estimates(standing.select(*merged.columns).union(merged))
+    return ranked.select(*FACT_COLUMNS, *LOADED_VERSION)
 
 
 def _content_tag(rows: DataFrame) -> str:

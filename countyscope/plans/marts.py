@@ -14,7 +14,7 @@ from countyscope.plans.staging import (
     attach_census,
     read_demographics,
     read_estimates,
-    stage_estimates,
+    stage_stored_estimates,
     version_of,
 )
 from countyscope.schemas import KEY_COLUMN
@@ -92,16 +92,16 @@ def rank_estimates(estimates: DataFrame, grades: Collection[str] = GRADES) -> Da
 
 
 def assemble_fact(ranked: DataFrame, dimension: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Join ranked estimates to the dimension, which holds all of the census columns needed."""
+    """Join estimates, with whichever ranks they have, to the dimension's census columns."""
     county_facts = [name for name in COUNTY_FACTS if name in dimension.columns]
     fact = attach_census(ranked, dimension, county_facts)
     present = set(fact.columns)
     return fact.select(*(name for name in FACT_COLUMNS if name in present), *keep)
 
 
-def _require_shared_keys(estimates: DataFrame, dimension: DataFrame) -> None:
-    ours, theirs = (rows.select("county_fips") for rows in (estimates, dimension))
-    if ours.join(theirs, "county_fips", "semi").isEmpty() and ours.first() and theirs.first():
+def _require_shared_keys(fact: DataFrame, dimension: DataFrame) -> None:
+    ours, theirs = (rows.select("county_fips") for rows in (fact, dimension))
+    if fact.where("has_acs_data").isEmpty() and ours.first() and theirs.first():
         raise KeyMismatch(
             f"No estimate key, such as {ours.first()[0]}, is a census key, such as "
             f"{theirs.first()[0]}. Is {KEY_WIDTH}={key_width(ours.sparkSession)} right?"
@@ -112,16 +112,18 @@ def health_fact(raw: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row per current estimate, with its ranks and its county's figures and tiers.
 
     The raw row's version follows the fact's columns, so that later rows can be measured against it.
+    The rows are shuffled once, by county, and stay in that order: Parquet then stores a county's
+    name and figures once for all its measures.
     """
     version = version_of(raw)
-    staged = materialize_columns(stage_estimates(raw, keep=version, columns=ESTIMATE_FACTS))
+    staged = stage_stored_estimates(raw, keep=version, columns=ESTIMATE_FACTS)
+    unranked = materialize_columns(assemble_fact(staged, dimension, keep=version))
     ranked, _ = side_by_side(
         raw.sparkSession,
-        lambda: rank_estimates(staged),
-        lambda: _require_shared_keys(staged, dimension),
+        lambda: rank_estimates(unranked),
+        lambda: _require_shared_keys(unranked, dimension),
     )
-    # Most questions concern a few measures; sorted files let Parquet statistics skip the rest.
-    return assemble_fact(ranked, dimension, keep=version).sortWithinPartitions("measure_id")
+    return ranked.select(*FACT_COLUMNS, *version)
 
 
 class Marts:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from countyscope.domain import CENSUS_YEAR, NATION_KEY
 from countyscope.functions.keys import fit_key
-from countyscope.operators.latest import first_per_key
+from countyscope.operators.latest import first_per_key, first_per_stored_key
+from countyscope.operators.packing import PackedLabels
 from countyscope.settings import key_width
 from countyscope.sources.tables import read_raw
 
@@ -65,6 +66,10 @@ ESTIMATE_COLUMNS = {
     "population_18_plus": _integer("totalpop18plus"),
 }
 
+STAGED_LABELS = tuple(
+    name for label in RAW_LABELS for name, source in ESTIMATE_COLUMNS.items() if source == label
+)
+
 _SHARES = ("pct_white", "pct_black", "pct_asian", "pct_hispanic")
 _HEAD_COUNTS = ("pop_white_alone", "pop_black_alone", "pop_asian_alone", "pop_hispanic_latino")
 
@@ -145,13 +150,31 @@ def stage_estimates(
 ) -> DataFrame:
     """The current estimate of every county and measure, even where its value is withheld.
 
-    The result has the staged ``columns`` and then the raw columns in ``keep``.
+    The result has the staged ``columns`` and then the raw columns in ``keep``. ``raw`` is read
+    once; for a large table, :func:`stage_stored_estimates` moves far less.
     """
     order = newest_first(version_of(raw), year="year")
     current = first_per_key(_keyed(raw), ["county_fips", "measureid"], order)
     return _converted(current, keep, columns)
 
 
+def current_estimates(versions: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Of stored rows in staged form, the first per county and measure, dealt out by county."""
+    labels = PackedLabels(versions, STAGED_LABELS)
+    current = first_per_stored_key(labels.pack(versions), ESTIMATE_KEY, order)
+    return labels.unpack(current).select(*versions.columns)
+
+
+def stage_stored_estimates(
+    raw: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = tuple(ESTIMATE_COLUMNS)
+) -> DataFrame:
+    """:func:`stage_estimates` for a table whose keys and labels are cheap to scan beforehand."""
+    version = version_of(raw)
+    versions = convert_estimates(raw, keep=list(dict.fromkeys([*version, *keep])))
+    unused = (name for name in STAGED_LABELS if name not in columns)
+    return current_estimates(versions.drop(*unused), newest_first(version)).select(*columns, *keep)
+
+
 def stage_demographics(raw: DataFrame) -> DataFrame:
     """One typed row per county. Where padding makes two keys equal, the smaller raw key wins."""
     keyed = raw.withColumn("county_fips", fit_key(F.col("fips"), key_width(raw.sparkSession)))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
+from countyscope.plans import incremental
+from countyscope.plans.staging import stage_stored_estimates
 from countyscope.quality.audits import run_quarantine_estimates
-from countyscope.sources.tables import constant_rows
+from countyscope.sources.tables import constant_rows, read_table
 from tests.made_up import ODD_TEXTS, estimate, write_tables
 from tests.support import assert_same_rows, run_spec, session_settings
 
@@ -123,3 +125,14 @@ def test_the_quarantine_is_the_same_with_crowded_keys(spark, odd_dir, monkeypatc
     monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 12)
     expected = run_spec("quarantine_estimates", odd_dir)
     assert_same_rows(run_quarantine_estimates(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("since", ["2025-10-01", "2025-12-01"])
+def test_a_fact_refresh_shuffles_no_labels(effort_of, since):
+    assert_labels_stay_behind(effort_of(incremental.run_refresh_fact_incremental, since=since))
+
+
+def test_staging_is_the_same_with_crowded_keys(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 12)
+    staged = stage_stored_estimates(read_table(spark, odd_dir, "places_county"))
+    assert_same_rows(staged, run_spec("stage_estimates", odd_dir))
