@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
-from countyscope.plans import incremental
+from countyscope.plans import incremental, publication
 from countyscope.plans.staging import stage_stored_estimates
 from countyscope.quality.audits import run_quarantine_estimates
 from countyscope.sources.tables import constant_rows, read_table
-from tests.made_up import ODD_TEXTS, estimate, write_tables
+from tests.made_up import ODD_TEXTS, estimate, odd_tables, write_tables
 from tests.support import assert_same_rows, run_spec, session_settings
 
 COUNTIES = [f"48{number:09d}" for number in range(1, 61)]
@@ -38,11 +38,14 @@ def wordy_dir(tmp_path_factory) -> str:
         for place, key in enumerate(COUNTIES)
         for step in range(1, 11)
     ]
+    pulled = odd_tables(seed=7)
     return write_tables(
         tmp_path_factory.mktemp("wordy"),
         places_county=estimates,
         acs_county=[dict(fips=key, state="48", county=key[2:]) for key in COUNTIES],
         county_adjacency=borders,
+        places_pages=pulled["places_pages"],
+        acs_responses=pulled["acs_responses"],
     )
 
 
@@ -136,3 +139,7 @@ def test_staging_is_the_same_with_crowded_keys(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "CROWDED_KEY_ROWS", 12)
     staged = stage_stored_estimates(read_table(spark, odd_dir, "places_county"))
     assert_same_rows(staged, run_spec("stage_estimates", odd_dir))
+
+
+def test_a_publication_shuffles_no_labels(effort_of):
+    assert_labels_stay_behind(effort_of(publication.run_publish_stored_marts))
