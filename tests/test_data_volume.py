@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
-from countyscope.plans import incremental, publication
+from countyscope.plans import exports, incremental, publication
 from countyscope.plans.staging import stage_stored_estimates
 from countyscope.quality.audits import run_quarantine_estimates
 from countyscope.sources.tables import constant_rows, read_table
@@ -143,3 +143,7 @@ def test_staging_is_the_same_with_crowded_keys(spark, odd_dir, monkeypatch):
 
 def test_a_publication_shuffles_no_labels(effort_of):
     assert_labels_stay_behind(effort_of(publication.run_publish_stored_marts))
+
+
+def test_the_fact_extract_is_sorted_without_its_labels(effort_of):
+    assert_labels_stay_behind(effort_of(exports.run_export_fact_csv))
