@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from countyscope.domain import CENSUS_YEAR, NATION_KEY
 from countyscope.functions.keys import fit_key
+from countyscope.operators.joins import CROWDED_KEY_ROWS
 from countyscope.operators.latest import first_per_key, first_per_stored_key
-from countyscope.operators.packing import PackedLabels
+from countyscope.operators.packing import NUMBERED_LABELS, PackedLabels
 from countyscope.settings import key_width
 from countyscope.sources.tables import read_raw
 
@@ -225,14 +226,48 @@ def _first_per_key_sql(columns: Mapping[str, str], rows: str, keys: str, order:
 
 
 def estimates_view_sql(raw_table: str, width: int) -> str:
-    """:func:`stage_estimates` as a view that serves a raw table of any kind of delivery."""
-    counties = f"""
-        SELECT *, lpad(locationid, {width}, '0') AS county_fips
-        FROM {raw_table}
-        WHERE locationid <> '{NATION_KEY.zfill(width)}'
+    """:func:`stage_stored_estimates` as a view that serves a raw table of any kind of delivery."""
+    labels = ", ".join(STAGED_LABELS)
+    others = [name for name in (*ESTIMATE_COLUMNS, *ANY_VERSION) if name not in STAGED_LABELS]
+    unpacked = (f"labels.{name}" if name in STAGED_LABELS else name for name in ESTIMATE_COLUMNS)
+    order = ", ".join(["data_year DESC NULLS FIRST", *(f"{name} DESC" for name in ANY_VERSION)])
+
+    def part(how: str) -> str:
+        rows = f"packed {how} JOIN crowded ON county_fips <=> crowded_key"
+        return f"SELECT /*+ BROADCAST(crowded) */ * FROM {rows}"
+
+    def newest(rows: str) -> str:
+        columns = {name: name for name in (*others, "label_no", "rare_labels")}
+        return _first_per_key_sql(columns, rows, ", ".join(ESTIMATE_KEY), order)
+
+    return f"""
+        WITH versions AS (
+            SELECT {", ".join([*_aliased(ESTIMATE_COLUMNS), *ANY_VERSION])}
+            FROM (SELECT *, lpad(locationid, {width}, '0') AS county_fips FROM {raw_table})
+            WHERE locationid <> '{NATION_KEY.zfill(width)}'
+        ), frequent AS (
+            SELECT {labels} FROM versions GROUP BY {labels}
+            ORDER BY count(*) DESC, {labels} LIMIT {NUMBERED_LABELS}
+        ), listed AS (
+            SELECT sort_array(collect_list(struct({labels}))) AS list FROM frequent
+        ), numbered AS (
+            SELECT *, int(array_position((SELECT list FROM listed), struct({labels}))) AS label_no
+            FROM versions
+        ), packed AS (
+            SELECT {", ".join(others)}, label_no,
+                if(label_no = 0, struct({labels}), NULL) AS rare_labels
+            FROM numbered
+        ), crowded AS (
+            SELECT county_fips AS crowded_key FROM versions
+            GROUP BY county_fips HAVING count(*) > {CROWDED_KEY_ROWS}
+        ), trimmed AS (
+            ({part("ANTI")}) UNION ALL ({newest(part("SEMI"))})
+        ), labelled AS (
+            SELECT *, coalesce(rare_labels, get((SELECT list FROM listed), label_no - 1)) AS labels
+            FROM ({newest("SELECT /*+ REPARTITION(county_fips) */ * FROM trimmed")})
+        )
+        SELECT {", ".join(unpacked)} FROM labelled
     """
-    order = ", ".join(["year DESC NULLS FIRST", *(f"{column} DESC" for column in ANY_VERSION)])
-    return _first_per_key_sql(ESTIMATE_COLUMNS, counties, "county_fips, measureid", order)
 
 
 def demographics_view_sql(raw_table: str, width: int) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
-from countyscope.plans import exports, incremental, publication
+from countyscope.plans import exports, incremental, publication, publish, staging
 from countyscope.plans.staging import stage_stored_estimates
 from countyscope.quality.audits import run_quarantine_estimates
 from countyscope.sources.tables import constant_rows, read_table
@@ -109,6 +109,10 @@ def assert_labels_stay_behind(effort: Effort) -> None:
     assert effort.shuffled_bytes < ESTIMATES * LABEL_BYTES / 4
 
 
+def assert_no_split_is_sorted(effort: Effort) -> None:
+    assert effort.rows_sorted_before_a_shuffle < ESTIMATES / 2
+
+
 @pytest.mark.parametrize("numbered", [0, 3, 256])
 def test_labels_come_back_whether_or_not_they_got_a_number(spark, monkeypatch, numbered):
     monkeypatch.setattr(packing, "NUMBERED_LABELS", numbered)
@@ -147,3 +151,16 @@ def test_a_publication_shuffles_no_labels(effort_of):
 
 def test_the_fact_extract_is_sorted_without_its_labels(effort_of):
     assert_labels_stay_behind(effort_of(exports.run_export_fact_csv))
+
+
+def test_building_and_counting_all_models_sorts_no_input_split(effort_of):
+    effort = effort_of(publish.run_build_all_models)
+    assert_labels_stay_behind(effort)
+    assert_no_split_is_sorted(effort)
+
+
+def test_the_view_is_the_same_with_crowded_keys_and_rare_labels(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(staging, "CROWDED_KEY_ROWS", 12)
+    monkeypatch.setattr(staging, "NUMBERED_LABELS", 2)
+    expected = run_spec("stage_estimates", odd_dir)
+    assert_same_rows(publish.run_stage_estimates(spark, odd_dir), expected)
