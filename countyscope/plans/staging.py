@@ -202,11 +202,14 @@ def join_health_demographics(estimates: DataFrame, demographics: DataFrame) -> D
 def read_estimates(
     spark: SparkSession, data_dir: str, measures: Sequence[str] | None = None
 ) -> DataFrame:
-    """The staged estimates of a data folder, for all measures or the given ones."""
+    """The staged estimates of a data folder, for all measures or the given ones.
+
+    A few measures are a small share of every split, so a single scan serves them best.
+    """
     raw = read_raw(spark, data_dir, "places_county")
-    if measures is not None:
-        raw = raw.where(F.col("measureid").isin(*measures))
-    return stage_estimates(raw)
+    if measures is None:
+        return stage_stored_estimates(raw)
+    return stage_estimates(raw.where(F.col("measureid").isin(*measures)))
 
 
 def read_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from countyscope.operators.packing import PackedLabels
 from countyscope.plans import exports, incremental, publication, publish, staging
 from countyscope.plans.staging import stage_stored_estimates
 from countyscope.quality.audits import run_quarantine_estimates
+from countyscope.quality.model_tests import run_test_models
 from countyscope.sources.tables import constant_rows, read_table
 from tests.made_up import ODD_TEXTS, estimate, odd_tables, write_tables
 from tests.support import assert_same_rows, run_spec, session_settings
@@ -164,3 +165,7 @@ def test_the_view_is_the_same_with_crowded_keys_and_rare_labels(spark, odd_dir,
     monkeypatch.setattr(staging, "NUMBERED_LABELS", 2)
     expected = run_spec("stage_estimates", odd_dir)
     assert_same_rows(publish.run_stage_estimates(spark, odd_dir), expected)
+
+
+def test_testing_the_models_sorts_no_input_split(effort_of):
+    assert_no_split_is_sorted(effort_of(run_test_models))
