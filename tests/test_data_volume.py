@@ -169,3 +169,9 @@ def test_the_view_is_the_same_with_crowded_keys_and_rare_labels(spark, odd_dir,
 
 def test_testing_the_models_sorts_no_input_split(effort_of):
     assert_no_split_is_sorted(effort_of(run_test_models))
+
+
+def test_the_fact_is_built_in_one_shuffle_of_its_rows(effort_of):
+    effort = effort_of(publish.run_build_health_fact)
+    assert_labels_stay_behind(effort)
+    assert effort.shuffled_rows < 2 * ESTIMATES
