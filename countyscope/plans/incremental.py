@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from countyscope.functions.exact import widened
 from countyscope.functions.labels import first_match
 from countyscope.operators.joins import join_nulls_equal, weighed
+from countyscope.operators.packing import PackedLabels
 from countyscope.plans.marts import (
     ESTIMATE_FACTS,
     FACT_COLUMNS,
@@ -26,13 +27,14 @@ from countyscope.plans.staging import (
     ESTIMATE_COLUMNS,
     ESTIMATE_KEY,
     LOADED_VERSION,
+    STAGED_LABELS,
     convert_estimates,
     current_estimates,
     newest_first,
     read_demographics,
     read_estimates,
     stage_demographics,
-    stage_estimates,
+    stage_stored_estimates,
 )
 from countyscope.session import side_by_side
 from countyscope.sources.census import census_counties, census_rows
@@ -89,9 +91,9 @@ def merge_release(current: DataFrame, release: DataFrame) -> DataFrame:
 
     A released row replaces the current one unless it is for an earlier year. None is deleted.
     """
-    pairs = _old_and_new(
-        current.select(*ESTIMATE_COLUMNS), release.select(*ESTIMATE_COLUMNS), ESTIMATE_KEY, "full"
-    )
+    labels = PackedLabels(current, STAGED_LABELS)
+    old, new = (labels.pack(rows.select(*ESTIMATE_COLUMNS)) for rows in (current, release))
+    pairs = _old_and_new(old, new, ESTIMATE_KEY, "full")
     outcomes = [
         (F.col("old").isNull(), "inserted"),
         (F.col("new").isNull(), "untouched"),
@@ -99,12 +101,12 @@ def merge_release(current: DataFrame, release: DataFrame) -> DataFrame:
         (_differs(*_MERGED_VALUES), "updated"),
     ]
     keeps_old = F.col("merge_action").isin("untouched", "stale")
-    return (
+    merged = (
         pairs.withColumn("merge_action", first_match(outcomes, "unchanged"))
         .withColumn("survivor", F.when(keeps_old, F.col("old")).otherwise(F.col("new")))
         .select(*ESTIMATE_KEY, "survivor.*", "merge_action")
-        .select(*ESTIMATE_COLUMNS, "merge_action")
     )
+    return labels.unpack(merged).select(*ESTIMATE_COLUMNS, "merge_action")
 
 
 def apply_raw_rows(
@@ -181,7 +183,7 @@ def run_upsert_new_release(
     current = target.read_or_create(lambda: read_estimates(spark, data_dir))
     pulled = estimate_records(read_documents(spark, data_dir, "places_pages"))
     merged = target.replace_once(
-        lambda: merge_release(current, stage_estimates(pulled)),
+        lambda: merge_release(current, stage_stored_estimates(materialize_columns(pulled))),
         delivery_tag(spark, data_dir, "places_pages"),
     )
     return merged.select(*ESTIMATE_KEY, *_MERGED_VALUES, "merge_action")

@@ -175,3 +175,7 @@ def test_the_fact_is_built_in_one_shuffle_of_its_rows(effort_of):
     effort = effort_of(publish.run_build_health_fact)
     assert_labels_stay_behind(effort)
     assert effort.shuffled_rows < 2 * ESTIMATES
+
+
+def test_a_release_is_merged_without_shuffling_labels(effort_of):
+    assert_labels_stay_behind(effort_of(incremental.run_upsert_new_release))
