@@ -179,3 +179,7 @@ def test_the_fact_is_built_in_one_shuffle_of_its_rows(effort_of):
 
 def test_a_release_is_merged_without_shuffling_labels(effort_of):
     assert_labels_stay_behind(effort_of(incremental.run_upsert_new_release))
+
+
+def test_the_census_joins_the_estimates_where_staging_left_them(effort_of):
+    assert effort_of(publish.run_join_health_demographics).shuffled_rows < 1.5 * ESTIMATES
