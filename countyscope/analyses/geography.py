@@ -15,7 +15,7 @@ from countyscope.functions.exact import (
 )
 from countyscope.functions.keys import fit_key, state_code
 from countyscope.functions.labels import first_match
-from countyscope.operators.components import connected_components
+from countyscope.operators.components import components_of_arranged
 from countyscope.operators.joins import attach
 from countyscope.plans.marts import load_fact, load_ranked_estimates
 from countyscope.plans.staging import ESTIMATE_KEY, read_demographics
@@ -45,17 +45,56 @@ def _stored_units(estimates: DataFrame) -> DataFrame:
     return materialize(valued(estimates).select(*ESTIMATE_KEY, units))
 
 
+def _by_measure(value: Column | str) -> Column:
+    """An aggregate of a county's rows: a map from each measure to its ``value``."""
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct("measure_id", value))))
+
+
+def _with_neighbours(rows: DataFrame, borders: DataFrame, column: str) -> DataFrame:
+    """Add ``around``: each bordering row's ``neighbour_fips``, and its ``column`` as ``theirs``.
+
+    Only rows of the same measure count. All of a county's values cross a border in one row and are
+    unpacked after the last shuffle, so nothing is moved or sorted once per border and measure.
+    """
+    values = rows.groupBy(F.col("county_fips").alias("neighbour_fips"))
+    bordering = (
+        borders.join(values.agg(_by_measure(column).alias("across")), "neighbour_fips")
+        .repartition("county_fips")
+        .groupBy("county_fips")
+        .agg(F.collect_list(F.struct("neighbour_fips", "across")).alias("bordering"))
+    )
+
+    def with_around(row: Column) -> Column:
+        def seen(other: Column) -> Column:
+            theirs = other["across"][row["measure_id"]].alias("theirs")
+            return F.struct(other["neighbour_fips"].alias("neighbour_fips"), theirs)
+
+        others = F.transform(F.coalesce("bordering", F.array()), seen)
+        return row.withField("around", F.filter(others, lambda other: other["theirs"].isNotNull()))
+
+    return (
+        rows.groupBy("county_fips")
+        .agg(F.collect_list(F.struct(*rows.drop("county_fips").columns)).alias("own"))
+        .join(bordering, "county_fips", "left")
+        .select("county_fips", F.inline(F.transform("own", with_around)))
+    )
+
+
 def _beside_neighbours(rows: DataFrame, borders: DataFrame, column: str) -> DataFrame:
     """One row per row and bordering row of its measure, whose ``column`` is added as ``theirs``."""
-    theirs = rows.selectExpr("county_fips AS neighbour_fips", "measure_id", f"{column} AS theirs")
-    return borders.join(theirs, "neighbour_fips").join(rows, list(ESTIMATE_KEY))
+    return _with_neighbours(rows, borders, column).select(*rows.columns, F.inline("around"))
+
+
+def _total_of(neighbours: Column | str) -> Column:
+    return F.aggregate(neighbours, F.lit(0).cast("long"), lambda total, one: total + one["theirs"])
 
 
 def belts(high: DataFrame, borders: DataFrame) -> DataFrame:
     """For each row, the smallest key and the size of the chain of bordering rows that it is in."""
     nodes = materialize(high.select(*ESTIMATE_KEY, F.monotonically_increasing_id().alias("node")))
     pairs = _beside_neighbours(nodes, borders.where("county_fips < neighbour_fips"), "node")
-    components = connected_components(pairs.selectExpr("node", "theirs AS root"))
+    links = pairs.orderBy("measure_id", "county_fips").selectExpr("node", "theirs AS root")
+    components = components_of_arranged(links)
     placed = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = placed.groupBy("root").agg(
         F.min("county_fips").alias("belt_id"), F.count("*").alias("belt_size")
@@ -70,34 +109,39 @@ def neighbouring_county_gaps(
 
     The sharpest neighbour differs most, either way; a tie goes to the smallest key.
     """
-    rows = valued(ranked).withColumn("units", hundredths("prevalence_pct"))
-    borders, gap, count = materialize(borders), F.col("units") - F.col("theirs"), F.count("*")
-    compared = (
-        _beside_neighbours(rows.select(*ESTIMATE_KEY, "units"), borders, "units")
-        .groupBy(*ESTIMATE_KEY)
-        .agg(
-            count.alias("neighbour_count"),
-            mean_from_total(F.sum("theirs"), count).alias("neighbour_avg_pct"),
-            mean_from_total(F.sum(gap), count, 7).alias("gap_to_neighbours"),
-            F.min(F.struct(-F.abs(gap), "neighbour_fips", gap.alias("gap"))).alias("sharpest"),
-        )
+    rows, borders, units = valued(ranked), materialize(borders), F.col("units")
+    in_belts = (
+        belts(rows.where(F.col("national_pct_rank") >= min_rank), borders)
+        .repartition("county_fips")
+        .groupBy("county_fips")
+        .agg(_by_measure(F.struct("belt_id", "belt_size")).alias("belts"))
     )
-    in_belts = belts(rows.where(F.col("national_pct_rank") >= min_rank), borders)
-    return (
-        rows.join(compared, list(ESTIMATE_KEY), "left")
-        .join(in_belts, list(ESTIMATE_KEY), "left")
-        .select(
-            *ESTIMATE_KEY,
-            "state_abbr",
-            "prevalence_pct",
-            F.coalesce("neighbour_count", F.lit(0)).alias("neighbour_count"),
-            "neighbour_avg_pct",
-            "gap_to_neighbours",
-            F.col("sharpest.neighbour_fips").alias("sharpest_fips"),
-            from_hundredths(F.col("sharpest.gap"), 7).alias("sharpest_gap"),
-            "belt_id",
-            "belt_size",
-        )
+
+    def contrast(other: Column) -> Column:
+        gap = units - other["theirs"]
+        return F.struct(-F.abs(gap), other["neighbour_fips"].alias("fips"), gap.alias("gap"))
+
+    own = rows.select(*ESTIMATE_KEY, "state_abbr", "prevalence_pct")
+    compared = _with_neighbours(
+        own.withColumn("units", hundredths("prevalence_pct")), borders, "units"
+    ).withColumns(
+        {
+            "neighbour_count": F.size("around").cast("long"),
+            "total": _total_of("around"),
+            "sharpest": F.array_min(F.transform("around", contrast)),
+        }
+    )
+    count, total = F.nullif("neighbour_count", F.lit(0)), F.col("total")
+    belt = F.col("belts")[F.col("measure_id")]
+    return compared.join(in_belts, "county_fips", "left").select(
+        *own.columns,
+        "neighbour_count",
+        mean_from_total(total, count).alias("neighbour_avg_pct"),
+        mean_from_total(units * count - total, count, 7).alias("gap_to_neighbours"),
+        F.col("sharpest.fips").alias("sharpest_fips"),
+        from_hundredths(F.col("sharpest.gap"), 7).alias("sharpest_gap"),
+        belt["belt_id"].alias("belt_id"),
+        belt["belt_size"].alias("belt_size"),
     )
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame
 
+from countyscope.analyses import geography
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
@@ -183,3 +184,7 @@ def test_a_release_is_merged_without_shuffling_labels(effort_of):
 
 def test_the_census_joins_the_estimates_where_staging_left_them(effort_of):
     assert effort_of(publish.run_join_health_demographics).shuffled_rows < 1.5 * ESTIMATES
+
+
+def test_gaps_shuffle_no_row_per_border_and_measure(effort_of):
+    assert effort_of(geography.run_neighbouring_county_gaps).shuffled_rows < 10 * ESTIMATES

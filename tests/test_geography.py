@@ -1,10 +1,12 @@
 """Counties among their neighbours, on maps small enough to work out by hand."""
 
+import random
 from decimal import Decimal
 
 import pytest
 
 from countyscope.analyses import geography
+from countyscope.operators.components import components_of_arranged
 from countyscope.sources.tables import constant_rows
 from tests.support import assert_same_rows, fact_of, half_up, run_spec, tuples
 
@@ -102,3 +104,12 @@ def test_sites_are_those_that_picking_one_at_a_time_gives(spark, data_dir):
 
 def test_no_targets_need_no_sites(spark, empty_dir):
     assert geography.run_choose_outreach_sites(spark, empty_dir).collect() == []
+
+
+def test_chains_that_span_partitions_end_at_their_smallest_node(spark):
+    nodes = random.Random(5).sample(range(1_000), 120)
+    chains = [nodes[:70], nodes[70:72], nodes[72:]]
+    links = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    dealt = constant_rows(spark, links + links[:5], "node long, root long").repartition(3)
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert_same_rows(components_of_arranged(dealt), expected)
