@@ -21,7 +21,7 @@ from countyscope.plans.marts import load_fact, load_ranked_estimates
 from countyscope.plans.staging import ESTIMATE_KEY, read_demographics
 from countyscope.settings import key_width
 from countyscope.sources.tables import constant_rows, read_table
-from countyscope.storage.workspace import materialize, materialize_measured
+from countyscope.storage.workspace import materialize, materialize_columns, materialize_measured
 
 # The sites whose overlaps one pass works out. They give at most 2 ** _SHORTLIST sums.
 _SHORTLIST = 14
@@ -151,36 +151,46 @@ def geographic_clustering(estimates: DataFrame, borders: DataFrame) -> DataFrame
     Near 1, neighbours are alike; near 0, the map says nothing. A county without a neighbour takes
     no part, and an index is null if nothing varies.
     """
-    rows, borders, units = _stored_units(estimates), materialize(borders), F.col("units")
-    taken = materialize(_beside_neighbours(rows, borders, "units").select(*rows.columns).distinct())
-    taken = taken.withColumn("state", state_code(F.col("county_fips")))
+    units, leads = F.col("units"), F.col("side_no") == 0
+    their_states = F.array_distinct(F.transform("around.neighbour_fips", state_code))
+    side = F.filter("around", lambda one: state_code(one["neighbour_fips"]) == F.col("their_state"))
+    # One row per estimate and state that it has neighbours in. The first stands for the estimate.
+    sides = materialize_columns(
+        _with_neighbours(_stored_units(estimates), borders, "units")
+        .select("*", F.posexplode(their_states).alias("side_no", "their_state"))
+        .select(
+            "measure_id",
+            state_code(F.col("county_fips")).alias("state"),
+            units,
+            F.size("around").alias("neighbours"),
+            "side_no",
+            "their_state",
+            F.size(side).alias("borders"),
+            _total_of(side).alias("total"),
+        )
+    )
 
-    nation = Window.partitionBy("measure_id")
+    nation, taken = Window.partitionBy("measure_id"), sides.where(leads)
     states = taken.groupBy("measure_id", "state").agg(
         (F.sum(F.sum(units)).over(nation) / F.sum(F.count("*")).over(nation)).alias("nation_mean"),
         (F.sum(units) / F.count("*")).alias("state_mean"),
     )
-    deviations = F.array(units - F.col("nation_mean"), units - F.col("state_mean")).alias("z")
-    centred = attach(taken, states, ["measure_id", "state"]).select(*ESTIMATE_KEY, deviations)
+    across = states.selectExpr("measure_id", "state AS their_state", "state_mean AS their_mean")
+    centred = attach(sides, states, ["measure_id", "state"])
 
-    def index(level: int) -> Column:
-        z, lag = F.col(f"z{level}"), F.col(f"lag{level}")
-        return F.try_divide(F.sum(z * lag), F.sum(z * z))
+    def index(own_mean: str, their_mean: str) -> Column:
+        z, share = units - F.col(own_mean), F.col("borders") / F.col("neighbours")
+        lag = share * (F.col("total") / F.col("borders") - F.col(their_mean))
+        return F.try_divide(F.sum(z * lag), F.sum(F.when(leads, z * z)))
 
     return (
-        _beside_neighbours(centred, borders, "z")
-        .groupBy(*ESTIMATE_KEY)
-        .agg(
-            F.count("*").alias("neighbours"),
-            *(F.first(F.col("z")[level]).alias(f"z{level}") for level in (0, 1)),
-            *(F.avg(F.col("theirs")[level]).alias(f"lag{level}") for level in (0, 1)),
-        )
+        attach(centred, across, ["measure_id", "their_state"])
         .groupBy("measure_id")
         .agg(
-            F.count("*").alias("county_count"),
-            F.expr("sum(neighbours) div 2 AS border_count"),
-            index(0).alias("morans_i"),
-            index(1).alias("within_state_i"),
+            F.count_if(leads).alias("county_count"),
+            F.expr("sum(borders) div 2 AS border_count"),
+            index("nation_mean", "nation_mean").alias("morans_i"),
+            index("state_mean", "their_mean").alias("within_state_i"),
         )
     )
 

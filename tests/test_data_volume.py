@@ -188,3 +188,7 @@ def test_the_census_joins_the_estimates_where_staging_left_them(effort_of):
 
 def test_gaps_shuffle_no_row_per_border_and_measure(effort_of):
     assert effort_of(geography.run_neighbouring_county_gaps).shuffled_rows < 10 * ESTIMATES
+
+
+def test_clustering_crosses_each_border_once(effort_of):
+    assert effort_of(geography.run_geographic_clustering).shuffled_rows < 3.5 * ESTIMATES
