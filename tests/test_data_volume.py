@@ -192,3 +192,9 @@ def test_gaps_shuffle_no_row_per_border_and_measure(effort_of):
 
 def test_clustering_crosses_each_border_once(effort_of):
     assert effort_of(geography.run_geographic_clustering).shuffled_rows < 3.5 * ESTIMATES
+
+
+def test_the_staging_view_neither_sorts_splits_nor_shuffles_labels(effort_of):
+    effort = effort_of(publish.run_stage_estimates)
+    assert_labels_stay_behind(effort)
+    assert_no_split_is_sorted(effort)
