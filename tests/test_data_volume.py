@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame
 
-from countyscope.analyses import geography
+from countyscope.analyses import distributions, geography
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
@@ -198,3 +198,7 @@ def test_the_staging_view_neither_sorts_splits_nor_shuffles_labels(effort_of):
     effort = effort_of(publish.run_stage_estimates)
     assert_labels_stay_behind(effort)
     assert_no_split_is_sorted(effort)
+
+
+def test_the_map_layer_sorts_no_input_split(effort_of):
+    assert_no_split_is_sorted(effort_of(distributions.run_county_map_layer))
