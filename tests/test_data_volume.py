@@ -202,3 +202,7 @@ def test_the_staging_view_neither_sorts_splits_nor_shuffles_labels(effort_of):
 
 def test_the_map_layer_sorts_no_input_split(effort_of):
     assert_no_split_is_sorted(effort_of(distributions.run_county_map_layer))
+
+
+def test_the_wide_extract_sorts_no_input_split(effort_of):
+    assert_no_split_is_sorted(effort_of(exports.run_export_wide_csv))
