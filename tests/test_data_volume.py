@@ -15,6 +15,7 @@ from countyscope.operators.packing import PackedLabels
 from countyscope.plans import exports, incremental, publication, publish, staging
 from countyscope.plans.staging import stage_stored_estimates
 from countyscope.quality.audits import run_quarantine_estimates
+from countyscope.quality.consistency import run_check_fact_consistency
 from countyscope.quality.model_tests import run_test_models
 from countyscope.sources.tables import constant_rows, read_table
 from tests.made_up import ODD_TEXTS, estimate, odd_tables, write_tables
@@ -206,3 +207,7 @@ def test_the_map_layer_sorts_no_input_split(effort_of):
 
 def test_the_wide_extract_sorts_no_input_split(effort_of):
     assert_no_split_is_sorted(effort_of(exports.run_export_wide_csv))
+
+
+def test_the_consistency_checks_shuffle_the_estimates_once(effort_of):
+    assert effort_of(run_check_fact_consistency).shuffled_rows < 1.5 * ESTIMATES
