@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame
 
-from countyscope.analyses import distributions, geography
+from countyscope.analyses import approximate, distributions, geography
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
@@ -211,3 +211,7 @@ def test_the_wide_extract_sorts_no_input_split(effort_of):
 
 def test_the_consistency_checks_shuffle_the_estimates_once(effort_of):
     assert effort_of(run_check_fact_consistency).shuffled_rows < 1.5 * ESTIMATES
+
+
+def test_the_approximate_percentiles_sort_no_input_split(effort_of):
+    assert_no_split_is_sorted(effort_of(approximate.run_approx_measure_percentiles))
