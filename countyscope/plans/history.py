@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countyscope.functions.exact import rounded_mean
 from countyscope.functions.keys import state_code
-from countyscope.operators.latest import first_per_key
+from countyscope.operators.latest import first_per_key, first_per_stored_key
 from countyscope.plans.staging import ESTIMATE_KEY, convert_estimates, latest_first, version_of
 from countyscope.sources.handoff import read_handoff_files, split_files, typed_records
 from countyscope.sources.tables import read_raw
@@ -16,12 +16,16 @@ from countyscope.storage.workspace import output_folder
 YEARLY_KEY = (*ESTIMATE_KEY, "data_year")
 
 
-def yearly_estimates(raw: DataFrame) -> DataFrame:
-    """The latest version of every county, measure and year of a raw delivery, in staged form."""
+def yearly_estimates(raw: DataFrame, stored: bool = True) -> DataFrame:
+    """The latest version of every county, measure and year of a raw delivery, in staged form.
+
+    A delivery that is not ``stored``, such as one that is still being parsed, is read only once.
+    """
+    first_of = first_per_stored_key if stored else first_per_key
     version = version_of(raw)
     dated = raw.where(F.col("measureid").isNotNull() & F.col("year").isNotNull())
     rows = convert_estimates(dated, keep=version)
-    return first_per_key(rows, YEARLY_KEY, latest_first(version)).drop(*version)
+    return first_of(rows, YEARLY_KEY, latest_first(version)).drop(*version)
 
 
 def year_over_year_change(yearly: DataFrame) -> DataFrame:
@@ -107,4 +111,4 @@ def run_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the archived release in the hand-off files with the loaded one."""
     archived = typed_records(split_files(read_handoff_files(spark, data_dir)), "places")
     loaded = read_raw(spark, data_dir, "places_county")
-    return release_diff(yearly_estimates(archived), yearly_estimates(loaded))
+    return release_diff(yearly_estimates(archived, stored=False), yearly_estimates(loaded))

@@ -12,7 +12,7 @@ from countyscope.analyses import approximate, distributions, geography
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import joins, packing
 from countyscope.operators.packing import PackedLabels
-from countyscope.plans import exports, incremental, publication, publish, staging
+from countyscope.plans import exports, history, incremental, publication, publish, staging
 from countyscope.plans.staging import stage_stored_estimates
 from countyscope.quality.audits import run_quarantine_estimates
 from countyscope.quality.consistency import run_check_fact_consistency
@@ -215,3 +215,9 @@ def test_the_consistency_checks_shuffle_the_estimates_once(effort_of):
 
 def test_the_approximate_percentiles_sort_no_input_split(effort_of):
     assert_no_split_is_sorted(effort_of(approximate.run_approx_measure_percentiles))
+
+
+def test_the_time_series_takes_one_shuffle_and_sorts_no_input_split(effort_of):
+    effort = effort_of(history.run_year_over_year_change)
+    assert_no_split_is_sorted(effort)
+    assert effort.shuffled_rows < 1.5 * ESTIMATES
