@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from countyscope.analyses import approximate, distributions, geography
 from countyscope.domain import ALL_MEASURES
-from countyscope.operators import joins, packing
+from countyscope.operators import dealing, joins, packing
 from countyscope.operators.packing import PackedLabels
 from countyscope.plans import exports, history, incremental, publication, publish, staging
 from countyscope.plans.staging import stage_stored_estimates
@@ -56,6 +56,7 @@ def wordy_dir(tmp_path_factory) -> str:
 class Effort:
     shuffled_bytes: int
     shuffled_rows: int
+    most_rows_dealt_to_a_task: int
     rows_sorted_before_a_shuffle: int
 
 
@@ -71,10 +72,12 @@ def effort_in(events: list[dict]) -> Effort:
     trimming = {found for plan in plans for found in trimmers(plan)}
     tasks = [event for event in events if event.get("Task Metrics")]
     writes = [task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks]
+    reads = [task["Task Metrics"]["Shuffle Read Metrics"] for task in tasks]
     updates = (update for task in tasks for update in task["Task Info"]["Accumulables"])
     return Effort(
         sum(write["Shuffle Bytes Written"] for write in writes),
         sum(write["Shuffle Records Written"] for write in writes),
+        max(read["Total Records Read"] for read in reads),
         sum(int(update["Update"]) for update in updates if update["ID"] in trimming),
     )
 
@@ -108,6 +111,16 @@ def effort_of(spark, wordy_dir, tmp_path) -> Callable[..., Effort]:
     return measured
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    """Makes the tables here too large for the session's three shuffle partitions."""
+    monkeypatch.setattr(dealing, "TASK_ROWS", 60)
+
+
+def assert_tasks_follow_the_rows(effort: Effort) -> None:
+    assert effort.most_rows_dealt_to_a_task < ESTIMATES / 4
+
+
 def assert_labels_stay_behind(effort: Effort) -> None:
     assert effort.shuffled_bytes < ESTIMATES * LABEL_BYTES / 4
 
@@ -221,3 +234,12 @@ def test_the_time_series_takes_one_shuffle_and_sorts_no_input_split(effort_of):
     effort = effort_of(history.run_year_over_year_change)
     assert_no_split_is_sorted(effort)
     assert effort.shuffled_rows < 1.5 * ESTIMATES
+
+
+def test_a_large_extract_is_sorted_by_more_tasks_into_the_same_order(spark, tmp_path, small_tasks):
+    cells = [(key, measure) for key in COUNTIES for measure in (*sorted(ALL_MEASURES), None)]
+    rows = constant_rows(spark, cells[::-1], "county_fips string, measure_id string")
+    extract = exports.write_extract(rows, str(tmp_path), "health_fact")
+    files = (tmp_path / "extracts/health_fact").glob("*.csv")
+    assert max(len(file.read_text().splitlines()) for file in files) < len(cells) / 10
+    assert_same_rows(extract.read_numbered(), [(n, *cell) for n, cell in enumerate(cells, 1)])
