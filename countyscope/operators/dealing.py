@@ -30,3 +30,8 @@ def sort_stored(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     if tasks := tasks_needed(rows):
         return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return rows.orderBy(*order)
+
+
+def deal_by_key(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` to so many ``tasks``, or to the session's number of them."""
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)

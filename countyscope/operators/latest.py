@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyscope.operators.dealing import deal_by_key, tasks_needed
 from countyscope.operators.joins import split_crowded
 from countyscope.operators.ordering import with_position
 
@@ -29,8 +30,8 @@ def first_per_stored_key(
     well together, and later joins and groupings by it need no further shuffle.
     """
     ordinary, crowded = split_crowded(rows, keys[0])
-    dealt = ordinary.union(first_per_key(crowded, keys, order)).repartition(keys[0])
-    return first_per_key(dealt, keys, order)
+    trimmed = ordinary.union(first_per_key(crowded, keys, order))
+    return first_per_key(deal_by_key(trimmed, keys[0], tasks_needed(rows)), keys, order)
 
 
 def top_per_group(

@@ -243,3 +243,9 @@ def test_a_large_extract_is_sorted_by_more_tasks_into_the_same_order(spark, tmp_
     files = (tmp_path / "extracts/health_fact").glob("*.csv")
     assert max(len(file.read_text().splitlines()) for file in files) < len(cells) / 10
     assert_same_rows(extract.read_numbered(), [(n, *cell) for n, cell in enumerate(cells, 1)])
+
+
+def test_a_large_fact_is_built_by_more_tasks(effort_of, small_tasks):
+    effort = effort_of(publish.run_build_health_fact)
+    assert_tasks_follow_the_rows(effort)
+    assert effort.shuffled_rows < 2 * ESTIMATES
