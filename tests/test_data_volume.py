@@ -249,3 +249,9 @@ def test_a_large_fact_is_built_by_more_tasks(effort_of, small_tasks):
     effort = effort_of(publish.run_build_health_fact)
     assert_tasks_follow_the_rows(effort)
     assert effort.shuffled_rows < 2 * ESTIMATES
+
+
+def test_the_census_joins_large_estimates_in_more_tasks_and_one_shuffle(effort_of, small_tasks):
+    effort = effort_of(publish.run_join_health_demographics)
+    assert_tasks_follow_the_rows(effort)
+    assert effort.shuffled_rows < 1.5 * ESTIMATES
