@@ -71,6 +71,9 @@ STAGED_LABELS = tuple(
     name for label in RAW_LABELS for name, source in ESTIMATE_COLUMNS.items() if source == label
 )
 
+# These come last in a shuffled row, so that what a county's rows share compresses as one run.
+_VARYING_WITHIN_COUNTY = ("measure_id", "prevalence_pct", "ci_low", "ci_high", "row_id")
+
 _SHARES = ("pct_white", "pct_black", "pct_asian", "pct_hispanic")
 _HEAD_COUNTS = ("pop_white_alone", "pop_black_alone", "pop_asian_alone", "pop_hispanic_latino")
 
@@ -236,6 +239,7 @@ def estimates_view_sql(raw_table: str, width: int, tasks: int | None = None) ->
     deal = f"REPARTITION({tasks}, county_fips)" if tasks else "REPARTITION(county_fips)"
     labels = ", ".join(STAGED_LABELS)
     others = [name for name in (*ESTIMATE_COLUMNS, *ANY_VERSION) if name not in STAGED_LABELS]
+    others.sort(key=lambda name: name in _VARYING_WITHIN_COUNTY)
     unpacked = (f"labels.{name}" if name in STAGED_LABELS else name for name in ESTIMATE_COLUMNS)
     order = ", ".join(["data_year DESC NULLS FIRST", *(f"{name} DESC" for name in ANY_VERSION)])
 

@@ -255,3 +255,8 @@ def test_the_census_joins_large_estimates_in_more_tasks_and_one_shuffle(effort_o
     effort = effort_of(publish.run_join_health_demographics)
     assert_tasks_follow_the_rows(effort)
     assert effort.shuffled_rows < 1.5 * ESTIMATES
+
+
+def test_a_large_staging_view_is_shared_by_more_tasks(spark, wordy_dir, effort_of, small_tasks):
+    assert_tasks_follow_the_rows(effort_of(publish.run_stage_estimates))
+    assert_same_rows(publish.ESTIMATES.read(spark), run_spec("stage_estimates", wordy_dir))
