@@ -5,6 +5,8 @@ each block of lines is worked out for both cases, and a pass over one row per bl
 holds. No file is ever held as one value or read by a single task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from countyscope.storage.workspace import materialize
 _BLOCK = ["file_id", "block"]
 _ENTRIES = {"if_outside": False, "if_inside": True}
 
+# The text that one task reads, however many files it comes in.
+_TASK_BYTES = 32 * 1024 * 1024
+
 
 def _with_quote_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Chain steps that each say whether they end inside quotes ``if_outside`` and ``if_inside``.
@@ -40,10 +45,17 @@ def _as_entered(prefix: str = "") -> Column:
     return F.expr(f"if(entered_inside, {prefix}if_inside, {prefix}if_outside)")
 
 
+def _reading_tasks(text: DataFrame) -> int:
+    """How many tasks a scan deserves. Spark would start one for every few dozen small files."""
+    size = int(text._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return max(math.ceil(size / _TASK_BYTES), text.sparkSession.sparkContext.defaultParallelism)
+
+
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with, for either way of entering its block, its state and the records begun."""
     line, in_block = F.col("value"), Window.partitionBy(*_BLOCK).orderBy("serial")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -60,7 +72,7 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
         f"begun_{name}": F.count_if(filled & ~F.col(f"continues_{name}")).over(in_block)
         for name in _ENTRIES
     }
-    states = _with_quote_states(lines, in_block)
+    states = _with_quote_states(lines.coalesce(_reading_tasks(text)), in_block)
     return materialize(states.withColumns(continues).withColumns(begun))
 
 

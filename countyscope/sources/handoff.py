@@ -112,9 +112,13 @@ def split_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     def split(dataset: str) -> DataFrame:
         records = read_csv_records(spark, paths[dataset]).withColumn("dataset", F.lit(dataset))
-        headers = _with_header(records.where("record_no = 0"), F.col("record"))
-        headed = attach(records, headers.select("file_id", "header", "slots"), ["file_id"])
-        return split_records(headed)
+        # Files mostly share a few layouts, so neither lookup holds a header per file.
+        layout = F.xxhash64("record").alias("layout")
+        firsts = materialize(records.where("record_no = 0").select("*", layout))
+        layouts = firsts.select("layout", "dataset", "record").distinct()
+        headers = _with_header(layouts, F.col("record")).select("layout", "header", "slots")
+        laid_out = attach(records, firsts.select("file_id", "layout"), ["file_id"])
+        return split_records(attach(laid_out, headers, ["layout"]))
 
     return reduce(DataFrame.union, side_by_side(spark, *(partial(split, name) for name in paths)))
 
@@ -141,13 +145,16 @@ def typed_records(lines: DataFrame, dataset: str) -> DataFrame:
 
 def inferred_records(lines: DataFrame, dataset: str, types: Mapping[str, str]) -> DataFrame:
     """The sound records of one dataset with the given columns, which all their values must fit."""
-    texts = F.transform(header_slots(F.col("header"), list(types)), lambda at: F.get("fields", at))
+    headers = lines.where("record_no = 0").select("header").distinct()
+    layouts = headers.withColumn("slots", header_slots(F.col("header"), list(types)))
+    texts = F.transform("slots", lambda at: F.get("fields", at))
     records = lines.where(F.col("sound") & (F.col("dataset") == dataset))
     columns = [
         F.nullif(F.col("texts")[index], F.lit("")).cast(kind).alias(name)
         for index, (name, kind) in enumerate(types.items())
     ]
-    return records.select(computed_once(texts).alias("texts")).select(columns)
+    laid_out = attach(records, layouts, ["header"])
+    return laid_out.select(computed_once(texts).alias("texts")).select(columns)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:

@@ -64,3 +64,20 @@ def test_files_by_path_can_feed_the_models_and_estimates_are_required(spark, own
     assert tuples(report) == [("places", 2, 4, 1, 3, 2, 3, 1.5, "OK")]
     with pytest.raises(EmptyDelivery):
         run_load_csv_by_path(spark, own_dir, places="absent", acs="places")
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_text(f"id\n{number}\n")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+            records = read_csv_records(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(records.where("record_no = 1").select("record"), zip(map(str, range(60))))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= context.defaultParallelism
