@@ -19,8 +19,8 @@ from countyscope.functions.exact import (
     rounded_quotient,
 )
 from countyscope.operators.joins import attach
-from countyscope.operators.levels import summarize, summarize_tiles
-from countyscope.operators.ordering import tile, with_position
+from countyscope.operators.levels import summarize, summarize_tiles, with_group_tiles
+from countyscope.operators.ordering import with_position
 from countyscope.plans.marts import load_fact, load_ranked_estimates
 from countyscope.plans.staging import read_estimates
 from countyscope.storage.workspace import materialize
@@ -106,16 +106,13 @@ def county_map_layer(fact: DataFrame, classes: int = 10) -> DataFrame:
     """Per county and measure: a national colour class, and the gap to its state's highest value."""
     value = F.col("prevalence_pct")
     rows = fact.where("measure_id IS NOT NULL").select(*_MAPPED)
-    states = (
-        rows.groupBy(*STATE_MEASURE)
-        .agg(F.max(value).alias("state_max_pct"), F.count(value).alias("valued"))
-        .withColumn("valued", F.sum("valued").over(Window.partitionBy("measure_id")))
+    states = rows.groupBy(*STATE_MEASURE).agg(F.max(value).alias("state_max_pct"))
+    classed = with_group_tiles(
+        rows, ["measure_id"], "prevalence_pct", "county_fips", classes, "map_class"
     )
-    placed = with_position(rows, [value.asc_nulls_last(), F.asc("county_fips")], ["measure_id"])
-    map_class = F.when(value.isNotNull(), tile(F.col("position"), F.col("valued"), classes))
-    return attach(placed, states, STATE_MEASURE).select(
+    return attach(classed, states, STATE_MEASURE).select(
         *rows.columns,
-        map_class.alias("map_class"),
+        "map_class",
         "state_max_pct",
         (F.col("state_max_pct") - value).alias("below_state_max"),
     )

@@ -19,7 +19,7 @@ from countyscope.functions.exact import (
     quotient,
 )
 from countyscope.operators.joins import Lookup, attach
-from countyscope.operators.ordering import tile, tile_end
+from countyscope.operators.ordering import tile, tile_end, with_position
 from countyscope.session import side_by_side
 
 
@@ -86,6 +86,34 @@ def with_descending_rank(
     return attach(rows, ranks, [*groups, value])
 
 
+def with_group_tiles(
+    rows: DataFrame, groups: Sequence[str], value: str, tie_key: str, tiles: int, name: str
+) -> DataFrame:
+    """Add SQL's ``ntile`` of each group's non-null values, ascending, ties by a unique ``tie_key``.
+
+    Only the levels in which a tile begins are sorted, to find its first row. Every row is then
+    compared with those few cut points where it lies.
+    """
+    keys, point = [*groups, value], F.struct(value, tie_key)
+    values = rows.where(F.col(value).isNotNull()).select(*keys, tie_key)
+    ahead, total = _standing(groups, F.asc(value))
+    levels = count_levels(values, groups, value).withColumns({"ahead": ahead, "total": total})
+
+    def tile_at(place_in_level: Column) -> Column:
+        return tile(F.greatest(F.col("ahead") + place_in_level, F.lit(1)), F.col("total"), tiles)
+
+    cut_levels = levels.where(tile_at(F.col("level_rows")) > tile_at(F.lit(0)))
+    placed = with_position(Lookup(cut_levels, keys).join(values, "inner"), [F.asc(tie_key)], keys)
+    cuts = (
+        placed.where(tile_at(F.col("position")) > tile_at(F.col("position") - 1))
+        .groupBy(*groups)
+        .agg(F.collect_list(point).alias("_cuts"))
+    )
+    passed = F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut <= point)), F.lit(0))
+    number = F.when(F.col(value).isNotNull(), passed + 1)
+    return attach(rows, cuts, groups).withColumn(name, number).drop("_cuts")
+
+
 def summarize(
     rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

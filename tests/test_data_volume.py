@@ -4,13 +4,16 @@ import json
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from countyscope.analyses import approximate, distributions, geography
 from countyscope.domain import ALL_MEASURES
 from countyscope.operators import dealing, joins, packing
+from countyscope.operators.levels import with_group_tiles
 from countyscope.operators.packing import PackedLabels
 from countyscope.plans import exports, history, incremental, publication, publish, staging
 from countyscope.plans.staging import stage_stored_estimates
@@ -260,3 +263,30 @@ def test_the_census_joins_large_estimates_in_more_tasks_and_one_shuffle(effort_o
 def test_a_large_staging_view_is_shared_by_more_tasks(spark, wordy_dir, effort_of, small_tasks):
     assert_tasks_follow_the_rows(effort_of(publish.run_stage_estimates))
     assert_same_rows(publish.ESTIMATES.read(spark), run_spec("stage_estimates", wordy_dir))
+
+
+def test_the_map_layer_shuffles_only_the_rows_at_the_edge_of_a_class(spark, effort_of):
+    fact = spark.range(60_000).selectExpr(
+        "string(id) AS county_fips",
+        "'COPD' AS measure_id",
+        "'Made Up' AS county_name",
+        "'TX' AS state_abbr",
+        "CAST(id % 100 AS decimal(6,2)) AS prevalence_pct",
+        "0.0 AS national_pct_rank",
+    )
+    assert effort_of(lambda *_: distributions.county_map_layer(fact)).shuffled_rows < 10_000
+
+
+@pytest.mark.parametrize("tiles", [1, 10])
+def test_tiles_from_cut_points_equal_ntile(spark, tiles):
+    draw = random.Random(5)
+    shapes = {"one": (1, 1), "few": (7, 3), "tied": (43, 1), "spread": (95, 999), None: (64, 5)}
+    cells = [
+        (group, Decimal(draw.randrange(levels)) if n % 9 < 8 else None, str(n) if n else None)
+        for group, (size, levels) in shapes.items()
+        for n in range(size)
+    ]
+    rows = constant_rows(spark, [*cells, ("void", None, "1")], "g string, v decimal(6,2), k string")
+    ntile = F.expr(f"nvl2(v, ntile({tiles}) OVER (PARTITION BY g, v IS NULL ORDER BY v, k), NULL)")
+    tiled = with_group_tiles(rows, ["g"], "v", "k", tiles, "tile")
+    assert_same_rows(tiled, rows.withColumn("tile", ntile))
