@@ -290,3 +290,8 @@ def test_tiles_from_cut_points_equal_ntile(spark, tiles):
     ntile = F.expr(f"nvl2(v, ntile({tiles}) OVER (PARTITION BY g, v IS NULL ORDER BY v, k), NULL)")
     tiled = with_group_tiles(rows, ["g"], "v", "k", tiles, "tile")
     assert_same_rows(tiled, rows.withColumn("tile", ntile))
+
+
+def test_a_large_wide_extract_is_staged_by_more_tasks(effort_of, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", ESTIMATES // 12)
+    assert_tasks_follow_the_rows(effort_of(exports.run_export_wide_csv))
