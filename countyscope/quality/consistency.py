@@ -1,6 +1,6 @@
 """Checks that span several columns or rows of the fact table, which column tests cannot see."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyscope.plans.marts import load_fact
@@ -30,14 +30,14 @@ def check_fact_consistency(fact: DataFrame) -> DataFrame:
     """
     labels = _COUNTY_LABELS.values()
     # Hashes stand in for the labels, since minima of text would force a sort-based aggregation.
-    cells = fact.groupBy(*ESTIMATE_KEY).agg(
-        (F.count("*") - 1).alias("one_row_per_key"),
-        *(F.count_if(F.expr(fault)).alias(name) for name, (fault, _) in _ROW_FAULTS.items()),
-        *(F.max(F.expr(f"nvl2({name}, xxhash64({name}), NULL)")).alias(name) for name in labels),
-    )
+    hashes = {name: F.expr(f"nvl2({name}, xxhash64({name}), NULL)") for name in labels}
+    # Grouping by the key would hold two hash tables with an entry for nearly every row.
+    repeats = F.row_number().over(Window.partitionBy(*ESTIMATE_KEY).orderBy("measure_id")) > 1
+    marked = fact.withColumns({"repeats": repeats, **hashes})
     severities = {"one_row_per_key": FAIL} | {name: s for name, (_, s) in _ROW_FAULTS.items()}
-    counties = cells.groupBy("county_fips").agg(
-        *(F.sum(name).alias(name) for name in severities),
+    counties = marked.groupBy("county_fips").agg(
+        F.count_if("repeats").alias("one_row_per_key"),
+        *(F.count_if(F.expr(fault)).alias(name) for name, (fault, _) in _ROW_FAULTS.items()),
         *((F.min(c) < F.max(c)).cast("long").alias(name) for name, c in _COUNTY_LABELS.items()),
     )
 

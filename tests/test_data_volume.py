@@ -295,3 +295,9 @@ def test_tiles_from_cut_points_equal_ntile(spark, tiles):
 def test_a_large_wide_extract_is_staged_by_more_tasks(effort_of, monkeypatch):
     monkeypatch.setattr(dealing, "TASK_ROWS", ESTIMATES // 12)
     assert_tasks_follow_the_rows(effort_of(exports.run_export_wide_csv))
+
+
+def test_a_large_fact_is_checked_by_more_tasks_in_one_shuffle(effort_of, small_tasks):
+    effort = effort_of(run_check_fact_consistency)
+    assert_tasks_follow_the_rows(effort)
+    assert effort.shuffled_rows < 1.5 * ESTIMATES
