@@ -301,3 +301,8 @@ def test_a_large_fact_is_checked_by_more_tasks_in_one_shuffle(effort_of, small_t
     effort = effort_of(run_check_fact_consistency)
     assert_tasks_follow_the_rows(effort)
     assert effort.shuffled_rows < 1.5 * ESTIMATES
+
+
+def test_many_estimates_are_sketched_by_more_tasks(effort_of, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", ESTIMATES // 12)
+    assert_tasks_follow_the_rows(effort_of(approximate.run_approx_measure_percentiles))
