@@ -2,6 +2,7 @@
 
 Adaptive execution merges small shuffle partitions, but cannot split those that feed a sort. In a
 session with few partitions, each task would sort a fixed share of the table and spill most of it.
+Many partitions do not help, as they are merged by compressed size, a fraction of what a sort holds.
 """
 
 import math
@@ -13,16 +14,22 @@ from pyspark.sql import Column, DataFrame
 TASK_ROWS = 500_000
 
 # Beyond this many partitions, Spark holds and spills each input split to write its shuffle files.
-MOST_TASKS = 200
+STREAMED_TASKS = 200
+
+# To stay within that number, a task may be dealt up to this many rows.
+MOST_TASK_ROWS = 4_000_000
 
 
 def tasks_needed(rows: DataFrame) -> int | None:
-    """How many tasks should share stored ``rows``; ``None`` if the session's number is enough."""
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if usual >= MOST_TASKS:
-        return None
-    needed = min(math.ceil(rows.count() / TASK_ROWS), MOST_TASKS)
-    return needed if needed > usual else None
+    """How many tasks should share stored ``rows``; ``None`` if the session gives enough anyway.
+
+    A session's partitions may be merged down to one per core, so no more than that are relied on.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    preferred = min(math.ceil(count / TASK_ROWS), STREAMED_TASKS)
+    needed = max(preferred, math.ceil(count / MOST_TASK_ROWS))
+    return needed if needed > min(usual, spark.sparkContext.defaultParallelism) else None
 
 
 def sort_stored(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

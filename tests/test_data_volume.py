@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -306,3 +306,34 @@ def test_a_large_fact_is_checked_by_more_tasks_in_one_shuffle(effort_of, small_t
 def test_many_estimates_are_sketched_by_more_tasks(effort_of, monkeypatch):
     monkeypatch.setattr(dealing, "TASK_ROWS", ESTIMATES // 12)
     assert_tasks_follow_the_rows(effort_of(approximate.run_approx_measure_percentiles))
+
+
+@pytest.fixture(params=[3, 200, 400])
+def merging_session(spark, request) -> Iterator[None]:
+    """Few, Spark's usual and many shuffle partitions, of which small ones are merged."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(request.param),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+def test_sketched_estimates_are_not_merged_into_one_task(effort_of, merging_session, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", ESTIMATES // 8)
+    effort = effort_of(approximate.run_approx_measure_percentiles)
+    assert effort.most_rows_dealt_to_a_task < ESTIMATES / 3
+
+
+def test_the_rows_decide_the_number_of_tasks_in_any_session(spark, merging_session, monkeypatch):
+    def tasks_for(count: int) -> int | None:
+        rows = spark.range(0)
+        monkeypatch.setattr(rows, "count", lambda: count)
+        return dealing.tasks_needed(rows)
+
+    expected = {0: None, 1_000: None, 10_000_000: 20, 300_000_000: 200, 1_000_000_000: 250}
+    assert {count: tasks_for(count) for count in expected} == expected
